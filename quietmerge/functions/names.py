@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def packed(names: Iterable[str | Column]) -> Column:
 
 def struct_of(fields: Mapping[str, Column]) -> Column:
     """A struct with the given field names, which unlike aliases survive beside a generator."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    arguments = (part for name, value in fields.items() for part in (F.lit(name), value))
+    return F.named_struct(*arguments)
 
 
 def unpacked(struct: str | Column, names: Iterable[str], prefix: str = "") -> list[Column]:
@@ -50,6 +51,14 @@ def aliased(values: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """A compound key's columns in the order in which Spark sorts by them fastest.
+
+    Keys usually run from coarse to fine, and a sort is quick only where its first column differs.
+    """
+    return list(reversed(keys))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The OR of the conditions; false if there are none."""
     return _balanced(operator.or_, list(conditions) or [F.lit(False)])

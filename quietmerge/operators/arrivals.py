@@ -1,26 +1,27 @@
 """Judge writes in the order of their arrival, one batch of a stream at a time.
 
-What has to be remembered between batches is one row per key: its last arrival, and its ``newest``
-write, the greatest by time and id, with the state that it left. The work is a ``Timeline`` over the
-batch, so it stays in the JVM and a hot key's writes are spread over many tasks.
+What has to be remembered between batches is one row per key: its newest write, the greatest by time
+and id, and when it was ``last_seen``, which may have been in a late write. The work is a
+``Timeline`` over the batch, so it stays in the JVM and a hot key is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietmerge.functions.names import column, columns, is_true, packed
+from quietmerge.functions.names import column, columns, is_true, packed, struct_of, unpacked
+from quietmerge.functions.times import moment
 from quietmerge.operators.conform import conform
-from quietmerge.operators.feeds import latest_per_key
-from quietmerge.operators.timeline import Timeline, max_before, preceding, sum_before
+from quietmerge.operators.timeline import Timeline, following, max_before, preceding, sum_before
 from quietmerge.operators.write_log import state_gate, written_state
 from quietmerge.spec import LogSpec
 
 FIRST = "first"
+COPY = "copy"
 EXPIRED = "expired"
 LATE = "late"
 CHANGED = "changed"
@@ -33,63 +34,77 @@ PASSING = (FIRST, EXPIRED, CHANGED)
 def initial_memory(rows: DataFrame, log_schema: T.StructType, spec: LogSpec) -> DataFrame:
     """The memory of a table's ``rows`` before any write. Every write is newer than they are."""
     as_writes = conform(rows.select(*columns([*spec.keys, *spec.values])), log_schema)
-    return as_writes.select(
-        *columns([*spec.keys, spec.arrival, spec.id]), _own_write(spec).alias("newest")
-    )
+    return as_writes.select(*columns([*spec.keys, *_write_columns(spec)]), _sighting(spec))
 
 
 def judge_arrivals(
     batch: DataFrame, memory: DataFrame, spec: LogSpec, idle_limit: timedelta | None = None
 ) -> DataFrame:
-    """Each write of ``batch`` once, with a ``verdict``.
+    """The rows of ``batch``, each with a ``verdict``.
 
-    A write is the ``first`` of a key that is not remembered. It has ``expired`` if the key was idle
-    for longer than ``idle_limit``, which forgets all that came before. Otherwise it is ``late`` if a
-    newer write has already arrived, and else ``changed`` or a ``no_op``.
+    A write is the ``first`` of a key that is not remembered, or a ``copy`` of the one before it. It
+    has ``expired`` if the key was idle for longer than ``idle_limit``, which forgets all that came
+    before. Otherwise it is ``late`` if a newer write has already arrived, and else it is
+    ``changed`` or a ``no_op``.
 
-    The result also has ``newest``, for ``updated_memory``.
+    In each key's last row, the struct ``memory`` holds what to remember from now on.
     """
-    arrival, own, newest = column(spec.arrival), F.col("_qm_own"), F.col("_qm_newest")
-    previous, is_new = F.col("_qm_previous"), F.col("_qm_is_new")
-    remembered = memory.withColumnRenamed("newest", "_qm_own").withColumn("_qm_is_new", F.lit(False))
-    arrived = batch.withColumns({"_qm_own": _own_write(spec), "_qm_is_new": F.lit(True)})
-    rows = arrived.unionByName(remembered, allowMissingColumns=True)
-    timeline = Timeline.of(rows, spec.keys, ["_qm_is_new", spec.arrival, spec.id], drop_copies=True)
-    previous_arrival = preceding(packed([spec.arrival, spec.id]))
+    arrival, previous, newest = column(spec.arrival), F.col("_qm_previous"), F.col("_qm_newest")
+    own = packed(_write_columns(spec))
+    # A remembered row has no arrival time, and so comes before its key's new writes.
+    rows = batch.unionByName(memory, allowMissingColumns=True)
+    timeline = Timeline.of(rows, spec.keys, [spec.arrival, spec.id], has_copies=True)
+    neighbours = {
+        "_qm_previous": preceding(F.coalesce("last_seen", _sighting(spec))),
+        "_qm_next_id": following(column(spec.id)),
+    }
 
     if idle_limit is None:
         has_expired = F.lit(False)
-        timeline = timeline.look(_qm_previous=previous_arrival, _qm_newest=max_before(own))
+        timeline = timeline.look(**neighbours, _qm_newest=max_before(own))
     else:
         # Each expiry starts a new life of the key, whose writes outrank all of its earlier lives.
         has_expired = is_true(arrival - previous[spec.arrival] > F.lit(idle_limit))
-        life = (F.col("_qm_expiries") + has_expired.cast("int")).alias("life")
+        life = F.col("_qm_expiries") + has_expired.cast("int")
         timeline = (
-            timeline.look(_qm_previous=previous_arrival)
+            timeline.look(**neighbours)
             .look(_qm_expiries=sum_before(has_expired.cast("int")))
-            .look(_qm_newest=max_before(F.struct(life, own)))
-            .with_columns(_qm_newest=F.when(~has_expired, newest["_qm_own"]))
+            .look(_qm_newest=max_before(struct_of({"life": life, "write": own})))
+            .with_columns(_qm_newest=F.when(~has_expired, newest["write"]))
         )
 
+    is_late = packed(unpacked(newest, spec.order)) > packed(spec.order)
+    states = written_state(spec, newest), written_state(spec)
     verdict = (
         F.when(previous.isNull(), FIRST)
+        .when(previous[spec.id] == column(spec.id), COPY)
         .when(has_expired, EXPIRED)
-        .when(newest["position"] > own["position"], LATE)
-        .when(state_gate(batch, spec).state_differs(newest["state"], own["state"]), CHANGED)
+        .when(is_late, LATE)
+        .when(state_gate(batch, spec).state_differs(*states), CHANGED)
         .otherwise(NO_OP)
     )
-    # A batch can end between two copies of a write; the second then follows its own memory.
-    is_copy = previous[spec.id].eqNullSafe(column(spec.id))
-    return timeline.rows.where(is_new & ~is_copy).select(
-        *columns(batch.columns), verdict.alias("verdict"), F.greatest(own, newest).alias("newest")
+    newest_now = unpacked(F.when(is_late, newest).otherwise(own), _write_columns(spec))
+    is_last = F.col("_qm_next_id").isNull()
+    remembered = F.when(is_last, packed([*spec.keys, *newest_now, _sighting(spec)]))
+    return timeline.rows.where(arrival.isNotNull()).select(
+        *columns(batch.columns), verdict.alias("verdict"), remembered.alias("memory")
     )
 
 
-def updated_memory(judged: DataFrame, spec: LogSpec) -> DataFrame:
+def updated_memory(judged: DataFrame) -> DataFrame:
     """What to remember about the keys of a judged batch."""
-    remembered = judged.select(*columns([*spec.keys, spec.arrival, spec.id]), "newest")
-    return latest_per_key(remembered, spec.keys, [spec.arrival, spec.id])
+    return judged.where(F.col("memory").isNotNull()).select("memory.*")
+
+
+def seen_since(time: datetime, spec: LogSpec) -> Column:
+    """Whether a remembered key has had an arrival at ``time`` or later."""
+    return F.col("last_seen")[spec.arrival] >= moment(time)
+
+
+def _write_columns(spec: LogSpec) -> list[str]:
+    """A write without its key, led by the columns that order it."""
+    return [*spec.order, spec.op, *spec.values]
 
 
-def _own_write(spec: LogSpec) -> Column:
-    return F.struct(packed(spec.order).alias("position"), written_state(spec).alias("state"))
+def _sighting(spec: LogSpec) -> Column:
+    return packed([spec.arrival, spec.id]).alias("last_seen")

@@ -15,6 +15,7 @@ from quietmerge.operators.constraints import require_none
 from quietmerge.operators.keyed import (
     DELETE,
     EFFECTIVE,
+    INSERT,
     KeyedTable,
     Mutation,
     op_between,
@@ -66,20 +67,24 @@ def apply_changes(target: KeyedTable, changes: DataFrame) -> Mutation:
 
 def invert_changes(changes: DataFrame) -> DataFrame:
     """The changes that undo ``changes``."""
-    old, new = F.col("old"), F.col("new")
-    return changes.withColumns({"op": op_between(new, old), "old": new, "new": old})
+    op = F.col("op")
+    opposite = F.when(op == INSERT, DELETE).when(op == DELETE, INSERT).otherwise(op)
+    return changes.withColumns({"op": opposite, "old": F.col("new"), "new": F.col("old")})
 
 
-def mirror(target: KeyedTable, wanted: DataFrame, compared: Sequence[str] | None = None) -> Mutation:
+def mirror(
+    target: KeyedTable, wanted: DataFrame, compared: Sequence[str] | None = None
+) -> Mutation:
     """The fewest row writes that make a table hold the ``wanted`` rows, one per key.
 
     Only differences in the ``compared`` columns count, by default all. A row that is written takes
     every column that ``wanted`` has, whatever its role in the table.
     """
-    shared = [name for name in target.rows.columns if name in wanted.columns]
-    ignored = [name for name in shared if compared is not None and name not in compared]
-    columns = shared if compared is not None else None
-    return merge(_verbatim(target, ignored), wanted, columns=columns, delete_missing=True, validate=False)
+    if compared is None:
+        return merge(_verbatim(target), wanted, delete_missing=True, validate=False)
+    shared = [name for name in target.rows.columns if name in (*compared, *wanted.columns)]
+    lenient = _verbatim(target, ignore=[name for name in shared if name not in compared])
+    return merge(lenient, wanted, columns=shared, delete_missing=True, validate=False)
 
 
 def require_equal(

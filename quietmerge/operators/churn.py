@@ -79,7 +79,7 @@ def daily_closing(
     group_by: Sequence[str],
     measures: Mapping[str, Callable[[Column], Column]],
 ) -> DataFrame:
-    """Per group of keys and per ``day`` with any write, the sums over the rows present at its close.
+    """Per group of keys and ``day`` with any write, sums over the rows present at its close.
 
     The table is never rebuilt for a day. Each write adds what it changes, and the days accumulate.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quietmerge.functions.compare import Gate
 from quietmerge.functions.names import aliased, column, columns, packed, unpacked
 from quietmerge.functions.text import as_text
-from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UPDATE
+from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UPDATE, KeyedTable
 from quietmerge.operators.merge import MergeRules
+from quietmerge.operators.skew import lookup
 from quietmerge.operators.timeline import Timeline, preceding
 
 # The column that counts each outcome in a report.
@@ -73,6 +74,26 @@ def cosmetic_outcomes(pairs: DataFrame, rules: MergeRules) -> DataFrame:
     )
 
 
+def stale_images(target: KeyedTable, deleted: DataFrame) -> DataFrame:
+    """The old images of a statement that do not show the row as it is stored now.
+
+    Someone else has written since the client read those rows, and the statement would overwrite
+    that. ``problem`` is ``gone`` or ``changed``, in which case ``changed_columns`` tells where.
+    """
+    names, stored = target.rows.columns, F.col("_qm_stored")
+    gate = MergeRules(target, [name for name in names if name in deleted.columns]).gate
+    image = packed(item.name for item in gate.fields)
+    rows = target.rows.select(*columns(target.keys), packed(names).alias("_qm_stored"))
+    problem = F.when(stored.isNull(), "gone").when(gate.differs(stored, image), "changed")
+    changed_columns = F.when(stored.isNotNull(), gate.changed_columns(stored, image))
+    return (
+        lookup(deleted, rows, target.keys, null_safe=target.spec.nullable_keys)
+        .withColumns({"problem": problem, "changed_columns": changed_columns})
+        .where(F.col("problem").isNotNull())
+        .drop("_qm_stored")
+    )
+
+
 def compare_revisions(rows: DataFrame, keys: Sequence[str], revision: str, gate: Gate) -> DataFrame:
     """For each revision of a key but the first, the ``changed_columns`` since the one before."""
     row = packed(item.name for item in gate.fields)

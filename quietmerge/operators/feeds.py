@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietmerge.functions.names import aliased, any_null, column, columns, packed, quoted, struct_of
+from quietmerge.functions.names import (
+    aliased,
+    any_null,
+    column,
+    columns,
+    finest_first,
+    packed,
+    quoted,
+    struct_of,
+)
 from quietmerge.functions.text import as_text
 from quietmerge.operators.conform import conform
 from quietmerge.operators.constraints import NULL_KEY
@@ -35,13 +44,13 @@ def latest_per_key(
     shuffle. ``aggregates`` over all of a key's rows are added as further columns.
     """
     latest = F.max_by(_non_key_part(rows, keys), packed(order_by)).alias("_qm_row")
-    reduced = rows.groupBy(*columns(keys)).agg(latest, *aliased(aggregates))
+    reduced = rows.groupBy(*columns(finest_first(keys))).agg(latest, *aliased(aggregates))
     restored = (quoted(n) if n in keys else f"_qm_row.{quoted(n)}" for n in rows.columns)
     return reduced.select(*restored, *columns(aggregates))
 
 
 def accepted_rows(delivery: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """The rows of a delivery that count: for each non-null key, that of the highest ``position``."""
+    """The rows of a delivery that count: per non-null key, that of the highest ``position``."""
     return latest_per_key(delivery.where(~any_null(keys)), keys, [position])
 
 
@@ -80,10 +89,10 @@ def combine_sources(
         ``keep``, which every source must have.
     """
     conformed = (
-        conform(source.rows, schema, source.mapping, [*recency, *keep, F.lit(-rank).alias("_qm_rank")])
-        for rank, source in enumerate(sources)
+        conform(source.rows, schema, source.mapping, [*recency, *keep]) for source in sources
     )
-    offers = reduce(DataFrame.unionByName, conformed)
+    ranked = (rows.withColumn("_qm_rank", F.lit(-rank)) for rank, rows in enumerate(conformed))
+    offers = reduce(DataFrame.unionByName, ranked)
     winners = latest_per_key(offers.where(~any_null(keys)), keys, ["_qm_rank", *recency])
     keyless = offers.where(any_null(keys)).withColumn("problem", F.lit(NULL_KEY))
     return winners.drop("_qm_rank"), keyless.drop("_qm_rank")

@@ -32,7 +32,7 @@ _CORRELATION_RANGE = (0.001, 0.999)
 
 @dataclass(frozen=True)
 class _Prior:
-    """What all keys together show: the ``days`` observed, mean active days and the prior's weight."""
+    """What all keys show together, and how many of a key's own ``days`` that is worth."""
 
     days: int
     mean_active_days: float
@@ -61,7 +61,8 @@ def change_forecast(
         horizon_days: How far to look ahead.
     """
     end = cutoff + timedelta(days=horizon_days)
-    keys = materialize(_active_days(writes.where(column(spec.time) < moment(end)), spec, table, cutoff))
+    relevant = writes.where(column(spec.time) < moment(end))
+    keys = materialize(_active_days(relevant, spec, table, cutoff))
     prior = _fit_prior(keys)
     group_mean = (F.sum("active_days") + GROUP_SHRINKAGE * prior.mean_active_days) / (
         F.count("*") + GROUP_SHRINKAGE
@@ -84,7 +85,7 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
 
 
 def _active_days(writes: DataFrame, spec: LogSpec, table: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per stored key: its past days with a change, the first of them, and whether it ``changed``."""
+    """Per stored key: its past days with a change, the first of them, and ``changed``."""
     is_past = column(spec.time) < moment(cutoff)
     past_day = F.when(is_past, column(spec.time).cast("date")).alias("day")
     changes = trace(writes, spec, table).rows.where("is_change")

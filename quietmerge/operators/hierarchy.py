@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quietmerge.functions.names import column, columns, is_true
@@ -55,7 +55,9 @@ def find_descendants(rows: DataFrame, key: str, parent: str, marked: DataFrame)
     return arrived.where(F.col("stop") == _MARKED).drop("stop").toDF(key, "ancestor", "distance")
 
 
-def renumber_threads(target: KeyedTable, drafts: DataFrame, parent: str, position: str) -> DataFrame:
+def renumber_threads(
+    target: KeyedTable, drafts: DataFrame, parent: str, position: str
+) -> DataFrame:
     """Give new rows their identities, and repoint those that name another new row as their parent.
 
     Args:
@@ -97,7 +99,9 @@ def _first_steps(links: DataFrame) -> DataFrame:
     ).union(links.where(parent.isNull()).select("node", parent, F.lit(THREAD)))
 
 
-def _walk(starts: DataFrame, until_cycles_known: bool = False) -> tuple[DataFrame, DataFrame | None]:
+def _walk(
+    starts: DataFrame, until_cycles_known: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """Follow every node's parents to the first node with a ``stop``.
 
     Returns:
@@ -131,12 +135,11 @@ def _walk(starts: DataFrame, until_cycles_known: bool = False) -> tuple[DataFram
 def _jump(walks: DataFrame, everyone: DataFrame, count: int, track_lowest: bool) -> DataFrame:
     """Extend each walk by the walk of its target."""
     onward = F.col("onward")
-    advanced: Column = onward["stop"].isNotNull()
+    advanced = onward["stop"].isNotNull()
     if track_lowest:
         advanced |= is_true(onward["lowest"] < F.col("lowest"))
-    continuations = everyone.select(
-        F.col("node").alias("target"), F.struct("target", "distance", "stop", "lowest").alias("onward")
-    )
+    walk = F.struct("target", "distance", "stop", "lowest")
+    continuations = everyone.select("node", walk).toDF("target", "onward")
     return lookup(walks, continuations, ["target"], "inner", row_count=count).select(
         "node",
         "parent",

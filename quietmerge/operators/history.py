@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import column, columns, unpacked
+from quietmerge.functions.names import column, columns, is_true, unpacked
 from quietmerge.functions.times import moment
 from quietmerge.operators.keyed import UPDATE, KeyedTable, Mutation
 from quietmerge.operators.merge import merge
@@ -54,13 +54,15 @@ def versions(writes: DataFrame, spec: LogSpec, *, numbered: bool = False) -> Dat
 
 
 def as_of(history: DataFrame, time: datetime) -> DataFrame:
-    """The versions valid at ``time``: the table as it stood then. The filter reaches the scan."""
+    """The versions valid at ``time``: the table as it stood then."""
     at = moment(time)
     valid_to = F.col("valid_to")
     return history.where((F.col("valid_from") <= at) & (valid_to.isNull() | (valid_to > at)))
 
 
-def repair(history: KeyedTable, writes: DataFrame, new_writes: DataFrame, spec: LogSpec) -> Mutation:
+def repair(
+    history: KeyedTable, writes: DataFrame, new_writes: DataFrame, spec: LogSpec
+) -> Mutation:
     """The changes that newly arrived writes, however late, make to a history.
 
     A late write can turn a former no-op into a change, so the history alone is not enough and the
@@ -74,24 +76,18 @@ def repair(history: KeyedTable, writes: DataFrame, new_writes: DataFrame, spec:
         spec: The columns of the log.
     """
     time, since = column(spec.time), F.col("_qm_since")
-    affected = materialize(new_writes.groupBy(*columns(spec.keys)).agg(F.min(time).alias("_qm_since")))
-    # A bound for all keys lets both scans skip old files.
-    earliest = affected.agg(F.min(since).cast("string")).first()[0]
-    horizon = F.lit(earliest).cast(writes.schema[spec.time].dataType)
+    first_new = new_writes.groupBy(*columns(spec.keys)).agg(F.min(time).alias("_qm_since"))
+    affected = materialize(first_new)
 
-    exposed = lookup(history.rows.where(_open_until(horizon)), affected, spec.keys, "inner")
-    exposed = materialize(exposed.where(_open_until(since)))
+    exposed = lookup(history.rows, affected, spec.keys, "inner")
+    exposed = materialize(exposed.where(~is_true(F.col("valid_to") < since)))
     # The version that is open just before the earliest new write stands in for all older writes.
     seeds = exposed.where(F.col("valid_from") < since).withColumns(
         {spec.time: F.col("valid_from"), spec.op: F.lit(UPDATE)}
     )
-    recent = lookup(writes.where(time >= horizon), affected, spec.keys, "inner").where(time >= since)
+    recent = lookup(writes, affected, spec.keys, "inner").where(time >= since)
     needed = columns([*spec.keys, *spec.order, spec.op, *spec.values])
     replayed = materialize(recent.select(*needed).union(seeds.select(*needed)))
 
     target = history.with_rows(exposed.select(*columns(history.rows.columns)))
     return merge(target, versions(replayed, spec), delete_missing=True, validate=False)
-
-
-def _open_until(time: Column) -> Column:
-    return F.col("valid_to").isNull() | (F.col("valid_to") >= time)

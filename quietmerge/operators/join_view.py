@@ -35,21 +35,23 @@ class JoinView:
         return TableSpec(self.keys, protected=())
 
     def of(self, facts: DataFrame, dimension: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The whole view."""
+        """The whole view: the key, the foreign key and the values."""
         renamed = dimension.withColumnsRenamed({key: by for by, key in self.foreign_key.items()})
         values = {name: expression(value) for name, value in self.values.items()}
         joined = lookup(facts, renamed, list(self.foreign_key), "inner")
-        return joined.select(*columns(self.keys), *aliased(values), *columns(keep))
+        identifying = dict.fromkeys([*self.keys, *self.foreign_key])
+        return joined.select(*columns(identifying), *aliased(values), *columns(keep))
 
     def affected(self, changes: DataFrame) -> DataFrame:
         """The foreign keys of the view rows that the dimension's ``changes`` can reach."""
-        return changes.select(*(surviving_row()[key].alias(by) for by, key in self.foreign_key.items()))
+        row = surviving_row()
+        return changes.select(*(row[key].alias(by) for by, key in self.foreign_key.items()))
 
     def refresh(self, stored: KeyedTable, facts: DataFrame, changes: DataFrame) -> Mutation:
         """Join only the changed dimension rows again; a change that the view hides is skipped.
 
         ``changes`` holds at most one change per key, and the facts must be those of the last run.
         """
-        changed = changes.select(surviving_row().alias("row"), (F.col("op") == DELETE).alias("_qm_gone"))
+        changed = changes.select(surviving_row(), F.col("op") == DELETE).toDF("row", "_qm_gone")
         proposed = self.of(facts, changed.select("row.*", "_qm_gone"), keep=["_qm_gone"])
         return merge(stored, proposed, delete_when="_qm_gone", validate=False)

@@ -204,7 +204,8 @@ def _stored_side(
     rows, row, deletable = target.rows, F.struct("*"), F.lit(delete_missing)
     if delete_within:
         scopes = materialize(conform(source, target.schema_of(delete_within)).distinct())
-        rows = lookup(rows, scopes.withColumn(_IN_SCOPE, F.lit(True)), delete_within, null_safe=True)
+        scopes = scopes.withColumn(_IN_SCOPE, F.lit(True))
+        rows = lookup(rows, scopes, delete_within, null_safe=True)
         row, deletable = packed(target.rows.columns), F.col(_IN_SCOPE)
     return rows.select(*_join_keys(target, "old"), row.alias("old"), deletable.alias("deletable"))
 

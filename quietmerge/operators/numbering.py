@@ -37,7 +37,8 @@ def number_runs(rows: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
     anything. Only one offset per run is collected.
     """
     run_columns = {f"_qm_run_{index}": value for index, value in enumerate(run)}
-    counted = materialize(rows.withColumns({**run_columns, _SERIAL: F.monotonically_increasing_id()}))
+    serial = F.monotonically_increasing_id()
+    counted = materialize(rows.withColumns({**run_columns, _SERIAL: serial}))
     extents = counted.groupBy(*run_columns).agg(F.min(_SERIAL), F.count("*"))
 
     shifts, next_number = [], 1

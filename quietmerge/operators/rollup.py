@@ -77,7 +77,7 @@ class Totals:
         return self._rollup(sign=1).of(facts)
 
     def difference(self, added: DataFrame, removed: DataFrame) -> DataFrame:
-        """How the totals move if some facts are added and others removed; no row where they don't."""
+        """The groups that move if some facts are added and others removed, and by how much."""
         gains, losses = self.of(added), self._rollup(sign=-1).of(removed)
         net = conform(self._add_up(gains.unionByName(losses)), gains.schema)
         return net.where(any_of(column(name) != 0 for name in self._rollup(sign=1).figures))

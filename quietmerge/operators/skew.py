@@ -41,7 +41,7 @@ def piece_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame | N
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """A number that stands for a key of any type. A collision only makes a cold key count as hot."""
+    """A number that stands for a key of any type. A collision only makes a cold key seem hot."""
     return F.expr(_key_hash_sql(keys))
 
 

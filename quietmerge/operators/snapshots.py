@@ -17,11 +17,14 @@ from quietmerge.functions.times import moment
 from quietmerge.operators.feeds import accepted_rows, rejected_rows
 from quietmerge.operators.keyed import DELETE, op_between
 from quietmerge.operators.skew import join_on_keys
-from quietmerge.sources.scratch import collect_bounded, small_frame
+from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
 
 # Over forty years of four-hourly deliveries. It bounds the calendar and each key's window.
 MAX_DELIVERIES = 100_000
 
+# Sorting deliveries into folders of their own costs about as much as this many scans.
+MAX_RESCANS = 6
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -49,7 +52,7 @@ class Deliveries:
 
     @property
     def times(self) -> list[datetime]:
-        """The deliveries that count, oldest first. An empty one is an accident, not a mass delete."""
+        """The deliveries that count, oldest first. An empty one never means a mass delete."""
         return [time for time, usable in self.calendar.items() if usable]
 
     def after(self, time: datetime | None) -> Deliveries:
@@ -58,6 +61,12 @@ class Deliveries:
             return self
         return replace(self, rows=self.rows.where(column(self.time) > moment(time)))
 
+    def separated(self) -> Deliveries:
+        """The same deliveries, ready to be read one by one without scanning all each time."""
+        if len(self.calendar) <= MAX_RESCANS:
+            return self
+        return replace(self, rows=materialize(self.rows, partition_by=[self.time]))
+
     def at(self, time: datetime | None) -> DataFrame:
         """One delivery with one row per key; no rows for ``None``."""
         return accepted_rows(self.raw_at(time), self.keys, self.position)
@@ -78,8 +87,8 @@ class Deliveries:
         """Each delivery's rows beside those of the delivery before, or of ``baseline`` at first.
 
         One row per delivery and key that is in it or the one before: the time, the key, and the
-        structs ``old`` and ``new`` of key and ``values``, null where the key is absent. However many
-        deliveries there are, it takes one window, in which a key has at most one row per delivery.
+        structs ``old`` and ``new`` of key and ``values``, null where the key is absent. Any
+        number of deliveries takes one window, in which a key has at most one row per delivery.
         """
         at, next_at, row = F.col("_qm_at"), F.col("_qm_next_at"), F.col("_qm_row")
         window = Window.partitionBy(*columns(self.keys)).orderBy(at)
@@ -98,7 +107,7 @@ class Deliveries:
         return both.where(column(self.time).isNotNull())
 
     def changes(self, gate: Gate, baseline: DataFrame | None = None) -> DataFrame:
-        """The change feed across the deliveries: those of ``pairs`` that differ, with their ``op``."""
+        """The change feed across the deliveries: the ``pairs`` that differ, with their ``op``."""
         old, new = F.col("old"), F.col("new")
         pairs = self.pairs([item.name for item in gate.fields], baseline)
         return pairs.where(gate.state_differs(old, new)).select(

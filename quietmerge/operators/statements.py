@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.errors import SpecError
+from quietmerge.functions.compare import Gate
 from quietmerge.functions.names import any_null, columns, expression, is_true, packed, unpacked
 from quietmerge.functions.times import utc_now
 from quietmerge.operators.conform import conform, conformed_columns
 from quietmerge.operators.constraints import require_key, require_not_null
-from quietmerge.operators.inserts import insert_rows
+from quietmerge.operators.inserts import insert_rows, recompute
 from quietmerge.operators.keyed import (
     DELETE,
+    SKIP,
     UNTOUCHED,
+    UPDATE,
     KeyedTable,
     Mutation,
     labelled,
@@ -52,6 +55,19 @@ def update_where(
     return mutation
 
 
+def refresh_computed(target: KeyedTable) -> Mutation:
+    """Derive the computed columns of all rows again, updating only the rows in which one is stale.
+
+    They go stale when their formula changes or when something else writes to the table.
+    """
+    old, new = F.col("old"), F.col("new")
+    is_stale = Gate.over(target.schema, list(target.spec.computed)).differs(old, new)
+    derived = recompute(target, target.rows.withColumn("_qm_old", F.struct("*")))
+    pairs = derived.select("_qm_old", packed(target.rows.columns)).toDF("old", "new")
+    op = F.when(is_stale, UPDATE).otherwise(SKIP)
+    return Mutation(target, pairs.select(op.alias("op"), old, new))
+
+
 def delete_where(target: KeyedTable, condition: str | Column) -> Mutation:
     """Delete the rows for which ``condition`` is true. Unknown keeps a row."""
     condition = expression(condition)
@@ -75,7 +91,8 @@ def new_rows(target: KeyedTable, inserted: DataFrame, deleted: DataFrame) -> Dat
 
 def removed_rows(target: KeyedTable, inserted: DataFrame, deleted: DataFrame) -> DataFrame:
     """The stored rows that have an old image and no new one: a statement's deletes."""
-    old_keys, new_keys = (conform(side, target.key_schema).distinct() for side in (deleted, inserted))
+    old_keys = conform(deleted, target.key_schema).distinct()
+    new_keys = conform(inserted, target.key_schema).distinct()
     gone = join_on_keys(old_keys, new_keys, target.keys, "left_anti", target.spec.nullable_keys)
     return delete_rows(target, gone).changes.select("old.*")
 

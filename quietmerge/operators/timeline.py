@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietmerge.functions.names import aliased, column, columns, packed
+from quietmerge.functions.names import aliased, column, columns, finest_first, packed
 from quietmerge.operators.skew import (
     SAMPLES_PER_PIECE,
     has_key_hash,
@@ -38,57 +39,50 @@ class Look:
 
     Attributes:
         value: What each row contributes.
-        scan: The window function over those contributions.
+        scan: The answer, given the contribution, the window, and the answer from outside it.
         summarize: Reduces a piece, given contribution and position, to what it passes on.
-        combine: Joins the answer from inside a piece with that from the other pieces.
-        finish: Turns the combined answer into the result.
     """
 
     value: Column
-    scan: Callable[[Column, WindowSpec], Column]
+    scan: Callable[[Column, WindowSpec, Column], Column]
     summarize: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column] = F.coalesce
-    finish: Callable[[Column], Column] = column
 
 
 def preceding(value: Column) -> Look:
     """``value`` in the row just before; null in a key's first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    return Look(value, partial(_shifted, "lag"), F.max_by)
 
 
 def following(value: Column) -> Look:
     """``value`` in the row just after; null in a key's last row."""
-    return _neighbour(value, F.lead, F.min_by)
+    return Look(value, partial(_shifted, "lead"), F.min_by)
 
 
 def last_before(value: Column) -> Look:
     """The latest non-null ``value`` among the earlier rows."""
-    return Look(
-        value,
-        scan=lambda item, window: F.last(item, ignorenulls=True).over(_earlier(window)),
-        summarize=lambda item, position: F.max_by(item, F.when(item.isNotNull(), position)),
-    )
+
+    def scan(item: Column, window: WindowSpec, outside: Column) -> Column:
+        return F.coalesce(F.last(item, ignorenulls=True).over(_earlier(window)), outside)
+
+    return Look(value, scan, lambda item, place: F.max_by(item, F.when(item.isNotNull(), place)))
 
 
 def max_before(value: Column) -> Look:
     """The greatest ``value`` among the earlier rows."""
-    return Look(
-        value,
-        scan=lambda item, window: F.max(item).over(_earlier(window)),
-        summarize=lambda item, _: F.max(item),
-        combine=F.greatest,
-    )
+
+    def scan(item: Column, window: WindowSpec, outside: Column) -> Column:
+        return F.greatest(F.max(item).over(_earlier(window)), outside)
+
+    return Look(value, scan, lambda item, _: F.max(item))
 
 
 def sum_before(value: Column) -> Look:
     """The sum of ``value`` over the earlier rows; 0 if there are none."""
-    return Look(
-        value,
-        scan=lambda item, window: F.sum(item).over(_earlier(window)),
-        summarize=lambda item, _: F.sum(item),
-        combine=lambda near, far: F.coalesce(near + far, near, far),
-        finish=F.zeroifnull,
-    )
+
+    def scan(item: Column, window: WindowSpec, outside: Column) -> Column:
+        return F.zeroifnull(F.sum(item).over(_earlier(window))) + F.zeroifnull(outside)
+
+    return Look(value, scan, lambda item, _: F.sum(item))
 
 
 @dataclass(frozen=True)
@@ -102,6 +96,7 @@ class Timeline:
     keys: Sequence[str]
     order_by: Sequence[str]
     _hot: Column | None = None
+    _is_sorted: bool = False
 
     @classmethod
     def of(
@@ -110,22 +105,22 @@ class Timeline:
         keys: Sequence[str],
         order_by: Sequence[str],
         *,
-        drop_copies: bool = False,
+        has_copies: bool = False,
     ) -> Timeline:
         """Order ``rows``. They are counted and sampled, so they should be cheap to read.
 
-        With ``drop_copies``, rows that agree in ``keys`` and ``order_by`` count once. Without it,
-        ``order_by`` has to be unique within a key.
+        ``order_by`` has to be unique within a key, unless ``has_copies`` says that rows which agree
+        in it are copies. Those end up next to each other, and a huge group is first reduced to one.
         """
         timeline = cls(rows, keys, order_by)
-        if cuts := timeline._sample_cuts():
-            hot = has_key_hash(keys, {cut["hash"] for cut in cuts})
-            if drop_copies and any(cut["among_copies"] for cut in cuts):
-                # Copies share a position, so no cut can part them. Aggregating them away can.
-                thinned = rows.where(hot).dropDuplicates([*keys, *order_by])
-                rows = rows.where(~hot).unionByName(thinned)
-            timeline = cls(rows, keys, order_by, hot)._cut_at([cut["place"] for cut in cuts])
-        return timeline._without_copies() if drop_copies else timeline
+        cuts = timeline._sample_cuts()
+        if not cuts:
+            return timeline
+        hot = has_key_hash(keys, {cut["hash"] for cut in cuts})
+        if has_copies and any(cut["among_copies"] for cut in cuts):
+            # Copies share a position, so no cut can part them. Aggregating them away can.
+            rows = rows.where(~hot).unionByName(rows.where(hot).dropDuplicates([*keys, *order_by]))
+        return cls(rows, keys, order_by, hot)._cut_at([cut["place"] for cut in cuts])
 
     @property
     def rows(self) -> DataFrame:
@@ -142,46 +137,42 @@ class Timeline:
 
     def look(self, **looks: Look) -> Timeline:
         """Add one column per look."""
-        rows, window = self._rows, self._window()
-        answers = {name: look.scan(look.value, window) for name, look in looks.items()}
-        rows = rows.withColumns(answers)
-        answers = {name: column(name) for name in looks}
+        rows, order = self._rows, columns(self.order_by)
+        parts = columns(finest_first(self.keys) + ([] if self._hot is None else [_PIECE]))
+        if not self._is_sorted:
+            # Left to itself, Spark would compute the looks' values first and shuffle them too.
+            rows = rows.repartition(*parts).sortWithinPartitions(*parts, *order)
         carried = {name: f"_qm_carried_{name}" for name in looks}
-        if self._hot is not None:
+        if self._hot is None:
+            outside = dict.fromkeys(looks, F.lit(None))
+        else:
+            outside = {name: column(carried[name]) for name in looks}
             carry = F.broadcast(self._carry(looks).withColumnsRenamed(carried))
             rows = join_on_keys(rows, carry, [*self.keys, _PIECE], "left", null_safe=True)
-            answers = {
-                name: look.combine(column(name), column(carried[name]))
-                for name, look in looks.items()
-            }
-        finished = {name: look.finish(answers[name]) for name, look in looks.items()}
-        return replace(self, _rows=rows.withColumns(finished).drop(*carried.values()))
-
-    def _window(self) -> WindowSpec:
-        parts = self.keys if self._hot is None else [*self.keys, _PIECE]
-        return Window.partitionBy(*columns(parts)).orderBy(*columns(self.order_by))
+        window = Window.partitionBy(*parts).orderBy(*order)
+        rows = rows.withColumns(
+            {name: look.scan(look.value, window, outside[name]) for name, look in looks.items()}
+        )
+        return replace(self, _rows=rows.drop(*carried.values()), _is_sorted=True)
 
     def _carry(self, looks: Mapping[str, Look]) -> DataFrame:
         """Per piece of a hot key, each look's answer from the other pieces.
 
         There are at most two pieces per cut, and about ``MAX_PIECES`` cuts at most.
         """
-        position = packed(self.order_by)
-        summaries = {name: look.summarize(look.value, position) for name, look in looks.items()}
+        position, nothing = packed(self.order_by), F.lit(None)
         across = Window.partitionBy(*columns(self.keys)).orderBy(_PIECE)
-        return (
-            self._rows.where(self._hot)
-            .groupBy(*columns(self.keys), _PIECE)
-            .agg(*aliased(summaries))
-            .withColumns({name: look.scan(column(name), across) for name, look in looks.items()})
-        )
+        summaries = {name: look.summarize(look.value, position) for name, look in looks.items()}
+        answers = {name: look.scan(column(name), across, nothing) for name, look in looks.items()}
+        pieces = self._rows.where(self._hot).groupBy(_PIECE, *columns(self.keys))
+        return pieces.agg(*aliased(summaries)).withColumns(answers)
 
     def _place(self) -> Column:
         """Orders all rows: by the hash of their key, then by their position within it."""
         return packed([key_hash(self.keys).alias("_qm_hash"), *self.order_by])
 
     def _sample_cuts(self) -> list[Row]:
-        """Every ``SAMPLES_PER_PIECE``-th sampled place of each key, as JSON. Cold keys have none."""
+        """Every ``SAMPLES_PER_PIECE``-th sampled place of a key, as JSON. Cold keys have none."""
         sample = piece_sample(self._rows.select(*columns([*self.keys, *self.order_by])))
         if sample is None:
             return []
@@ -213,23 +204,10 @@ class Timeline:
             rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
         return replace(self, _rows=rows.drop(_PLACE))
 
-    def _without_copies(self) -> Timeline:
-        position = packed(self.order_by)
-        is_copy = F.lag(position).over(self._window()).eqNullSafe(position)
-        rows = self._rows.withColumn("_qm_copy", is_copy).where(~F.col("_qm_copy"))
-        return replace(self, _rows=rows.drop("_qm_copy"))
-
-
-def _neighbour(
-    value: Column, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]
-) -> Look:
-    # The struct tells a neighbour whose value is null from the lack of a neighbour.
-    return Look(
-        F.struct(value.alias("value")),
-        scan=lambda item, window: shift(item).over(window),
-        summarize=edge,
-        finish=lambda item: item["value"],
-    )
+
+def _shifted(function: str, item: Column, window: WindowSpec, outside: Column) -> Column:
+    # ``F.lag`` and ``F.lead`` accept only a literal as their default.
+    return F.call_function(function, item, F.lit(1), outside).over(window)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

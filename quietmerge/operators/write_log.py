@@ -13,10 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.functions.compare import Gate
-from quietmerge.functions.names import any_null, column, columns, is_true, packed, unpacked
+from quietmerge.functions.names import (
+    any_null,
+    column,
+    columns,
+    finest_first,
+    is_true,
+    packed,
+    unpacked,
+)
 from quietmerge.functions.times import moment
 from quietmerge.operators.keyed import DELETE, INSERT, UPDATE, op_between
-from quietmerge.operators.timeline import Timeline, last_before, preceding
+from quietmerge.operators.timeline import Look, Timeline, last_before, preceding
 from quietmerge.spec import LogSpec
 
 APPLIED = "applied"
@@ -26,9 +34,11 @@ REJECTED = "rejected"
 VERDICTS = (APPLIED, SKIPPED, MISSED, REJECTED)
 
 
-def written_state(spec: LogSpec) -> Column:
-    """The state that a write proposes."""
-    return F.when(~column(spec.op).eqNullSafe(DELETE), packed(spec.values))
+def written_state(spec: LogSpec, write: Column | None = None) -> Column:
+    """The state that a write proposes. It is read from the struct ``write``, or from the row."""
+    names = [spec.op, *spec.values]
+    op, *values = columns(names) if write is None else unpacked(write, names)
+    return F.when(~op.eqNullSafe(DELETE), F.struct(*values))
 
 
 def state_gate(writes: DataFrame, spec: LogSpec) -> Gate:
@@ -46,15 +56,18 @@ def trace(
     events = _events(writes, spec, initial, keep)
     is_change = state_gate(writes, spec).state_differs(F.col("before"), F.col("after"))
     return (
-        Timeline.of(events, spec.keys, spec.order, drop_copies=True)
-        .look(before=preceding(F.col("after")))
+        _each_write_once(events, spec, before=preceding(F.col("after")))
         .where(column(spec.id).isNotNull())
         .with_columns(is_change=is_change)
     )
 
 
 def net_changes(
-    writes: DataFrame, spec: LogSpec, start: datetime, end: datetime, initial: DataFrame | None = None
+    writes: DataFrame,
+    spec: LogSpec,
+    start: datetime,
+    end: datetime,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """The change feed that leads from the table at ``start`` to the table at ``end``.
 
@@ -73,7 +86,7 @@ def net_changes(
     op = op_between(old, new)
     return (
         _events(relevant, spec, initial)
-        .groupBy(*columns(spec.keys))
+        .groupBy(*columns(finest_first(spec.keys)))
         .agg(state_at(start).alias("old"), state_at(end).alias("new"))
         .where(state_gate(writes, spec).state_differs(old, new))
         .select(op.alias("op"), whole_row(old).alias("old"), whole_row(new).alias("new"))
@@ -105,7 +118,7 @@ def join_as_of(
     # Writes have no fact id, which sorts them before the facts of the same instant.
     order = [spec.time, "_qm_fact_id", spec.id]
     resolved = (
-        Timeline.of(events, spec.keys, order, drop_copies=True)
+        Timeline.of(events, spec.keys, order, has_copies=True)
         .look(_qm_latest=last_before(F.when(~is_fact, F.struct("after"))))
         .rows.where(is_fact)
     )
@@ -129,9 +142,9 @@ def replay(writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None) -
     No loop over a key's writes is needed. Whatever its verdict, an insert leaves the key present
     and a delete leaves it absent, so one look back finds the presence and a second one the values.
     """
-    op, after, present = column(spec.op), F.col("after"), is_true(F.col("_qm_present"))
+    op, after, present = column(spec.op), written_state(spec), is_true(F.col("_qm_present"))
     is_initial = column(spec.id).isNull()
-    extras = [name for name in writes.columns if name not in (*spec.keys, *spec.order)]
+    events = _after_initial_rows(writes, spec, initial)
     leaves_present = F.when(is_initial | (op == INSERT), True).when(op == DELETE, False)
     refusal = (
         F.when(op == INSERT, F.when(present, REJECTED))
@@ -141,8 +154,7 @@ def replay(writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None) -
     is_no_op = (op == UPDATE) & ~state_gate(writes, spec).differs(F.col("_qm_stored"), after)
     verdict = F.coalesce(F.col("_qm_refusal"), F.when(is_no_op, SKIPPED), F.lit(APPLIED))
     return (
-        Timeline.of(_events(writes, spec, initial, extras), spec.keys, spec.order, drop_copies=True)
-        .look(_qm_present=last_before(leaves_present))
+        _each_write_once(events, spec, _qm_present=last_before(leaves_present))
         .with_columns(_qm_refusal=refusal)
         .look(_qm_stored=last_before(F.when(F.col("_qm_refusal").isNull(), after)))
         .rows.where(~is_initial)
@@ -150,6 +162,14 @@ def replay(writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None) -
     )
 
 
+def rejected_writes(
+    writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None
+) -> DataFrame:
+    """The writes that ``replay`` rejects. Updates, the bulk of a log, have no part in that."""
+    replayed = replay(writes.where(~column(spec.op).eqNullSafe(UPDATE)), spec, initial)
+    return replayed.where(F.col("verdict") == REJECTED)
+
+
 def replay_summary(replayed: DataFrame, spec: LogSpec) -> DataFrame:
     """Per key of ``replay``'s result, a count for each verdict and its last applied write.
 
@@ -157,7 +177,7 @@ def replay_summary(replayed: DataFrame, spec: LogSpec) -> DataFrame:
     """
     applied_at = F.when(F.col("verdict") == APPLIED, packed(spec.order))
     return (
-        replayed.groupBy(*columns(spec.keys))
+        replayed.groupBy(*columns(finest_first(spec.keys)))
         .agg(
             F.max_by(packed([spec.op, *spec.values]), applied_at).alias("_qm_last"),
             *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS),
@@ -169,11 +189,24 @@ def replay_summary(replayed: DataFrame, spec: LogSpec) -> DataFrame:
 def _events(
     writes: DataFrame, spec: LogSpec, initial: DataFrame | None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The state ``after`` each write. Initial rows have no time or id, and so sort first."""
-    events = writes.select(
+    """The state ``after`` each write and each initial row."""
+    return _after_initial_rows(writes, spec, initial).select(
         *columns([*spec.keys, *spec.order, *keep]), written_state(spec).alias("after")
     )
+
+
+def _after_initial_rows(writes: DataFrame, spec: LogSpec, initial: DataFrame | None) -> DataFrame:
+    """The log with the initial rows as writes that have no time, id or op, and so sort first."""
     if initial is None:
-        return events
-    start = initial.select(*columns(spec.keys), packed(spec.values).alias("after"))
-    return events.unionByName(start, allowMissingColumns=True)
+        return writes
+    start = initial.select(*columns([*spec.keys, *spec.values]))
+    return writes.unionByName(start, allowMissingColumns=True)
+
+
+def _each_write_once(events: DataFrame, spec: LogSpec, **looks_back: Look) -> Timeline:
+    """Order the events and take a first look back, dropping copies in the same pass."""
+    return (
+        Timeline.of(events, spec.keys, spec.order, has_copies=True)
+        .look(_qm_previous_id=preceding(column(spec.id)), **looks_back)
+        .where(~is_true(F.col("_qm_previous_id") == column(spec.id)))
+    )

@@ -150,7 +150,7 @@ def sync_backlog(
         merge_options: Passed to ``merge``, for example ``delete_missing=True``.
     """
     spark = deliveries.rows.sparkSession
-    pending = deliveries.after(last_delivery(StoredTable.open(spark, table_path)))
+    pending = deliveries.after(last_delivery(StoredTable.open(spark, table_path))).separated()
     reports = []
     for time, is_usable in pending.calendar.items():
         if quarantine:
@@ -166,7 +166,7 @@ def screen_deliveries(target: KeyedTable, deliveries: Deliveries, guard: DeleteG
     Each is compared with the last accepted one, or with the table at first, which is not changed.
     An empty delivery is always refused.
     """
-    baseline, lines = target, []
+    deliveries, baseline, lines = deliveries.separated(), target, []
     for time, is_usable in deliveries.calendar.items():
         delivery = conform(deliveries.at(time), target.schema)
         report = merge(baseline, delivery, delete_missing=True, validate=False).report

@@ -19,7 +19,9 @@ from quietmerge.sources.scratch import materialize
 from quietmerge.sources.table import StoredTable
 
 
-def sync_csv_folder(spark: SparkSession, inbox: str, table_path: str, **options) -> list[SyncReport]:
+def sync_csv_folder(
+    spark: SparkSession, inbox: str, table_path: str, **options
+) -> list[SyncReport]:
     """Merge the CSV deliveries in ``inbox`` that a stored table has not seen, oldest first.
 
     ``sources.inbox`` tells how deliveries are named, and ``sources.csv_records`` gives the dialect.
@@ -36,8 +38,9 @@ def sync_csv_lines(table: StoredTable, lines: DataFrame, **options) -> list[Sync
     sent = {*spec.keys, *spec.inserted(table.schema.names)}
     schema = T.StructType([item for item in table.schema if item.name in sent])
     unseen = Deliveries(lines, spec.keys).after(last_delivery(table)).rows
-    parsed = materialize(parse_records(join_lines(unseen), schema, spec.required))
-    return sync_backlog(table.path, Deliveries(parsed, spec.keys), **options)
+    parsed = parse_records(join_lines(unseen), schema, [n for n in spec.required if n in sent])
+    staged = materialize(parsed, partition_by=["delivered_at"])
+    return sync_backlog(table.path, Deliveries(staged, spec.keys), **options)
 
 
 def load_records(

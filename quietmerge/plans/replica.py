@@ -11,8 +11,9 @@ from quietmerge.functions.compare import Gate
 from quietmerge.functions.names import column, columns
 from quietmerge.operators.change_feed import apply_changes, fold_changes, invert_changes, mirror
 from quietmerge.plans.statements import run_statement
+from quietmerge.sources.manifest import Progress
 from quietmerge.sources.scratch import materialize
-from quietmerge.sources.table import Progress, Receipt, StoredTable
+from quietmerge.sources.table import Receipt, StoredTable
 
 _FEED_POSITION = "feed_position"
 

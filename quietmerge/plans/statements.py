@@ -74,7 +74,7 @@ def apply_statement(
 ) -> Receipt:
     """Apply a statement's new and old row images to any stored table; see ``apply_images``.
 
-    An insert that lacks a required value goes to ``quarantine``, or without one fails the statement.
+    An insert that lacks a required value goes to ``quarantine``. Without one, it is an error.
     """
 
     def statement(target: KeyedTable) -> Mutation:
@@ -101,7 +101,8 @@ def insert_checked(
         require_none(violations, KeyViolationError, f"the insert violates the key of {table.path}")
     else:
         OutputFolder(table.spark, quarantine).append(verdicts.where(~is_accepted))
-    return table.write(insert_rows(table.keyed, verdicts.where(is_accepted), validate=False)), verdicts
+    receipt = table.write(insert_rows(table.keyed, verdicts.where(is_accepted), validate=False))
+    return receipt, verdicts
 
 
 def change_schema(

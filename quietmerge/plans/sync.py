@@ -18,7 +18,7 @@ def sync_delivery(
     table_path: str,
     delivery: DataFrame,
     *,
-    position: str = "line_no",
+    position: str | None = "line_no",
     quarantine: str | None = None,
     **merge_options,
 ) -> Receipt:
@@ -27,12 +27,15 @@ def sync_delivery(
     Args:
         table_path: The stored table.
         delivery: The raw rows. Of a repeated key, the row with the highest ``position`` counts.
-        position: A unique column, such as a line number.
+        position: A unique column, such as a line number. With ``None``, a null or repeated key
+            fails the sync.
         quarantine: A folder for the rows with a null or superseded key.
         merge_options: Passed to ``merge``, for example ``delete_missing=True``.
     """
 
     def statement(target: KeyedTable) -> Mutation:
+        if position is None:
+            return merge(target, delivery, **merge_options)
         source = accepted_rows(delivery, target.keys, position)
         mutation = merge(target, source, validate=False, **merge_options)
         return replace(mutation, rejected=rejected_rows(delivery, target.keys, position))

@@ -9,8 +9,9 @@ from quietmerge.functions.names import unpacked
 from quietmerge.operators.join_view import JoinView
 from quietmerge.operators.rollup import Rollup
 from quietmerge.sources.layout import Layout
+from quietmerge.sources.manifest import Progress
 from quietmerge.sources.scratch import materialize
-from quietmerge.sources.table import Progress, Receipt, StoredTable
+from quietmerge.sources.table import Receipt, StoredTable
 
 
 def refresh_rollup(
@@ -24,7 +25,8 @@ def refresh_rollup(
     spark = facts.sparkSession
     if not StoredTable.exists(spark, path):
         options = {"progress": progress, "validate": False}
-        return Receipt.of(StoredTable.create(path, rollup.of(facts), rollup.spec, layout, **options))
+        created = StoredTable.create(path, rollup.of(facts), rollup.spec, layout, **options)
+        return Receipt.of(created)
     stored = StoredTable.open(spark, path)
     return stored.write(rollup.refresh(stored.keyed, facts), progress)
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.functions.names import column, columns
-from quietmerge.operators.history import history_spec, repair, versions
-from quietmerge.operators.keyed import DELETE
+from quietmerge.operators.history import as_of, history_spec, repair, versions
+from quietmerge.operators.keyed import DELETE, KeyedTable
 from quietmerge.operators.merge import merge
-from quietmerge.operators.write_log import APPLIED, REJECTED, replay, replay_summary
+from quietmerge.operators.write_log import APPLIED, rejected_writes, replay, replay_summary
 from quietmerge.sources.layout import Layout
+from quietmerge.sources.manifest import Progress
 from quietmerge.sources.outputs import OutputFolder
 from quietmerge.sources.scratch import materialize
-from quietmerge.sources.table import Progress, Receipt, StoredTable
+from quietmerge.sources.table import Receipt, StoredTable
 from quietmerge.spec import LogSpec
 
 # Open versions lie together and closed ones by the day they closed. Writes that arrive in order
@@ -22,7 +25,11 @@ HISTORY_LAYOUT = Layout.by_period("day", "valid_to")
 
 
 def merge_writes(
-    table: StoredTable, latest: DataFrame, spec: LogSpec, progress: Progress | None = None, **options
+    table: StoredTable,
+    latest: DataFrame,
+    spec: LogSpec,
+    progress: Progress | None = None,
+    **options,
 ) -> Receipt:
     """Merge one write per key into a stored table: a delete removes it and anything else upserts.
 
@@ -44,9 +51,8 @@ def replay_log(
     Rejected statements go to ``quarantine``. Returns the receipt and ``replay_summary``.
     """
     table = StoredTable.open(writes.sparkSession, table_path)
-    replayed = materialize(replay(writes, spec, table.keyed.rows))
-    OutputFolder(table.spark, quarantine).append(replayed.where(F.col("verdict") == REJECTED))
-    summary = materialize(replay_summary(replayed, spec))
+    OutputFolder(table.spark, quarantine).append(rejected_writes(writes, spec, table.keyed.rows))
+    summary = materialize(replay_summary(replay(writes, spec, table.keyed.rows), spec))
     return merge_writes(table, summary.where(F.col(APPLIED) > 0), spec, **options), summary
 
 
@@ -70,7 +76,23 @@ def extend_history(
     writes: DataFrame,
     new_writes: DataFrame,
     spec: LogSpec,
+    *,
+    day_column: str | None = None,
     progress: Progress | None = None,
 ) -> Receipt:
-    """Bring newly arrived writes into a stored, unnumbered history; see ``history.repair``."""
-    return history.write(repair(history.keyed, writes, new_writes, spec), progress)
+    """Bring newly arrived writes into a stored, unnumbered history; see ``history.repair``.
+
+    Versions that closed before the day of the earliest new write are not read. Nor are older
+    ``writes``, if they have a ``day_column`` with the date of their time, by which files can be
+    skipped.
+    """
+    day = column(spec.time).cast("date")
+    first_day = new_writes.agg(F.min(day)).first()[0] or date.max
+    recent_writes = writes.where(column(day_column or day) >= first_day.isoformat())
+    exposed = KeyedTable(history.rows_from("valid_to", first_day), history.spec, history.path)
+    return history.write(repair(exposed, recent_writes, new_writes, spec), progress)
+
+
+def read_as_of(history: StoredTable, time: datetime) -> DataFrame:
+    """The table as it stood at ``time``, skipping the versions that had closed by that day."""
+    return as_of(history.rows_from("valid_to", time.date()), time)

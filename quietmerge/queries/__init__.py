@@ -7,3 +7,26 @@ writes first stores its own copy of the target in scratch space.
 Beside each topic module, a ``_sql`` module states the same results in plain DuckDB SQL, and the
 tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all topic modules, by name."""
+    modules = {module.name for module in pkgutil.iter_modules(__path__)}
+    topics = [f"{__name__}.{name}" for name in sorted(modules) if f"{name}_sql" in modules]
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(import_module(topic), inspect.isfunction)
+        if function.__module__ == topic and not name.startswith("_")
+    }

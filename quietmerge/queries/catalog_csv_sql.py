@@ -1,7 +1,7 @@
 """The results of ``catalog_csv`` in SQL, parsing each archived record with one expression."""
 
+from quietmerge.queries.sql_fragments import chosen
 from quietmerge.queries.tables import CATALOG_COLUMNS, CATALOG_TEXTS, CATALOG_VALUES
-from quietmerge.queries.tables_sql import chosen
 
 _NAMES = ("id", *CATALOG_COLUMNS)
 _RECORD = ",".join([r'("(?:[^"]|"")*"|[^,"\r\n]*)'] * len(_NAMES))
@@ -15,7 +15,9 @@ def _unquoted(name: str) -> str:
 _PARSED = rf"""texts AS (
     SELECT line_no, delivered_at, regexp_full_match(csv_text, '{_RECORD}') AS well_formed,
         {", ".join(map(_unquoted, _NAMES))}
-    FROM (SELECT *, regexp_extract(csv_text, '^{_RECORD}$', {list(_NAMES)}) AS field FROM catalog_csv)
+    FROM (
+        SELECT *, regexp_extract(csv_text, '^{_RECORD}$', {list(_NAMES)}) AS field FROM catalog_csv
+    )
 ),
 typed AS (
     SELECT *, field1_text AS field1, field2_text AS field2, category_text AS category,

@@ -98,7 +98,7 @@ def catalog_column_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def catalog_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the catalog from the last delivery back to ``RESTORE_POINT``; return the rows written."""
+    """Take the catalog from the last delivery back to ``RESTORE_POINT``; return the writes."""
     deliveries = catalog_deliveries(spark, sf_dir)
     current = deliveries.as_of(datetime.max).select("id", *CATALOG_COLUMNS)
     catalog = stored_copy(KeyedTable(current, SPECS["catalog_stored"], "catalog_stored"))

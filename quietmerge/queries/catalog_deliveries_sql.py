@@ -1,7 +1,7 @@
 """The results of ``catalog_deliveries`` in SQL. ``o`` is an older row and ``n`` a newer one."""
 
+from quietmerge.queries.sql_fragments import DELIVERIES, DELIVERY_CHANGES, differs, prefixed
 from quietmerge.queries.tables import CATALOG_COLUMNS, CATALOG_VALUES
-from quietmerge.queries.tables_sql import DELIVERIES, DELIVERY_CHANGES, differs, prefixed
 
 _FINAL_STATE = "(FROM states WHERE step = (SELECT max(step) FROM states))"
 
@@ -35,7 +35,8 @@ LEFT JOIN catalog_stored t ON t.id = n.id
 CATALOG_DELIVERY_GUARD = f"""
 WITH RECURSIVE {DELIVERIES},
 turns AS (
-    SELECT delivered_at, row_number() OVER (ORDER BY delivered_at) AS turn, count(DISTINCT id) AS ids
+    SELECT delivered_at, row_number() OVER (ORDER BY delivered_at) AS turn,
+        count(DISTINCT id) AS ids
     FROM catalog_snapshots GROUP BY delivered_at
     UNION ALL SELECT NULL, 0, count(*) FROM catalog_stored
 ),
@@ -76,7 +77,8 @@ FROM delivered GROUP BY delivered_at, step
 CATALOG_HISTORY = f"""
 WITH {DELIVERIES},
 unbroken_runs AS (
-    SELECT id, field1, field2, category, price, min(delivered_at) AS valid_from, max(step) AS last_step
+    SELECT id, field1, field2, category, price,
+        min(delivered_at) AS valid_from, max(step) AS last_step
     FROM (
         SELECT *, step - row_number() OVER (
             PARTITION BY id, field1, field2, category, price ORDER BY step) AS run

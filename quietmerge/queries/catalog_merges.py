@@ -43,7 +43,8 @@ def catalog_merge_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
     delivery, quarantine = read(spark, sf_dir, "catalog_staged"), f"{catalog.path}_quarantine"
     receipt = sync_delivery(catalog.path, delivery, quarantine=quarantine, delete_missing=True)
-    return receipt.outcomes().unionByName(receipt.deleted()).select("id", "outcome", *CATALOG_COLUMNS)
+    products = receipt.outcomes().unionByName(receipt.deleted())
+    return products.select("id", "outcome", *CATALOG_COLUMNS)
 
 
 def catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def catalog_update_collated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def catalog_scoped_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a delivery that may omit whole categories, deleting only inside those that it covers."""
+    """Merge a delivery that may omit whole categories, deleting only in those that it covers."""
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
     delivery = read(spark, sf_dir, "catalog_staged")
     receipt = sync_delivery(catalog.path, delivery, delete_within=["category"])
@@ -92,19 +93,21 @@ def catalog_scoped_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
 def catalog_partition_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge in place, and tell for each category whether its partition had to be written."""
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
-    receipt = sync_delivery(catalog.path, read(spark, sf_dir, "catalog_staged"), delete_missing=True)
+    delivery = read(spark, sf_dir, "catalog_staged")
+    receipt = sync_delivery(catalog.path, delivery, delete_missing=True)
     return group_impact(catalog.rows(), receipt.table.rows(), receipt.changes, "category")
 
 
 def catalog_update_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge, and append one row per effective update to an audit table; return that table."""
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
-    receipt = sync_delivery(catalog.path, read(spark, sf_dir, "catalog_staged"), delete_missing=True)
+    delivery = read(spark, sf_dir, "catalog_staged")
+    receipt = sync_delivery(catalog.path, delivery, delete_missing=True)
     return run_after_changes(receipt.table, _audit_prices, f"{catalog.path}_audit")
 
 
 def catalog_insert_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Offer every line as a plain insert, append those that the key allows and tell each verdict."""
+    """Offer every line as a plain insert, append what the key allows and tell each verdict."""
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
     lines = read(spark, sf_dir, "catalog_staged")
     _, verdicts = insert_checked(catalog.path, lines, quarantine=f"{catalog.path}_quarantine")

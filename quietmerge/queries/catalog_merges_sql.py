@@ -1,7 +1,7 @@
 """The results of ``catalog_merges`` in SQL. ``t`` is the stored row and ``s`` the source's."""
 
+from quietmerge.queries.sql_fragments import STAGED, chosen, differs, prefixed
 from quietmerge.queries.tables import CATALOG_COLUMNS, CATALOG_TEXTS, CATALOG_VALUES
-from quietmerge.queries.tables_sql import STAGED, chosen, differs, prefixed
 
 _BOTH_SIDES = "catalog_stored t FULL JOIN source s ON s.id = t.id"
 

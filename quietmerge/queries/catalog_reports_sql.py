@@ -1,7 +1,7 @@
 """The results of ``catalog_reports`` in SQL. ``t`` is the stored row and ``s`` the source's."""
 
+from quietmerge.queries.sql_fragments import STAGED, chosen, differs
 from quietmerge.queries.tables import CATALOG_COLUMNS, CATALOG_TEXTS, CATALOG_VALUES
-from quietmerge.queries.tables_sql import STAGED, chosen, differs
 
 _AS_TEXT = dict.fromkeys(CATALOG_VALUES, "CAST({} AS VARCHAR)") | {
     "modified": "strftime({}, '%Y-%m-%d %H:%M:%S.%f')"

@@ -33,14 +33,14 @@ def state_rollup_after_fix(spark: SparkSession, sf_dir: str) -> DataFrame:
     receipt = refresh_rollup(path, STATES, _upper_case_states(customers).table.rows)
 
     figures = list(STATES.figures)
+    old_beside_new = [f"{age}_{figure}" for figure in figures for age in ("old", "new")]
     skipped = receipt.outcomes().where(F.col("outcome") == SKIP)
     return (
         side_by_side(receipt.changes, STATES.keys, figures)
         .union(skipped.select("state_abbrev", "outcome", *figures, *figures))
         .fillna(0)
-        .selectExpr(
-            "state_abbrev", "op AS outcome", "old_customers", "new_customers", "old_cities", "new_cities"
-        )
+        .withColumnRenamed("op", "outcome")
+        .select("state_abbrev", "outcome", *old_beside_new)
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietmerge.functions.times import moment
+from quietmerge.operators.explain import stale_images
 from quietmerge.operators.hierarchy import find_descendants, find_roots, renumber_threads
 from quietmerge.operators.inserts import assign_identity, insert_rows
 from quietmerge.operators.rollup import Rollup
@@ -55,7 +56,15 @@ def note_update_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     notes = stored_copy(keyed(spark, sf_dir, "notes"))
     inserted, _ = _images(spark, sf_dir)
     receipt = sync_delivery(notes.path, inserted, position="image_no", insert_missing=False)
-    return receipt.changes.select("new.*", F.col("old").eqNullSafe(F.col("new")).alias("audit_only"))
+    return receipt.changes.selectExpr("new.*", "old <=> new AS audit_only")
+
+
+def note_stale_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The statement's old images that are out of date, so that applying it would lose an update."""
+    _, deleted = _images(spark, sf_dir)
+    stale = stale_images(keyed(spark, sf_dir, "notes"), deleted)
+    changed_columns = F.array_join("changed_columns", ",").alias("changed_columns")
+    return stale.select("image_no", "note_id", "problem", changed_columns)
 
 
 def note_insert_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +74,9 @@ def note_insert_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
         "row_no AS note_id", "sku AS object_id", "details AS note", "sent_at", "row_no"
     )
     numbered = assign_identity(notes.keyed, drafts, [F.asc_nulls_last("sent_at"), "row_no"])
-    insert = insert_rows(notes.keyed, numbered, keep_identity=True, batch_time=IMPORT_TIME, validate=False)
+    insert = insert_rows(
+        notes.keyed, numbered, keep_identity=True, batch_time=IMPORT_TIME, validate=False
+    )
     appended = notes.write(insert).changes.select("new.*")
     return appended.join(numbered.select("note_id", "row_no"), "note_id")
 
@@ -89,12 +100,12 @@ def note_delete_where(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def note_cascade_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extend the statement's deletes to all replies below them; return each removed note's cause."""
+    """Extend the statement's deletes to all replies below them; return the removed notes."""
     notes = stored_copy(keyed(spark, sf_dir, "notes"))
     direct = removed_rows(notes.keyed, *_images(spark, sf_dir))
     removed = find_descendants(notes.keyed.rows, "note_id", "parent_note_id", direct)
     notes.write(delete_rows(notes.keyed, removed))
-    return removed.select("note_id", F.col("ancestor").alias("cause_id"), F.col("distance").cast("int"))
+    return removed.selectExpr("note_id", "ancestor AS cause_id", "int(distance) AS distance")
 
 
 def note_thread_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of ``notes`` in SQL. ``t`` is the stored note and ``s`` the proposed one."""
 
-from quietmerge.queries.tables_sql import chosen, differs, prefixed
+from quietmerge.queries.sql_fragments import chosen, differs, prefixed
 
 _ASSIGNED = ("object_id", "column_id", "parent_note_id", "note")
 _LAST_ID = "(SELECT coalesce(max(note_id), 0) FROM notes)"
@@ -37,6 +37,17 @@ FROM notes t JOIN proposed s ON s.note_id = t.note_id
 WHERE {differs("t", "s", [*_ASSIGNED, "created"])}
 """
 
+_CHANGED_NAMES = ", ".join(
+    f"if({differs('t', 's', [name])}, '{name}', NULL)" for name in (*_ASSIGNED, "created")
+)
+
+NOTE_STALE_IMAGES = f"""
+SELECT image_no, s.note_id, if(t.note_id IS NULL, 'gone', 'changed') AS problem,
+    if(t.note_id IS NULL, NULL, concat_ws(',', {_CHANGED_NAMES})) AS changed_columns
+FROM note_images s LEFT JOIN notes t ON t.note_id = s.note_id
+WHERE side = 'deleted' AND changed_columns IS DISTINCT FROM ''
+"""
+
 NOTE_INSERT_IDENTITY = f"""
 SELECT {_LAST_ID} + row_number() OVER (ORDER BY sent_at NULLS LAST, row_no) AS note_id,
     sku AS object_id, NULL::BIGINT AS column_id, NULL::BIGINT AS parent_note_id, details AS note,

@@ -43,7 +43,11 @@ SLOT_NAMES = [f"{FIRST_SLOT + index * SLOT_LENGTH:%Y.%m.%d %Hh}" for index in ra
 
 CUSTOMER_ORDERS = Rollup(
     keys=["customer_id"],
-    figures={"order_count": "count(*)", "total": "sum(amount)", "last_ordered_at": "max(ordered_at)"},
+    figures={
+        "order_count": "count(*)",
+        "total": "sum(amount)",
+        "last_ordered_at": "max(ordered_at)",
+    },
 )
 DAILY_SALES = Rollup(
     keys=["day", "product_id"],
@@ -97,9 +101,10 @@ def wide_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One row per updated product, with the number of its changed slots and the first and last.
     """
-    earlier, current = map(_units_by_slot, _orders(spark, sf_dir, "product_id", "ordered_at", "quantity"))
-    path = f"{scratch_folder(spark, 'job')}/units_by_slot"
-    stored = StoredTable.create(path, earlier, TableSpec(["product_id"]), BY_PRODUCT, validate=False)
+    orders = _orders(spark, sf_dir, "product_id", "ordered_at", "quantity")
+    earlier, current = map(_units_by_slot, orders)
+    path, spec = f"{scratch_folder(spark, 'job')}/units_by_slot", TableSpec(["product_id"])
+    stored = StoredTable.create(path, earlier, spec, BY_PRODUCT, validate=False)
     receipt = stored.write(merge(stored.keyed, current, delete_missing=True, validate=False))
 
     slots = Gate.over(stored.schema, SLOT_NAMES).changed_columns(F.col("old"), F.col("new"))
@@ -133,7 +138,8 @@ def stock_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     path, view = f"{scratch_folder(spark, 'job')}/stock_value", STOCK_VALUE.of(stock, catalog.rows)
     StoredTable.create(path, view, STOCK_VALUE.spec, Layout.by_value("category"), validate=False)
 
-    synced = merge(catalog, staged_catalog(spark, sf_dir, shown), delete_missing=True, validate=False)
+    source = staged_catalog(spark, sf_dir, shown)
+    synced = merge(catalog, source, delete_missing=True, validate=False)
     receipt = refresh_join_view(path, STOCK_VALUE, stock, synced.changes)
     return written_values(receipt.changes, STOCK_KEY, list(STOCK_VALUE.values))
 
@@ -151,7 +157,8 @@ def _orders(spark: SparkSession, sf_dir: str, *needed: str) -> tuple[DataFrame,
 
 def _units_by_slot(orders: DataFrame) -> DataFrame:
     start, time = moment(FIRST_SLOT), F.col("ordered_at")
-    slot = F.when(time >= start, F.floor(seconds_between(start, time) / SLOT_LENGTH.total_seconds()))
+    elapsed = F.when(time >= start, seconds_between(start, time))
+    slot = F.floor(elapsed / SLOT_LENGTH.total_seconds())
     return sums_by_slot(orders, ["product_id"], slot, "quantity", SLOT_NAMES)
 
 

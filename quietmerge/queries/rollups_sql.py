@@ -1,12 +1,14 @@
-"""The results of ``rollups`` in SQL, from a full rebuild. ``o`` is a stored row and ``n`` a new one."""
+"""The results of ``rollups`` in SQL. ``o`` is a stored row and ``n`` a rebuilt one."""
 
-from quietmerge.queries.tables_sql import STAGED, differs, live_orders, prefixed
+from quietmerge.queries.sql_fragments import STAGED, differs, live_orders, prefixed
 
 _EARLIER_ORDERS = live_orders("loaded_at < '2024-03-27'")
 _ORDERS = live_orders()
 
 
-def _compared(select: str, old: str, new: str, keys: list[str], figures: list[str], label: str) -> str:
+def _compared(
+    select: str, old: str, new: str, keys: list[str], figures: list[str], label: str
+) -> str:
     """The outcome of each row of ``select``, when its ``{input}`` goes from ``old`` to ``new``."""
     return f"""
 SELECT {", ".join(f"coalesce(o.{key}, n.{key}) AS {key}" for key in keys)},

@@ -66,9 +66,8 @@ def catalog_schema_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     delivery = read(spark, sf_dir, "source_feeds").select(
         "row_no", F.col("sku").alias("id"), F.col("title").alias("field1"), "colour"
     )
-    receipt = sync_delivery(
-        catalog.path, delivery, position="row_no", columns=["field1", "colour"], insert_missing=False
-    )
+    update_only = {"columns": ["field1", "colour"], "insert_missing": False}
+    receipt = sync_delivery(catalog.path, delivery, position="row_no", **update_only)
     written = receipt.outcomes(delivery.select("id").distinct())
     return written.select("id", "outcome", *schema.names[1:])
 

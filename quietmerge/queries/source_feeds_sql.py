@@ -1,6 +1,6 @@
 """The results of ``source_feeds`` in SQL. ``t`` is the stored row and ``s`` the source's."""
 
-from quietmerge.queries.tables_sql import chosen, differs
+from quietmerge.queries.sql_fragments import chosen, differs
 
 _PRICE = r"""if(regexp_full_match(price_text, ' *-?[0-9]{1,9}(\.[0-9]+)? *'),
     TRY_CAST(trim(price_text, ' ') AS DECIMAL(12, 2)), NULL)"""
@@ -21,7 +21,8 @@ WITH latest AS (
         PARTITION BY sku, feed ORDER BY sent_at DESC NULLS LAST, row_no DESC) = 1
 ),
 cells AS (
-    SELECT *, first_value(feed) OVER ranked AS winner, first_value(cell) OVER ranked AS winning_value
+    SELECT *, first_value(feed) OVER ranked AS winner,
+        first_value(cell) OVER ranked AS winning_value
     FROM (
         SELECT sku, feed, 'title' AS column_name, title AS cell FROM latest
         UNION ALL SELECT sku, feed, 'details', details FROM latest

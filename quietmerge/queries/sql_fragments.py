@@ -67,7 +67,8 @@ DELIVERY_CHANGES = f"""{DELIVERIES},
 states AS (FROM delivered UNION ALL BY NAME SELECT *, 0 AS step FROM catalog_stored),
 feed AS (
     SELECT steps.delivered_at, coalesce(n.id, o.id) AS id,
-        CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS op,
+        CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete'
+            ELSE 'update' END AS op,
         {chosen("n.id IS NULL", "o", "n", ["field1", "field2", "category", "price", "modified"])}
     FROM states o
     FULL JOIN delivered n ON n.id = o.id AND n.step = o.step + 1

@@ -62,7 +62,8 @@ def hot_keys_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def version_lifetime_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each depot, about how many seconds a value lasts before it really changes."""
-    return lifetime_quantiles(versions(read(spark, sf_dir, "stock_writes"), STOCK_LOG), ["depot_id"])
+    history = versions(read(spark, sf_dir, "stock_writes"), STOCK_LOG)
+    return lifetime_quantiles(history, ["depot_id"])
 
 
 def stock_change_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact results of ``stock_churn`` in SQL."""
 
-from quietmerge.queries.tables_sql import BY_STOCK_KEY, stock_trace
+from quietmerge.queries.sql_fragments import BY_STOCK_KEY, stock_trace
 
 _LAYOUTS = {
     "depot": "depot_id",
@@ -11,12 +11,14 @@ _LAYOUTS = {
 
 def _rewrites(layout: str, partition: str) -> str:
     return f"""
-SELECT '{layout}' AS layout, (SELECT count(DISTINCT {partition}) FROM stock_levels) AS partition_count,
+SELECT '{layout}' AS layout,
+    (SELECT count(DISTINCT {partition}) FROM stock_levels) AS partition_count,
     count(*) AS blind_rewrites, count(*) FILTER (has_change) AS gated_rewrites,
     coalesce(sum(part_rows), 0)::BIGINT AS blind_rows,
     coalesce(sum(part_rows) FILTER (has_change), 0)::BIGINT AS gated_rows
 FROM (
-    SELECT part, part_rows, time_bucket(INTERVAL 4 HOUR, written_at), bool_or(is_change) AS has_change
+    SELECT part, part_rows, time_bucket(INTERVAL 4 HOUR, written_at),
+        bool_or(is_change) AS has_change
     FROM traced JOIN (
         SELECT *, {partition} AS part, count(*) OVER (PARTITION BY {partition}) AS part_rows
         FROM stock_levels
@@ -37,7 +39,8 @@ FROM traced GROUP BY writer
 STOCK_FLIP_FLOPS = f"""
 WITH {stock_trace(from_levels=True)},
 reverts AS (
-    SELECT depot_id, product_id, lag(writer) OVER by_key AS undone_writer, writer AS reverting_writer
+    SELECT depot_id, product_id,
+        lag(writer) OVER by_key AS undone_writer, writer AS reverting_writer
     FROM traced WHERE is_change
     WINDOW by_key AS ({BY_STOCK_KEY})
     QUALIFY written_at <= lag(written_at) OVER by_key + INTERVAL 24 HOUR

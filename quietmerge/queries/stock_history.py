@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import unpacked
 from quietmerge.functions.times import moment
 from quietmerge.operators.churn import daily_closing
 from quietmerge.operators.history import as_of, versions
@@ -39,7 +38,8 @@ def stock_history_late_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = store_history(path, writes.where(~is_new), STOCK_LOG)
     receipt = extend_history(history, writes, writes.where(is_new), STOCK_LOG)
     changes = side_by_side(receipt.changes, ["write_id", *STOCK_KEY, "valid_from"], ["valid_to"])
-    return changes.select("write_id", *STOCK_KEY, "op", "valid_from", "old_valid_to", "new_valid_to")
+    times = ["valid_from", "old_valid_to", "new_valid_to"]
+    return changes.select("write_id", *STOCK_KEY, "op", *times)
 
 
 def stock_as_of(spark: SparkSession, sf_dir: str, time: datetime = END_OF_WEEK_2) -> DataFrame:

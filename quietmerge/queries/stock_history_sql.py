@@ -1,7 +1,7 @@
 """The results of ``stock_history`` in SQL. ``o`` is an older state and ``n`` a newer one."""
 
+from quietmerge.queries.sql_fragments import BY_STOCK_KEY, STOCK_VERSIONS, prefixed, stock_trace
 from quietmerge.queries.tables import STOCK_VALUES
-from quietmerge.queries.tables_sql import BY_STOCK_KEY, STOCK_VERSIONS, prefixed, stock_trace
 
 _INTERVALS = f"""{stock_trace(from_levels=True)},
 intervals AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from quietmerge.functions.compare import Gate
 from quietmerge.operators.feeds import latest_per_key
-from quietmerge.operators.keyed import DELETE
-from quietmerge.operators.statements import delete_rows, rekey, rekey_collisions, update_where
+from quietmerge.operators.keyed import DELETE, side_by_side
+from quietmerge.operators.statements import (
+    delete_rows,
+    refresh_computed,
+    rekey,
+    rekey_collisions,
+    update_where,
+)
 from quietmerge.operators.write_log import VERDICTS
+from quietmerge.plans.statements import run_statement
 from quietmerge.plans.write_log import merge_writes, replay_log
 from quietmerge.queries.tables import STOCK_KEY, STOCK_LOG, STOCK_VALUES, keyed, read, stored_copy
 from quietmerge.sources.scratch import materialize
 
 MERGE_TIME = datetime(2024, 4, 1)
+NEVER_NEGATIVE_AVAILABLE = "greatest(CAST(on_hand AS BIGINT) - coalesce(reserved, 0), 0)"
 
 
 def stock_update_where(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +39,14 @@ def stock_update_where(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repaired.outcomes().select(*STOCK_KEY, *shown)
 
 
+def stock_formula_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Redefine ``available`` so that it is never null or negative; return the rows written."""
+    stock = stored_copy(keyed(spark, sf_dir, "stock_levels"))
+    spec = replace(stock.spec, computed={"available": NEVER_NEGATIVE_AVAILABLE})
+    receipt = run_statement(spark, stock.path, refresh_computed, spec=spec)
+    return side_by_side(receipt.changes, STOCK_KEY, ["available"]).drop("op")
+
+
 def stock_delete_by_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete every key for which the log holds a delete; return the rows that remain."""
     stock = stored_copy(keyed(spark, sf_dir, "stock_levels"))
@@ -79,7 +96,8 @@ def stock_log_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     stock = stored_copy(keyed(spark, sf_dir, "stock_levels"))
     writes, quarantine = read(spark, sf_dir, "stock_writes"), f"{stock.path}_quarantine"
     receipt, summary = replay_log(stock.path, writes, STOCK_LOG, quarantine, batch_time=MERGE_TIME)
-    final = summary.select(*STOCK_KEY, *VERDICTS).join(receipt.table.rows(), list(STOCK_KEY), "left")
+    counts = summary.select(*STOCK_KEY, *VERDICTS)
+    final = counts.join(receipt.table.rows(), list(STOCK_KEY), "left")
     present = F.col("row_no").isNotNull().alias("present")
     return final.select(*STOCK_KEY, present, *STOCK_VALUES, *VERDICTS)
 

@@ -1,7 +1,7 @@
-"""The results of ``stock_statements`` in SQL. ``t`` is the stored row and ``s`` the proposed one."""
+"""The results of ``stock_statements`` in SQL. ``t`` is the stored row and ``s`` the new one."""
 
+from quietmerge.queries.sql_fragments import BY_STOCK_KEY, chosen, differs, stock_trace
 from quietmerge.queries.tables import STOCK_VALUES
-from quietmerge.queries.tables_sql import BY_STOCK_KEY, chosen, differs, stock_trace
 
 _EARLIER_WRITES = f"{BY_STOCK_KEY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -17,6 +17,12 @@ SELECT depot_id, product_id,
 FROM stock_levels t
 """
 
+STOCK_FORMULA_CHANGE = """
+SELECT depot_id, product_id, available AS old_available,
+    if(on_hand > coalesce(reserved, 0), on_hand::BIGINT - coalesce(reserved, 0), 0) AS new_available
+FROM stock_levels WHERE new_available IS DISTINCT FROM available
+"""
+
 STOCK_DELETE_BY_KEYS = """
 SELECT depot_id, product_id, row_no, on_hand, reserved, shelf, available, created
 FROM stock_levels

@@ -54,7 +54,7 @@ def stream_drop_no_ops_expiring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_no_op_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per application and four-hour window, how many arriving writes were changes, no-ops or late."""
+    """Per application and four-hour window, how many writes were changes, no-ops or late."""
     job, levels = scratch_folder(spark, "job"), read(spark, sf_dir, "stock_levels")
 
     def start(writes: DataFrame) -> StreamingQuery:
@@ -126,9 +126,10 @@ def stream_catalog_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _emitted_writes(spark: SparkSession, sf_dir: str, idle_limit: timedelta | None) -> DataFrame:
     job = scratch_folder(spark, "job")
+    output = f"{job}/emitted"
 
     def start(writes: DataFrame) -> StreamingQuery:
-        return drop_no_ops(writes, STOCK_LOG, f"{job}/emitted", f"{job}/state", idle_limit=idle_limit)
+        return drop_no_ops(writes, STOCK_LOG, output, f"{job}/state", idle_limit=idle_limit)
 
     backfill(read(spark, sf_dir, "stock_writes"), "arrived_at", f"{job}/inbox", start)
-    return OutputFolder(spark, f"{job}/emitted").read()
+    return OutputFolder(spark, output).read()

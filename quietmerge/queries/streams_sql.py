@@ -1,6 +1,11 @@
 """The results of ``streams`` in SQL, as one batch over all rows."""
 
-from quietmerge.queries.tables_sql import DELIVERY_CHANGES, STOCK_VERSIONS, live_orders, stock_trace
+from quietmerge.queries.sql_fragments import (
+    DELIVERY_CHANGES,
+    STOCK_VERSIONS,
+    live_orders,
+    stock_trace,
+)
 
 _BY_ARRIVAL = "PARTITION BY depot_id, product_id, life ORDER BY arrived_at, write_id"
 
@@ -31,8 +36,8 @@ timely AS (
 
 STREAM_DROP_NO_OPS = f"""
 WITH {_arrivals(from_levels=False)}
-SELECT write_id, depot_id, product_id, written_at, op, state.on_hand, state.reserved, state.shelf
-FROM timely WHERE is_first OR is_change
+SELECT DISTINCT write_id, depot_id, product_id, written_at, op, on_hand, reserved, shelf
+FROM stock_writes WHERE write_id IN (SELECT write_id FROM timely WHERE is_first OR is_change)
 """
 
 STREAM_DROP_NO_OPS_EXPIRING = f"""

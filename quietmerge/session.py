@@ -12,10 +12,20 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Each run of a stream would otherwise get its own class loader and compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Hadoop's local file system would write a checksum file beside every file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+}
+
 
 def build_session(
     app_name: str = "quietmerge",
@@ -28,7 +38,7 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-        builder = builder.config("spark.ui.showConsoleProgress", "false")
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -31,7 +31,7 @@ MAX_RECORD_LINES = 1_000_000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
-_WHOLE_RECORD = rf"\A(?!﻿){_FIELD}(?:,{_FIELD})*+\z"
+_WHOLE_RECORD = rf"\A(?!\uFEFF){_FIELD}(?:,{_FIELD})*+\z"
 _FIRST_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
@@ -97,13 +97,14 @@ def join_lines(lines: DataFrame) -> DataFrame:
     membership = materialize(_lines_of_long_records(numbered.where("_qm_unbalanced")))
     placed = numbered.join(membership, "line_no", "left")
     constant = columns(name for name in lines.columns if name not in ("line", "split_start"))
+    stands_alone = F.col("_qm_first_line").isNull()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", line)))["line"]
     long_records = (
-        placed.where(F.col("_qm_first_line").isNotNull())
+        placed.where(~stands_alone)
         .groupBy(*constant, "_qm_first_line")
         .agg(F.array_join(in_order, "\n"))
     )
-    short_records = placed.where(F.col("_qm_first_line").isNull()).select(*constant, "line_no", line)
+    short_records = placed.where(stands_alone).select(*constant, "line_no", line)
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return short_records.union(long_records).select(*constant, "line_no", text.alias("csv_text"))
 

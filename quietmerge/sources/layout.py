@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import types as T
 from quietmerge.errors import SpecError
 from quietmerge.functions.names import column
 
-PERIODS = ("day", "month", "year")
+# Each period, and how much of an ISO date it takes to name one.
+PERIODS = {"day": 10, "month": 7, "year": 4}
+
 READABLE_NAME_LENGTH = 24
 
 
@@ -65,6 +68,13 @@ class Layout:
         names = map(self._name_of, values, types)
         return F.concat_ws("_", *(F.coalesce(name, F.lit("null")) for name in names))
 
+    def ends_before(self, partition: str, day: date) -> bool:
+        """Whether a partition is that of a period which is over when ``day`` begins."""
+        if self.kind not in PERIODS or not partition[0].isdigit():
+            return False
+        length = PERIODS[self.kind]
+        return partition[:length] < day.isoformat()[:length]
+
     def _name_of(self, value: Column, data_type: T.DataType) -> Column:
         if self.kind in PERIODS:
             if isinstance(data_type, T.TimestampType):

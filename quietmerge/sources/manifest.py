@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from quietmerge.errors import ConcurrentWriteError, LimitError
+from quietmerge.operators.keyed import DELETE, INSERT
 from quietmerge.sources.files import Draft, Folder
 from quietmerge.sources.layout import Layout
 from quietmerge.spec import TableSpec
 
 MAX_PARTITIONS = 200_000
+PARTITION_COLUMN = "_qm_part"
 
 _FILE_NAME = "manifest.json"
 
+Progress = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -44,11 +48,44 @@ class Manifest:
     layout: Layout
     partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
     row_count: int = 0
-    progress: Mapping[str, Any] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
     counts: Mapping[str, int] = field(default_factory=dict)
     change_feed: str | None = None
     bulk_load: bool = False
 
+    def row_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders, below the table's own, with the rows of all partitions or the named ones."""
+        return [
+            f"data/{write}/rows/{PARTITION_COLUMN}={name}"
+            for name, writes in self.partitions.items()
+            if partitions is None or name in partitions
+            for write in writes
+        ]
+
+    def change_folders(self) -> list[str]:
+        """The folder, below the table's own, with this version's changes, if it has any."""
+        return [f"data/{self.change_feed}/changes"] if self.change_feed else []
+
+    def next_version(self, counts: Mapping[str, int], progress: Progress | None) -> Manifest:
+        """The version after this one, for a write with these ``counts``, without its files."""
+        return replace(
+            self,
+            version=self.version + 1,
+            row_count=self.row_count + counts.get(INSERT, 0) - counts.get(DELETE, 0),
+            progress={**self.progress, **(progress or {})},
+            counts=dict(counts),
+            change_feed=None,
+            bulk_load=False,
+        )
+
+    def with_files(
+        self, write: str, written: Collection[str], replaced: Collection[str] = ()
+    ) -> Manifest:
+        """Drop the ``replaced`` partitions, and add ``write`` to the ``written`` ones."""
+        kept = {name: writes for name, writes in self.partitions.items() if name not in replaced}
+        grown = {name: [*kept.get(name, ()), write] for name in written}
+        return replace(self, partitions=dict(sorted((kept | grown).items())))
+
     def to_json(self) -> str:
         """The manifest as it is stored."""
         declared = {

@@ -24,15 +24,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return draft.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and read them from there.
 
     This cuts the lineage and pins anything non-deterministic. It also tells Spark the true size of
-    the rows, so that a later join broadcasts them only if they really are small.
+    the rows, so that a later join broadcasts them only if they really are small. Filters on the
+    ``partition_by`` columns, which move to the end, read only their own files.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,12 +15,12 @@ as it likes, and a writer that fails or is overtaken leaves the table as it was.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,29 +28,25 @@ from quietmerge.errors import (
     ConcurrentWriteError,
     MissingKeyError,
     MissingTableError,
-    NullViolationError,
     QuietMergeError,
     SpecError,
 )
-from quietmerge.functions.names import aliased, any_null, columns, unpacked
+from quietmerge.functions.names import column, is_true, unpacked
 from quietmerge.operators.conform import conform
-from quietmerge.operators.constraints import null_violations, require_key
-from quietmerge.operators.keyed import (
-    DELETE,
-    EFFECTIVE,
-    INSERT,
-    SKIP,
-    UNTOUCHED,
-    UPDATE,
-    KeyedTable,
-    Mutation,
-)
+from quietmerge.operators.constraints import require_key
+from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UNTOUCHED, KeyedTable, Mutation
 from quietmerge.operators.skew import join_on_keys, lookup
-from quietmerge.session import default_setting
 from quietmerge.sources.files import Draft, Folder
 from quietmerge.sources.layout import Layout
-from quietmerge.sources.manifest import MAX_PARTITIONS, Manifest, Versions
-from quietmerge.sources.scratch import collect_bounded, small_frame
+from quietmerge.sources.manifest import MAX_PARTITIONS, Manifest, Progress, Versions
+from quietmerge.sources.scratch import collect_bounded
+from quietmerge.sources.table_files import (
+    ChangeSummary,
+    change_feed_schema,
+    read_folders,
+    write_changes,
+    write_rows,
+)
 from quietmerge.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -58,15 +54,6 @@ log = logging.getLogger(__name__)
 # Inserts only add files to a partition, until it has this many sets of them and is compacted.
 MAX_WRITES_PER_PARTITION = 16
 
-_PARTITION = "_qm_part"
-
-# Opening a file costs more than filling a small one, so even a small write should use every core.
-_SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-# Listing this many folders directly is faster than starting a Spark job to list them.
-_LIST_DIRECTLY = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
-
-Progress = Mapping[str, Any]
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -160,13 +147,19 @@ class StoredTable:
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of the named ones."""
-        folders = [
-            f"{self.path}/data/{write}/rows/{_PARTITION}={name}"
-            for name, writes in self.manifest.partitions.items()
-            if partitions is None or name in partitions
-            for write in writes
-        ]
-        return _read_folders(self.spark, folders, self.schema)
+        folders = self.manifest.row_folders(partitions)
+        return read_folders(self.spark, self.path, folders, self.schema)
+
+    def rows_from(self, time: str, day: date) -> DataFrame:
+        """The rows whose column ``time`` is null or not before ``day``.
+
+        Spark cannot skip Parquet files by a ``timestamp_ntz``, so this skips whole partitions, if
+        the table is laid out by periods of that column.
+        """
+        layout, partitions = self.manifest.layout, None
+        if layout.columns == (time,):
+            partitions = {p for p in self.manifest.partitions if not layout.ends_before(p, day)}
+        return self.rows(partitions).where(~is_true(column(time).cast("date") < day.isoformat()))
 
     def matching(self, values: DataFrame) -> KeyedTable:
         """Only the rows that agree with a row of ``values`` in all of its columns.
@@ -182,7 +175,8 @@ class StoredTable:
             partitions = {row[0] for row in collect_bounded(found, MAX_PARTITIONS, "partitions")}
         join = join_on_keys if set(self.spec.keys) <= set(names) else lookup
         null_safe = not set(names) <= set(self.spec.required)
-        rows = join(self.rows(partitions), wanted.distinct(), names, "left_semi", null_safe=null_safe)
+        candidates = self.rows(partitions)
+        rows = join(candidates, wanted.distinct(), names, "left_semi", null_safe=null_safe)
         return KeyedTable(conform(rows, self.schema), self.spec, self.path)
 
     def changes(self, since: int = 0) -> DataFrame:
@@ -190,36 +184,13 @@ class StoredTable:
         manifests = self.history(since + 1)
         if loads := [manifest.version for manifest in manifests if manifest.bulk_load]:
             raise QuietMergeError(f"the bulk loads {loads} of {self.path} have no change feed")
-        return self._read_changes([m.change_feed for m in manifests if m.change_feed])
+        return self._read_changes(manifests)
 
     def history(self, first: int = 0) -> list[Manifest]:
         """The manifests from version ``first`` up to this one."""
         versions = Versions(self.spark, self.path)
         return [versions.read(version) for version in range(first, self.version + 1)]
 
-    def unused_folders(self, keep_from: int) -> list[str]:
-        """The folders that no version from ``keep_from`` on needs, for a retention tool to remove.
-
-        The folder of a write that is still running is listed too, so such a tool has to spare
-        anything younger than the longest write.
-        """
-        needed: dict[str, set[str]] = {}
-        for manifest in self.history(min(keep_from, self.version)):
-            if manifest.change_feed:
-                needed.setdefault(manifest.change_feed, set()).add("changes")
-            for name, writes in manifest.partitions.items():
-                for write in writes:
-                    needed.setdefault(write, set()).add(f"rows/{_PARTITION}={name}")
-        data, unused = Folder(self.spark, f"{self.path}/data"), []
-        for write in data.names():
-            if write not in needed:
-                unused.append(write)
-                continue
-            parts = [f"rows/{name}" for name in Folder(self.spark, f"{data.path}/{write}/rows").names()]
-            parts += ["changes"] if data.exists(f"{write}/changes") else []
-            unused += [f"{write}/{part}" for part in parts if part not in needed[write]]
-        return [f"{data.path}/{name}" for name in unused]
-
     def write(self, mutation: Mutation, progress: Progress | None = None) -> Receipt:
         """Store the effective changes of a statement on this version's rows.
 
@@ -234,31 +205,17 @@ class StoredTable:
     def stage(self, mutation: Mutation) -> StagedWrite:
         """The first half of ``write``: find and count the changes, without showing them to anyone.
 
-        This is the only pass over the whole statement. The counts and the touched partitions are
-        observed on the way.
+        This is the only pass over the whole statement; the second half reads only its result.
         """
-        draft, observation = Draft(self.spark, f"{self.path}/data", "write"), Observation()
-        with draft.discarded_on_error():
-            (
-                mutation.classified.where(F.col("op") != UNTOUCHED)
-                .observe(observation, *aliased(self._change_metrics()))
-                .where(F.col("op") != SKIP)
-                .select(F.lit(self.version + 1).cast("long").alias("version"), "*")
-                .write.parquet(f"{draft.path}/changes")
-            )
-            seen = observation.get
-            if seen["incomplete"]:
-                raise self._null_error(mutation.changes.where("new IS NOT NULL").select("new.*"))
-        counts = {op: seen[op] for op in (*EFFECTIVE, SKIP)}
-        return StagedWrite(self, draft, counts, frozenset(seen["losing"]), frozenset(seen["gaining"]))
+        with self._new_write().discarded_on_error() as draft:
+            return StagedWrite(self, draft, write_changes(mutation, self.manifest, draft.path))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> StoredTable:
         """Bulk-load rows whose keys are known to be new. They do not enter the change feed."""
-        draft = Draft(self.spark, f"{self.path}/data", "write")
-        with draft.discarded_on_error():
-            written, count = self._write_rows(conform(rows, self.schema), draft)
-        partitions = _replace_partitions(self.manifest.partitions, (), written, draft.name)
-        return self._publish(draft, progress, {INSERT: count}, partitions=partitions, bulk_load=True)
+        with self._new_write().discarded_on_error() as draft:
+            written, count = write_rows(conform(rows, self.schema), self.manifest, draft.path)
+        manifest = replace(self.manifest.next_version({INSERT: count}, progress), bulk_load=True)
+        return self._publish(manifest.with_files(draft.name, written), draft)
 
     def overwrite(
         self,
@@ -282,65 +239,16 @@ class StoredTable:
 
     def record(self, progress: Progress, counts: Mapping[str, int] | None = None) -> StoredTable:
         """Publish a version that differs only in its ``progress``."""
-        return self._publish(None, progress, counts or {})
-
-    def _change_metrics(self) -> dict[str, Column]:
-        op, old, new = F.col("op"), F.col("old"), F.col("new")
-        layout, is_written = self.manifest.layout, op.isin(INSERT, UPDATE)
-        return {
-            **{name: F.count_if(op == name) for name in (*EFFECTIVE, SKIP)},
-            "losing": F.collect_set(
-                F.when(op.isin(UPDATE, DELETE), layout.partition(self.schema, old))
-            ),
-            "gaining": F.collect_set(F.when(is_written, layout.partition(self.schema, new))),
-            "incomplete": F.count_if(is_written & any_null(new[n] for n in self.spec.required)),
-        }
-
-    def _write_rows(self, rows: DataFrame, draft: Draft) -> tuple[list[str], int]:
-        """Write rows into their partitions' folders; return those partitions and the row count."""
-        observation = Observation()
-        metrics = {
-            "partitions": F.collect_set(_PARTITION),
-            "rows": F.count("*"),
-            "incomplete": F.count_if(any_null(self.spec.required)),
-        }
-        placed = rows.withColumn(_PARTITION, self.manifest.layout.partition(self.schema))
-        # Unlike a repartition, a rebalance spreads an oversized partition over many tasks.
-        gathered = placed.hint("rebalance", *([_PARTITION] if self.manifest.layout.columns else []))
-        with default_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES):
-            (
-                gathered.observe(observation, *aliased(metrics))
-                .sortWithinPartitions(_PARTITION, *columns(self.spec.keys))
-                .write.partitionBy(_PARTITION)
-                .parquet(f"{draft.path}/rows")
-            )
-        seen = observation.get
-        if seen["incomplete"]:
-            raise self._null_error(rows)
-        return list(seen["partitions"]), seen["rows"]
-
-    def _null_error(self, rows: DataFrame) -> NullViolationError:
-        violations = null_violations(rows, self.spec.required, self.spec.keys)
-        message = f"{self.path} would get nulls in one of the required columns {self.spec.required}"
-        return NullViolationError(message, violations)
-
-    def _read_changes(self, writes: Collection[str]) -> DataFrame:
-        schema = T.StructType().add("version", "long").add("op", "string")
-        schema = schema.add("old", self.schema).add("new", self.schema)
-        folders = [f"{self.path}/data/{write}/changes" for write in writes]
-        return _read_folders(self.spark, folders, schema)
-
-    def _publish(
-        self, draft: Draft | None, progress: Progress | None, counts: Mapping[str, int], **fields
-    ) -> StoredTable:
-        manifest = replace(
-            self.manifest,
-            version=self.version + 1,
-            row_count=self.manifest.row_count + counts.get(INSERT, 0) - counts.get(DELETE, 0),
-            progress={**self.progress, **(progress or {})},
-            counts=dict(counts),
-            **{"change_feed": None, "bulk_load": False, **fields},
-        )
+        return self._publish(self.manifest.next_version(counts or {}, progress))
+
+    def _new_write(self) -> Draft:
+        return Draft(self.spark, f"{self.path}/data", "write")
+
+    def _read_changes(self, manifests: Iterable[Manifest]) -> DataFrame:
+        folders = [folder for manifest in manifests for folder in manifest.change_folders()]
+        return read_folders(self.spark, self.path, folders, change_feed_schema(self.schema))
+
+    def _publish(self, manifest: Manifest, draft: Draft | None = None) -> StoredTable:
         try:
             Versions(self.spark, self.path).publish(manifest)
         except ConcurrentWriteError:
@@ -358,16 +266,17 @@ class StagedWrite:
     Attributes:
         base: The version that the changes were found against.
         draft: The folder that holds them.
-        counts: The rows inserted, updated, deleted and skipped.
-        losing: The partitions in which a stored row is updated or deleted.
-        gaining: The partitions that receive an inserted or updated row.
+        summary: Their numbers and the partitions that they touch.
     """
 
     base: StoredTable
     draft: Draft
-    counts: Mapping[str, int]
-    losing: frozenset[str]
-    gaining: frozenset[str]
+    summary: ChangeSummary
+
+    @property
+    def counts(self) -> Mapping[str, int]:
+        """The rows inserted, updated, deleted and skipped."""
+        return self.summary.counts
 
     def discard(self) -> None:
         """Give the changes up."""
@@ -375,27 +284,25 @@ class StagedWrite:
 
     def commit(self, progress: Progress | None = None) -> Receipt:
         """Write the touched partitions and publish them together with ``progress``."""
-        base = self.base
-        if not (self.losing or self.gaining):
+        base, losing, gaining = self.base, self.summary.losing, self.summary.gaining
+        if not (losing or gaining):
             self.discard()
             log.info("%s: nothing to write, %s", base.path, self.counts)
             table = base.record(progress, self.counts) if progress else base
             return Receipt.of(table, self.counts)
 
         stored = base.manifest.partitions
-        crowded = {p for p in self.gaining if len(stored.get(p, ())) >= MAX_WRITES_PER_PARTITION}
-        replaced = self.losing | crowded
-        changes = base._read_changes([self.draft.name])
+        crowded = {p for p in gaining if len(stored.get(p, ())) >= MAX_WRITES_PER_PARTITION}
+        replaced = losing | crowded
+        manifest = base.manifest.next_version(self.counts, progress)
+        manifest = replace(manifest, change_feed=self.draft.name)
+        changes = base._read_changes([manifest])
         with self.draft.discarded_on_error():
-            Versions(base.spark, base.path).require_free(base.version + 1)
-            written, _ = base._write_rows(self._new_contents(replaced, changes), self.draft)
-        partitions = _replace_partitions(stored, replaced, written, self.draft.name)
-        table = base._publish(
-            self.draft, progress, self.counts, partitions=partitions, change_feed=self.draft.name
-        )
-        log.info(
-            "%s: %s, %d of %d partitions replaced", base.path, self.counts, len(replaced), len(stored)
-        )
+            Versions(base.spark, base.path).require_free(manifest.version)
+            contents = self._new_contents(replaced, changes)
+            written, _ = write_rows(contents, manifest, self.draft.path)
+        table = base._publish(manifest.with_files(self.draft.name, written, replaced), self.draft)
+        log.info("%s: %s, %d partitions replaced", base.path, self.counts, len(replaced))
         return Receipt(table, self.counts, changes)
 
     def _new_contents(self, replaced: Collection[str], changes: DataFrame) -> DataFrame:
@@ -433,8 +340,9 @@ class Receipt:
         ``proposed`` lists each key that the statement addressed once, to tell skipped rows from
         untouched ones; its other columns are added. Without it, all unchanged rows were skipped.
         """
-        spec, op = self.table.spec, F.col("op")
-        written = self.changes.where(op != DELETE).select(*unpacked("new", spec.keys), op.alias("outcome"))
+        spec = self.table.spec
+        written = self.changes.where(F.col("op") != DELETE)
+        written = written.select(*unpacked("new", spec.keys), F.col("op").alias("outcome"))
         rows = join_on_keys(self.table.rows(), written, spec.keys, "left", spec.nullable_keys)
         if proposed is None:
             return rows.withColumn("outcome", F.coalesce("outcome", F.lit(SKIP)))
@@ -445,24 +353,5 @@ class Receipt:
 
     def deleted(self) -> DataFrame:
         """The rows that the write removed, with the same columns as ``outcomes``."""
-        return self.changes.where(F.col("op") == DELETE).select("old.*", F.col("op").alias("outcome"))
-
-
-def _replace_partitions(
-    stored: Mapping[str, Collection[str]],
-    replaced: Collection[str],
-    written: Collection[str],
-    write: str,
-) -> dict[str, list[str]]:
-    """Drop the ``replaced`` partitions and add ``write`` to the ``written`` ones."""
-    partitions = {name: list(writes) for name, writes in stored.items() if name not in replaced}
-    for name in written:
-        partitions.setdefault(name, []).append(write)
-    return dict(sorted(partitions.items()))
-
-
-def _read_folders(spark: SparkSession, folders: Collection[str], schema: T.StructType) -> DataFrame:
-    if not folders:
-        return small_frame(spark, [], schema)
-    with default_setting(spark, *_LIST_DIRECTLY):
-        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        deletes = self.changes.where(F.col("op") == DELETE)
+        return deletes.select("old.*", F.col("op").alias("outcome"))

@@ -32,7 +32,9 @@ def backfill(
         start_job(read_stream(archive.sparkSession, inbox, archive.schema)).awaitTermination()
 
 
-def arrival_slices(archive: DataFrame, arrival: str, count: int = DEFAULT_RUNS) -> Iterator[DataFrame]:
+def arrival_slices(
+    archive: DataFrame, arrival: str, count: int = DEFAULT_RUNS
+) -> Iterator[DataFrame]:
     """Cut rows into ``count`` equal stretches of their ``arrival`` time, oldest first."""
     time = column(arrival)
     first, last = archive.agg(F.min(time), F.max(time)).first()

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quietmerge.sources.table import Progress, StoredTable
+from quietmerge.sources.manifest import Progress
+from quietmerge.sources.table import StoredTable
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """What a stream remembers about each key between batches.
 
-Spark's arbitrary stateful operators hand all of a key's rows to one Python function, unsorted, which
-a hot key overwhelms. Keeping the state as a table lets a batch be ordinary, skew-proof Spark work.
+Spark's arbitrary stateful operators hand all of a key's rows to one Python function, unsorted, and
+a hot key overwhelms that. With the state in a table, a batch is ordinary, skew-proof Spark work.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quietmerge.functions.names import columns
 from quietmerge.operators.feeds import latest_per_key
+from quietmerge.sources.scratch import materialize
 from quietmerge.sources.table import StoredTable
 from quietmerge.spec import TableSpec
 from quietmerge.streaming.batches import Batch
@@ -42,7 +43,8 @@ class KeyMemory:
         """The remembered rows for the keys that occur in a batch."""
         wanted = batch.rows.select(*columns(self._keys)).distinct()
         known = self._table.rows().join(wanted, list(self._keys), "left_semi")
-        return latest_per_key(known, self._keys, [_AGE]).drop(_AGE)
+        latest = latest_per_key(known, self._keys, [_AGE]).drop(_AGE)
+        return materialize(latest) if self._table.manifest.row_count else latest
 
     def remember(self, batch: Batch, rows: DataFrame, keep: Column | None = None) -> None:
         """Store one new row per key. Given ``keep``, forget every key whose row fails it."""
@@ -52,4 +54,5 @@ class KeyMemory:
             self._table = table.append(rows, batch.progress)
             return
         current = latest_per_key(table.rows().unionByName(rows), self._keys, [_AGE])
-        self._table = table.overwrite(current if keep is None else current.where(keep), batch.progress)
+        kept = current if keep is None else current.where(keep)
+        self._table = table.overwrite(kept, batch.progress)

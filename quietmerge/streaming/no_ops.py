@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quietmerge.functions.names import column, columns
-from quietmerge.functions.times import moment, window_start
+from quietmerge.functions.times import window_start
 from quietmerge.operators.arrivals import (
     CHANGED,
+    COPY,
     EXPIRED,
     FIRST,
     LATE,
     PASSING,
     initial_memory,
     judge_arrivals,
+    seen_since,
     updated_memory,
 )
+from quietmerge.operators.keyed import DELETE
 from quietmerge.operators.rollup import Totals
-from quietmerge.operators.write_log import written_state
 from quietmerge.sources.layout import Layout
 from quietmerge.sources.outputs import OutputFolder
 from quietmerge.sources.scratch import materialize, small_frame
@@ -33,6 +35,8 @@ from quietmerge.streaming.batches import Batch, run_batches
 from quietmerge.streaming.memory import KeyMemory
 from quietmerge.streaming.totals import add_batch
 
+_COUNTS_LAYOUT = Layout.by_period("month", "window_start")
+
 
 def drop_no_ops(
     writes: DataFrame,
@@ -59,22 +63,21 @@ def drop_no_ops(
     """
     no_rows = small_frame(writes.sparkSession, [], writes.schema)
     memory = KeyMemory(f"{state}/memory", spec.keys, initial_memory(no_rows, writes.schema, spec))
-    folder = OutputFolder(writes.sparkSession, output)
+    folder, passes = OutputFolder(writes.sparkSession, output), F.col("verdict").isin(*PASSING)
 
     def handle(batch: Batch) -> None:
         if memory.holds(batch):
             return
-        judged = materialize(judge_arrivals(batch.rows, memory.recall(batch), spec, idle_limit))
-        emitted = judged.where(F.col("verdict").isin(*PASSING)).select(
-            *columns(writes.columns), F.col("verdict").alias("reason")
-        )
+        judged = judge_arrivals(batch.rows, memory.recall(batch), spec, idle_limit)
+        judged = materialize(judged.where(passes | F.col("memory").isNotNull()))
+        emitted = judged.where(passes).drop("memory").withColumnRenamed("verdict", "reason")
         is_active = None
         if idle_limit is not None:
             emitted = _mark_returning_keys(emitted, folder.read(emitted.schema), spec)
             if now := judged.agg(F.max(column(spec.arrival))).first()[0]:
-                is_active = column(spec.arrival) >= moment(now - idle_limit)
+                is_active = seen_since(now - idle_limit, spec)
         folder.append(emitted, batch.label)
-        memory.remember(batch, updated_memory(judged, spec), keep=is_active)
+        memory.remember(batch, updated_memory(judged), keep=is_active)
 
     return run_batches(writes, state, handle, interval)
 
@@ -107,19 +110,21 @@ def monitor_no_ops(
     memory = KeyMemory(f"{state}/memory", spec.keys, initial_memory(initial, writes.schema, spec))
     verdict = F.col("verdict")
     # A key that is not remembered is absent, so deleting it changes nothing.
-    is_change = (verdict == CHANGED) | ((verdict == FIRST) & written_state(spec).isNotNull())
-    kinds = {"changes": is_change, "no_ops": ~is_change & (verdict != LATE), "late": verdict == LATE}
+    is_change = (verdict == CHANGED) | ((verdict == FIRST) & (column(spec.op) != DELETE))
+    is_late = verdict == LATE
+    kinds = {"changes": is_change, "no_ops": ~is_change & ~is_late, "late": is_late}
     sums = {name: kind.cast("long") for name, kind in kinds.items()}
     totals = Totals(["window_start", writer], "writes", sums, null_groups=True)
-    window = window_start(column(spec.arrival), window_hours)
+    window = window_start(column(spec.arrival), window_hours).alias("window_start")
 
     def handle(batch: Batch) -> None:
         if memory.holds(batch):
             return
-        judged = materialize(judge_arrivals(batch.rows, memory.recall(batch), spec))
-        counted = totals.of(judged.withColumn("window_start", window))
-        add_batch(batch, counts_path, totals, counted, Layout.by_period("month", "window_start"))
-        memory.remember(batch, updated_memory(judged, spec))
+        judged = judge_arrivals(batch.rows, memory.recall(batch), spec)
+        judged = materialize(judged.select(window, *columns([writer, spec.op]), verdict, "memory"))
+        counted = totals.of(judged.where(verdict != COPY))
+        add_batch(batch, counts_path, totals, counted, _COUNTS_LAYOUT)
+        memory.remember(batch, updated_memory(judged))
 
     return run_batches(writes, state, handle, interval)
 

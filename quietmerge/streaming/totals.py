@@ -45,7 +45,8 @@ def maintain_totals(
         layout: How to partition the totals.
         interval: The time between batches, if the job is to keep running.
     """
-    memory = KeyMemory(f"{state}/memory", fact_keys, small_frame(entries.sparkSession, [], entries.schema))
+    no_entries = small_frame(entries.sparkSession, [], entries.schema)
+    memory = KeyMemory(f"{state}/memory", fact_keys, no_entries)
 
     def handle(batch: Batch) -> None:
         if memory.holds(batch):

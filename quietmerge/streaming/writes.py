@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quietmerge.functions.names import columns
+from quietmerge.functions.names import column, columns
 from quietmerge.operators.feeds import latest_per_key
 from quietmerge.plans.write_log import extend_history, merge_writes, store_history
 from quietmerge.sources.outputs import OutputFolder
@@ -14,6 +14,8 @@ from quietmerge.sources.table import StoredTable
 from quietmerge.spec import LogSpec
 from quietmerge.streaming.batches import Batch, run_batches
 
+_DAY = "_qm_day"
+
 
 def apply_writes(
     writes: DataFrame, spec: LogSpec, table_path: str, state: str, *, interval: str | None = None
@@ -47,13 +49,15 @@ def maintain_history(
     log = OutputFolder(writes.sparkSession, f"{state}/log")
 
     def handle(batch: Batch) -> None:
-        log.append(batch.rows, batch.label)
+        logged = batch.rows.withColumn(_DAY, column(spec.time).cast("date"))
+        log.append(logged, batch.label)
         if not StoredTable.exists(batch.spark, history_path):
             store_history(history_path, batch.rows, spec, progress=batch.progress)
             return
         history = StoredTable.open(batch.spark, history_path)
         if not batch.is_in(history):
-            extend_history(history, log.read(batch.rows.schema), batch.rows, spec, batch.progress)
+            seen = log.read(logged.schema)
+            extend_history(history, seen, logged, spec, day_column=_DAY, progress=batch.progress)
 
     return run_batches(_essentials(writes, spec), state, handle, interval)
 
