@@ -16,24 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quietmerge.errors import SpecError
-from quietmerge.functions.names import aliased, any_of, is_true, names_where
-from quietmerge.functions.text import lower_case
+from quietmerge.functions.names import quoted, text_literal
 
 IGNORE_CASE = "ignore_case"
 IGNORE_TRAILING_SPACES = "ignore_trailing_spaces"
 IGNORE_CASE_AND_TRAILING_SPACES = "ignore_case_and_trailing_spaces"
 IGNORE_ORDER = "ignore_order"
 
-_TEXT_FORMS = {
-    IGNORE_CASE: lower_case,
-    IGNORE_TRAILING_SPACES: F.rtrim,
-    IGNORE_CASE_AND_TRAILING_SPACES: lambda text: lower_case(F.rtrim(text)),
+# For each collation, the SQL for the form in which values are compared.
+_COMPARED_FORMS = {
+    IGNORE_CASE: "string(lower({} COLLATE UNICODE))",
+    IGNORE_TRAILING_SPACES: "rtrim({})",
+    IGNORE_CASE_AND_TRAILING_SPACES: "string(lower(rtrim({}) COLLATE UNICODE))",
+    IGNORE_ORDER: "sort_array({})",
 }
 
 
 @dataclass(frozen=True)
 class Gate:
-    """Compares two rows, given as struct columns, in the listed fields.
+    """Compares two rows in the listed fields. ``old`` and ``new`` name their struct columns.
+
+    Its conditions are written as SQL text, because for hundreds of columns that is far quicker to
+    build than a ``Column`` for each step.
 
     With ``null_safe=False`` it behaves like a hand-written ``<>`` filter, which overlooks changes
     to and from null.
@@ -54,54 +58,57 @@ class Gate:
         """A gate over the named columns of ``schema``."""
         return cls([schema[name] for name in names], collations or {}, null_safe)
 
-    def cells(self, old: Column, new: Column) -> dict[str, Column]:
+    def cells(self, old: str = "old", new: str = "new") -> dict[str, Column]:
         """For each field, whether it differs. Never null."""
-        return {item.name: self._cell_differs(item, old, new) for item in self.fields}
+        return {name: F.expr(test) for name, test in self._tests(old, new).items()}
 
-    def differs(self, old: Column, new: Column) -> Column:
+    def differs(self, old: str = "old", new: str = "new") -> Column:
         """Whether any field differs."""
-        return any_of(self.cells(old, new).values())
+        return F.expr(" OR ".join(self._tests(old, new).values()) or "false")
 
-    def state_differs(self, old: Column, new: Column) -> Column:
+    def state_differs(self, old: str = "old", new: str = "new") -> Column:
         """Like ``differs``, but a null struct is an absent row and differs from a row of nulls."""
-        return (old.isNull() != new.isNull()) | self.differs(old, new)
+        return F.expr(f"isnull({old}) != isnull({new})") | self.differs(old, new)
 
-    def changed_columns(self, old: Column, new: Column) -> Column:
+    def changed_columns(self, old: str = "old", new: str = "new") -> Column:
         """The names of the differing fields, in the gate's order."""
-        return names_where(self.cells(old, new))
-
-    def _cell_differs(self, item: T.StructField, old: Column, new: Column) -> Column:
-        left, right = (self._compared_form(item, row[item.name]) for row in (old, new))
-        return ~left.eqNullSafe(right) if self.null_safe else is_true(left != right)
-
-    def _compared_form(self, item: T.StructField, value: Column) -> Column:
+        tests = self._tests(old, new).items()
+        names = ", ".join(f"if({test}, {text_literal(name)}, NULL)" for name, test in tests)
+        return F.array_compact(F.expr(f"array({names})").cast("array<string>"))
+
+    def _tests(self, old: str, new: str) -> dict[str, str]:
+        test = "NOT ({} <=> {})" if self.null_safe else "({} != {}) IS TRUE"
+        return {
+            item.name: test.format(self._compared_form(old, item), self._compared_form(new, item))
+            for item in self.fields
+        }
+
+    def _compared_form(self, row: str, item: T.StructField) -> str:
         if _holds(item.dataType, T.VariantType):
             raise SpecError(f"variant column {item.name!r} cannot be compared; ignore it")
-        value = _without_maps(value, item.dataType)
+        value = _without_maps(f"{row}.{quoted(item.name)}", item.dataType)
         collation = self.collations.get(item.name)
         if collation is None:
             return value
         fitting_type = T.ArrayType if collation == IGNORE_ORDER else T.StringType
         if not isinstance(item.dataType, fitting_type):
             raise SpecError(f"collation {collation!r} does not fit column {item.name!r}")
-        if collation == IGNORE_ORDER:
-            return F.sort_array(value)
-        if collation in _TEXT_FORMS:
-            return _TEXT_FORMS[collation](value)
-        return F.collate(value, collation)
+        if collation in _COMPARED_FORMS:
+            return _COMPARED_FORMS[collation].format(value)
+        return f"collate({value}, {text_literal(collation)})"
 
 
-def _without_maps(value: Column, data_type: T.DataType) -> Column:
-    """``value`` with each map turned into its sorted entries, which Spark can compare."""
+def _without_maps(value: str, data_type: T.DataType) -> str:
+    """SQL for ``value`` with each map turned into its sorted entries, which Spark can compare."""
     if not _holds(data_type, T.MapType):
         return value
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda item: _without_maps(item, data_type.elementType))
+        return f"transform({value}, item -> {_without_maps('item', data_type.elementType)})"
     if isinstance(data_type, T.StructType):
-        parts = {item.name: _without_maps(value[item.name], item.dataType) for item in data_type}
-        return F.when(value.isNotNull(), F.struct(*aliased(parts)))
+        parts = (_without_maps(f"{value}.{quoted(item.name)}", item.dataType) for item in data_type)
+        return f"if({value} IS NULL, NULL, struct({', '.join(parts)}))"
     entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-    return F.sort_array(_without_maps(F.map_entries(value), T.ArrayType(entry)))
+    return f"sort_array({_without_maps(f'map_entries({value})', T.ArrayType(entry))})"
 
 
 def _holds(data_type: T.DataType, kind: type[T.DataType]) -> bool:

@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """``text`` as a Spark SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str | Column) -> Column:
     """The column of exactly this name. An expression is passed through."""
     return F.expr(quoted(name)) if isinstance(name, str) else name
@@ -31,6 +36,9 @@ def expression(value: str | Column) -> Column:
 
 def packed(names: Iterable[str | Column]) -> Column:
     """A struct of the named columns."""
+    names = list(names)
+    if all(isinstance(name, str) for name in names):
+        return F.expr(f"struct({', '.join(map(quoted, names))})")
     return F.struct(*columns(names))
 
 

@@ -12,11 +12,6 @@ def upper_case(text: Column) -> Column:
     return F.upper(F.collate(text, "UNICODE")).cast("string")
 
 
-def lower_case(text: Column) -> Column:
-    """Unicode's default lower case. Plain ``lower`` follows the locale of the JVM."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
-
-
 def parse_amount(text: Column, amount_type: T.DecimalType) -> Column:
     """Read a number written as ``-123.456``, with any padding and any number of decimals.
 

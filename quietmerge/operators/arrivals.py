@@ -74,7 +74,7 @@ def judge_arrivals(
         )
 
     is_late = packed(unpacked(newest, spec.order)) > packed(spec.order)
-    states = written_state(spec, newest), written_state(spec)
+    states = {"_qm_before": written_state(spec, newest), "_qm_after": written_state(spec)}
     verdict = (
         F.when(previous.isNull(), FIRST)
         .when(previous[spec.id] == column(spec.id), COPY)
@@ -86,8 +86,10 @@ def judge_arrivals(
     newest_now = unpacked(F.when(is_late, newest).otherwise(own), _write_columns(spec))
     is_last = F.col("_qm_next_id").isNull()
     remembered = F.when(is_last, packed([*spec.keys, *newest_now, _sighting(spec)]))
-    return timeline.rows.where(arrival.isNotNull()).select(
-        *columns(batch.columns), verdict.alias("verdict"), remembered.alias("memory")
+    return (
+        timeline.rows.where(arrival.isNotNull())
+        .withColumns(states)
+        .select(*columns(batch.columns), verdict.alias("verdict"), remembered.alias("memory"))
     )
 
 

@@ -35,7 +35,7 @@ def fold_changes(
     ``op`` is ``none`` where they cancel out, and ``entries`` counts the changes that were folded.
     """
     old, new, position = F.col("old"), F.col("new"), packed(order_by)
-    op = F.when(gate.state_differs(old, new), op_between(old, new)).otherwise(NO_CHANGE)
+    op = F.when(gate.state_differs(), op_between(old, new)).otherwise(NO_CHANGE)
     return (
         feed.groupBy(*unpacked(surviving_row(), keys))
         .agg(

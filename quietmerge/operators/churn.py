@@ -53,7 +53,7 @@ def flip_flops(
     it. One row per ``undone_writer`` and ``reverting_writer``, with ``reverts`` and ``key_count``.
     """
     previous = F.col("previous")
-    restores = ~state_gate(writes, spec).state_differs(previous["before"], F.col("after"))
+    restores = ~state_gate(writes, spec).state_differs("previous.before", "after")
     is_prompt = column(spec.time) - previous[spec.time] <= F.lit(within)
     per_key = (
         trace(writes, spec, initial, [writer])

@@ -25,18 +25,20 @@ def conform(
         mapping: For a wanted column, the column or expression that supplies it.
         keep: Further columns to carry along after the wanted ones.
     """
-    return rows.select(*conformed_columns(rows.schema, schema, mapping or {}), *columns(keep))
+    if not (mapping or keep) and rows.schema.toNullable() == schema.toNullable():
+        return rows
+    return rows.select(*columns([*conformed_columns(rows.schema, schema, mapping or {}), *keep]))
 
 
 def conformed_columns(
     given: T.StructType, wanted: T.StructType, mapping: Mapping[str, str | Column]
-) -> list[Column]:
-    """The expressions behind ``conform``, one for each wanted column."""
+) -> list[str | Column]:
+    """For each wanted column of ``conform``, its name if it is right already, or its expression."""
     given_types = {item.name: item.dataType for item in given.toNullable()}
     result = []
     for item in wanted.toNullable():
         if item.name not in mapping and given_types.get(item.name) == item.dataType:
-            result.append(column(item.name))
+            result.append(item.name)
         else:
             origin = mapping.get(item.name, item.name if item.name in given_types else F.lit(None))
             result.append(column(origin).cast(item.dataType).alias(item.name))

@@ -25,7 +25,7 @@ COUNT_COLUMNS = {INSERT: "inserts", UPDATE: "updates", DELETE: "deletes", SKIP:
 def changed_cells(pairs: DataFrame, keys: Sequence[str], gate: Gate) -> DataFrame:
     """One row per differing cell: the key, ``column_name``, ``old_value`` and ``new_value``."""
     old, new = F.col("old"), F.col("new")
-    differs = gate.cells(old, new)
+    differs = gate.cells()
     cells = [
         F.when(
             differs[item.name],
@@ -37,7 +37,7 @@ def changed_cells(pairs: DataFrame, keys: Sequence[str], gate: Gate) -> DataFram
         )
         for item in gate.fields
     ]
-    return pairs.where(gate.differs(old, new)).select(
+    return pairs.where(gate.differs()).select(
         *unpacked(old, keys), F.inline(F.array_compact(F.array(*cells)))
     )
 
@@ -53,9 +53,9 @@ def missed_null_changes(pairs: DataFrame, keys: Sequence[str], gate: Gate) -> Da
         f"{name}_change": F.when(~differs, "same")
         .when(new[name].isNull(), "to_null")
         .otherwise("from_null")
-        for name, differs in gate.cells(old, new).items()
+        for name, differs in gate.cells().items()
     }
-    missed = pairs.where(gate.differs(old, new) & ~plain.differs(old, new))
+    missed = pairs.where(gate.differs() & ~plain.differs())
     return missed.select(*unpacked(old, keys), *aliased(directions))
 
 
@@ -64,12 +64,11 @@ def cosmetic_outcomes(pairs: DataFrame, rules: MergeRules) -> DataFrame:
 
     A row that is skipped only thanks to the table's collations has the outcome ``cosmetic``.
     """
-    op, old, new = F.col("op"), F.col("old"), F.col("new")
-    exact = Gate(rules.gate.fields)
-    outcome = F.when((op == SKIP) & exact.differs(old, new), "cosmetic").otherwise(op)
+    op, exact = F.col("op"), Gate(rules.gate.fields)
+    outcome = F.when((op == SKIP) & exact.differs(), "cosmetic").otherwise(op)
     return (
-        pairs.withColumn("op", rules.outcome(old, new, remove=F.lit(False)))
-        .select(rules.stored(op, old, new).alias("row"), outcome.alias("outcome"))
+        pairs.withColumn("op", rules.outcome(remove=F.lit(False)))
+        .select(rules.stored(op).alias("row"), outcome.alias("outcome"))
         .select("row.*", "outcome")
     )
 
@@ -82,15 +81,16 @@ def stale_images(target: KeyedTable, deleted: DataFrame) -> DataFrame:
     """
     names, stored = target.rows.columns, F.col("_qm_stored")
     gate = MergeRules(target, [name for name in names if name in deleted.columns]).gate
-    image = packed(item.name for item in gate.fields)
+    pair = "_qm_stored", "_qm_image"
     rows = target.rows.select(*columns(target.keys), packed(names).alias("_qm_stored"))
-    problem = F.when(stored.isNull(), "gone").when(gate.differs(stored, image), "changed")
-    changed_columns = F.when(stored.isNotNull(), gate.changed_columns(stored, image))
+    problem = F.when(stored.isNull(), "gone").when(gate.differs(*pair), "changed")
+    changed_columns = F.when(stored.isNotNull(), gate.changed_columns(*pair))
     return (
         lookup(deleted, rows, target.keys, null_safe=target.spec.nullable_keys)
+        .withColumn("_qm_image", packed(item.name for item in gate.fields))
         .withColumns({"problem": problem, "changed_columns": changed_columns})
         .where(F.col("problem").isNotNull())
-        .drop("_qm_stored")
+        .drop(*pair)
     )
 
 
@@ -101,7 +101,8 @@ def compare_revisions(rows: DataFrame, keys: Sequence[str], revision: str, gate:
         Timeline.of(rows, keys, [revision])
         .look(_qm_previous=preceding(row))
         .rows.where(F.col("_qm_previous").isNotNull())
-        .withColumn("changed_columns", gate.changed_columns(F.col("_qm_previous"), row))
+        .withColumn("_qm_row", row)
+        .withColumn("changed_columns", gate.changed_columns("_qm_previous", "_qm_row"))
         .select(*columns([*keys, revision]), "changed_columns")
     )
 
@@ -113,7 +114,7 @@ def column_churn(pairs: DataFrame, gate: Gate) -> DataFrame:
     ``to_null`` or came ``from_null``, and those of whose difference it is the ``sole_cause``.
     """
     old, new = F.col("old"), F.col("new")
-    causes = F.when(gate.differs(old, new), F.size(gate.changed_columns(old, new)))
+    causes = F.when(gate.differs(), F.size(gate.changed_columns()))
     lines = [
         {
             "column_name": F.lit(name),
@@ -123,7 +124,7 @@ def column_churn(pairs: DataFrame, gate: Gate) -> DataFrame:
             "from_null": F.count_if(differs & old[name].isNull()),
             "sole_cause": F.count_if(differs & (F.col("causes") == 1)),
         }
-        for name, differs in gate.cells(old, new).items()
+        for name, differs in gate.cells().items()
     ]
     return report_lines(pairs.withColumn("causes", causes), lines)
 
@@ -135,14 +136,14 @@ def dry_run(pairs: DataFrame, settings: Mapping[str, MergeRules], runs: int = 2)
     treats each key by itself, so all settings and runs are projections of the one full join in
     ``pairs``.
     """
-    new, lines, outcomes = F.col("new"), [], []
+    lines, outcomes = [], []
     rows = pairs.withColumns({f"stored_{index}": F.col("old") for index in range(len(settings))})
     for run in range(1, runs + 1):
         decided, stored = {}, {}
         for index, (name, rules) in enumerate(settings.items()):
-            old, op = F.col(f"stored_{index}"), F.col(f"op_{index}_{run}")
-            decided[f"op_{index}_{run}"] = rules.outcome(old, new, remove=old.isNotNull())
-            stored[f"stored_{index}"] = rules.stored(op, old, new)
+            old, op = f"stored_{index}", F.col(f"op_{index}_{run}")
+            decided[f"op_{index}_{run}"] = rules.outcome(F.isnotnull(old), old)
+            stored[old] = rules.stored(op, old)
             counts = {label: F.count_if(op == kind) for kind, label in COUNT_COLUMNS.items()}
             lines.append({"setting": F.lit(name), "run": F.lit(run), **counts})
         rows = rows.withColumns(decided).withColumns(stored)

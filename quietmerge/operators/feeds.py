@@ -23,6 +23,8 @@ from quietmerge.functions.names import (
 from quietmerge.functions.text import as_text
 from quietmerge.operators.conform import conform
 from quietmerge.operators.constraints import NULL_KEY
+from quietmerge.operators.skew import lookup
+from quietmerge.sources.scratch import materialize
 
 SUPERSEDED = "superseded"
 
@@ -57,19 +59,19 @@ def accepted_rows(delivery: DataFrame, keys: Sequence[str], position: str) -> Da
 def rejected_rows(delivery: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """All other rows of the delivery, with the ``problem``: ``null_key`` or ``superseded``.
 
-    A problem that a parser has already found is kept. ``position`` has to be unique, like a line
-    number; joining on it, and not on the key, spreads a key's repeats evenly.
+    A problem that a parser has already found is kept. The repeated keys are found first, from the
+    key columns alone. They are usually few, and then the whole rows are never shuffled.
     """
-    winners = (
-        delivery.where(~any_null(keys))
-        .groupBy(*columns(keys))
-        .agg(F.max(column(position)).alias(position))
-        .select(column(position))
+    last = F.col("_qm_last")
+    repeated = materialize(
+        delivery.groupBy(*columns(keys))
+        .agg(F.max(column(position)).alias("_qm_last"), F.count("*").alias("_qm_rows"))
+        .where(F.col("_qm_rows") > 1)
     )
     problem = F.when(any_null(keys), NULL_KEY).otherwise(SUPERSEDED)
     if "problem" in delivery.columns:
         problem = F.coalesce("problem", problem)
-    losers = delivery.join(winners, [position], "left_anti")
+    losers = lookup(delivery, repeated, keys).where(any_null(keys) | (column(position) < last))
     return losers.select(*columns(delivery.columns)).withColumn("problem", problem)
 
 

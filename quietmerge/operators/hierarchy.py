@@ -13,16 +13,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import column, columns, is_true
+from quietmerge.functions.names import column, columns
 from quietmerge.operators.inserts import assign_identity
 from quietmerge.operators.keyed import KeyedTable
-from quietmerge.operators.skew import lookup
+from quietmerge.operators.skew import DEFAULT_MIN_PIECE_ROWS, lookup
 from quietmerge.sources.scratch import materialize
 
 THREAD = "thread"
 ORPHAN = "orphan"
 CYCLE = "cycle"
 
+# With few walks left, starting a pass costs more than running it, so each pass jumps further.
+FEW_WALKS = DEFAULT_MIN_PIECE_ROWS
+JUMPS_WHEN_FEW = 3
+
 _MARKED = "marked"
 
 
@@ -125,7 +129,9 @@ def _walk(
     while walking and advancing:
         open_walks = walks.where(~stops)
         everyone = reduce(DataFrame.union, ended, open_walks)
-        jumped = _jump(open_walks, everyone, walking, until_cycles_known)
+        jumped = open_walks.withColumn("advanced", F.lit(False))
+        for _ in range(JUMPS_WHEN_FEW if walking <= FEW_WALKS else 1):
+            jumped = _jump(jumped, everyone, walking, until_cycles_known)
         walks, walking, advancing = _write_pass(jumped)
         ended.append(walks.where(stops))
     arrived = reduce(DataFrame.union, ended).select("node", "target", "distance", "stop")
@@ -134,20 +140,17 @@ def _walk(
 
 def _jump(walks: DataFrame, everyone: DataFrame, count: int, track_lowest: bool) -> DataFrame:
     """Extend each walk by the walk of its target."""
-    onward = F.col("onward")
-    advanced = onward["stop"].isNotNull()
-    if track_lowest:
-        advanced |= is_true(onward["lowest"] < F.col("lowest"))
-    walk = F.struct("target", "distance", "stop", "lowest")
-    continuations = everyone.select("node", walk).toDF("target", "onward")
-    return lookup(walks, continuations, ["target"], "inner", row_count=count).select(
+    walk = "struct(target, distance, stop, lowest)"
+    continuations = everyone.selectExpr("node AS target", f"{walk} AS onward")
+    meets_lower = "onward.lowest < lowest" if track_lowest else "false"
+    return lookup(walks, continuations, ["target"], "inner", row_count=count).selectExpr(
         "node",
         "parent",
-        onward["target"].alias("target"),
-        (F.col("distance") + onward["distance"]).alias("distance"),
-        onward["stop"].alias("stop"),
-        F.least("lowest", onward["lowest"]).alias("lowest"),
-        advanced.alias("advanced"),
+        "onward.target",
+        "distance + onward.distance AS distance",
+        "onward.stop",
+        "least(lowest, onward.lowest) AS lowest",
+        f"advanced OR onward.stop IS NOT NULL OR {meets_lower} AS advanced",
     )
 
 

@@ -107,7 +107,8 @@ def assign_identity(
     identity = target.spec.identity
     if start is None:
         furthest = F.max if identity.step > 0 else F.min
-        reached = target.rows.agg(furthest(column(identity.column))).first()[0]
+        stored = target.rows if target.all_rows is None else target.all_rows
+        reached = stored.agg(furthest(column(identity.column))).first()[0]
         start = identity.seed if reached is None else reached + identity.step
     if order_by:
         numbered = number_rows(rows, order_by, "_qm_number")

@@ -24,14 +24,19 @@ EFFECTIVE = (INSERT, UPDATE, DELETE)
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows together with the roles of their columns. ``name`` appears in error messages.
+    """Rows together with the roles of their columns.
 
-    The rows are trusted to keep the key; ``plans.preflight`` checks that they do.
+    Attributes:
+        rows: The rows. They are trusted to keep the key; ``plans.preflight`` checks that they do.
+        spec: The key and the other roles.
+        name: What to call the table in error messages.
+        all_rows: If ``rows`` is only a part of a table with an identity, that whole table.
     """
 
     rows: DataFrame
     spec: TableSpec
     name: str = "the target table"
+    all_rows: DataFrame | None = None
 
     def __post_init__(self) -> None:
         self.spec.check(self.rows.columns, self.name)

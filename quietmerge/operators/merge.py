@@ -29,7 +29,7 @@ _IN_SCOPE = "_qm_in_scope"
 
 @dataclass(frozen=True)
 class MergeRules:
-    """What becomes of a stored row and the row proposed for it, both given as struct columns.
+    """What becomes of a stored row and the row proposed for it, in the struct column ``new``.
 
     Attributes:
         target: The table, whose spec gives the roles of the columns.
@@ -50,37 +50,36 @@ class MergeRules:
         compared = spec.compared(self.supplied)
         return Gate.over(self.target.schema, compared, spec.collations, self.null_safe)
 
-    def outcome(self, old: Column, new: Column, remove: Column) -> Column:
-        """The outcome. ``remove`` says whether a stored row without a proposal is deleted."""
+    def outcome(self, remove: Column, old: str = "old") -> Column:
+        """The outcome for the stored row in ``old``. Without a proposal, ``remove`` deletes it."""
         return (
-            F.when(new.isNull(), F.when(remove, DELETE).otherwise(UNTOUCHED))
-            .when(old.isNull(), INSERT)
-            .when(self.gate.differs(old, new), UPDATE)
+            F.when(F.isnull("new"), F.when(remove, DELETE).otherwise(UNTOUCHED))
+            .when(F.isnull(old), INSERT)
+            .when(self.gate.differs(old), UPDATE)
             .otherwise(SKIP)
         )
 
-    def stored(self, outcome: Column, old: Column, new: Column) -> Column:
+    def stored(self, outcome: Column, old: str = "old") -> Column:
         """The row afterwards, null if deleted, before its computed columns are derived."""
         spec, schema = self.target.spec, self.target.schema
         assigned = set(spec.assigned(self.supplied))
-        updated = new
+        updated = new = F.col("new")
         for name in schema.names:
             if name in spec.stamped:
                 stamp = moment(self.batch_time).cast(schema[name].dataType)
                 updated = updated.withField(quoted(name), stamp)
             elif name not in assigned:
-                updated = updated.withField(quoted(name), old[name])
+                updated = updated.withField(quoted(name), F.col(old)[name])
         return (
             F.when(outcome == INSERT, new)
             .when(outcome == UPDATE, updated)
-            .when(outcome != DELETE, old)
+            .when(outcome != DELETE, F.col(old))
         )
 
     def classify(self, pairs: DataFrame, remove: Column) -> DataFrame:
         """Turn pairs of ``old`` and proposed ``new`` into the classified rows of a ``Mutation``."""
-        op, old, new = F.col("op"), F.col("old"), F.col("new")
-        decided = pairs.select(self.outcome(old, new, remove).alias("op"), old, new)
-        classified = decided.withColumn("new", self.stored(op, old, new))
+        decided = pairs.select(self.outcome(remove).alias("op"), "old", "new")
+        classified = decided.withColumn("new", self.stored(F.col("op")))
         return self._with_computed(classified) if self.target.spec.computed else classified
 
     def _with_computed(self, classified: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def _proposed_side(rules: MergeRules, source: DataFrame, is_delete: Column) -> D
     target = rules.target
     omitted = [name for name in target.rows.columns if name not in rules.supplied]
     filled = fill_values(target.spec, omitted, rules.batch_time)
-    row = F.when(~is_delete, F.struct(*conformed_columns(source.schema, target.schema, filled)))
+    row = F.when(~is_delete, packed(conformed_columns(source.schema, target.schema, filled)))
     return source.select(
         *_join_keys(target, "new"), row.alias("new"), is_delete.alias("asks_delete")
     )

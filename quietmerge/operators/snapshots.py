@@ -110,7 +110,7 @@ class Deliveries:
         """The change feed across the deliveries: the ``pairs`` that differ, with their ``op``."""
         old, new = F.col("old"), F.col("new")
         pairs = self.pairs([item.name for item in gate.fields], baseline)
-        return pairs.where(gate.state_differs(old, new)).select(
+        return pairs.where(gate.state_differs()).select(
             *columns([self.time, *self.keys]), op_between(old, new).alias("op"), old, new
         )
 

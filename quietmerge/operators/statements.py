@@ -60,12 +60,11 @@ def refresh_computed(target: KeyedTable) -> Mutation:
 
     They go stale when their formula changes or when something else writes to the table.
     """
-    old, new = F.col("old"), F.col("new")
-    is_stale = Gate.over(target.schema, list(target.spec.computed)).differs(old, new)
+    is_stale = Gate.over(target.schema, list(target.spec.computed)).differs()
     derived = recompute(target, target.rows.withColumn("_qm_old", F.struct("*")))
     pairs = derived.select("_qm_old", packed(target.rows.columns)).toDF("old", "new")
     op = F.when(is_stale, UPDATE).otherwise(SKIP)
-    return Mutation(target, pairs.select(op.alias("op"), old, new))
+    return Mutation(target, pairs.select(op.alias("op"), "old", "new"))
 
 
 def delete_where(target: KeyedTable, condition: str | Column) -> Mutation:
@@ -200,7 +199,7 @@ def rekey_collisions(
 def _images(target: KeyedTable, assignments: Assignments, where: str | Column | None) -> DataFrame:
     """Each row as ``old``, and as ``new`` with the assignments made; null outside ``where``."""
     values = {name: expression(value) for name, value in assignments.items()}
-    new = F.struct(*conformed_columns(target.schema, target.schema, values))
+    new = packed(conformed_columns(target.schema, target.schema, values))
     if where is not None:
         new = F.when(expression(where), new)
     return target.rows.select(F.struct("*").alias("old"), new.alias("new"))

@@ -54,7 +54,7 @@ def trace(
     The rows also have the key, the write's time and id, and the ``keep`` columns.
     """
     events = _events(writes, spec, initial, keep)
-    is_change = state_gate(writes, spec).state_differs(F.col("before"), F.col("after"))
+    is_change = state_gate(writes, spec).state_differs("before", "after")
     return (
         _each_write_once(events, spec, before=preceding(F.col("after")))
         .where(column(spec.id).isNotNull())
@@ -88,7 +88,7 @@ def net_changes(
         _events(relevant, spec, initial)
         .groupBy(*columns(finest_first(spec.keys)))
         .agg(state_at(start).alias("old"), state_at(end).alias("new"))
-        .where(state_gate(writes, spec).state_differs(old, new))
+        .where(state_gate(writes, spec).state_differs())
         .select(op.alias("op"), whole_row(old).alias("old"), whole_row(new).alias("new"))
     )
 
@@ -142,7 +142,7 @@ def replay(writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None) -
     No loop over a key's writes is needed. Whatever its verdict, an insert leaves the key present
     and a delete leaves it absent, so one look back finds the presence and a second one the values.
     """
-    op, after, present = column(spec.op), written_state(spec), is_true(F.col("_qm_present"))
+    op, after, present = column(spec.op), F.col("_qm_after"), is_true(F.col("_qm_present"))
     is_initial = column(spec.id).isNull()
     events = _after_initial_rows(writes, spec, initial)
     leaves_present = F.when(is_initial | (op == INSERT), True).when(op == DELETE, False)
@@ -151,11 +151,11 @@ def replay(writes: DataFrame, spec: LogSpec, initial: DataFrame | None = None) -
         .when(op.isin(UPDATE, DELETE), F.when(~present, MISSED))
         .when(~is_initial, REJECTED)
     )
-    is_no_op = (op == UPDATE) & ~state_gate(writes, spec).differs(F.col("_qm_stored"), after)
+    is_no_op = (op == UPDATE) & ~state_gate(writes, spec).differs("_qm_stored", "_qm_after")
     verdict = F.coalesce(F.col("_qm_refusal"), F.when(is_no_op, SKIPPED), F.lit(APPLIED))
     return (
         _each_write_once(events, spec, _qm_present=last_before(leaves_present))
-        .with_columns(_qm_refusal=refusal)
+        .with_columns(_qm_refusal=refusal, _qm_after=written_state(spec))
         .look(_qm_stored=last_before(F.when(F.col("_qm_refusal").isNull(), after)))
         .rows.where(~is_initial)
         .select(*columns(writes.columns), verdict.alias("verdict"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietmerge.functions.compare import Gate
-from quietmerge.functions.names import column, columns
+from quietmerge.functions.names import column
 from quietmerge.operators.change_feed import apply_changes, fold_changes, invert_changes, mirror
 from quietmerge.plans.statements import run_statement
 from quietmerge.sources.manifest import Progress
@@ -61,5 +61,4 @@ def _fold(table: StoredTable, feed: DataFrame, position: str) -> DataFrame:
 
 
 def _apply(table: StoredTable, changes: DataFrame, progress: Progress | None = None) -> Receipt:
-    affected = table.matching(changes.select(*columns(table.spec.keys)))
-    return table.write(apply_changes(affected, changes), progress)
+    return table.write(apply_changes(table.target_for(changes), changes), progress)

@@ -38,7 +38,8 @@ def sync_delivery(
             return merge(target, delivery, **merge_options)
         source = accepted_rows(delivery, target.keys, position)
         mutation = merge(target, source, validate=False, **merge_options)
-        return replace(mutation, rejected=rejected_rows(delivery, target.keys, position))
+        rejected = rejected_rows(delivery, target.keys, position) if quarantine else None
+        return replace(mutation, rejected=rejected)
 
     return run_statement(delivery.sparkSession, table_path, statement, quarantine=quarantine)
 

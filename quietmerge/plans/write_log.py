@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import column, columns
+from quietmerge.functions.names import column
 from quietmerge.operators.history import as_of, history_spec, repair, versions
 from quietmerge.operators.keyed import DELETE, KeyedTable
 from quietmerge.operators.merge import merge
@@ -35,9 +35,7 @@ def merge_writes(
 
     ``latest`` is read more than once. ``options`` are passed to ``merge``.
     """
-    # The next identity value depends on all rows, and not only on those that are written.
-    whole = table.spec.identity is not None
-    target = table.keyed if whole else table.matching(latest.select(*columns(spec.keys)))
+    target = table.target_for(latest)
     is_delete = column(spec.op) == DELETE
     options = {"columns": spec.values, "delete_when": is_delete, "validate": False, **options}
     return table.write(merge(target, latest, **options), progress)

@@ -107,7 +107,7 @@ def wide_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = StoredTable.create(path, earlier, spec, BY_PRODUCT, validate=False)
     receipt = stored.write(merge(stored.keyed, current, delete_missing=True, validate=False))
 
-    slots = Gate.over(stored.schema, SLOT_NAMES).changed_columns(F.col("old"), F.col("new"))
+    slots = Gate.over(stored.schema, SLOT_NAMES).changed_columns()
     return (
         receipt.changes.where(F.col("op") == UPDATE)
         .select("new.product_id", slots.alias("slots"))

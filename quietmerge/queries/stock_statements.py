@@ -67,7 +67,7 @@ def stock_rekey_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The collisions for which folding each odd depot into the one below it would be refused."""
     stock = keyed(spark, sf_dir, "stock_levels")
     collisions = rekey_collisions(stock, {"depot_id": "depot_id - 1"}, where="depot_id % 2 != 0")
-    differ = Gate.over(stock.schema, STOCK_VALUES).differs(F.col("moved"), F.col("resident"))
+    differ = Gate.over(stock.schema, STOCK_VALUES).differs("moved", "resident")
     return collisions.select(
         "key.*",
         F.col("moved.row_no").alias("moved_row_no"),

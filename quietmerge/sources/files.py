@@ -6,7 +6,7 @@ They go through the session's Hadoop file systems, so a path may be anything tha
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def mean_file_size(self, names: Iterable[str]) -> float:
+        """The mean size in bytes of the files below some of the folder's entries."""
+        summaries = [self._files.getContentSummary(self._entry(name)) for name in names]
+        files = sum(summary.getFileCount() for summary in summaries)
+        return sum(summary.getLength() for summary in summaries) / max(files, 1)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open(self._entry(name))

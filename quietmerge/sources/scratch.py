@@ -2,36 +2,60 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from quietmerge.errors import LimitError, QuietMergeError
 from quietmerge.sources.files import Draft
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    draft = Draft(spark, _shared_folder(spark), f"quietmerge-{purpose}")
-    draft.discard_at_exit()
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or without one, until the application does.
+    """
+    draft, scope = Draft(spark, _shared_folder(spark), f"quietmerge-{purpose}"), _scope.get()
+    if scope is None:
+        draft.discard_at_exit()
+    else:
+        scope.callback(draft.discard)
     return draft.path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and read them from there.
 
     This cuts the lineage and pins anything non-deterministic. It also tells Spark the true size of
-    the rows, so that a later join broadcasts them only if they really are small. Filters on the
-    ``partition_by`` columns, which move to the end, read only their own files.
+    the rows, so that a later join broadcasts them only if they really are small.
+
+    Args:
+        rows: What to compute.
+        partition_by: Columns whose filters should read only their own files. They move to the end.
+        session: The session to read in, if not that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
@@ -48,13 +72,17 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | T.StructType
 ) -> DataFrame:
-    """A few Python rows as a local relation: Spark knows its size and starts no Python worker."""
+    """A few rows of numbers, text and times as a literal.
+
+    ``createDataFrame`` would start Python workers, and inside a stream it would make the stream's
+    session the active one of the whole process.
+    """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    text = json.dumps(records, default=lambda time: time.isoformat())
+    literal = F.from_json(F.lit(text), T.ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(literal)).where(F.lit(bool(records)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -31,7 +31,7 @@ from quietmerge.errors import (
     QuietMergeError,
     SpecError,
 )
-from quietmerge.functions.names import column, is_true, unpacked
+from quietmerge.functions.names import column, columns, is_true, unpacked
 from quietmerge.operators.conform import conform
 from quietmerge.operators.constraints import require_key
 from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UNTOUCHED, KeyedTable, Mutation
@@ -54,6 +54,15 @@ log = logging.getLogger(__name__)
 # Inserts only add files to a partition, until it has this many sets of them and is compacted.
 MAX_WRITES_PER_PARTITION = 16
 
+# For a batch of more than this share of the rows, picking out its keys first saves nothing.
+SMALL_BATCH_SHARE = 0.1
+
+# The rows that stay in a rewritten partition are copied without a shuffle if the outdated keys can
+# be broadcast and the files are of a healthy size. Smaller files are shuffled, which compacts them.
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+HEALTHY_FILE_BYTES = 8 * 2**20
+FOLDERS_MEASURED = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -164,8 +173,8 @@ class StoredTable:
     def matching(self, values: DataFrame) -> KeyedTable:
         """Only the rows that agree with a row of ``values`` in all of its columns.
 
-        This is the target for a batch that is small beside the table. Partitions that cannot hold
-        a match are not read, and if Spark finds ``values`` small, the table is not shuffled.
+        Partitions that cannot hold a match are not read, and if Spark finds ``values`` small, the
+        table is not shuffled.
         """
         names, layout = values.columns, self.manifest.layout
         wanted = conform(values, T.StructType([self.schema[name] for name in names]))
@@ -177,7 +186,14 @@ class StoredTable:
         null_safe = not set(names) <= set(self.spec.required)
         candidates = self.rows(partitions)
         rows = join(candidates, wanted.distinct(), names, "left_semi", null_safe=null_safe)
-        return KeyedTable(conform(rows, self.schema), self.spec, self.path)
+        all_rows = self.keyed.rows if self.spec.identity else None
+        return KeyedTable(conform(rows, self.schema), self.spec, self.path, all_rows)
+
+    def target_for(self, batch: DataFrame) -> KeyedTable:
+        """The rows with the keys of ``batch`` if it is small beside the table, and else all."""
+        if batch.count() > SMALL_BATCH_SHARE * self.manifest.row_count:
+            return self.keyed
+        return self.matching(batch.select(*columns(self.spec.keys)))
 
     def changes(self, since: int = 0) -> DataFrame:
         """The change feed after version ``since``: ``version``, ``op``, ``old`` and ``new``."""
@@ -299,19 +315,31 @@ class StagedWrite:
         changes = base._read_changes([manifest])
         with self.draft.discarded_on_error():
             Versions(base.spark, base.path).require_free(manifest.version)
-            contents = self._new_contents(replaced, changes)
-            written, _ = write_rows(contents, manifest, self.draft.path)
+            written = self._write_partitions(replaced, changes)
         table = base._publish(manifest.with_files(self.draft.name, written, replaced), self.draft)
         log.info("%s: %s, %d partitions replaced", base.path, self.counts, len(replaced))
         return Receipt(table, self.counts, changes)
 
-    def _new_contents(self, replaced: Collection[str], changes: DataFrame) -> DataFrame:
-        """The written rows, and the rows of the ``replaced`` partitions that stay as they are."""
-        spec = self.base.spec
+    def _write_partitions(self, replaced: Collection[str], changes: DataFrame) -> list[str]:
+        """Write the new rows, and the rows of the ``replaced`` partitions that stay as they are."""
+        manifest, spec, folder = self.base.manifest, self.base.spec, self.draft.path
+        fresh = changes.where(F.col("op") != DELETE).select("new.*")
         outdated = changes.where(F.col("op") != INSERT).select(*unpacked("old", spec.keys))
-        stored = self.base.rows(replaced)
-        staying = join_on_keys(stored, outdated, spec.keys, "left_anti", spec.nullable_keys)
-        return changes.where(F.col("op") != DELETE).select("new.*").unionByName(staying)
+
+        def stored_without(keys: DataFrame) -> DataFrame:
+            stored = self.base.rows(replaced)
+            return join_on_keys(stored, keys, spec.keys, "left_anti", spec.nullable_keys)
+
+        if self._can_copy_in_place(replaced):
+            return write_rows(fresh, manifest, folder, stored_without(F.broadcast(outdated)))[0]
+        return write_rows(fresh.unionByName(stored_without(outdated)), manifest, folder)[0]
+
+    def _can_copy_in_place(self, replaced: Collection[str]) -> bool:
+        if self.summary.outdated_key_bytes > MAX_BROADCAST_KEY_BYTES:
+            return False
+        measured = self.base.manifest.row_folders(replaced)[:FOLDERS_MEASURED]
+        root = Folder(self.base.spark, self.base.path)
+        return root.mean_file_size(measured) >= HEALTHY_FILE_BYTES
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ of each write, so it costs no further pass and a retried task is counted once.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,10 @@ from quietmerge.spec import TableSpec
 
 _COUNTED = (INSERT, UPDATE, DELETE, SKIP)
 
-# Opening a file costs more than filling a small one, so even a small write should use every core.
+# What a hash table spends on a value beyond its content.
+_BYTES_PER_FIELD = 32
+
+# Opening a file costs more than filling a small one, so small partitions should use every core too.
 _SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 # Listing this many folders directly is faster than starting a Spark job to list them.
 _LIST_DIRECTLY = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
@@ -38,11 +42,13 @@ class ChangeSummary:
         counts: The rows inserted, updated, deleted and skipped.
         losing: The partitions in which a stored row is updated or deleted.
         gaining: The partitions that receive an inserted or updated row.
+        outdated_key_bytes: The size in memory of the keys of the updated and deleted rows.
     """
 
     counts: Mapping[str, int]
     losing: frozenset[str]
     gaining: frozenset[str]
+    outdated_key_bytes: int
 
 
 def change_feed_schema(row_schema: T.StructType) -> T.StructType:
@@ -55,10 +61,13 @@ def write_changes(mutation: Mutation, base: Manifest, folder: str) -> ChangeSumm
     """Write the effective changes of a statement on the version ``base`` into ``folder``."""
     op, old, new = F.col("op"), F.col("old"), F.col("new")
     is_written, is_removed = op.isin(INSERT, UPDATE), op.isin(UPDATE, DELETE)
+    key_text = F.concat_ws("", *(old[key].cast("string") for key in base.spec.keys))
+    key_bytes = F.octet_length(key_text) + _BYTES_PER_FIELD * len(base.spec.keys)
     metrics = {
         **{name: F.count_if(op == name) for name in _COUNTED},
         "losing": F.collect_set(F.when(is_removed, base.layout.partition(base.schema, old))),
         "gaining": F.collect_set(F.when(is_written, base.layout.partition(base.schema, new))),
+        "key_bytes": F.sum(F.when(is_removed, key_bytes)),
         "incomplete": F.count_if(is_written & any_null(new[name] for name in base.spec.required)),
     }
     observation = Observation()
@@ -73,24 +82,32 @@ def write_changes(mutation: Mutation, base: Manifest, folder: str) -> ChangeSumm
     if seen["incomplete"]:
         raise _null_error(mutation.classified.where(is_written).select("new.*"), base.spec)
     counts = {name: seen[name] for name in _COUNTED}
-    return ChangeSummary(counts, frozenset(seen["losing"]), frozenset(seen["gaining"]))
+    losing, gaining = frozenset(seen["losing"]), frozenset(seen["gaining"])
+    return ChangeSummary(counts, losing, gaining, seen["key_bytes"] or 0)
+
 
+def write_rows(
+    rows: DataFrame, table: Manifest, folder: str, in_place: DataFrame | None = None
+) -> tuple[list[str], int]:
+    """Write rows into ``folder``, sorted by key; return their partitions and their number.
 
-def write_rows(rows: DataFrame, table: Manifest, folder: str) -> tuple[list[str], int]:
-    """Write rows into ``folder``, sorted by key; return their partitions and their number."""
+    ``in_place`` are further rows that already lie together by partition and need no shuffle.
+    """
     metrics = {
         "partitions": F.collect_set(PARTITION_COLUMN),
         "rows": F.count("*"),
         "incomplete": F.count_if(any_null(table.spec.required)),
     }
-    gather_by = [PARTITION_COLUMN] if table.layout.columns else []
-    observation = Observation()
-    with default_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES):
+    partition, is_partitioned = table.layout.partition(table.schema), bool(table.layout.columns)
+    # Unlike a repartition, a rebalance spreads an oversized partition over many tasks.
+    gather_by = [PARTITION_COLUMN] if is_partitioned else []
+    gathered = rows.withColumn(PARTITION_COLUMN, partition).hint("rebalance", *gather_by)
+    if in_place is not None:
+        gathered = gathered.unionByName(in_place.withColumn(PARTITION_COLUMN, partition))
+    observation, spark = Observation(), rows.sparkSession
+    with default_setting(spark, *_SPREAD_SMALL_WRITES) if is_partitioned else nullcontext():
         (
-            rows.withColumn(PARTITION_COLUMN, table.layout.partition(table.schema))
-            # Unlike a repartition, a rebalance spreads an oversized partition over many tasks.
-            .hint("rebalance", *gather_by)
-            .observe(observation, *aliased(metrics))
+            gathered.observe(observation, *aliased(metrics))
             .sortWithinPartitions(PARTITION_COLUMN, *columns(table.spec.keys))
             .write.partitionBy(PARTITION_COLUMN)
             .parquet(f"{folder}/rows")

@@ -119,7 +119,7 @@ class LogSpec:
 
     A key's writes are ordered by ``time``, then ``id``. Rows that share an ``id`` are copies and
     count once. A write whose ``op`` is ``'delete'`` makes its key absent; any other write proposes
-    ``values`` as the key's whole row.
+    ``values`` as the key's whole row. Only the values may be null.
 
     Attributes:
         keys: The key of the table that the writes are meant for.

@@ -12,7 +12,7 @@ from quietmerge.functions.names import column
 from quietmerge.functions.times import moment
 from quietmerge.sources.inbox import read_stream
 
-DEFAULT_RUNS = 3
+DEFAULT_RUNS = 2
 
 
 def backfill(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quietmerge.sources.manifest import Progress
+from quietmerge.sources.scratch import scratch_scope
 from quietmerge.sources.table import StoredTable
 
 
@@ -58,7 +59,8 @@ def run_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, query_id, number))
+        with scratch_scope():
+            handle(Batch(rows, query_id, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -25,13 +25,15 @@ def apply_writes(
     A streaming aggregation keeps each key's newest write in Spark's state store, deletes included.
     The table itself holds no positions, so a no-op rewrites none of its partitions.
     """
-    StoredTable.open(writes.sparkSession, table_path)
+    # A stateful query's own session has adaptive execution off, so the merges run in the caller's.
+    spark = writes.sparkSession
+    StoredTable.open(spark, table_path)
     newest = latest_per_key(_essentials(writes, spec), spec.keys, spec.order)
 
     def handle(batch: Batch) -> None:
         # The state store moves on only if the batch is computed, even when it is a replay.
-        latest = materialize(batch.rows)
-        table = StoredTable.open(batch.spark, table_path)
+        latest = materialize(batch.rows, session=spark)
+        table = StoredTable.open(spark, table_path)
         if not batch.is_in(table):
             merge_writes(table, latest, spec, batch.progress)
 

@@ -11,12 +11,13 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quietmerge import KeyedTable, StoredTable, TableSpec
-from quietmerge.sources.scratch import small_frame
 
 T0, T1, T2, T3, T4 = (datetime(2024, 3, 1, 4 * step) for step in range(5))
 
@@ -27,7 +28,13 @@ class SimulatedCrash(BaseException):
 
 def frame(schema: str | T.StructType, *rows: Sequence) -> DataFrame:
     """A DataFrame of the given rows."""
-    return small_frame(SparkSession.active(), rows, schema)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    if not rows:
+        return SparkSession.active().createDataFrame([], schema).limit(0)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    columns = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return SparkSession.active().createDataFrame(columns, schema)
 
 
 def table(schema: str, *rows: Sequence, **roles) -> KeyedTable:

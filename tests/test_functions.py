@@ -18,7 +18,7 @@ from tests.support import assert_rows, frame
 def differs(spark, old: str, new: str, collation=None, null_safe=True) -> bool:
     pair = spark.sql(f"SELECT struct({old} AS v) AS old, struct({new} AS v) AS new")
     gate = Gate(pair.schema["old"].dataType.fields, {"v": collation}, null_safe)
-    return pair.select(gate.differs(F.col("old"), F.col("new"))).first()[0]
+    return pair.select(gate.differs()).first()[0]
 
 
 @pytest.mark.parametrize(
@@ -77,7 +77,14 @@ def test_a_gate_over_very_many_columns(spark):
     pair = spark.sql(f"SELECT struct({old}, 0 AS z) AS old, struct({old}, 1 AS z) AS new")
     gate = Gate(pair.schema["old"].dataType.fields)
 
-    assert pair.select(gate.differs(F.col("old"), F.col("new"))).first()[0]
+    assert pair.select(gate.differs()).first()[0]
+
+
+def test_changed_columns_keep_their_awkward_names():
+    row = T.StructType.fromDDL(r"`it's` int, same int, `a\n.``b``` int")
+    pair = frame(T.StructType().add("old", row).add("new", row), [(1, 1, None), (2, 1, 1)])
+
+    assert_rows(pair.select(Gate(row.fields).changed_columns()), [["it's", "a\\n.`b`"]])
 
 
 def test_amounts():

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from quietmerge import (
+    Identity,
     Layout,
     StoredTable,
     TableSpec,
@@ -30,7 +31,12 @@ from quietmerge.sources.files import Draft
 from quietmerge.sources.manifest import Versions
 from quietmerge.sources.outputs import OutputFolder
 from quietmerge.sources.retention import unused_folders
-from quietmerge.sources.scratch import SHARED_FOLDER_SETTING, collect_bounded, materialize
+from quietmerge.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    collect_bounded,
+    materialize,
+    scratch_scope,
+)
 from tests.support import SimulatedCrash, assert_rows, crashing, data_files, files_under, frame
 
 ROW = "k int, part int, v string"
@@ -77,6 +83,26 @@ def test_a_row_that_moves_is_stored_once_and_its_emptied_partition_disappears(st
     assert_rows(written.rows(), *ROWS[:3], (4, 1, "d"), (5, 9, "e"))
 
 
+@pytest.mark.parametrize("key_bytes, files", [(1000, 2), (10, 1)])
+def test_staying_rows_skip_the_shuffle_if_few_keys_change(stored, monkeypatch, key_bytes, files):
+    monkeypatch.setattr(table_module, "HEALTHY_FILE_BYTES", 1)
+    monkeypatch.setattr(table_module, "MAX_BROADCAST_KEY_BYTES", key_bytes)
+
+    written = upsert(stored, (1, 1, "x"), (4, 1, "d"))
+
+    assert len(data_files(written)["1"]) == files and "3" not in written.manifest.partitions
+    assert_rows(written.rows(), (1, 1, "x"), *ROWS[1:3], (4, 1, "d"), ROWS[4])
+
+
+def test_a_small_batch_sees_few_rows_but_gets_unused_identities(spark, folder):
+    rows = spark.range(100).selectExpr("id AS k", "id + 1 AS seq")
+    table = StoredTable.create(folder, rows, TableSpec(["k"], Identity("seq")))
+    batch = frame("k long", [3], [500])
+
+    assert_rows(merge(table.target_for(batch), batch).table.rows, (3, 4), (500, 101))
+    assert table.target_for(rows) is table.keyed
+
+
 def test_a_table_can_be_emptied_and_filled_again(stored):
     emptied = stored.write(delete_where(stored.keyed, "true")).table
 
@@ -227,12 +253,15 @@ def test_an_output_folder_takes_each_label_once(spark, folder):
     assert_rows(spark.read.parquet(f"{folder}/out"), (*ROWS[0], "a"), (*ROWS[0], "b"))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, folder):
+def test_intermediate_results_go_to_the_shared_folder_until_their_scope_ends(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(SHARED_FOLDER_SETTING, folder)
 
-    assert all(folder in file for file in materialize(session.range(3)).inputFiles())
+    with scratch_scope():
+        assert all(folder in file for file in materialize(session.range(3)).inputFiles())
+        assert files_under(folder)
+    assert not files_under(folder)
 
 
 def test_a_list_that_outgrows_its_bound_is_an_error_and_not_cut_off(spark):

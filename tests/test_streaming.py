@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from quietmerge import Layout, LogSpec, StoredTable, TableSpec
 from quietmerge.operators.history import versions
@@ -148,6 +149,7 @@ def test_a_late_write_neither_overwrites_nor_revives(spark, folder):
     assert latest.version == 2
     assert_rows(latest.rows(), (1, "a"), (3, "c"), (4, "d"))
     assert data_files(latest)["1"] == data_files(stored)["1"]
+    assert SparkSession.active() is spark
 
 
 def test_the_history_is_current_after_every_batch(spark, folder, arrivals):
