@@ -13,12 +13,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from quietmerge.errors import QuietMergeError
-from quietmerge.operators.statements import delete_where, update_where
+from quietmerge.operators.statements import delete_where
 from quietmerge.plans.backlog import DeleteGuard
 from quietmerge.plans.csv_sync import publish_snapshot, sync_csv_folder
 from quietmerge.plans.preflight import OK, Declaration, preflight
 from quietmerge.plans.replica import roll_back
-from quietmerge.plans.statements import apply_statement, run_statement
+from quietmerge.plans.statements import apply_statement, run_statement, update_table
 from quietmerge.plans.sync import sync_delivery
 from quietmerge.queries import all_queries
 from quietmerge.session import build_session
@@ -77,8 +77,7 @@ def _sync_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Set columns to SQL expressions, writing only the rows that change."""
-    statement = partial(update_where, assignments=dict(args.set), where=args.where)
-    _print_receipt(run_statement(spark, args.table, statement))
+    _print_receipt(update_table(spark, args.table, dict(args.set), args.where))
 
 
 def _delete(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +165,7 @@ def _parser() -> ArgumentParser:
 
     add = command("update", _update)
     add("--set", type=_assignment, action="append", required=True, metavar="COLUMN=SQL")
-    add("--where", metavar="SQL")
+    add("--where", default="true", metavar="SQL")
 
     add = command("apply", _apply)
     add("--inserted", required=True, help="the path of the new images")

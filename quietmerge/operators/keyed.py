@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietmerge.functions.names import unpacked
+from quietmerge.functions.names import columns, unpacked
 from quietmerge.spec import TableSpec
 
 INSERT = "insert"
@@ -61,6 +61,14 @@ class KeyedTable:
         schema = self.schema
         return T.StructType([schema[name] for name in names])
 
+    def narrowed(self, names: Sequence[str]) -> KeyedTable:
+        """Only the key and some ordinary columns, for work that need not read the others.
+
+        Statements carry rows as whole structs, which Spark cannot always prune by itself.
+        """
+        spec = TableSpec(self.keys, nullable_keys=self.spec.nullable_keys)
+        return KeyedTable(self.rows.select(*columns([*self.keys, *names])), spec, self.name)
+
     def with_rows(self, rows: DataFrame) -> KeyedTable:
         """The same declaration over other rows."""
         return replace(self, rows=rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,11 @@ from quietmerge.operators.conform import conform
 from quietmerge.operators.constraints import require_key, require_none
 from quietmerge.operators.inserts import ACCEPTED, insert_rows, insert_verdicts, recompute
 from quietmerge.operators.keyed import UPDATE, KeyedTable, Mutation
-from quietmerge.operators.statements import apply_images
+from quietmerge.operators.statements import Assignments, apply_images, update_where
 from quietmerge.sources.layout import Layout
+from quietmerge.sources.manifest import MAX_PARTITIONS
 from quietmerge.sources.outputs import OutputFolder
-from quietmerge.sources.scratch import materialize
+from quietmerge.sources.scratch import collect_bounded, materialize
 from quietmerge.sources.table import Receipt, StoredTable
 from quietmerge.spec import TableSpec
 
@@ -48,19 +50,39 @@ def run_statement(
         quarantine: A folder for the rows that the statement rejects. They are written before the
             table, so a failure can repeat them but cannot lose them.
     """
-    retries = 0
-    while True:
-        table = StoredTable.open(spark, table_path, spec=spec)
+    label = uuid.uuid4().hex
+
+    def attempt(table: StoredTable) -> Receipt:
         mutation = statement(table.keyed)
-        if quarantine and mutation.rejected is not None and not retries:
-            OutputFolder(spark, quarantine).append(mutation.rejected)
-        try:
-            return table.write(mutation)
-        except ConcurrentWriteError as conflict:
-            if retries == MAX_RETRIES:
-                raise
-            retries += 1
-            log.warning("%s; planning the statement again", conflict)
+        if quarantine and mutation.rejected is not None:
+            OutputFolder(spark, quarantine).append(mutation.rejected, label)
+        return table.write(mutation)
+
+    return _on_latest_version(spark, table_path, attempt, spec)
+
+
+def update_table(
+    spark: SparkSession, table_path: str, assignments: Assignments, where: str | Column = "true"
+) -> Receipt:
+    """Run a bulk ``update_where`` on a stored table, reading little where it changes little.
+
+    A first pass over only the columns that the statement names finds the partitions with a real
+    change. Whole rows are read from those partitions alone.
+    """
+
+    def attempt(table: StoredTable) -> Receipt:
+        def update(rows: DataFrame) -> Mutation:
+            addressed = table.keyed.with_rows(rows.where(where))
+            return update_where(addressed, assignments, validate=False)
+
+        partition = table.manifest.layout.partition(table.schema, F.col("old"))
+        changed_in = F.when(F.col("op") == UPDATE, partition)
+        tallies = update(table.keyed.rows).classified.groupBy(changed_in).count()
+        touched = dict(collect_bounded(tallies, MAX_PARTITIONS + 1, "partitions"))
+        skips = touched.pop(None, 0)
+        return table.stage(update(table.rows(touched))).with_skips(skips).commit()
+
+    return _on_latest_version(spark, table_path, attempt)
 
 
 def apply_statement(
@@ -144,3 +166,17 @@ def run_after_changes(
             changes = StoredTable(table.spark, table.path, manifest).changes(manifest.version - 1)
             folder.append(logic(changes.where(wanted)), label)
     return folder.read(logic(table.changes(table.version)).schema)
+
+
+def _on_latest_version(
+    spark: SparkSession,
+    table_path: str,
+    attempt: Callable[[StoredTable], Receipt],
+    spec: TableSpec | None = None,
+) -> Receipt:
+    for _ in range(MAX_RETRIES):
+        try:
+            return attempt(StoredTable.open(spark, table_path, spec=spec))
+        except ConcurrentWriteError as conflict:
+            log.warning("%s; planning the statement again", conflict)
+    return attempt(StoredTable.open(spark, table_path, spec=spec))

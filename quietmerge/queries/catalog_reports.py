@@ -22,8 +22,7 @@ def catalog_changed_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_missed_null_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products whose texts a sync filtered with ``<>`` would silently leave stale."""
-    catalog = keyed(spark, sf_dir, "catalog_stored")
-    texts = catalog.with_rows(catalog.rows.select("id", *CATALOG_TEXTS))
+    texts = keyed(spark, sf_dir, "catalog_stored").narrowed(CATALOG_TEXTS)
     pairs = match_rows(texts, staged_catalog(spark, sf_dir, CATALOG_TEXTS))
     return missed_null_changes(pairs, ["id"], Gate.over(texts.schema, CATALOG_TEXTS))
 

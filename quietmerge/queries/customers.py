@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietmerge.functions.text import upper_case
-from quietmerge.operators.keyed import SKIP, UPDATE, KeyedTable, Mutation, side_by_side
+from quietmerge.operators.keyed import SKIP, UPDATE, side_by_side
 from quietmerge.operators.rollup import Rollup
-from quietmerge.operators.statements import update_where
-from quietmerge.plans.statements import run_statement
+from quietmerge.operators.statements import Assignments, update_where
+from quietmerge.plans.statements import update_table
 from quietmerge.plans.views import refresh_rollup
 from quietmerge.queries.tables import keyed, stored_copy
 from quietmerge.sources.scratch import scratch_folder
@@ -20,17 +20,18 @@ STATES = Rollup(["state_abbrev"], {"customers": "count(*)", "cities": "count(DIS
 def customer_state_upper(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upper-case every state abbreviation, writing only the partitions in which one changes."""
     customers = stored_copy(keyed(spark, sf_dir, "customer_addresses"))
-    written = run_statement(spark, customers.path, _upper_case_states).outcomes()
+    written = update_table(spark, customers.path, _upper_case_states()).outcomes()
     changed = (F.col("outcome") == UPDATE).alias("changed")
     return written.select("customer_id", "state_abbrev", changed, "modified")
 
 
 def state_rollup_after_fix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Carry the fix into the stored per-state rollup, where misspelled groups merge into others."""
-    customers = keyed(spark, sf_dir, "customer_addresses")
+    customers = keyed(spark, sf_dir, "customer_addresses").narrowed(["state_abbrev", "city"])
     path = f"{scratch_folder(spark, 'job')}/customers_by_state"
     refresh_rollup(path, STATES, customers.rows)
-    receipt = refresh_rollup(path, STATES, _upper_case_states(customers).table.rows)
+    fixed = update_where(customers, _upper_case_states()).table
+    receipt = refresh_rollup(path, STATES, fixed.rows)
 
     figures = list(STATES.figures)
     old_beside_new = [f"{age}_{figure}" for figure in figures for age in ("old", "new")]
@@ -44,5 +45,5 @@ def state_rollup_after_fix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _upper_case_states(customers: KeyedTable) -> Mutation:
-    return update_where(customers, {"state_abbrev": upper_case(F.col("state_abbrev"))})
+def _upper_case_states() -> Assignments:
+    return {"state_abbrev": upper_case(F.col("state_abbrev"))}

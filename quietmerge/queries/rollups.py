@@ -133,8 +133,8 @@ def category_rollup_after_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stock_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the stored join of stock and catalog after a delivery; return the rows written."""
     shown = ["field1", "category", "price"]
-    stock, catalog = read(spark, sf_dir, "stock_levels"), keyed(spark, sf_dir, "catalog_stored")
-    catalog = catalog.with_rows(catalog.rows.select("id", *shown))
+    stock = read(spark, sf_dir, "stock_levels")
+    catalog = keyed(spark, sf_dir, "catalog_stored").narrowed(shown)
     path, view = f"{scratch_folder(spark, 'job')}/stock_value", STOCK_VALUE.of(stock, catalog.rows)
     StoredTable.create(path, view, STOCK_VALUE.spec, Layout.by_value("category"), validate=False)
 

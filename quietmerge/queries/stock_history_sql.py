@@ -60,8 +60,8 @@ ORDER_STOCK_AS_OF = f"""
 WITH {_INTERVALS}
 SELECT entry_id, state IS NOT NULL AS found, state.on_hand, state.reserved, state.shelf
 FROM order_entries e
-LEFT JOIN intervals i ON i.depot_id = e.depot_id AND i.product_id = e.product_id
-    AND held_from <= ordered_at AND ordered_at < held_until
+ASOF LEFT JOIN (FROM intervals WHERE held_from < held_until) i
+    ON i.depot_id = e.depot_id AND i.product_id = e.product_id AND ordered_at >= held_from
 """
 
 STOCK_DAILY_CLOSING = f"""

@@ -294,6 +294,10 @@ class StagedWrite:
         """The rows inserted, updated, deleted and skipped."""
         return self.summary.counts
 
+    def with_skips(self, skips: int) -> StagedWrite:
+        """Correct the number of skips, for a statement that was staged on a part of its rows."""
+        return replace(self, summary=replace(self.summary, counts={**self.counts, SKIP: skips}))
+
     def discard(self) -> None:
         """Give the changes up."""
         self.draft.discard()

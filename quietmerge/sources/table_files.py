@@ -73,6 +73,8 @@ def write_changes(mutation: Mutation, base: Manifest, folder: str) -> ChangeSumm
     observation = Observation()
     (
         mutation.classified.where(op != UNTOUCHED)
+        # Most rows are skips, which only have to be counted and need not be copied for that.
+        .withColumns({"old": F.when(op != SKIP, old), "new": F.when(op != SKIP, new)})
         .observe(observation, *aliased(metrics))
         .where(op != SKIP)
         .select(F.lit(base.version + 1).cast("long").alias("version"), op, old, new)

@@ -18,6 +18,7 @@ from quietmerge.plans.statements import (
     insert_checked,
     run_after_changes,
     run_statement,
+    update_table,
 )
 from quietmerge.plans.sync import sync_delivery, sync_sources
 from quietmerge.plans.views import follow_table, refresh_join_view, refresh_rollup
@@ -72,6 +73,19 @@ def test_an_overtaken_statement_runs_again_on_the_new_version(spark, stored):
     assert_rows(run_statement(spark, stored.path, increment).table.rows(), (1, "a", 11))
 
 
+def test_a_blanket_update_counts_every_skip_and_settles(spark, stored):
+    statement = {"n": "greatest(n, 2)"}, "k < 4"
+
+    receipt = update_table(spark, stored.path, *statement)
+
+    assert receipt.table.manifest.counts == {"insert": 0, "update": 1, "delete": 0, "skip": 2}
+    assert_rows(receipt.table.rows(), (1, "a", 2), *ROWS[1:])
+    assert len(set(stored.rows().inputFiles()) - set(receipt.table.rows().inputFiles())) == 1
+    before = files_under(stored.path)
+    assert update_table(spark, stored.path, *statement).counts["skip"] == 3
+    assert files_under(stored.path) == before
+
+
 def test_a_refused_statement_writes_nothing(spark, stored):
     before = files_under(stored.path)
 
