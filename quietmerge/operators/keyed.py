@@ -67,7 +67,8 @@ class KeyedTable:
         Statements carry rows as whole structs, which Spark cannot always prune by itself.
         """
         spec = TableSpec(self.keys, nullable_keys=self.spec.nullable_keys)
-        return KeyedTable(self.rows.select(*columns([*self.keys, *names])), spec, self.name)
+        rows = self.rows.select(*columns([*self.keys, *names]))
+        return KeyedTable(rows, spec, f"some columns of {self.name}")
 
     def with_rows(self, rows: DataFrame) -> KeyedTable:
         """The same declaration over other rows."""

@@ -37,12 +37,14 @@ class Deliveries:
         keys: The key of the table.
         time: The ``timestamp_ntz`` column that names and orders the deliveries.
         position: A unique column, such as a line number, that orders the rows of a delivery.
+        is_partitioned: Whether ``rows`` is stored in one folder per delivery.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     time: str = "delivered_at"
     position: str = "line_no"
+    is_partitioned: bool = False
 
     @cached_property
     def calendar(self) -> dict[datetime, bool]:
@@ -63,9 +65,10 @@ class Deliveries:
 
     def separated(self) -> Deliveries:
         """The same deliveries, ready to be read one by one without scanning all each time."""
-        if len(self.calendar) <= MAX_RESCANS:
+        if self.is_partitioned or len(self.calendar) <= MAX_RESCANS:
             return self
-        return replace(self, rows=materialize(self.rows, partition_by=[self.time]))
+        rows = materialize(self.rows, partition_by=[self.time])
+        return replace(self, rows=rows, is_partitioned=True)
 
     def at(self, time: datetime | None) -> DataFrame:
         """One delivery with one row per key; no rows for ``None``."""

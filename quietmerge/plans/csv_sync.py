@@ -40,7 +40,7 @@ def sync_csv_lines(table: StoredTable, lines: DataFrame, **options) -> list[Sync
     unseen = Deliveries(lines, spec.keys).after(last_delivery(table)).rows
     parsed = parse_records(join_lines(unseen), schema, [n for n in spec.required if n in sent])
     staged = materialize(parsed, partition_by=["delivered_at"])
-    return sync_backlog(table.path, Deliveries(staged, spec.keys), **options)
+    return sync_backlog(table.path, Deliveries(staged, spec.keys, is_partitioned=True), **options)
 
 
 def load_records(

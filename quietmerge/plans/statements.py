@@ -72,8 +72,7 @@ def update_table(
 
     def attempt(table: StoredTable) -> Receipt:
         def update(rows: DataFrame) -> Mutation:
-            addressed = table.keyed.with_rows(rows.where(where))
-            return update_where(addressed, assignments, validate=False)
+            return update_where(table.keyed_part(rows.where(where)), assignments, validate=False)
 
         partition = table.manifest.layout.partition(table.schema, F.col("old"))
         changed_in = F.when(F.col("op") == UPDATE, partition)

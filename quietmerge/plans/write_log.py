@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quietmerge.functions.names import column
 from quietmerge.operators.history import as_of, history_spec, repair, versions
-from quietmerge.operators.keyed import DELETE, KeyedTable
+from quietmerge.operators.keyed import DELETE
 from quietmerge.operators.merge import merge
 from quietmerge.operators.write_log import APPLIED, rejected_writes, replay, replay_summary
 from quietmerge.sources.layout import Layout
@@ -87,7 +87,7 @@ def extend_history(
     day = column(spec.time).cast("date")
     first_day = new_writes.agg(F.min(day)).first()[0] or date.max
     recent_writes = writes.where(column(day_column or day) >= first_day.isoformat())
-    exposed = KeyedTable(history.rows_from("valid_to", first_day), history.spec, history.path)
+    exposed = history.keyed_part(history.rows_from("valid_to", first_day))
     return history.write(repair(exposed, recent_writes, new_writes, spec), progress)
 
 

@@ -73,7 +73,7 @@ def catalog_overlapping_syncs(spark: SparkSession, sf_dir: str) -> DataFrame:
     delivery that it claims to hold, and has to be 0.
     """
     path = stored_copy(tracked_catalog(spark, sf_dir)).path
-    deliveries, reports = catalog_deliveries(spark, sf_dir), []
+    deliveries, reports = catalog_deliveries(spark, sf_dir).separated(), []
     for times in batched(deliveries.times, 2):
         running = [DeliverySync(path, deliveries, time, delete_missing=True) for time in times]
         reports += [sync.finish() for sync in running]

@@ -29,7 +29,7 @@ NEVER_NEGATIVE_AVAILABLE = "greatest(CAST(on_hand AS BIGINT) - coalesce(reserved
 
 
 def stock_update_where(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Swap counts that were entered the wrong way round, keeping ``available`` right."""
+    """Swap counts that were entered in each other's place, keeping ``available`` right."""
     repaired = update_where(
         keyed(spark, sf_dir, "stock_levels"),
         {"on_hand": "greatest(on_hand, reserved)", "reserved": "least(on_hand, reserved)"},

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from quietmerge.errors import ConcurrentWriteError, LimitError
+from quietmerge.errors import ConcurrentWriteError, LimitError, SpecError
 from quietmerge.operators.keyed import DELETE, INSERT
 from quietmerge.sources.files import Draft, Folder
 from quietmerge.sources.layout import Layout
@@ -53,6 +53,10 @@ class Manifest:
     change_feed: str | None = None
     bulk_load: bool = False
 
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.layout.columns if name not in self.schema.names]:
+            raise SpecError(f"the layout names the columns {unknown}, which the table lacks")
+
     def row_folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders, below the table's own, with the rows of all partitions or the named ones."""
         return [

@@ -152,7 +152,12 @@ class StoredTable:
     @cached_property
     def keyed(self) -> KeyedTable:
         """The whole table as the target of a statement."""
-        return KeyedTable(self.rows(), self.spec, self.path)
+        return KeyedTable(self.rows(), self.spec, self._name)
+
+    def keyed_part(self, rows: DataFrame) -> KeyedTable:
+        """Some of the table's rows as the target of a statement that concerns no others."""
+        all_rows = self.keyed.rows if self.spec.identity else None
+        return KeyedTable(conform(rows, self.schema), self.spec, self._name, all_rows)
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of the named ones."""
@@ -186,8 +191,7 @@ class StoredTable:
         null_safe = not set(names) <= set(self.spec.required)
         candidates = self.rows(partitions)
         rows = join(candidates, wanted.distinct(), names, "left_semi", null_safe=null_safe)
-        all_rows = self.keyed.rows if self.spec.identity else None
-        return KeyedTable(conform(rows, self.schema), self.spec, self.path, all_rows)
+        return self.keyed_part(rows)
 
     def target_for(self, batch: DataFrame) -> KeyedTable:
         """The rows with the keys of ``batch`` if it is small beside the table, and else all."""
@@ -215,6 +219,7 @@ class StoredTable:
         Raises:
             ConcurrentWriteError: This is no longer the latest version.
             NullViolationError: A written row has a null in a required column.
+            SpecError: The statement was made for another table or version.
         """
         return self.stage(mutation).commit(progress)
 
@@ -223,6 +228,8 @@ class StoredTable:
 
         This is the only pass over the whole statement; the second half reads only its result.
         """
+        if mutation.target.name != self._name:
+            raise SpecError(f"a statement on {mutation.target.name} does not fit {self._name}")
         with self._new_write().discarded_on_error() as draft:
             return StagedWrite(self, draft, write_changes(mutation, self.manifest, draft.path))
 
@@ -257,6 +264,10 @@ class StoredTable:
         """Publish a version that differs only in its ``progress``."""
         return self._publish(self.manifest.next_version(counts or {}, progress))
 
+    @property
+    def _name(self) -> str:
+        return f"{self.path} (version {self.version})"
+
     def _new_write(self) -> Draft:
         return Draft(self.spark, f"{self.path}/data", "write")
 

@@ -19,6 +19,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone has daylight saving, which must not affect any result."""
     settings = {
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -6,7 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quietmerge import BATCH_TIME, Identity, KeyedTable, TableSpec, merge, update_if_changed
+from quietmerge import (
+    BATCH_TIME,
+    Identity,
+    KeyedTable,
+    TableSpec,
+    load_keyed,
+    merge,
+    update_if_changed,
+)
 from quietmerge.errors import KeyViolationError, NullViolationError, SpecError
 from quietmerge.operators.change_feed import apply_changes, invert_changes
 from quietmerge.operators.feeds import accepted_rows
@@ -171,6 +179,16 @@ def test_a_reduced_source_is_shuffled_only_once(spark):
     assert plan_of(merged.changes).count("Exchange") == 2
 
 
+def test_a_target_that_is_bucketed_by_its_key_is_not_shuffled(spark):
+    rows = spark.range(100).selectExpr("id AS k", "id AS v")
+    rows.write.bucketBy(8, "k").saveAsTable("bucketed_rows")
+    target = load_keyed(spark, "bucketed_rows", TableSpec(["k"]))
+
+    merged = merge(target, rows, delete_missing=True, validate=False)
+
+    assert plan_of(merged.changes).count("Exchange") == 1
+
+
 contents = st.dictionaries(st.integers(0, 5), st.sampled_from([None, "", "a", "A"]))
 
 

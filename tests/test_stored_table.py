@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quietmerge import (
     Identity,
@@ -25,6 +27,7 @@ from quietmerge.errors import (
     MissingTableError,
     NullViolationError,
     QuietMergeError,
+    SpecError,
 )
 from quietmerge.sources import table as table_module
 from quietmerge.sources.files import Draft
@@ -186,6 +189,30 @@ def test_an_overtaken_writer_publishes_nothing_and_cleans_up(stored):
     assert files_under(stored.path) == before
 
 
+def test_a_statement_is_written_only_to_the_version_that_it_was_made_for(stored):
+    insert = insert_rows(stored.keyed, frame(ROW, (6, 1, "f")), validate=False)
+    later = stored.write(insert).table
+
+    with pytest.raises(SpecError, match="version 0"):
+        later.write(insert)
+
+
+def test_tasks_that_fail_and_run_again_are_written_and_counted_once(spark, folder):
+    @F.udf("long")
+    def even_or_dying(value: int) -> int:
+        if value == 900 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up failure")
+        return value - value % 2
+
+    rows = spark.range(1000).selectExpr("id", "id AS v")
+    table = StoredTable.create(folder, rows, TableSpec(["id"]))
+
+    receipt = table.write(update_where(table.keyed, {"v": even_or_dying("v")}))
+
+    assert receipt.counts == {"insert": 0, "update": 500, "delete": 0, "skip": 500}
+    assert_rows(receipt.table.rows(), *((id, id - id % 2) for id in range(1000)))
+
+
 def test_one_of_many_racing_drafts_is_published(spark, folder):
     drafts = [Draft(spark, folder) for _ in range(8)]
     for draft in drafts:
@@ -208,9 +235,11 @@ def test_a_forbidden_null_is_caught_even_without_validation(stored):
     assert files_under(stored.path) == before
 
 
-def test_creating_checks_the_key_and_never_replaces_a_table(stored, folder):
+def test_creating_checks_key_and_layout_and_never_replaces_a_table(stored, folder):
     with pytest.raises(KeyViolationError):
         StoredTable.create(f"{folder}/other", frame(ROW, *ROWS), TableSpec(["part"]))
+    with pytest.raises(SpecError, match="typo"):
+        StoredTable.create(f"{folder}/other", frame(ROW), stored.spec, Layout.by_value("typo"))
     with pytest.raises(ConcurrentWriteError):
         StoredTable.create(stored.path, frame(ROW), TableSpec(["k"]))
 
