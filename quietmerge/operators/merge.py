@@ -63,15 +63,14 @@ class MergeRules:
         """The row afterwards, null if deleted, before its computed columns are derived."""
         spec, schema = self.target.spec, self.target.schema
         assigned = set(spec.assigned(self.supplied))
-        updated = new = F.col("new")
-        for name in schema.names:
-            if name in spec.stamped:
-                stamp = moment(self.batch_time).cast(schema[name].dataType)
-                updated = updated.withField(quoted(name), stamp)
-            elif name not in assigned:
-                updated = updated.withField(quoted(name), F.col(old)[name])
+        origins = {quoted(name): "new" if name in assigned else old for name in schema.names}
+        fields = ", ".join(f"{origin}.{name} AS {name}" for name, origin in origins.items())
+        updated = F.expr(f"struct({fields})")
+        for name in spec.stamped:
+            stamp = moment(self.batch_time).cast(schema[name].dataType)
+            updated = updated.withField(quoted(name), stamp)
         return (
-            F.when(outcome == INSERT, new)
+            F.when(outcome == INSERT, F.col("new"))
             .when(outcome == UPDATE, updated)
             .when(outcome != DELETE, F.col(old))
         )

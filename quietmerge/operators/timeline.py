@@ -193,16 +193,18 @@ class Timeline:
 
     def _cut_at(self, places: Sequence[str]) -> Timeline:
         """Number each hot row's piece by a binary search among the cuts. Cold rows get piece 0."""
-        rows = self._rows.withColumns({_PLACE: F.when(self._hot, self._place()), _PIECE: F.lit(0)})
+        rows, place = self._rows.withColumn(_PLACE, F.when(self._hot, self._place())), F.col(_PLACE)
         cuts_type = T.ArrayType(rows.schema[_PLACE].dataType)
         listed = F.lit(f"[{','.join(places)}]")
         cuts = F.sort_array(F.from_json(listed, cuts_type, _MICROSECOND_JSON))
-        piece = F.col(_PIECE)
-        for bit in reversed(range(len(places).bit_length())):
-            further = piece + (1 << bit)
-            reached = F.get(cuts, further - 1) <= F.col(_PLACE)
-            rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(piece))
-        return replace(self, _rows=rows.drop(_PLACE))
+
+        def advance(piece: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, piece + step - 1) <= place, piece + step).otherwise(piece)
+
+        # One fold, because the optimizer would expand a chain of columns exponentially.
+        steps = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
+        piece = F.when(place.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+        return replace(self, _rows=rows.withColumn(_PIECE, piece).drop(_PLACE))
 
 
 def _shifted(function: str, item: Column, window: WindowSpec, outside: Column) -> Column:

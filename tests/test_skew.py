@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from quietmerge.operators.skew import hot_key_filter, lookup
+from quietmerge.operators.skew import MIN_PIECE_ROWS_SETTING, hot_key_filter, lookup
 from quietmerge.operators.timeline import (
     Timeline,
     following,
@@ -89,6 +89,17 @@ def test_no_task_gets_a_whole_hot_key(spark):
     assert result.where("previous IS NULL").count() == 40_001
 
 
+def test_thousands_of_pieces_as_on_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2500")
+    session.conf.set(MIN_PIECE_ROWS_SETTING, "1")
+    rows = session.range(200_000).selectExpr("0 AS k", "id AS step", "id AS v")
+
+    result = all_looks(Timeline.of(rows, ["k"], ["step"])).rows
+
+    assert result.where("previous = v - 1 AND 2 * total = v * (v - 1)").count() == 199_999
+
+
 def test_a_huge_group_of_copies_is_reduced_before_the_sort(spark):
     rows = spark.range(200_000).selectExpr("0 AS k", "if(id % 2 = 0, id, 7) AS step")
 

@@ -48,6 +48,13 @@ class TestUpdate:
         assert_rows(fixed.report, ("update", 1), ("skip", 9))
         assert_rows(update_where(fixed.table, {"v": "upper(v)"}).report, ("skip", 10))
 
+    def test_one_column_of_a_very_wide_table(self, spark):
+        rows = spark.range(2).selectExpr("id AS k", *(f"id AS `c.{n}`" for n in range(600)))
+
+        updated = update_where(table(ROW).with_rows(rows), {"c.0": "1"})
+
+        assert_rows(updated.changes.select("new.*"), (0, 1, *[0] * 599))
+
     def test_a_caseless_collation_discards_a_case_fix(self):
         target = table(ROW, *STORED, collations={"v": IGNORE_CASE})
 

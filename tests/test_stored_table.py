@@ -29,6 +29,7 @@ from quietmerge.errors import (
     QuietMergeError,
     SpecError,
 )
+from quietmerge.session import default_setting
 from quietmerge.sources import table as table_module
 from quietmerge.sources.files import Draft
 from quietmerge.sources.manifest import Versions
@@ -124,6 +125,15 @@ def test_inserts_only_add_files_until_a_partition_is_compacted(stored, monkeypat
     assert_rows(compacted.rows(), *ROWS, (6, 1, "f"), (7, 1, "g"))
 
 
+def test_an_oversized_partition_is_written_by_many_tasks(spark, folder):
+    rows = spark.range(300_000).selectExpr("id", "int(id % 1000 = 0) AS part")
+
+    with default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "128k"):
+        table = StoredTable.create(folder, rows, TableSpec(["id"]), Layout.by_value("part"))
+
+    assert len(data_files(table)["0"]) > 4 and len(data_files(table)["1"]) == 1
+
+
 def test_awkward_values_get_partitions_of_their_own(folder):
     values = [None, "", " ", "null", "a", "A", "a/b", "%2F", "..", "é" * 400]
     rows = frame("k int, part string", *enumerate(values))
