@@ -48,10 +48,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """``write_bytes`` for a text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in the folder. An existing one is never replaced."""
         stream = self._files.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

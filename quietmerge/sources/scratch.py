@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quietmerge.errors import LimitError, QuietMergeError
+from quietmerge.session import default_setting
 from quietmerge.sources.files import Draft
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, *, lasting: bool = False) -> str:
     """A new folder under ``spark.checkpoint.dir``.
 
-    It lasts until the enclosing ``scratch_scope`` ends, or without one, until the application does.
+    It lasts until the enclosing ``scratch_scope`` ends. Without one, or if it is ``lasting``, it
+    lasts until the application ends.
     """
     draft, scope = Draft(spark, _shared_folder(spark), f"quietmerge-{purpose}"), _scope.get()
-    if scope is None:
+    if scope is None or lasting:
         draft.discard_at_exit()
     else:
         scope.callback(draft.discard)
@@ -56,9 +59,14 @@ def materialize(
         session: The session to read in, if not that of ``rows``.
     """
     spark = session or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, scratch_folder(spark, "step"), rows, partition_by)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and release the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope():
+        return _write_and_read(spark, folder, steps())
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -85,6 +93,15 @@ def small_frame(
     return spark.range(1, numPartitions=1).select(F.inline(literal)).where(F.lit(bool(records)))
 
 
+def _write_and_read(
+    spark: SparkSession, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    # Nothing reads the shuffle files behind a written table again.
+    with default_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
