@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 def document_key() -> dict[str, Column]:
     """The values of the ``DOCUMENT`` columns."""
-    return {"doc_id": F.col("doc_id").cast("long"), "edition": F.hash(text_of())}
+    return {"doc_id": F.col("doc_id").cast("long"), "edition": F.xxhash64(text_of())}
 
 
 def named_documents(docs: DataFrame, **working: Column) -> DataFrame:

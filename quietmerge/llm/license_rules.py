@@ -37,7 +37,10 @@ class RuleBook:
     rules: Sequence[Rule]
 
 
-_KEYWORDS = "licen[cs]|right|permission|distribut|warrant|liab|under|public|advertising"
+_KEYWORDS = (
+    r"licen[cs]|copyright|reserved|permission|distribut|warrant|liable|advertising"
+    r"|released|(published|available|provided)\W+under"
+)
 
 # The telling words of each sentence of the common licence texts and file headers.
 _TEXT_SENTENCES = {

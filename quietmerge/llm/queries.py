@@ -12,9 +12,15 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quietmerge.llm.corpus import text_of
+from quietmerge.llm.fuzzy_lines import drop_fuzzy_lines
 from quietmerge.llm.licenses import scan_licenses
 from quietmerge.llm.main_text import extract_main_text
 from quietmerge.llm.mixing import Weights, mix_sources
+from quietmerge.llm.near_duplicates import group_near_duplicates
+from quietmerge.llm.passages import drop_repeated_passages
+from quietmerge.llm.piece_encoding import decode_pieces, encode_pieces
+from quietmerge.llm.piece_model import PieceModel
 from quietmerge.llm.quality import QualityModel, fit_quality_model, judge_quality, trusted_sample
 from quietmerge.llm.quotas import Source
 from quietmerge.llm.token_files import read_token_files, write_token_files
@@ -62,11 +68,26 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that occur earlier, and where those stood in it."""
+    return drop_repeated_passages(read_texts(spark, folder))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, with the sentences that show it."""
     return scan_licenses(read_texts(spark, folder)).drop("text")
 
 
+def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return drop_fuzzy_lines(read_texts(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, at least 80% in common."""
+    return group_near_duplicates(read_texts(spark, folder)).drop("text")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document goes into a mix as large as the corpus, under rotating weights."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -79,3 +100,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).drop("html")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    encoded = encode_pieces(read_texts(spark, folder), model)
+    round_trip = decode_pieces(F.col("ids"), model) == text_of()
+    return encoded.withColumn("round_trip", round_trip).drop("text")
