@@ -1,9 +1,9 @@
 """Window functions over each key's rows that hold up when one key has a third of the table.
 
-A hot key's rows are cut into consecutive pieces at positions taken from a sample. The window runs
-per key *and piece*, so the pieces go to different tasks. What a piece needs to know about its
-neighbours, such as the last value before it, is aggregated into one row per piece and broadcast
-back. Without a hot key, the plan is a plain window.
+The rows of hot keys are copied to scratch space once, cut into consecutive pieces at positions taken
+from a sample. Their window runs per key *and piece*, so the pieces go to different tasks. What a
+piece needs to know about its neighbours, such as the last value before it, is aggregated from that
+copy into one row per piece and broadcast back. All other rows take a plain window and are read once.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from quietmerge.operators.skew import (
     key_hash,
     piece_sample,
 )
+from quietmerge.sources.scratch import materialize
 
 _PIECE = "_qm_piece"
 _PLACE = "_qm_place"
@@ -95,7 +96,7 @@ class Timeline:
     _rows: DataFrame
     keys: Sequence[str]
     order_by: Sequence[str]
-    _hot: Column | None = None
+    _pieces: DataFrame | None = None
     _is_sorted: bool = False
 
     @classmethod
@@ -117,43 +118,57 @@ class Timeline:
         if not cuts:
             return timeline
         hot = has_key_hash(keys, {cut["hash"] for cut in cuts})
+        hot_rows = rows.where(hot)
         if has_copies and any(cut["among_copies"] for cut in cuts):
             # Copies share a position, so no cut can part them. Aggregating them away can.
-            rows = rows.where(~hot).unionByName(rows.where(hot).dropDuplicates([*keys, *order_by]))
-        return cls(rows, keys, order_by, hot)._cut_at([cut["place"] for cut in cuts])
+            hot_rows = hot_rows.dropDuplicates([*keys, *order_by])
+        pieces = timeline._cut_at(hot_rows, [cut["place"] for cut in cuts])
+        return cls(rows.where(~hot), keys, order_by, materialize(pieces))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(_PIECE)
+        if self._pieces is None:
+            return self._rows
+        return self._rows.unionByName(self._pieces.drop(_PIECE))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Later looks see only these."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **values: Column) -> Timeline:
         """Add or replace columns other than the keys and the order."""
-        return replace(self, _rows=self._rows.withColumns(values))
+        return self._map(lambda rows: rows.withColumns(values))
 
     def look(self, **looks: Look) -> Timeline:
         """Add one column per look."""
-        rows, order = self._rows, columns(self.order_by)
-        parts = columns(finest_first(self.keys) + ([] if self._hot is None else [_PIECE]))
+        rows = self._scan(self._rows, looks)
+        pieces = None if self._pieces is None else self._scan(self._pieces, looks, self._carry(looks))
+        return replace(self, _rows=rows, _pieces=pieces, _is_sorted=True)
+
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        pieces = None if self._pieces is None else step(self._pieces)
+        return replace(self, _rows=step(self._rows), _pieces=pieces)
+
+    def _scan(
+        self, rows: DataFrame, looks: Mapping[str, Look], carry: DataFrame | None = None
+    ) -> DataFrame:
+        """Answer the looks in a window over whole keys, or given their ``carry``, over pieces."""
+        parts = finest_first(self.keys) + ([] if carry is None else [_PIECE])
+        groups, order = columns(parts), columns(self.order_by)
         if not self._is_sorted:
             # Left to itself, Spark would compute the looks' values first and shuffle them too.
-            rows = rows.repartition(*parts).sortWithinPartitions(*parts, *order)
+            rows = rows.repartition(*groups).sortWithinPartitions(*groups, *order)
         carried = {name: f"_qm_carried_{name}" for name in looks}
-        if self._hot is None:
+        if carry is None:
             outside = dict.fromkeys(looks, F.lit(None))
         else:
             outside = {name: column(carried[name]) for name in looks}
-            carry = F.broadcast(self._carry(looks).withColumnsRenamed(carried))
-            rows = join_on_keys(rows, carry, [*self.keys, _PIECE], "left", null_safe=True)
-        window = Window.partitionBy(*parts).orderBy(*order)
-        rows = rows.withColumns(
-            {name: look.scan(look.value, window, outside[name]) for name, look in looks.items()}
-        )
-        return replace(self, _rows=rows.drop(*carried.values()), _is_sorted=True)
+            carry = F.broadcast(carry.withColumnsRenamed(carried))
+            rows = join_on_keys(rows, carry, parts, "left", null_safe=True)
+        window = Window.partitionBy(*groups).orderBy(*order)
+        answers = {name: look.scan(look.value, window, outside[name]) for name, look in looks.items()}
+        return rows.withColumns(answers).drop(*carried.values())
 
     def _carry(self, looks: Mapping[str, Look]) -> DataFrame:
         """Per piece of a hot key, each look's answer from the other pieces.
@@ -164,8 +179,8 @@ class Timeline:
         across = Window.partitionBy(*columns(self.keys)).orderBy(_PIECE)
         summaries = {name: look.summarize(look.value, position) for name, look in looks.items()}
         answers = {name: look.scan(column(name), across, nothing) for name, look in looks.items()}
-        pieces = self._rows.where(self._hot).groupBy(_PIECE, *columns(self.keys))
-        return pieces.agg(*aliased(summaries)).withColumns(answers)
+        pieces = self._pieces.groupBy(_PIECE, *columns(self.keys))
+        return materialize(pieces.agg(*aliased(summaries)).withColumns(answers))
 
     def _place(self) -> Column:
         """Orders all rows: by the hash of their key, then by their position within it."""
@@ -191,9 +206,9 @@ class Timeline:
             .collect()
         )
 
-    def _cut_at(self, places: Sequence[str]) -> Timeline:
-        """Number each hot row's piece by a binary search among the cuts. Cold rows get piece 0."""
-        rows, place = self._rows.withColumn(_PLACE, F.when(self._hot, self._place())), F.col(_PLACE)
+    def _cut_at(self, hot_rows: DataFrame, places: Sequence[str]) -> DataFrame:
+        """Number each hot row's piece by a binary search among the cuts."""
+        rows, place = hot_rows.withColumn(_PLACE, self._place()), F.col(_PLACE)
         cuts_type = T.ArrayType(rows.schema[_PLACE].dataType)
         listed = F.lit(f"[{','.join(places)}]")
         cuts = F.sort_array(F.from_json(listed, cuts_type, _MICROSECOND_JSON))
@@ -203,8 +218,7 @@ class Timeline:
 
         # One fold, because the optimizer would expand a chain of columns exponentially.
         steps = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
-        piece = F.when(place.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
-        return replace(self, _rows=rows.withColumn(_PIECE, piece).drop(_PLACE))
+        return rows.withColumn(_PIECE, F.aggregate(steps, F.lit(0), advance)).drop(_PLACE)
 
 
 def _shifted(function: str, item: Column, window: WindowSpec, outside: Column) -> Column:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from quietmerge.functions.times import moment
 from quietmerge.operators.churn import daily_closing
-from quietmerge.operators.history import as_of, versions
 from quietmerge.operators.keyed import side_by_side
 from quietmerge.operators.write_log import join_as_of, net_changes
-from quietmerge.plans.write_log import extend_history, store_history
+from quietmerge.plans.write_log import extend_history, read_as_of, store_history
 from quietmerge.queries.tables import STOCK_KEY, STOCK_LOG, STOCK_VALUES, read
 from quietmerge.sources.scratch import scratch_folder
 
@@ -43,9 +42,10 @@ def stock_history_late_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stock_as_of(spark: SparkSession, sf_dir: str, time: datetime = END_OF_WEEK_2) -> DataFrame:
-    """The table as it stood at ``time``, read from its version history."""
-    history = versions(read(spark, sf_dir, "stock_writes"), STOCK_LOG)
-    return as_of(history, time).select(*STOCK_KEY, *STOCK_VALUES, "valid_from", "valid_to")
+    """The table as it stood at ``time``, read from its stored version history."""
+    path = f"{scratch_folder(spark, 'job')}/stock_history"
+    history = store_history(path, read(spark, sf_dir, "stock_writes"), STOCK_LOG)
+    return read_as_of(history, time).select(*STOCK_KEY, *STOCK_VALUES, "valid_from", "valid_to")
 
 
 def stock_net_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,6 +80,16 @@ def test_a_second_look_reaches_across_pieces_that_a_filter_emptied(split_hot_key
     assert_rows(result, *brute_force(kept))
 
 
+def test_further_looks_do_not_scan_the_source_again(spark, folder, split_hot_keys, skewed_rows):
+    frame("k string, step int, v long", *skewed_rows).write.json(f"{folder}/log")
+    once = all_looks(Timeline.of(spark.read.json(f"{folder}/log"), ["k"], ["step"]))
+
+    thrice = all_looks(all_looks(once))
+
+    assert "Broadcast" in plan_of(thrice.rows)
+    assert plan_of(once.rows).count("Scan json") == plan_of(thrice.rows).count("Scan json") == 1
+
+
 def test_no_task_gets_a_whole_hot_key(spark):
     rows = spark.range(400_000).selectExpr("if(id % 10 = 0, id, -1) AS k", "id AS step", "id AS v")
 
