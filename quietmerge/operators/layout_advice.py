@@ -2,8 +2,8 @@
 
 One changed row costs its whole partition, so a layout should gather the rows that change in the
 same batches and keep the quiet rows away from them. Each candidate orders the keys by something
-learned from the earlier part of a write log and cuts that order into equal partitions. The later
-part, which no candidate has seen, picks the winner.
+learned from the first part of a write log and cuts that order into equal partitions. The second
+part picks the winner, and the third, which has had no say in either step, gives the scores.
 """
 
 from __future__ import annotations
@@ -57,13 +57,18 @@ def advise_layout(
     table: DataFrame,
     *,
     partitions: int,
+    trial_from: datetime,
     held_out_from: datetime,
     batch_hours: int,
 ) -> LayoutAdvice:
-    """Propose how to spread the keys of ``table`` over a given number of ``partitions``."""
+    """Propose how to spread the keys of ``table`` over a given number of ``partitions``.
+
+    Candidates learn up to ``trial_from``, compete up to ``held_out_from`` and are scored after it.
+    """
     activity = materialize(batch_activity(writes, spec, table, batch_hours))
     is_held_out = F.col("batch") >= moment(held_out_from)
-    placed = materialize(_profiles(activity.where(~is_held_out), table, spec))
+    is_lesson = F.col("batch") < moment(trial_from)
+    placed = materialize(_profiles(activity.where(is_lesson), table, spec))
     key_count = max(placed.count(), 1)
     placed = placed.withColumn(BASELINE, F.pmod(key_hash(spec.keys), F.lit(partitions)))
     for name, ordering in ORDERINGS.items():
@@ -71,8 +76,9 @@ def advise_layout(
         placed = placed.withColumn(name, F.expr(f"({name} - 1) * {partitions} DIV {key_count}"))
 
     layouts = {name: F.col(name) for name in (BASELINE, *ORDERINGS)}
+    trial = rewrite_costs(activity.where(~is_lesson & ~is_held_out), placed, spec.keys, layouts)
     costs = rewrite_costs(activity.where(is_held_out), placed, spec.keys, layouts).collect()
-    best = min(costs, key=lambda cost: cost.gated_rows).layout
+    best = min(trial.collect(), key=lambda cost: cost.gated_rows).layout
     baseline_rows = next(cost.gated_rows for cost in costs if cost.layout == BASELINE)
     scores = [
         (

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # Models learn from the writes before this moment and are scored on the week after it.
 HELD_OUT_FROM = datetime(2024, 3, 22)
+# Where there are several candidates, the week before that one chooses among them.
+TRIAL_FROM = datetime(2024, 3, 15)
 
 REVERT_WINDOW = timedelta(hours=24)
 PRODUCT_BUCKETS = 256
@@ -104,6 +106,7 @@ def _advice(spark: SparkSession, sf_dir: str) -> LayoutAdvice:
         STOCK_LOG,
         levels,
         partitions=ADVISED_PARTITIONS,
+        trial_from=TRIAL_FROM,
         held_out_from=HELD_OUT_FROM,
         batch_hours=SYNC_HOURS,
     )

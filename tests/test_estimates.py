@@ -18,6 +18,7 @@ LOG = LogSpec(keys=["site", "k"], values=["v"])
 ROW = "site int, k int, v int"
 WRITE = f"write_id long, written_at timestamp_ntz, op string, {ROW}"
 CUTOFF = datetime(2024, 3, 22)
+PERIODS = {"trial_from": datetime(2024, 3, 15), "held_out_from": CUTOFF, "batch_hours": 4}
 
 
 def test_change_rates_from_a_sample(spark):
@@ -111,13 +112,25 @@ def test_layout_advice_finds_rows_that_change_together():
     stored = frame(ROW, *((key % 3, key, None) for key in groups))
     writes = frame(WRITE, *log_of(changes))
 
-    advice = advise_layout(writes, LOG, stored, partitions=8, held_out_from=CUTOFF, batch_hours=4)
+    advice = advise_layout(writes, LOG, stored, partitions=8, **PERIODS)
 
     assert advice.layout == "co_change"
     assert len({(groups[row.k], row.partition) for row in advice.placement.collect()}) == 8
     assert advice.scores.where("recommended").first().saving > 0.8
 
 
+def test_the_week_that_scores_the_layouts_does_not_pick_the_winner():
+    days = [T0 + timedelta(days=day) for day in range(28)]
+    changes = [(day, key) for day in days for key in ([0, 3, 6, 9] if day < CUTOFF else [1, 4])]
+    changes += [(day, key) for day in days[:21] for key in (2, 4)]
+    stored = frame(ROW, *((key % 3, key, None) for key in range(12)))
+
+    advice = advise_layout(frame(WRITE, *log_of(changes)), LOG, stored, partitions=2, **PERIODS)
+
+    scores = {row.layout: row.rewritten_rows for row in advice.scores.collect()}
+    assert advice.layout == "churn" and scores["churn"] == 2 * scores["key_range"]
+
+
 def test_the_models_pay_off_on_the_retailers_log(spark, data_dir):
     tables = str(data_dir / "sf0.01")
 
