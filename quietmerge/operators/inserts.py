@@ -22,7 +22,7 @@ from quietmerge.operators.constraints import (
 from quietmerge.operators.keyed import INSERT, UNTOUCHED, KeyedTable, Mutation, labelled
 from quietmerge.operators.numbering import number_rows, number_runs
 from quietmerge.operators.skew import join_on_keys, lookup
-from quietmerge.spec import BATCH_TIME, TableSpec
+from quietmerge.spec import BATCH_TIME, Identity, TableSpec
 
 ACCEPTED = "accepted"
 EXISTS = "exists"
@@ -101,14 +101,13 @@ def assign_identity(
         rows: The new rows. A supplied identity value is discarded.
         order_by: The order of the numbering. It should have no ties. Without it the rows are
             numbered as they come.
-        start: The first value. By default it follows the furthest stored one, so the value of a
-            deleted last row is handed out again.
+        start: The first value. By default it follows the table's ``last_identity``, so a stored
+            table never hands out the value of a deleted row again.
     """
     identity = target.spec.identity
     if start is None:
-        furthest = F.max if identity.step > 0 else F.min
-        stored = target.rows if target.all_rows is None else target.all_rows
-        reached = stored.agg(furthest(column(identity.column))).first()[0]
+        if (reached := target.last_identity) is None:
+            reached = target.rows.agg(furthest_identity(identity)).first()[0]
         start = identity.seed if reached is None else reached + identity.step
     if order_by:
         numbered = number_rows(rows, order_by, "_qm_number")
@@ -119,6 +118,11 @@ def assign_identity(
     return numbered.withColumn(identity.column, value).drop("_qm_number")
 
 
+def furthest_identity(identity: Identity) -> Column:
+    """The aggregate that finds the identity value which was handed out last."""
+    return (F.max if identity.step > 0 else F.min)(column(identity.column)).cast("long")
+
+
 def fill_values(spec: TableSpec, omitted: Sequence[str], batch_time: datetime) -> dict[str, Column]:
     """What an insert stores in the ``omitted`` and the stamped columns.
 

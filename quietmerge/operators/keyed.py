@@ -30,13 +30,14 @@ class KeyedTable:
         rows: The rows. They are trusted to keep the key; ``plans.preflight`` checks that they do.
         spec: The key and the other roles.
         name: What to call the table in error messages.
-        all_rows: If ``rows`` is only a part of a table with an identity, that whole table.
+        last_identity: The furthest identity value handed out so far, if the table remembers it.
+            Otherwise it is looked for in ``rows``.
     """
 
     rows: DataFrame
     spec: TableSpec
     name: str = "the target table"
-    all_rows: DataFrame | None = None
+    last_identity: int | None = None
 
     def __post_init__(self) -> None:
         self.spec.check(self.rows.columns, self.name)
@@ -95,7 +96,8 @@ class Mutation:
     @property
     def table(self) -> KeyedTable:
         """The table after the statement."""
-        return self.target.with_rows(self.classified.where(F.col("op") != DELETE).select("new.*"))
+        rows = self.classified.where(F.col("op") != DELETE).select("new.*")
+        return replace(self.target, rows=rows, last_identity=None)
 
     @property
     def changes(self) -> DataFrame:

@@ -21,7 +21,7 @@ from quietmerge.operators.conform import conform, conformed_columns
 from quietmerge.operators.constraints import require_key, require_not_null
 from quietmerge.operators.inserts import fill_values, insert_rows, recompute
 from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UNTOUCHED, UPDATE, KeyedTable, Mutation
-from quietmerge.operators.skew import lookup
+from quietmerge.operators.skew import join_on_keys, lookup
 from quietmerge.sources.scratch import materialize
 
 _IN_SCOPE = "_qm_in_scope"
@@ -228,11 +228,11 @@ def _numbered_inserts(rules: MergeRules, source: DataFrame) -> DataFrame:
     target = rules.target
     offered = conform(source, target.schema_of(rules.supplied))
     stored_keys = conform(target.rows, target.key_schema)
-    unknown = lookup(
+    # An identity key is only a placeholder, often the same in all new rows, and orders nothing.
+    join, order_by = (lookup, ()) if target.spec.has_identity_key else (join_on_keys, target.keys)
+    unknown = join(
         offered, stored_keys, target.keys, "left_anti", null_safe=target.spec.nullable_keys
     )
-    # An identity key is only a placeholder, often the same in all new rows, and orders nothing.
-    order_by = () if target.spec.has_identity_key else target.keys
     return insert_rows(
         target, unknown, order_by=order_by, batch_time=rules.batch_time, validate=False
     ).changes

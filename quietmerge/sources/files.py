@@ -94,9 +94,9 @@ class Draft(Folder):
             return False
         return True
 
-    def discard(self) -> None:
-        """Remove the draft and everything written into it."""
-        self._files.delete(self._location, True)
+    def discard(self, name: str = ".") -> None:
+        """Remove the draft and everything written into it, or only the entry ``name``."""
+        self._files.delete(self._entry(name), True)
 
     def discard_at_exit(self) -> None:
         """Remove the draft when the Spark application ends."""

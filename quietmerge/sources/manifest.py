@@ -40,6 +40,7 @@ class Manifest:
         counts: The rows per outcome of the write that made this version.
         change_feed: The write that holds this version's effective changes, if there are any.
         bulk_load: Whether this version took in rows without recording them as changes.
+        last_identity: The furthest identity value that the table has ever held, if it has any.
     """
 
     version: int
@@ -52,6 +53,7 @@ class Manifest:
     counts: Mapping[str, int] = field(default_factory=dict)
     change_feed: str | None = None
     bulk_load: bool = False
+    last_identity: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := [name for name in self.layout.columns if name not in self.schema.names]:
@@ -82,6 +84,11 @@ class Manifest:
             bulk_load=False,
         )
 
+    def with_spec(self, spec: TableSpec) -> Manifest:
+        """The same version with other column roles. A different identity starts its own count."""
+        last_identity = self.last_identity if spec.identity == self.spec.identity else None
+        return replace(self, spec=spec, last_identity=last_identity)
+
     def with_files(
         self, write: str, written: Collection[str], replaced: Collection[str] = ()
     ) -> Manifest:
@@ -111,6 +118,12 @@ class Manifest:
         return cls(**values | declared)
 
 
+def require_few_partitions(count: int, table_path: str) -> None:
+    """Raise ``LimitError`` if a manifest could not list that many partitions."""
+    if count > MAX_PARTITIONS:
+        raise LimitError(f"{table_path} would have over {MAX_PARTITIONS:,} partitions")
+
+
 class Versions:
     """The published manifests of the table at ``table_path``."""
 
@@ -143,8 +156,7 @@ class Versions:
 
     def publish(self, manifest: Manifest) -> None:
         """Make a version visible to readers, all at once, unless another writer was faster."""
-        if len(manifest.partitions) > MAX_PARTITIONS:
-            raise LimitError(f"{self._table_path} would have over {MAX_PARTITIONS:,} partitions")
+        require_few_partitions(len(manifest.partitions), self._table_path)
         with Draft(self._folder.spark, self._folder.path).discarded_on_error() as draft:
             draft.write_text(_FILE_NAME, manifest.to_json())
         if not draft.publish_as(f"{manifest.version:010d}"):

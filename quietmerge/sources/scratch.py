@@ -58,15 +58,27 @@ def materialize(
         partition_by: Columns whose filters should read only their own files. They move to the end.
         session: The session to read in, if not that of ``rows``.
     """
-    spark = session or rows.sparkSession
-    return _write_and_read(spark, scratch_folder(spark, "step"), rows, partition_by)
+    return materialize_in(scratch_folder(rows.sparkSession, "step"), rows, partition_by, session)
+
+
+def materialize_in(
+    folder: str,
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    session: SparkSession | None = None,
+) -> DataFrame:
+    """``materialize`` into a given scratch folder, such as one that outlasts the current scope."""
+    # Nothing reads the shuffle files behind a written table again.
+    with default_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, and release the scratch tables that it made on the way."""
+    """Materialize what ``steps`` returns, and release the scratch tables made on the way."""
     folder = scratch_folder(spark, "step")
     with scratch_scope():
-        return _write_and_read(spark, folder, steps())
+        return materialize_in(folder, steps())
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -93,15 +105,6 @@ def small_frame(
     return spark.range(1, numPartitions=1).select(F.inline(literal)).where(F.lit(bool(records)))
 
 
-def _write_and_read(
-    spark: SparkSession, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    # Nothing reads the shuffle files behind a written table again.
-    with default_setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():

@@ -34,14 +34,22 @@ from quietmerge.errors import (
 from quietmerge.functions.names import column, columns, is_true, unpacked
 from quietmerge.operators.conform import conform
 from quietmerge.operators.constraints import require_key
+from quietmerge.operators.inserts import furthest_identity
 from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UNTOUCHED, KeyedTable, Mutation
 from quietmerge.operators.skew import join_on_keys, lookup
 from quietmerge.sources.files import Draft, Folder
 from quietmerge.sources.layout import Layout
-from quietmerge.sources.manifest import MAX_PARTITIONS, Manifest, Progress, Versions
+from quietmerge.sources.manifest import (
+    MAX_PARTITIONS,
+    Manifest,
+    Progress,
+    Versions,
+    require_few_partitions,
+)
 from quietmerge.sources.scratch import collect_bounded
 from quietmerge.sources.table_files import (
     ChangeSummary,
+    WrittenRows,
     change_feed_schema,
     read_folders,
     write_changes,
@@ -83,13 +91,19 @@ class StoredTable:
         progress: Progress | None = None,
         validate: bool = True,
     ) -> StoredTable:
-        """Store ``rows`` as version 0 of a new table. ``validate`` checks their key first."""
+        """Store ``rows`` as version 0 of a new table.
+
+        ``validate`` first checks their key, and that the layout does not cut them too finely.
+        """
         spark, path = rows.sparkSession, str(path)
         keyed = KeyedTable(rows, spec, path)
         Versions(spark, path).require_free(0)
+        unborn = Manifest(-1, keyed.schema, spec, layout or Layout())
         if validate:
             require_key(rows, spec.keys, path, spec.nullable_keys)
-        unborn = Manifest(-1, keyed.schema, spec, layout or Layout())
+        if validate and unborn.layout.columns:
+            partitions = rows.select(unborn.layout.partition(keyed.schema)).distinct()
+            require_few_partitions(partitions.count(), path)
         return cls(spark, path, unborn).append(rows, progress)
 
     @classmethod
@@ -121,7 +135,7 @@ class StoredTable:
             spec.check(manifest.schema.names, path)
             if spec.keys != manifest.spec.keys:
                 raise SpecError(f"the key of {path} is {manifest.spec.keys}, not {spec.keys}")
-            manifest = replace(manifest, spec=spec)
+            manifest = manifest.with_spec(spec)
         return cls(spark, path, manifest)
 
     @staticmethod
@@ -144,6 +158,11 @@ class StoredTable:
         """The key and the roles of the columns."""
         return self.manifest.spec
 
+    @property
+    def key_schema(self) -> T.StructType:
+        """The columns of the primary key."""
+        return T.StructType([self.schema[name] for name in self.spec.keys])
+
     @property
     def progress(self) -> Progress:
         """What the jobs that feed the table have recorded with their writes."""
@@ -152,12 +171,19 @@ class StoredTable:
     @cached_property
     def keyed(self) -> KeyedTable:
         """The whole table as the target of a statement."""
-        return KeyedTable(self.rows(), self.spec, self._name)
+        return self.keyed_part(self.rows())
+
+    @cached_property
+    def last_identity(self) -> int | None:
+        """The furthest identity value ever stored. Only a newly declared one takes a scan."""
+        identity, recorded = self.spec.identity, self.manifest.last_identity
+        if identity and recorded is None and self.manifest.row_count:
+            return self.rows().agg(furthest_identity(identity)).first()[0]
+        return recorded
 
     def keyed_part(self, rows: DataFrame) -> KeyedTable:
         """Some of the table's rows as the target of a statement that concerns no others."""
-        all_rows = self.keyed.rows if self.spec.identity else None
-        return KeyedTable(conform(rows, self.schema), self.spec, self._name, all_rows)
+        return KeyedTable(conform(rows, self.schema), self.spec, self._name, self.last_identity)
 
     def rows(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of the named ones."""
@@ -181,18 +207,22 @@ class StoredTable:
         Partitions that cannot hold a match are not read, and if Spark finds ``values`` small, the
         table is not shuffled.
         """
-        names, layout = values.columns, self.manifest.layout
+        names = values.columns
         wanted = conform(values, T.StructType([self.schema[name] for name in names]))
-        partitions = None
-        if layout.columns and set(layout.columns) <= set(names):
-            found = wanted.select(layout.partition(self.schema)).distinct()
-            partitions = {row[0] for row in collect_bounded(found, MAX_PARTITIONS, "partitions")}
         join = join_on_keys if set(self.spec.keys) <= set(names) else lookup
         null_safe = not set(names) <= set(self.spec.required)
-        candidates = self.rows(partitions)
+        candidates = self.rows(self.partitions_for(wanted))
         rows = join(candidates, wanted.distinct(), names, "left_semi", null_safe=null_safe)
         return self.keyed_part(rows)
 
+    def partitions_for(self, values: DataFrame) -> Collection[str]:
+        """The partitions that can hold a row with any of these values, in the table's types."""
+        layout, stored = self.manifest.layout, self.manifest.partitions.keys()
+        if len(stored) < 2 or not set(layout.columns) <= set(values.columns):
+            return stored
+        found = values.select(layout.partition(self.schema)).distinct()
+        return stored & {row[0] for row in collect_bounded(found, MAX_PARTITIONS, "partitions")}
+
     def target_for(self, batch: DataFrame) -> KeyedTable:
         """The rows with the keys of ``batch`` if it is small beside the table, and else all."""
         if batch.count() > SMALL_BATCH_SHARE * self.manifest.row_count:
@@ -235,10 +265,26 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> StoredTable:
         """Bulk-load rows whose keys are known to be new. They do not enter the change feed."""
+        return self.replace_partitions((), rows, progress)[0]
+
+    def replace_partitions(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        progress: Progress | None = None,
+        layout: Layout | None = None,
+    ) -> tuple[StoredTable, Draft]:
+        """Bulk-load ``rows`` and drop what ``partitions`` held; also return the folder written.
+
+        A new ``layout`` requires that all partitions are replaced.
+        """
+        base = replace(self.manifest, layout=layout or self.manifest.layout)
+        dropped = {DELETE: self.rows(partitions).count()} if partitions else {}
         with self._new_write().discarded_on_error() as draft:
-            written, count = write_rows(conform(rows, self.schema), self.manifest, draft.path)
-        manifest = replace(self.manifest.next_version({INSERT: count}, progress), bulk_load=True)
-        return self._publish(manifest.with_files(draft.name, written), draft)
+            written = write_rows(conform(rows, self.schema), base, draft.path)
+        manifest = base.next_version({INSERT: written.count, **dropped}, progress)
+        manifest = replace(manifest, bulk_load=True)
+        return self._publish_rows(manifest, draft, written, partitions), draft
 
     def overwrite(
         self,
@@ -251,9 +297,8 @@ class StoredTable:
         """Bulk-load ``rows`` in place of all stored ones. The table takes on their schema."""
         keyed = KeyedTable(rows, spec or self.spec, self.path)
         emptied = replace(
-            self.manifest,
+            self.manifest.with_spec(keyed.spec),
             schema=keyed.schema,
-            spec=keyed.spec,
             layout=layout or self.manifest.layout,
             partitions={},
             row_count=0,
@@ -264,6 +309,10 @@ class StoredTable:
         """Publish a version that differs only in its ``progress``."""
         return self._publish(self.manifest.next_version(counts or {}, progress))
 
+    def require_latest(self) -> None:
+        """Raise ``ConcurrentWriteError`` if another writer has published a later version."""
+        Versions(self.spark, self.path).require_free(self.version + 1)
+
     @property
     def _name(self) -> str:
         return f"{self.path} (version {self.version})"
@@ -275,6 +324,14 @@ class StoredTable:
         folders = [folder for manifest in manifests for folder in manifest.change_folders()]
         return read_folders(self.spark, self.path, folders, change_feed_schema(self.schema))
 
+    def _publish_rows(
+        self, manifest: Manifest, draft: Draft, written: WrittenRows, replaced: Collection[str]
+    ) -> StoredTable:
+        if identity := self.spec.identity:
+            reached = identity.furthest(self.last_identity, written.last_identity)
+            manifest = replace(manifest, last_identity=reached)
+        return self._publish(manifest.with_files(draft.name, written.partitions, replaced), draft)
+
     def _publish(self, manifest: Manifest, draft: Draft | None = None) -> StoredTable:
         try:
             Versions(self.spark, self.path).publish(manifest)
@@ -329,13 +386,14 @@ class StagedWrite:
         manifest = replace(manifest, change_feed=self.draft.name)
         changes = base._read_changes([manifest])
         with self.draft.discarded_on_error():
-            Versions(base.spark, base.path).require_free(manifest.version)
+            base.require_latest()
+            require_few_partitions(len(stored.keys() - losing | gaining), base.path)
             written = self._write_partitions(replaced, changes)
-        table = base._publish(manifest.with_files(self.draft.name, written, replaced), self.draft)
+        table = base._publish_rows(manifest, self.draft, written, replaced)
         log.info("%s: %s, %d partitions replaced", base.path, self.counts, len(replaced))
         return Receipt(table, self.counts, changes)
 
-    def _write_partitions(self, replaced: Collection[str], changes: DataFrame) -> list[str]:
+    def _write_partitions(self, replaced: Collection[str], changes: DataFrame) -> WrittenRows:
         """Write the new rows, and the rows of the ``replaced`` partitions that stay as they are."""
         manifest, spec, folder = self.base.manifest, self.base.spec, self.draft.path
         fresh = changes.where(F.col("op") != DELETE).select("new.*")
@@ -346,8 +404,8 @@ class StagedWrite:
             return join_on_keys(stored, keys, spec.keys, "left_anti", spec.nullable_keys)
 
         if self._can_copy_in_place(replaced):
-            return write_rows(fresh, manifest, folder, stored_without(F.broadcast(outdated)))[0]
-        return write_rows(fresh.unionByName(stored_without(outdated)), manifest, folder)[0]
+            return write_rows(fresh, manifest, folder, stored_without(F.broadcast(outdated)))
+        return write_rows(fresh.unionByName(stored_without(outdated)), manifest, folder)
 
     def _can_copy_in_place(self, replaced: Collection[str]) -> bool:
         if self.summary.outdated_key_bytes > MAX_BROADCAST_KEY_BYTES:

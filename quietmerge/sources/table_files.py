@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from quietmerge.errors import NullViolationError
 from quietmerge.functions.names import aliased, any_null, columns
 from quietmerge.operators.constraints import null_violations
+from quietmerge.operators.inserts import furthest_identity
 from quietmerge.operators.keyed import DELETE, INSERT, SKIP, UNTOUCHED, UPDATE, Mutation
 from quietmerge.session import default_setting
 from quietmerge.sources.manifest import PARTITION_COLUMN, Manifest
@@ -51,6 +52,15 @@ class ChangeSummary:
     outdated_key_bytes: int
 
 
+@dataclass(frozen=True)
+class WrittenRows:
+    """What ``write_rows`` wrote: into which partitions, how many rows, and up to which identity."""
+
+    partitions: Collection[str]
+    count: int
+    last_identity: int | None
+
+
 def change_feed_schema(row_schema: T.StructType) -> T.StructType:
     """The columns of the change feed of a table with these rows."""
     schema = T.StructType().add("version", "long").add("op", "string")
@@ -90,8 +100,8 @@ def write_changes(mutation: Mutation, base: Manifest, folder: str) -> ChangeSumm
 
 def write_rows(
     rows: DataFrame, table: Manifest, folder: str, in_place: DataFrame | None = None
-) -> tuple[list[str], int]:
-    """Write rows into ``folder``, sorted by key; return their partitions and their number.
+) -> WrittenRows:
+    """Write rows into ``folder``, sorted by key.
 
     ``in_place`` are further rows that already lie together by partition and need no shuffle.
     """
@@ -100,6 +110,8 @@ def write_rows(
         "rows": F.count("*"),
         "incomplete": F.count_if(any_null(table.spec.required)),
     }
+    if table.spec.identity:
+        metrics["last_identity"] = furthest_identity(table.spec.identity)
     partition, is_partitioned = table.layout.partition(table.schema), bool(table.layout.columns)
     # Unlike a repartition, a rebalance spreads an oversized partition over many tasks.
     gather_by = [PARTITION_COLUMN] if is_partitioned else []
@@ -117,7 +129,7 @@ def write_rows(
     seen = observation.get
     if seen["incomplete"]:
         raise _null_error(rows, table.spec)
-    return list(seen["partitions"]), seen["rows"]
+    return WrittenRows(list(seen["partitions"]), seen["rows"], seen.get("last_identity"))
 
 
 def read_folders(

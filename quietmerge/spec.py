@@ -27,6 +27,11 @@ class Identity:
         if self.step == 0:
             raise SpecError(f"identity column {self.column!r} needs a step other than 0")
 
+    def furthest(self, *values: int | None) -> int | None:
+        """The value that would be handed out last; ``None`` if all are."""
+        known = [value for value in values if value is not None]
+        return (max if self.step > 0 else min)(known, default=None)
+
 
 @dataclass(frozen=True)
 class TableSpec:
