@@ -14,12 +14,12 @@ from pyspark.sql import SparkSession
 
 from quietmerge.errors import QuietMergeError
 from quietmerge.operators.statements import delete_where
-from quietmerge.plans.backlog import DeleteGuard
+from quietmerge.plans.backlog import LEDGER, DeleteGuard, ledger
 from quietmerge.plans.csv_sync import publish_snapshot, sync_csv_folder
 from quietmerge.plans.preflight import OK, Declaration, preflight
 from quietmerge.plans.replica import roll_back
 from quietmerge.plans.statements import apply_statement, run_statement, update_table
-from quietmerge.plans.sync import sync_delivery
+from quietmerge.plans.sync import sync_delivery, sync_named_table
 from quietmerge.queries import all_queries
 from quietmerge.session import build_session
 from quietmerge.sources.layout import Layout
@@ -62,6 +62,13 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     _print_receipt(sync_delivery(args.table, delivery, position=args.position, **_options(args)))
 
 
+def _sync_named(spark: SparkSession, args: Namespace) -> None:
+    """Merge one Parquet delivery in place into a partitioned table of Spark's catalog."""
+    delivery, options = spark.read.parquet(args.source), _options(args)
+    changes = sync_named_table(args.name, args.spec, delivery, position=args.position, **options)
+    _print(**dict(changes.groupBy("op").count().collect()))
+
+
 def _sync_csv(spark: SparkSession, args: Namespace) -> None:
     """Merge the CSV deliveries of an inbox that the table has not seen, oldest first."""
     guard = DeleteGuard(args.set_aside, args.max_delete_percent) if args.set_aside else None
@@ -107,7 +114,14 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
 def _versions(spark: SparkSession, args: Namespace) -> None:
     """List the table's versions with what each one wrote and skipped."""
     for entry in StoredTable.open(spark, args.table).history():
-        _print(version=entry.version, rows=entry.row_count, **entry.counts, **entry.progress)
+        progress = {name: value for name, value in entry.progress.items() if name != LEDGER}
+        _print(version=entry.version, rows=entry.row_count, **entry.counts, **progress)
+
+
+def _deliveries(spark: SparkSession, args: Namespace) -> None:
+    """List what became of every delivery that the table was offered."""
+    for time, status in sorted(ledger(StoredTable.open(spark, args.table)).items()):
+        _print(delivery=time, status=status)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -150,10 +164,13 @@ def _parser() -> ArgumentParser:
     add("--spec", type=_spec, required=True, help="a JSON file with the fields of TableSpec")
     add("--layout", type=_layout, help="value:COLUMNS, day|month|year:COLUMN or hash:COLUMNS:N")
 
-    add = command("sync", _sync)
-    add("source", help="the path of the delivery")
-    add("--position", help="a unique column whose highest value wins among repeated keys")
-    _add_sync_arguments(add)
+    add_named = command("sync-named", _sync_named, takes_table=False)
+    add_named("name", help="the table's name in the catalog")
+    add_named("--spec", type=_spec, required=True, help="a JSON file with the fields of TableSpec")
+    for add in (command("sync", _sync), add_named):
+        add("source", help="the path of the delivery")
+        add("--position", help="a unique column whose highest value wins among repeated keys")
+        _add_sync_arguments(add)
 
     add = command("sync-csv", _sync_csv)
     add("inbox", help="a folder of files or folders named like 20240301T040000.csv")
@@ -177,6 +194,7 @@ def _parser() -> ArgumentParser:
     command("roll-back", _roll_back)("version", type=int)
     command("export-csv", _export_csv)("folder", help="a folder that does not exist yet")
     command("versions", _versions)
+    command("deliveries", _deliveries)
     command("unused", _unused)("keep_from", type=int, help="the oldest version to keep readable")
     command("preflight", _preflight)("--keys", nargs="+", default=(), help="for plain Parquet")
 

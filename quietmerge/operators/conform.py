@@ -30,6 +30,20 @@ def conform(
     return rows.select(*columns([*conformed_columns(rows.schema, schema, mapping or {}), *keep]))
 
 
+def with_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast those columns of ``rows`` that ``schema`` names, and keep the others as they are.
+
+    Do this to a key before looking for repeats: ``'1'`` and ``'01'`` are one number.
+    """
+    given = {item.name: item.dataType for item in rows.schema}
+    casts = {
+        item.name: column(item.name).cast(item.dataType)
+        for item in schema
+        if given.get(item.name, item.dataType) != item.dataType
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
 def conformed_columns(
     given: T.StructType, wanted: T.StructType, mapping: Mapping[str, str | Column]
 ) -> list[str | Column]:

@@ -16,6 +16,7 @@ from quietmerge.functions.names import (
     column,
     columns,
     finest_first,
+    is_true,
     packed,
     quoted,
     struct_of,
@@ -28,6 +29,8 @@ from quietmerge.sources.scratch import materialize
 
 SUPERSEDED = "superseded"
 
+LAST_POSITION = "_qm_last"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -62,17 +65,36 @@ def rejected_rows(delivery: DataFrame, keys: Sequence[str], position: str) -> Da
     A problem that a parser has already found is kept. The repeated keys are found first, from the
     key columns alone. They are usually few, and then the whole rows are never shuffled.
     """
-    last = F.col("_qm_last")
-    repeated = materialize(
-        delivery.groupBy(*columns(keys))
-        .agg(F.max(column(position)).alias("_qm_last"), F.count("*").alias("_qm_rows"))
+    repeated = repeated_keys(delivery, keys, position)
+    return losing_rows(lookup(delivery, repeated, keys), keys, position)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The non-null keys that occur more than once, each with its ``LAST_POSITION``."""
+    return materialize(
+        rows.where(~any_null(keys))
+        .groupBy(*columns(keys))
+        .agg(F.max(column(position)).alias(LAST_POSITION), F.count("*").alias("_qm_rows"))
         .where(F.col("_qm_rows") > 1)
+        .drop("_qm_rows")
     )
-    problem = F.when(any_null(keys), NULL_KEY).otherwise(SUPERSEDED)
-    if "problem" in delivery.columns:
-        problem = F.coalesce("problem", problem)
-    losers = lookup(delivery, repeated, keys).where(any_null(keys) | (column(position) < last))
-    return losers.select(*columns(delivery.columns)).withColumn("problem", problem)
+
+
+def is_losing(keys: Sequence[str], position: str) -> Column:
+    """Whether a row that has been joined to ``repeated_keys`` does not count."""
+    return any_null(keys) | is_true(column(position) < F.col(LAST_POSITION))
+
+
+def losing_rows(joined: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The rows for which ``is_losing`` holds, with their ``problem``."""
+    losers = joined.where(is_losing(keys, position)).drop(LAST_POSITION)
+    return with_problem(losers, F.when(any_null(keys), NULL_KEY).otherwise(SUPERSEDED))
+
+
+def with_problem(rows: DataFrame, problem: Column) -> DataFrame:
+    """Give a ``problem`` to the rows that have none yet."""
+    known = ["problem"] if "problem" in rows.columns else []
+    return rows.withColumn("problem", F.coalesce(*known, problem))
 
 
 def combine_sources(

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quietmerge.functions.names import columns
-from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
-
-# There is one run per task or input split, so this is beyond what Spark itself can schedule.
-MAX_RUNS = 2_000_000
+from quietmerge.sources.scratch import materialize
 
+_RUN = "_qm_run"
 _SERIAL = "_qm_serial"
 _SHIFT = "_qm_shift"
 
@@ -29,26 +26,22 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str) ->
 
 
 def number_runs(rows: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
-    """Number rows that already lie in order, without a shuffle.
+    """Number rows that already lie in order, without sorting them.
 
     A run is a stretch of rows that one task reads in one go, such as a sorted range or a split of
     a file. The ``run`` expressions name it and order it among the others. Each task counts its own
     rows, and the counts are written down before they are used, so a retried task cannot renumber
-    anything. Only one offset per run is collected.
+    anything. The offsets, two numbers per run, are then joined back; nothing is collected.
     """
-    run_columns = {f"_qm_run_{index}": value for index, value in enumerate(run)}
-    serial = F.monotonically_increasing_id()
-    counted = materialize(rows.withColumns({**run_columns, _SERIAL: serial}))
-    extents = counted.groupBy(*run_columns).agg(F.min(_SERIAL), F.count("*"))
-
-    shifts, next_number = [], 1
-    for *run_name, first_serial, size in sorted(collect_bounded(extents, MAX_RUNS, "runs of rows")):
-        shifts.append((*run_name, next_number - first_serial))
-        next_number += size
-    schema = T.StructType([extents.schema[part] for part in run_columns]).add(_SHIFT, "long")
-
+    serial, size = F.monotonically_increasing_id(), F.count("*")
+    counted = materialize(rows.withColumns({_RUN: F.struct(*run), _SERIAL: serial}))
+    # This window holds one row per task or input split.
+    last_number = F.sum(size).over(Window.orderBy(_RUN))
+    shifts = counted.groupBy(_RUN).agg((last_number - F.max(_SERIAL)).alias(_SHIFT))
+    short_name = {_RUN: F.xxhash64(_RUN)}
     return (
-        counted.join(F.broadcast(small_frame(rows.sparkSession, shifts, schema)), list(run_columns))
+        counted.withColumns(short_name)
+        .join(materialize(shifts.withColumns(short_name)), _RUN)
         .withColumn(name, F.col(_SERIAL) + F.col(_SHIFT))
-        .drop(*run_columns, _SERIAL, _SHIFT)
+        .drop(_RUN, _SERIAL, _SHIFT)
     )

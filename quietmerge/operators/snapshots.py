@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -10,11 +10,19 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quietmerge.functions.compare import Gate
-from quietmerge.functions.names import any_null, column, columns, packed, unpacked
+from quietmerge.functions.names import any_null, column, columns, packed, quoted, unpacked
 from quietmerge.functions.times import moment
-from quietmerge.operators.feeds import accepted_rows, rejected_rows
+from quietmerge.operators.conform import with_types
+from quietmerge.operators.feeds import (
+    LAST_POSITION,
+    accepted_rows,
+    is_losing,
+    losing_rows,
+    repeated_keys,
+)
 from quietmerge.operators.keyed import DELETE, op_between
 from quietmerge.operators.skew import join_on_keys
 from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
@@ -22,9 +30,6 @@ from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
 # Over forty years of four-hourly deliveries. It bounds the calendar and each key's window.
 MAX_DELIVERIES = 100_000
 
-# Sorting deliveries into folders of their own costs about as much as this many scans.
-MAX_RESCANS = 6
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -37,14 +42,14 @@ class Deliveries:
         keys: The key of the table.
         time: The ``timestamp_ntz`` column that names and orders the deliveries.
         position: A unique column, such as a line number, that orders the rows of a delivery.
-        is_partitioned: Whether ``rows`` is stored in one folder per delivery.
+        repeats: Once they are ``separated``, the repeated keys of each delivery.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     time: str = "delivered_at"
     position: str = "line_no"
-    is_partitioned: bool = False
+    repeats: DataFrame | None = None
 
     @cached_property
     def calendar(self) -> dict[datetime, bool]:
@@ -57,22 +62,35 @@ class Deliveries:
         """The deliveries that count, oldest first. An empty one never means a mass delete."""
         return [time for time, usable in self.calendar.items() if usable]
 
-    def after(self, time: datetime | None) -> Deliveries:
-        """Only the deliveries later than ``time``; all of them for ``None``."""
-        if time is None:
+    def without(self, times: Collection[datetime]) -> Deliveries:
+        """All deliveries but those of ``times``."""
+        if not times:
             return self
-        return replace(self, rows=self.rows.where(column(self.time) > moment(time)))
+        listed = ", ".join(f"TIMESTAMP_NTZ '{time.isoformat()}'" for time in times)
+        return replace(self, rows=self.rows.where(f"{quoted(self.time)} NOT IN ({listed})"))
+
+    def keyed_as(self, key_schema: T.StructType) -> Deliveries:
+        """The deliveries with their key in the table's types, in which it has to be unique."""
+        rows = with_types(self.rows, key_schema)
+        return self if rows is self.rows else replace(self, rows=rows, repeats=None)
 
     def separated(self) -> Deliveries:
-        """The same deliveries, ready to be read one by one without scanning all each time."""
-        if self.is_partitioned or len(self.calendar) <= MAX_RESCANS:
+        """The same deliveries in a scratch folder each, with their repeated keys found once.
+
+        Reading one of them then scans no other and aggregates nothing.
+        """
+        if self.repeats is not None:
             return self
         rows = materialize(self.rows, partition_by=[self.time])
-        return replace(self, rows=rows, is_partitioned=True)
+        repeats = repeated_keys(rows, [self.time, *self.keys], self.position)
+        return replace(self, rows=rows, repeats=repeats)
 
     def at(self, time: datetime | None) -> DataFrame:
         """One delivery with one row per key; no rows for ``None``."""
-        return accepted_rows(self.raw_at(time), self.keys, self.position)
+        if self.repeats is None:
+            return accepted_rows(self.raw_at(time), self.keys, self.position)
+        counts = ~is_losing(self.keys, self.position)
+        return self._beside_repeats(time).where(counts).drop(LAST_POSITION)
 
     def as_of(self, time: datetime) -> DataFrame:
         """The last delivery up to and including ``time``; no rows if there is none."""
@@ -84,7 +102,7 @@ class Deliveries:
 
     def rejected_at(self, time: datetime) -> DataFrame:
         """The rows of one delivery that do not count, with their ``problem``."""
-        return rejected_rows(self.raw_at(time), self.keys, self.position)
+        return losing_rows(self.separated()._beside_repeats(time), self.keys, self.position)
 
     def pairs(self, values: Sequence[str], baseline: DataFrame | None = None) -> DataFrame:
         """Each delivery's rows beside those of the delivery before, or of ``baseline`` at first.
@@ -134,6 +152,11 @@ class Deliveries:
             )
         )
 
+    def _beside_repeats(self, time: datetime | None) -> DataFrame:
+        # Both sides are stored, so Spark broadcasts the repeats if they are few, and otherwise can
+        # split the partition of a hot key.
+        return self.raw_at(time).join(self.repeats, [self.time, *self.keys], "left")
+
     def _sightings(self, values: Sequence[str], baseline: DataFrame | None) -> DataFrame:
         """Each key's row per delivery, with the time of the next. The baseline has no time."""
         steps = list(pairwise([None, *self.times, None]))

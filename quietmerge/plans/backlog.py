@@ -1,29 +1,33 @@
 """Apply recurring deliveries in order, through stops, overlapping runs and truncated files.
 
-The time of each delivery is published together with its rows. That one record is all it takes to
-resume after a failure, to ignore a delivery that is sent twice, and to keep a slow sync from
-overwriting the work of a newer one.
+The table keeps a ledger of what became of each delivery, and publishes it together with the rows.
+That one record is all it takes to resume after a failure, to ignore a delivery that is sent twice,
+to notice one that lands too late, and to keep a slow sync from overwriting a newer one.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quietmerge.errors import ConcurrentWriteError
 from quietmerge.operators.conform import conform
 from quietmerge.operators.explain import COUNT_COLUMNS
+from quietmerge.operators.feeds import with_problem
 from quietmerge.operators.keyed import DELETE, SKIP, UPDATE, KeyedTable
 from quietmerge.operators.merge import merge
 from quietmerge.operators.snapshots import Deliveries
 from quietmerge.plans.statements import MAX_RETRIES
+from quietmerge.sources.inbox import delivery_label
+from quietmerge.sources.manifest import Progress
 from quietmerge.sources.outputs import OutputFolder
-from quietmerge.sources.scratch import small_frame
+from quietmerge.sources.scratch import scratch_scope, small_frame
 from quietmerge.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,7 +35,12 @@ log = logging.getLogger(__name__)
 APPLIED = "applied"
 SUPERSEDED = "superseded"
 REFUSED = "refused"
+EMPTY = "empty"
 
+# The problem of the quarantined rows of a superseded delivery.
+LATE_DELIVERY = "late_delivery"
+
+LEDGER = "deliveries"
 _LAST_DELIVERY = "last_delivery"
 
 
@@ -64,8 +73,8 @@ class SyncReport:
 
     Attributes:
         time: The delivery.
-        status: ``applied``; ``superseded`` if the table already holds it or a newer one; or
-            ``refused`` by the guard.
+        status: ``applied``; ``superseded`` if the table already holds it or a newer one;
+            ``refused`` by the guard; or ``empty`` if it has no row with a key and there is no guard.
         attempts: How often its changes were worked out.
         counts: The rows per outcome in the last attempt.
         table: The table afterwards.
@@ -90,44 +99,67 @@ class DeliverySync:
         deliveries: Deliveries,
         time: datetime,
         guard: DeleteGuard | None = None,
+        quarantine: str | None = None,
         **merge_options,
     ):
-        self._table_path, self._deliveries, self._time = table_path, deliveries, time
-        self._guard, self._merge_options = guard, merge_options
+        self._table = StoredTable.open(deliveries.rows.sparkSession, table_path)
+        self._deliveries, self._time = deliveries.keyed_as(self._table.key_schema), time
+        self._guard, self._quarantine, self._merge_options = guard, quarantine, merge_options
         self._attempts = 0
         self._plan()
 
     def finish(self) -> SyncReport:
-        """Publish the delivery, planning it again first if the table has moved on."""
-        while self._staged is not None:
-            stored_rows = self._table.manifest.row_count
-            if self._guard and not self._guard.accepts(self._staged.counts[DELETE], stored_rows):
-                self._staged.discard()
-                self._guard.hold_back(self._deliveries, self._time)
-                return self._report(REFUSED)
+        """Publish what became of the delivery, planning it again first if the table has moved on."""
+        for _ in range(MAX_RETRIES):
             try:
-                self._table = self._staged.commit(delivery_progress(self._time)).table
-                return self._report(APPLIED)
+                return self._publish()
             except ConcurrentWriteError as conflict:
-                if self._attempts > MAX_RETRIES:
-                    raise
                 log.warning("%s; planning the delivery of %s again", conflict, self._time)
+                self._table = StoredTable.open(self._table.spark, self._table.path)
                 self._plan()
-        return self._report(SUPERSEDED)
+        return self._publish()
 
     def _plan(self) -> None:
-        self._table = StoredTable.open(self._deliveries.rows.sparkSession, self._table_path)
         self._staged = None
-        applied = last_delivery(self._table)
-        if applied is None or applied < self._time:
+        if is_late(self._table, self._time) or self._time in ledger(self._table):
+            self._status = SUPERSEDED
+        elif not self._deliveries.calendar.get(self._time):
+            self._status = REFUSED if self._guard else EMPTY
+        else:
             source = self._deliveries.at(self._time)
             options = {"batch_time": self._time, "validate": False, **self._merge_options}
             self._staged = self._table.stage(merge(self._table.keyed, source, **options))
             self._attempts += 1
-
-    def _report(self, status: str) -> SyncReport:
+            sizes = self._staged.counts[DELETE], self._table.manifest.row_count
+            self._status = APPLIED if not self._guard or self._guard.accepts(*sizes) else REFUSED
+
+    def _publish(self) -> SyncReport:
+        table, time, status = self._table, self._time, self._status
+        if time not in ledger(table):
+            table.require_latest()
+            self._set_aside()
+            progress = delivery_progress(table, {time: status})
+            if status == APPLIED:
+                table = self._staged.commit(progress).table
+            else:
+                if self._staged:
+                    self._staged.discard()
+                table = table.record(progress)
         counts = self._staged.counts if self._staged else {}
-        return SyncReport(self._time, status, self._attempts, counts, self._table)
+        return SyncReport(time, status, self._attempts, counts, table)
+
+    def _set_aside(self) -> None:
+        """Keep the rows that will not reach the table. This comes first, so that none is lost."""
+        deliveries, time = self._deliveries, self._time
+        if self._status == SUPERSEDED:
+            folder = self._quarantine or (self._guard and self._guard.set_aside)
+            set_late_aside(deliveries, [time], folder)
+            return
+        if self._quarantine:
+            folder = OutputFolder(self._table.spark, self._quarantine)
+            folder.append(deliveries.rejected_at(time), delivery_label(time))
+        if self._status == REFUSED:
+            self._guard.hold_back(deliveries, time)
 
 
 def sync_backlog(
@@ -140,7 +172,9 @@ def sync_backlog(
 ) -> list[SyncReport]:
     """Merge the deliveries that a stored table has not seen, oldest first, one version for each.
 
-    It may be stopped at any point and run again; a run with nothing new writes nothing.
+    It may be stopped at any point and run again; a run with nothing new writes nothing. A delivery
+    that lands after a newer one is not applied, but is set aside and reported as ``superseded``,
+    once. An ``empty`` one is recorded without a report.
 
     Args:
         table_path: The stored table.
@@ -149,24 +183,24 @@ def sync_backlog(
         guard: Holds back deliveries that would delete too much.
         merge_options: Passed to ``merge``, for example ``delete_missing=True``.
     """
-    spark = deliveries.rows.sparkSession
-    pending = deliveries.after(last_delivery(StoredTable.open(spark, table_path))).separated()
-    reports = []
-    for time, is_usable in pending.calendar.items():
-        if quarantine:
-            OutputFolder(spark, quarantine).append(pending.rejected_at(time), delivery_label(time))
-        if is_usable:
-            reports.append(DeliverySync(table_path, pending, time, guard, **merge_options).finish())
-    return reports
+    table, reports = StoredTable.open(deliveries.rows.sparkSession, table_path), []
+    with scratch_scope():
+        pending = deliveries.without(ledger(table)).keyed_as(table.key_schema).separated()
+        for time in pending.calendar:
+            with scratch_scope():
+                sync = DeliverySync(table_path, pending, time, guard, quarantine, **merge_options)
+                reports.append(sync.finish())
+    return [report for report in reports if report.status != EMPTY]
 
 
+@scratch_scope()
 def screen_deliveries(target: KeyedTable, deliveries: Deliveries, guard: DeleteGuard) -> DataFrame:
     """Report what a full sync of each delivery would do, and set the refused ones aside.
 
     Each is compared with the last accepted one, or with the table at first, which is not changed.
     An empty delivery is always refused.
     """
-    deliveries, baseline, lines = deliveries.separated(), target, []
+    deliveries, baseline, lines = deliveries.keyed_as(target.key_schema).separated(), target, []
     for time, is_usable in deliveries.calendar.items():
         delivery = conform(deliveries.at(time), target.schema)
         report = merge(baseline, delivery, delete_missing=True, validate=False).report
@@ -189,11 +223,31 @@ def last_delivery(table: StoredTable) -> datetime | None:
     return datetime.fromisoformat(recorded) if recorded else None
 
 
-def delivery_progress(time: datetime) -> dict[str, str]:
-    """The progress to publish with the rows of a delivery."""
-    return {_LAST_DELIVERY: time.isoformat()}
+def is_late(table: StoredTable, time: datetime) -> bool:
+    """Whether a table has already moved on to this delivery or past it."""
+    newest = last_delivery(table)
+    return newest is not None and time <= newest
+
+
+def ledger(table: StoredTable) -> dict[datetime, str]:
+    """The status of every delivery that has been offered to a table."""
+    recorded = table.progress.get(LEDGER, {})
+    return {datetime.fromisoformat(time): status for time, status in recorded.items()}
+
+
+def delivery_progress(table: StoredTable, statuses: Mapping[datetime, str]) -> Progress:
+    """The progress to publish once these deliveries have been dealt with."""
+    entries = {time.isoformat(): status for time, status in statuses.items()}
+    progress = {LEDGER: table.progress.get(LEDGER, {}) | entries}
+    if applied := [time for time, status in statuses.items() if status == APPLIED]:
+        progress[_LAST_DELIVERY] = max(applied).isoformat()
+    return progress
 
 
-def delivery_label(time: datetime) -> str:
-    """A delivery's time as a folder name."""
-    return time.isoformat().replace("-", "").replace(":", "")
+def set_late_aside(deliveries: Deliveries, times: Iterable[datetime], folder: str | None) -> None:
+    """Warn of deliveries that came after a newer one, and keep all their rows in ``folder``."""
+    for time in times:
+        log.warning("the delivery of %s came after a newer one and is not applied", time)
+        if folder:
+            rows = with_problem(deliveries.raw_at(time), F.lit(LATE_DELIVERY))
+            OutputFolder(rows.sparkSession, folder).append(rows, f"{delivery_label(time)}-late")

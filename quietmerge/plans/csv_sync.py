@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quietmerge.operators.change_feed import require_equal
 from quietmerge.operators.keyed import KeyedTable
 from quietmerge.operators.snapshots import Deliveries
-from quietmerge.plans.backlog import SyncReport, last_delivery, sync_backlog
-from quietmerge.sources.csv_records import join_lines, parse_records
+from quietmerge.plans.backlog import SyncReport, ledger, sync_backlog
+from quietmerge.sources.csv_records import join_lines, parse_records, without_line_end
 from quietmerge.sources.csv_snapshot import read_snapshot, write_snapshot
 from quietmerge.sources.inbox import read_csv_lines
-from quietmerge.sources.scratch import materialize
+from quietmerge.sources.scratch import scratch_scope
 from quietmerge.sources.table import StoredTable
 
 
@@ -37,10 +37,22 @@ def sync_csv_lines(table: StoredTable, lines: DataFrame, **options) -> list[Sync
     spec = table.spec
     sent = {*spec.keys, *spec.inserted(table.schema.names)}
     schema = T.StructType([item for item in table.schema if item.name in sent])
-    unseen = Deliveries(lines, spec.keys).after(last_delivery(table)).rows
-    parsed = parse_records(join_lines(unseen), schema, [n for n in spec.required if n in sent])
-    staged = materialize(parsed, partition_by=["delivered_at"])
-    return sync_backlog(table.path, Deliveries(staged, spec.keys, is_partitioned=True), **options)
+    unseen = Deliveries(lines, spec.keys).without(ledger(table)).rows
+    with scratch_scope():
+        records = join_lines(unseen, len(schema)).drop("line_count", "well_formed")
+        records = records.withColumn("csv_text", without_line_end(F.col("csv_text")))
+        parsed = parse_records(records, schema, [name for name in spec.required if name in sent])
+        return sync_backlog(table.path, Deliveries(parsed, spec.keys), **options)
+
+
+def split_csv_files(spark: SparkSession, inbox: str, field_count: int, path: str) -> DataFrame:
+    """Cut the files in ``inbox`` into records and sort them into two new tables; see ``join_lines``.
+
+    ``<path>/status=staged`` gets the records, and ``<path>/status=quarantined`` the lines that form
+    none. Returns the rows of both.
+    """
+    records = join_lines(read_csv_lines(spark, inbox), field_count)
+    return _stage_or_quarantine(records, F.col("well_formed"), path)
 
 
 def load_records(
@@ -52,14 +64,9 @@ def load_records(
     their ``problem`` and their raw ``csv_text``.
     """
     is_valid = F.col("problem").isNull()
-    loaded = parse_records(records, schema, required).withColumns(
-        {
-            "csv_text": F.when(~is_valid, F.col("csv_text")),
-            "status": F.when(is_valid, "staged").otherwise("quarantined"),
-        }
-    )
-    loaded.write.partitionBy("status").parquet(path)
-    return records.sparkSession.read.schema(loaded.schema).parquet(path)
+    parsed = parse_records(records, schema, required)
+    loaded = parsed.withColumn("csv_text", F.when(~is_valid, F.col("csv_text")))
+    return _stage_or_quarantine(loaded, is_valid, path)
 
 
 def publish_snapshot(table: KeyedTable, path: str) -> DataFrame:
@@ -71,3 +78,9 @@ def publish_snapshot(table: KeyedTable, path: str) -> DataFrame:
     published = read_snapshot(table.rows.sparkSession, path, table.schema)
     require_equal(table, published, f"the snapshot {path}")
     return published
+
+
+def _stage_or_quarantine(rows: DataFrame, is_sound: Column, path: str) -> DataFrame:
+    sorted_rows = rows.withColumn("status", F.when(is_sound, "staged").otherwise("quarantined"))
+    sorted_rows.write.partitionBy("status").parquet(path)
+    return rows.sparkSession.read.schema(sorted_rows.schema).parquet(path)

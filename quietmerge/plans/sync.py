@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quietmerge.operators.conform import with_types
 from quietmerge.operators.feeds import Source, accepted_rows, combine_sources, rejected_rows
 from quietmerge.operators.keyed import KeyedTable, Mutation
 from quietmerge.operators.merge import merge
 from quietmerge.plans.statements import run_statement
+from quietmerge.sources.named_table import NamedTable
+from quietmerge.sources.outputs import OutputFolder
 from quietmerge.sources.table import Receipt, StoredTable
+from quietmerge.spec import TableSpec
 
 
 def sync_delivery(
@@ -32,16 +37,25 @@ def sync_delivery(
         quarantine: A folder for the rows with a null or superseded key.
         merge_options: Passed to ``merge``, for example ``delete_missing=True``.
     """
+    statement = partial(_merge_raw, delivery, position, bool(quarantine), merge_options)
+    return run_statement(delivery.sparkSession, table_path, statement, quarantine=quarantine)
 
-    def statement(target: KeyedTable) -> Mutation:
-        if position is None:
-            return merge(target, delivery, **merge_options)
-        source = accepted_rows(delivery, target.keys, position)
-        mutation = merge(target, source, validate=False, **merge_options)
-        rejected = rejected_rows(delivery, target.keys, position) if quarantine else None
-        return replace(mutation, rejected=rejected)
 
-    return run_statement(delivery.sparkSession, table_path, statement, quarantine=quarantine)
+def sync_named_table(
+    name: str,
+    spec: TableSpec,
+    delivery: DataFrame,
+    *,
+    position: str | None = "line_no",
+    quarantine: str | None = None,
+    **merge_options,
+) -> DataFrame:
+    """``sync_delivery`` into a partitioned table of Spark's catalog; return the changes made."""
+    table = NamedTable.open(delivery.sparkSession, name, spec)
+    mutation = _merge_raw(delivery, position, bool(quarantine), merge_options, table.keyed)
+    if quarantine and mutation.rejected is not None:
+        OutputFolder(delivery.sparkSession, quarantine).append(mutation.rejected)
+    return table.write(mutation)
 
 
 def sync_sources(
@@ -65,3 +79,14 @@ def sync_sources(
         return replace(merge(target, winners, validate=False, **merge_options), rejected=keyless)
 
     return run_statement(spark, table_path, statement, quarantine=quarantine), winners
+
+
+def _merge_raw(
+    delivery: DataFrame, position: str | None, reject: bool, options: dict, target: KeyedTable
+) -> Mutation:
+    if position is None:
+        return merge(target, delivery, **options)
+    typed = with_types(delivery, target.key_schema)
+    mutation = merge(target, accepted_rows(typed, target.keys, position), validate=False, **options)
+    rejected = rejected_rows(typed, target.keys, position) if reject else None
+    return replace(mutation, rejected=rejected)

@@ -26,14 +26,12 @@ from quietmerge.sources.scratch import materialize
 NULL_MARKER = "\\N"
 BAD_SHAPE = "shape"
 
-# A quote that is still open after this many lines counts as never closed.
-MAX_RECORD_LINES = 1_000_000
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 _WHOLE_RECORD = rf"\A(?!\uFEFF){_FIELD}(?:,{_FIELD})*+\z"
-_FIRST_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+# Where a record ends does not depend on its values, so here any field may hold a carriage return.
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\n]*+)'
+_FIELDS = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\r?\z"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {
@@ -78,35 +76,55 @@ def parse_records(
     return judged.select(*kept, "problem", *aliased(shown))
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
+def join_lines(lines: DataFrame, field_count: int) -> DataFrame:
     """Put the lines of CSV files together into records, however the files were split.
 
+    Reading from the top, a line starts a record if it has ``field_count`` well-formed fields, alone
+    or with any number of lines after it. Otherwise it stands alone and is not ``well_formed``. So a
+    stray quote spoils its own line and no more.
+
     ``lines`` is an unshuffled text scan with the columns ``file``, ``split_start`` and ``line``,
-    and any others that are constant within a file. The result has ``csv_text`` in place of the
-    line, and ``line_no``, which rises through the files in the order of their names.
+    and any others that are constant within a file. The result has the unaltered ``csv_text`` in
+    place of the line, its ``line_count``, and the ``line_no`` of its first line, which counts
+    through the files in the order of their names.
 
-    Only lines with an odd number of quotes can begin or end a record of several lines, so only
-    those are sorted, and only the lines of such records are regrouped. A stray quote spoils its own
-    record and no more.
+    No text is sorted, and lines are gathered only once they are known to form a record.
     """
-    line, file = F.col("line"), F.col("file")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    marked = lines.withColumn("_qm_unbalanced", quotes % 2 == 1)
+    line, file, quote = F.col("line"), F.col("file"), F.lit('"')
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    is_odd = quotes % 2 == 1
+    # The commas between fields that the line has in each role; null if it cannot play that role.
+    roles = F.struct(
+        is_odd.alias("is_edge"),
+        F.when(is_odd, _separators(F.concat(line, quote))).alias("as_first"),
+        F.when(~is_odd, _separators(F.concat(quote, line, quote))).alias("as_inner"),
+        F.when(is_odd, _separators(F.concat(quote, line))).alias("as_last"),
+    )
+    marked = lines.withColumn("_qm_roles", F.when(quotes > 0, roles))
     numbered = number_runs(marked, [F.length(file), file, F.col("split_start")], "line_no")
+    quoting = numbered.dropna(subset="_qm_roles").select("file", "line_no", "_qm_roles.*")
+    membership = materialize(_lines_of_long_records(quoting, field_count))
 
-    membership = materialize(_lines_of_long_records(numbered.where("_qm_unbalanced")))
-    placed = numbered.join(membership, "line_no", "left")
     constant = columns(name for name in lines.columns if name not in ("line", "split_start"))
-    stands_alone = F.col("_qm_first_line").isNull()
+    alone = numbered.join(membership, "line_no", "left_anti").select(
+        *constant,
+        "line_no",
+        F.lit(1).cast("long").alias("line_count"),
+        is_true(_separators(line) == field_count - 1).alias("well_formed"),
+        line.alias("csv_text"),
+    )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", line)))["line"]
-    long_records = (
-        placed.where(~stands_alone)
+    together = (
+        numbered.join(membership, "line_no")
         .groupBy(*constant, "_qm_first_line")
-        .agg(F.array_join(in_order, "\n"))
+        .agg(F.count("*"), F.lit(True), F.array_join(in_order, "\n"))
     )
-    short_records = placed.where(stands_alone).select(*constant, "line_no", line)
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return short_records.union(long_records).select(*constant, "line_no", text.alias("csv_text"))
+    return alone.union(together)
+
+
+def without_line_end(text: Column) -> Column:
+    """A record without the carriage return that may follow its last field."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def as_one_record(text: Column) -> Column:
@@ -120,23 +138,33 @@ def as_one_record(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_RECORD), text).otherwise(enclosed)
 
 
-def _lines_of_long_records(unbalanced: DataFrame) -> DataFrame:
-    """The ``line_no`` of each line in a record of several lines, with that record's first line."""
-    line_no, rank = F.col("line_no"), F.col("rank")
-    edge = F.struct(
-        line_no,
-        F.col("line").rlike(_FIRST_LINE).alias("opens"),
-        F.col("line").rlike(_LAST_LINE).alias("closes"),
-    )
+def _separators(text: Column) -> Column:
+    """The number of commas between the fields of ``text``; null unless all are well-formed."""
+    unquoted = F.regexp_replace(text, '"[^"]*+"', "")
+    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    return F.when(text.rlike(_FIELDS), commas)
+
+
+def _lines_of_long_records(quoting: DataFrame, field_count: int) -> DataFrame:
+    """The ``line_no`` of each line in a record of several lines, with that record's first line.
+
+    Such a record runs from one line with an odd number of quotes to the next. A running sum tells
+    what the lines between them add, where one that cannot be an inner line adds too many fields.
+    """
+    line_no, rank, is_edge = F.col("line_no"), F.col("rank"), F.col("is_edge")
+    added = F.when(~is_edge, F.coalesce("as_inner", F.lit(field_count)))
 
     def fit(first: Column, last: Column) -> Column:
-        near = last["line_no"] - first["line_no"] < MAX_RECORD_LINES
-        return is_true(first["opens"] & last["closes"] & near)
+        separators = first["as_first"] + last["inner_sum"] - first["inner_sum"] + last["as_last"]
+        return is_true(separators == field_count - 1)
 
     # A line such as `",x` can close a record or open one. In a chain of those, roles alternate.
     this, heads_chain = F.col("edge"), F.col("heads_chain")
     candidates = (
-        Timeline.of(unbalanced.select("file", line_no, edge.alias("edge")), ["file"], ["line_no"])
+        Timeline.of(quoting, ["file"], ["line_no"])
+        .look(inner_sum=sum_before(added))
+        .where(is_edge)
+        .with_columns(edge=F.struct(line_no, "as_first", "as_last", "inner_sum"))
         .look(rank=sum_before(F.lit(1)), previous=preceding(this), next=following(this))
         .where(fit(this, F.col("next")))
         .with_columns(heads_chain=~fit(F.col("previous"), this))

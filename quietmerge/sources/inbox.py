@@ -6,6 +6,8 @@ A CSV delivery is a file or a folder whose name holds its time, such as ``202403
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +61,20 @@ def deliver_csv(records: DataFrame, inbox: str) -> None:
     )
 
 
+def deliver_file(lines: DataFrame, inbox: str, time: datetime) -> None:
+    """Write archived lines, ``line_no`` and ``line_text``, back as the one file that they were.
+
+    Nothing is repaired. A single file has a single writer, so this is one task, which spills.
+    """
+    in_order = lines.repartition(1).sortWithinPartitions("line_no").select("line_text")
+    in_order.write.text(f"{inbox}/{delivery_label(time)}", lineSep="\n")
+
+
+def delivery_label(time: datetime) -> str:
+    """A delivery's time as a folder name."""
+    return time.isoformat().replace("-", "").replace(":", "")
+
+
 def _delivery_time(file: Column) -> Column:
     named = F.regexp_extract(file, _TIME_IN_PATH, 1)
     unnamed = F.raise_error(F.concat(F.lit("no delivery time in the name of "), file))

@@ -1,7 +1,8 @@
 """Follow a stream of full deliveries.
 
 A batch may hold any number of deliveries, but each has to be whole, so these streams must not limit
-the files per batch. A delivery that is older than one already taken is ignored.
+the files per batch. A delivery that lands after a newer one is recorded as ``superseded`` and set
+aside.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from quietmerge.functions.compare import Gate
 from quietmerge.operators.change_feed import mirror
 from quietmerge.operators.snapshots import Deliveries
-from quietmerge.plans.backlog import delivery_progress, last_delivery, sync_backlog
+from quietmerge.plans.backlog import (
+    APPLIED,
+    SUPERSEDED,
+    delivery_progress,
+    is_late,
+    ledger,
+    set_late_aside,
+    sync_backlog,
+)
 from quietmerge.plans.csv_sync import sync_csv_lines
 from quietmerge.sources.inbox import read_csv_lines
 from quietmerge.sources.outputs import OutputFolder
@@ -60,6 +69,7 @@ def publish_changes(
     feed: str,
     state: str,
     *,
+    quarantine: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Turn a stream of full deliveries into a change feed; see ``Deliveries.changes``.
@@ -71,6 +81,7 @@ def publish_changes(
             equal to the last delivery.
         feed: The folder to which each change is appended exactly once.
         state: The job's own folder.
+        quarantine: The folder for late deliveries; by default ``late`` in the job's own.
         interval: The time between batches, if the job is to keep running.
     """
     spark = snapshots.rows.sparkSession
@@ -79,10 +90,18 @@ def publish_changes(
 
     def handle(batch: Batch) -> None:
         baseline = StoredTable.open(batch.spark, baseline_path)
-        pending = replace(snapshots, rows=batch.rows).after(last_delivery(baseline))
+        arrived = replace(snapshots, rows=batch.rows).without(ledger(baseline))
+        arrived = arrived.keyed_as(baseline.key_schema)
+        late = [time for time in arrived.calendar if is_late(baseline, time)]
+        set_late_aside(arrived, late, quarantine or f"{state}/late")
+
+        pending = arrived.without(late)
         folder.append(pending.changes(gate, baseline.keyed.rows), batch.label)
-        if newest := max(pending.times, default=None):
-            caught_up = mirror(baseline.keyed, pending.at(newest), values)
-            baseline.write(caught_up, delivery_progress(newest))
+        statuses = dict.fromkeys(late, SUPERSEDED) | dict.fromkeys(pending.times, APPLIED)
+        progress = delivery_progress(baseline, statuses)
+        if pending.times:
+            baseline.write(mirror(baseline.keyed, pending.at(max(pending.times)), values), progress)
+        elif late:
+            baseline.record(progress)
 
     return run_batches(snapshots.rows, state, handle, interval)

@@ -5,18 +5,30 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quietmerge import Layout, StoredTable, TableSpec
-from quietmerge.operators import snapshots
 from quietmerge.operators.snapshots import Deliveries
 from quietmerge.plans.backlog import (
     DeleteGuard,
     DeliverySync,
     last_delivery,
+    ledger,
     screen_deliveries,
     sync_backlog,
 )
+from quietmerge.plans.sync import sync_delivery
 from quietmerge.sources.manifest import Versions
 from quietmerge.sources.outputs import OutputFolder
-from tests.support import T1, T2, T3, T4, SimulatedCrash, assert_rows, crashing, files_under, frame
+from tests.support import (
+    T1,
+    T2,
+    T3,
+    T4,
+    SimulatedCrash,
+    assert_rows,
+    crashing,
+    files_under,
+    frame,
+    plan_of,
+)
 
 STORED = {1: "a", 2: "b", 3: "c", 4: "d", 5: "e"}
 SENT = {
@@ -40,11 +52,12 @@ def path(folder) -> str:
 
 
 def assert_each_version_is_one_delivery(spark, path: str) -> list:
+    """Check every version, and return the deliveries of those that changed any rows."""
     latest = StoredTable.open(spark, path)
     versions = [StoredTable(spark, path, manifest) for manifest in latest.history(1)]
     for version in versions:
         assert_rows(version.rows(), *SENT[last_delivery(version)].items())
-    return [last_delivery(version) for version in versions]
+    return [last_delivery(version) for version in versions if version.manifest.change_feed]
 
 
 @pytest.mark.parametrize("dies_in", [(Versions, "publish"), (StoredTable, "stage")])
@@ -63,12 +76,30 @@ def test_a_stopped_run_resumes_where_it_was(spark, folder, path, deliveries, die
     assert files_under(folder) == before
 
 
-def test_a_long_backlog_is_sorted_into_folders_first(spark, path, deliveries, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_RESCANS", 1)
+def test_reading_one_delivery_scans_no_other_and_aggregates_nothing(deliveries):
+    delivery = deliveries.separated().at(T2)
 
-    sync_backlog(path, deliveries, delete_missing=True)
+    assert "Aggregate" not in plan_of(delivery)
+    assert "PartitionFilters: [isnotnull(delivered_at" in plan_of(delivery)
+    assert_rows(delivery.select("k", "v"), *SENT[T2].items())
 
-    assert assert_each_version_is_one_delivery(spark, path) == [T1, T2, T3]
+
+@pytest.mark.parametrize("as_backlog", [False, True])
+def test_keys_that_are_equal_in_the_tables_type_store_one_row(spark, folder, path, as_backlog):
+    lines = [(1, T1, "1", "first"), (2, T1, "01", "last"), (3, T1, "7", "first"), (4, T1, "007", "last")]
+    sent = frame("line_no int, delivered_at timestamp_ntz, k string, v string", *lines)
+    options = {"quarantine": f"{folder}/quarantine", "delete_missing": True}
+
+    if as_backlog:
+        sync_backlog(path, Deliveries(sent, ["k"]), **options)
+    else:
+        sync_delivery(path, sent, **options)
+
+    stored = StoredTable.open(spark, path)
+    assert stored.manifest.row_count == 2
+    assert_rows(stored.rows(), (1, "last"), (7, "last"))
+    rejected = OutputFolder(spark, f"{folder}/quarantine").read()
+    assert_rows(rejected.select("line_no", "problem"), (1, "superseded"), (3, "superseded"))
 
 
 def test_a_slow_sync_cannot_overwrite_a_newer_one(spark, path, deliveries):
@@ -97,9 +128,14 @@ def test_the_guard_sets_a_truncated_delivery_aside(spark, folder, path, deliveri
 
     reports = sync_backlog(path, deliveries, guard=guard, delete_missing=True)
 
-    assert [report.status for report in reports] == ["applied", "refused", "applied"]
+    assert [report.status for report in reports] == ["applied", "refused", "applied", "refused"]
+    assert ledger(StoredTable.open(spark, path)) == {each.time: each.status for each in reports}
     assert assert_each_version_is_one_delivery(spark, path) == [T1, T3]
-    assert_rows(OutputFolder(spark, guard.set_aside).read().select("k", "v"), *SENT[T2].items())
+    set_aside = OutputFolder(spark, guard.set_aside).read().select("k", "v")
+    assert_rows(set_aside, *SENT[T2].items(), (None, ""))
+    before = files_under(folder)
+    assert sync_backlog(path, deliveries, guard=guard, delete_missing=True) == []
+    assert files_under(folder) == before
 
 
 def test_screening_reports_without_writing_to_the_table(spark, folder, path, deliveries):

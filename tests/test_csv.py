@@ -1,8 +1,12 @@
 """Reading strict CSV and publishing lossless CSV. The broken records are made up on purpose."""
 
+import re
+from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import types as T
@@ -10,12 +14,19 @@ from pyspark.sql import types as T
 from quietmerge import Layout, StoredTable, TableSpec
 from quietmerge.errors import MismatchError, MissingTableError
 from quietmerge.operators.change_feed import require_equal
-from quietmerge.plans.csv_sync import load_records, publish_snapshot, sync_csv_folder
+from quietmerge.plans.backlog import ledger
+from quietmerge.plans.csv_sync import (
+    load_records,
+    publish_snapshot,
+    split_csv_files,
+    sync_csv_folder,
+)
 from quietmerge.session import default_setting
 from quietmerge.sources.csv_records import join_lines, parse_records
 from quietmerge.sources.inbox import read_csv_lines
 from quietmerge.sources.outputs import OutputFolder
-from tests.support import assert_rows, data_files, files_under, frame, table
+from quietmerge.streaming.deliveries import watch_csv_folder
+from tests.support import T1, T2, assert_rows, data_files, files_under, frame, table
 
 KV = "k int, v string"
 
@@ -58,27 +69,105 @@ def test_each_record_gets_its_values_or_its_first_problem():
     )
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def records_by_hand(lines: list[str]) -> Iterator[tuple]:
+    """Read records of three fields from the top, trying every number of lines for each."""
+    record = re.compile(",".join([r'("([^"]|"")*+"|[^,"\n]*)'] * 3) + "\r?")
+    start = 0
+    while start < len(lines):
+        texts = accumulate(lines[start:], lambda text, line: f"{text}\n{line}")
+        text = next(filter(record.fullmatch, texts), None)
+        count = text.count("\n") + 1 if text else 1
+        yield start + 1, count, text is not None, text or lines[start]
+        start += count
+
+
+def split_records(spark, folder: str, split_bytes: int):
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        lines = read_csv_lines(spark, folder)
+        assert lines.select("split_start").distinct().count() > 5
+        return join_lines(lines, 3).select("line_no", "line_count", "well_formed", "csv_text")
+
+
+@pytest.mark.parametrize("line_end", ["", "\r"])
 def test_records_are_whole_wherever_the_file_is_split(spark, folder, line_end):
     records = [
-        "1,plain",
-        '2,"three\n\nlines"',
+        "1,plain,",
+        '2,"three\n\nlines",',
         '3,"ends in a break\n",x',
-        '4,"\nstarts with one"',
+        '4,,"\nstarts with one"',
         '"\n","\n","\n"',
-        '5,5" stray quote',
-        '6,"never closed',
-        "7,unharmed",
-        '8,"inner ""\n"" quotes\r\n"',
+        '5,5" stray quote,',
+        '6,,"never closed',
+        "7,unharmed,",
+        '8,,"inner ""\n"" quotes\r\n"',
     ] * 8
-    deliver(folder, "20240301T040000.csv", line_end.join(records) + line_end)
+    deliver(folder, "20240301T040000.csv", "".join(f"{text}{line_end}\n" for text in records))
 
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "41"):
-        lines = read_csv_lines(spark, folder)
-        assert lines.select("split_start").distinct().count() > 20
-        joined = join_lines(lines).orderBy("line_no").collect()
+    joined = sorted(split_records(spark, folder, 97).collect())
+
+    assert [row.csv_text for row in joined] == [text + line_end for text in records]
+
+
+def test_careless_lines_are_read_as_from_the_top(spark, folder, split_hot_keys):
+    dice = Random(8)
+    lines = ["".join(dice.choices('",a\r', [5, 5, 1, 1], k=dice.randrange(4))) for _ in range(900)]
+    lines += ['",,"'] * 5 + ['",a,"', '"', '","'] * 5 + [',,"', *['",",","'] * 3]
+    deliver(folder, "20240301T040000.csv", "".join(f"{line}\n" for line in lines))
+    expected = list(records_by_hand(lines))
+
+    assert sum(count > 1 for _, count, _, _ in expected) > 10
+    assert_rows(split_records(spark, folder, 301), *expected)
+
+
+def test_no_record_has_too_many_lines(spark, folder):
+    deliver(folder, "20240301T040000.csv", '1,"' + "\n" * 1_000_005 + '2,inside,x\n",x\n3,after,x\n')
+
+    records = split_records(spark, folder, 150_000).drop("csv_text")
+
+    assert_rows(records, (1, 1_000_007, True), (1_000_008, 1, True))
 
-    assert [row.csv_text for row in joined] == records
+
+@pytest.mark.parametrize("split_bytes", ["29", "128m"])
+def test_stray_quotes_swallow_no_record_between_them(spark, folder, split_bytes):
+    rows = frame("k int, v string, w string", *((key, "old", "x") for key in range(1, 7)))
+    path = StoredTable.create(f"{folder}/table", rows, TableSpec(["k"])).path
+    lines = ['1,"unclosed,x', '2,"new","x"', "3,new,x", '4,"new",x', '5,pipe 12",x', "6,new,x"]
+    deliver(f"{folder}/inbox", "20240301T040000.csv", "\n".join(lines))
+
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        (report,) = sync_csv_folder(spark, f"{folder}/inbox", path, delete_missing=True)
+
+    assert_rows(report.table.rows(), *((key, "new", "x") for key in (2, 3, 4, 6)))
+
+
+def test_lines_that_form_no_record_are_quarantined(spark, folder):
+    deliver(f"{folder}/inbox", "20240301T040000.csv", '1,"a\nb"\n\n2,"c\n')
+
+    split_csv_files(spark, f"{folder}/inbox", 2, f"{folder}/out")
+
+    quarantined = spark.read.parquet(f"{folder}/out/status=quarantined")
+    assert_rows(quarantined.select("line_no", "csv_text"), (3, ""), (4, '2,"c'))
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_late_file_is_recorded_and_set_aside_once(spark, folder, as_stream):
+    inbox, path, quarantine = (f"{folder}/{name}" for name in ("inbox", "table", "quarantine"))
+    StoredTable.create(path, frame(KV), TableSpec(["k"]))
+
+    for name, text in [("20240301T080000.csv", "1,a"), ("20240301T040000.csv", "2,late")]:
+        deliver(inbox, name, text)
+        if as_stream:
+            job = watch_csv_folder(spark, inbox, path, f"{folder}/state", quarantine=quarantine)
+            job.awaitTermination()
+        else:
+            (report,) = sync_csv_folder(spark, inbox, path, quarantine=quarantine)
+
+    assert as_stream or (report.time, report.status) == (T1, "superseded")
+    assert sync_csv_folder(spark, inbox, path, quarantine=quarantine) == []
+    assert ledger(StoredTable.open(spark, path)) == {T2: "applied", T1: "superseded"}
+    assert_rows(StoredTable.open(spark, path).rows(), (1, "a"))
+    set_aside = OutputFolder(spark, quarantine).read().select("csv_text", "problem")
+    assert_rows(set_aside, ("2,late", "late_delivery"))
 
 
 def test_a_file_that_names_no_delivery_is_an_error(spark, folder):
