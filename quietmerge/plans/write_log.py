@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -71,24 +72,22 @@ def store_history(
 
 def extend_history(
     history: StoredTable,
-    writes: DataFrame,
+    writes: DataFrame | Callable[[date], DataFrame],
     new_writes: DataFrame,
     spec: LogSpec,
     *,
-    day_column: str | None = None,
     progress: Progress | None = None,
 ) -> Receipt:
     """Bring newly arrived writes into a stored, unnumbered history; see ``history.repair``.
 
     Versions that closed before the day of the earliest new write are not read. Nor are older
-    ``writes``, if they have a ``day_column`` with the date of their time, by which files can be
-    skipped.
+    writes, if ``writes`` is a function that opens the log from a given day on.
     """
     day = column(spec.time).cast("date")
     first_day = new_writes.agg(F.min(day)).first()[0] or date.max
-    recent_writes = writes.where(column(day_column or day) >= first_day.isoformat())
+    recent = writes(first_day) if callable(writes) else writes.where(day >= first_day.isoformat())
     exposed = history.keyed_part(history.rows_from("valid_to", first_day))
-    return history.write(repair(exposed, recent_writes, new_writes, spec), progress)
+    return history.write(repair(exposed, recent, new_writes, spec), progress)
 
 
 def read_as_of(history: StoredTable, time: datetime) -> DataFrame:

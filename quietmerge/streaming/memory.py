@@ -1,58 +1,106 @@
 """What a stream remembers about each key between batches.
 
 Spark's arbitrary stateful operators hand all of a key's rows to one Python function, unsorted, and
-a hot key overwhelms that. With the state in a table, a batch is ordinary, skew-proof Spark work.
+a hot key overwhelms that. With the state in a table, a batch is ordinary, skew-proof Spark work. It
+reads only the partitions that can hold its keys, and appends only its own rows.
+
+The job is the table's only reader, so it removes the files that it has written and superseded.
+Files of an earlier run are left to ``retention.unused_folders``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.functions.names import columns
 from quietmerge.operators.feeds import latest_per_key
+from quietmerge.sources.files import Draft
+from quietmerge.sources.layout import Layout
+from quietmerge.sources.manifest import MAX_PARTITIONS
 from quietmerge.sources.scratch import materialize
 from quietmerge.sources.table import StoredTable
 from quietmerge.spec import TableSpec
 from quietmerge.streaming.batches import Batch
 
-# A batch only appends its own keys. Outdated rows are cleared out once in this many batches.
-COMPACT_EVERY = 16
+# A partition is cleared of its outdated rows once this many batches have added to it.
+COMPACT_EVERY = 8
+
+# When buckets hold more rows than this on average, each is split in ``BUCKET_GROWTH``.
+BUCKET_ROWS = 1_000_000
+BUCKET_GROWTH = 4
 
 _AGE = "_qm_remembered_in"
 
 
 class KeyMemory:
-    """The latest row for each key, in a stored table that is created from ``initial`` rows."""
+    """The latest row for each key, in a stored table that is created from ``initial`` rows.
+
+    It is partitioned into buckets of keys, whose number follows its size. Given a column ``day``,
+    it is partitioned by that instead, so that whole days can be forgotten without reading them.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str], initial: DataFrame):
-        self._keys, spark = keys, initial.sparkSession
+    def __init__(self, path: str, keys: Sequence[str], initial: DataFrame, day: str | None = None):
+        self._keys, spark = list(keys), initial.sparkSession
+        self._own_folders: dict[str, Draft] = {}
         if StoredTable.exists(spark, path):
             self._table = StoredTable.open(spark, path)
-        else:
-            rows = initial.withColumn(_AGE, F.lit(0).cast("long"))
-            self._table = StoredTable.create(path, rows, TableSpec([*keys, _AGE]), validate=False)
+            return
+        layout = Layout.by_period("day", day) if day else Layout.by_hash(*keys, buckets=1)
+        rows, spec = initial.withColumn(_AGE, F.lit(0).cast("long")), TableSpec([*keys, _AGE])
+        self._table = StoredTable.create(path, rows, spec, layout, validate=False)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been remembered, which a job does last."""
         return batch.is_in(self._table)
 
-    def recall(self, batch: Batch) -> DataFrame:
-        """The remembered rows for the keys that occur in a batch."""
-        wanted = batch.rows.select(*columns(self._keys)).distinct()
-        known = self._table.rows().join(wanted, list(self._keys), "left_semi")
-        latest = latest_per_key(known, self._keys, [_AGE]).drop(_AGE)
-        return materialize(latest) if self._table.manifest.row_count else latest
-
-    def remember(self, batch: Batch, rows: DataFrame, keep: Column | None = None) -> None:
-        """Store one new row per key. Given ``keep``, forget every key whose row fails it."""
-        table, age = self._table, self._table.version + 1
-        rows = rows.withColumn(_AGE, F.lit(age).cast("long"))
-        if keep is None and age % COMPACT_EVERY:
-            self._table = table.append(rows, batch.progress)
-            return
-        current = latest_per_key(table.rows().unionByName(rows), self._keys, [_AGE])
-        kept = current if keep is None else current.where(keep)
-        self._table = table.overwrite(kept, batch.progress)
+    def recall(self, rows: DataFrame) -> DataFrame:
+        """The remembered rows for the keys that occur in ``rows``.
+
+        Spark is told the true size of those keys, so unless they are many, no state is shuffled.
+        """
+        table = self._table
+        if not table.manifest.row_count:
+            return table.rows().drop(_AGE)
+        wanted = materialize(rows.select(*columns(self._keys)).distinct())
+        known = table.rows(table.partitions_for(wanted)).join(wanted, self._keys, "left_semi")
+        return materialize(self._latest(known).drop(_AGE))
+
+    def remember(self, batch: Batch, rows: DataFrame, forget_before: date = date.min) -> None:
+        """Store one new row per key, and let go of the days before ``forget_before``."""
+        table, manifest = self._table, self._table.manifest
+        stored, layout = manifest.partitions, self._fitting_layout()
+        forgotten = {name for name in stored if manifest.layout.ends_before(name, forget_before)}
+        rewritten = {
+            name
+            for name in stored.keys() - forgotten
+            if len(stored[name]) >= COMPACT_EVERY or layout != manifest.layout
+        }
+        rows = rows.withColumn(_AGE, F.lit(table.version + 1).cast("long"))
+        if rewritten:
+            rows = self._latest(table.rows(rewritten).unionByName(rows))
+        replaced = forgotten | rewritten
+        self._table, draft = table.replace_partitions(replaced, rows, batch.progress, layout)
+        self._release(manifest.row_folders(replaced), draft)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, [_AGE])
+
+    def _fitting_layout(self) -> Layout:
+        layout, size = self._table.manifest.layout, self._table.manifest.row_count
+        buckets = layout.buckets
+        while size > buckets * BUCKET_ROWS and buckets * BUCKET_GROWTH <= MAX_PARTITIONS:
+            buckets *= BUCKET_GROWTH
+        return Layout.by_hash(*self._keys, buckets=buckets) if layout.kind == "hash" else layout
+
+    def _release(self, superseded: Collection[str], newest: Draft) -> None:
+        """Note the folders of the ``newest`` write as this run's, and remove its outdated ones."""
+        folders = self._table.manifest.row_folders()
+        self._own_folders |= {folder: newest for folder in folders if newest.name in folder}
+        for folder in superseded:
+            if draft := self._own_folders.pop(folder, None):
+                is_in_use = draft in self._own_folders.values()
+                draft.discard(folder.partition(f"{draft.name}/")[2] if is_in_use else ".")

@@ -5,7 +5,7 @@ Both jobs take the stream's writes in the order of their arrival; see ``operator
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from quietmerge.operators.arrivals import (
     PASSING,
     initial_memory,
     judge_arrivals,
-    seen_since,
     updated_memory,
 )
 from quietmerge.operators.keyed import DELETE
@@ -36,6 +35,7 @@ from quietmerge.streaming.memory import KeyMemory
 from quietmerge.streaming.totals import add_batch
 
 _COUNTS_LAYOUT = Layout.by_period("month", "window_start")
+_LAST_DAY = "_qm_last_day"
 
 
 def drop_no_ops(
@@ -57,27 +57,38 @@ def drop_no_ops(
         spec: Its columns.
         output: The folder of emitted writes.
         state: The job's own folder.
-        idle_limit: Forget a key that has had no write for longer than this. The memory then holds
-            only active keys, at the price of emitting each key's first write after a pause.
+        idle_limit: Forget a key that has had no write for longer than this. Values are then
+            released a day at a time, and of an idle key only the key itself is kept. The price is
+            that each key's first write after a pause is emitted.
         interval: The time between batches, if the job is to keep running.
     """
     no_rows = small_frame(writes.sparkSession, [], writes.schema)
-    memory = KeyMemory(f"{state}/memory", spec.keys, initial_memory(no_rows, writes.schema, spec))
+    nothing_known, keys = initial_memory(no_rows, writes.schema, spec), columns(spec.keys)
     folder, passes = OutputFolder(writes.sparkSession, output), F.col("verdict").isin(*PASSING)
+    if idle_limit is None:
+        memory = KeyMemory(f"{state}/memory", spec.keys, nothing_known)
+    else:
+        memory = KeyMemory(f"{state}/memory", spec.keys, _dated(nothing_known, spec), _LAST_DAY)
+        seen = KeyMemory(f"{state}/seen", spec.keys, no_rows.select(*keys))
 
     def handle(batch: Batch) -> None:
         if memory.holds(batch):
             return
-        judged = judge_arrivals(batch.rows, memory.recall(batch), spec, idle_limit)
+        judged = judge_arrivals(batch.rows, memory.recall(batch.rows), spec, idle_limit)
         judged = materialize(judged.where(passes | F.col("memory").isNotNull()))
         emitted = judged.where(passes).drop("memory").withColumnRenamed("verdict", "reason")
-        is_active = None
-        if idle_limit is not None:
-            emitted = _mark_returning_keys(emitted, folder.read(emitted.schema), spec)
-            if now := judged.agg(F.max(column(spec.arrival))).first()[0]:
-                is_active = seen_since(now - idle_limit, spec)
-        folder.append(emitted, batch.label)
-        memory.remember(batch, updated_memory(judged), keep=is_active)
+        if idle_limit is None:
+            folder.append(emitted, batch.label)
+            memory.remember(batch, updated_memory(judged))
+            return
+        if not seen.holds(batch):
+            forgotten = emitted.where(F.col("reason") == FIRST).select(*keys)
+            returning = seen.recall(forgotten)
+            folder.append(_mark_returning_keys(emitted, returning, spec), batch.label)
+            seen.remember(batch, forgotten.join(returning, list(spec.keys), "left_anti"))
+        now = judged.agg(F.max(column(spec.arrival))).first()[0]
+        first_active_day = (now - idle_limit).date() if now else date.min
+        memory.remember(batch, _dated(updated_memory(judged), spec), first_active_day)
 
     return run_batches(writes, state, handle, interval)
 
@@ -120,7 +131,7 @@ def monitor_no_ops(
     def handle(batch: Batch) -> None:
         if memory.holds(batch):
             return
-        judged = judge_arrivals(batch.rows, memory.recall(batch), spec)
+        judged = judge_arrivals(batch.rows, memory.recall(batch.rows), spec)
         judged = materialize(judged.select(window, *columns([writer, spec.op]), verdict, "memory"))
         counted = totals.of(judged.where(verdict != COPY))
         add_batch(batch, counts_path, totals, counted, _COUNTS_LAYOUT)
@@ -129,13 +140,14 @@ def monitor_no_ops(
     return run_batches(writes, state, handle, interval)
 
 
-def _mark_returning_keys(emitted: DataFrame, earlier: DataFrame, spec: LogSpec) -> DataFrame:
-    """Relabel a key that is not remembered as ``expired`` if it has been emitted before.
+def _dated(memory: DataFrame, spec: LogSpec) -> DataFrame:
+    return memory.withColumn(_LAST_DAY, F.col("last_seen")[spec.arrival].cast("date"))
 
-    The memory no longer knows such a key, but the output does: it has one ``first`` row per key.
-    """
+
+def _mark_returning_keys(emitted: DataFrame, returning: DataFrame, spec: LogSpec) -> DataFrame:
+    """Relabel the ``first`` write of a key as ``expired`` if the key was only forgotten."""
     is_first = F.col("reason") == FIRST
-    known = earlier.where(is_first).select(*columns(spec.keys), F.lit(EXPIRED).alias("_qm_reason"))
+    known = returning.withColumn("_qm_reason", F.lit(EXPIRED))
     unremembered = emitted.where(is_first).join(known, list(spec.keys), "left")
     relabelled = unremembered.withColumn("reason", F.coalesce("_qm_reason", "reason"))
     return emitted.where(~is_first).unionByName(relabelled.drop("_qm_reason"))

@@ -51,7 +51,8 @@ def maintain_totals(
     def handle(batch: Batch) -> None:
         if memory.holds(batch):
             return
-        replaced = materialize(_replacements(batch.rows, memory.recall(batch), fact_keys, order_by))
+        known = memory.recall(batch.rows)
+        replaced = materialize(_replacements(batch.rows, known, fact_keys, order_by))
         new = replaced.select("new.*")
         old = replaced.where(F.col("old").isNotNull()).select("old.*")
         counts = expression(counts_if)

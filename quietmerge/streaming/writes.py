@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quietmerge.functions.names import column, columns
 from quietmerge.operators.feeds import latest_per_key
 from quietmerge.plans.write_log import extend_history, merge_writes, store_history
-from quietmerge.sources.outputs import OutputFolder
+from quietmerge.sources.files import Folder
 from quietmerge.sources.scratch import materialize
 from quietmerge.sources.table import StoredTable
+from quietmerge.sources.table_files import read_folders
 from quietmerge.spec import LogSpec
 from quietmerge.streaming.batches import Batch, run_batches
 
-_DAY = "_qm_day"
+_DAY = "qm_day"
 
 
 def apply_writes(
@@ -46,20 +49,26 @@ def maintain_history(
     """Keep a stored version history current, placing late writes where they belong in time.
 
     The job keeps the writes that it has seen in ``state``, since a late write can turn any later
-    no-op into a change. The history is created on first use.
+    no-op into a change. They lie in one folder per day, and a batch opens no day before that of its
+    own earliest write. The history is created on first use.
     """
-    log = OutputFolder(writes.sparkSession, f"{state}/log")
+    log, day = Folder(writes.sparkSession, f"{state}/log"), column(spec.time).cast("date")
+
+    def writes_from(first_day: date) -> DataFrame:
+        days = [name for name in log.names() if name >= f"{_DAY}={first_day.isoformat()}"]
+        return read_folders(log.spark, log.path, days, _essentials(writes, spec).schema)
 
     def handle(batch: Batch) -> None:
-        logged = batch.rows.withColumn(_DAY, column(spec.time).cast("date"))
-        log.append(logged, batch.label)
-        if not StoredTable.exists(batch.spark, history_path):
-            store_history(history_path, batch.rows, spec, progress=batch.progress)
+        exists = StoredTable.exists(batch.spark, history_path)
+        history = StoredTable.open(batch.spark, history_path) if exists else None
+        if history and batch.is_in(history):
             return
-        history = StoredTable.open(batch.spark, history_path)
-        if not batch.is_in(history):
-            seen = log.read(logged.schema)
-            extend_history(history, seen, logged, spec, day_column=_DAY, progress=batch.progress)
+        # A batch that fails and runs again logs its writes twice, and copies count once.
+        batch.rows.withColumn(_DAY, day).write.parquet(log.path, mode="append", partitionBy=_DAY)
+        if history:
+            extend_history(history, writes_from, batch.rows, spec, progress=batch.progress)
+        else:
+            store_history(history_path, batch.rows, spec, progress=batch.progress)
 
     return run_batches(_essentials(writes, spec), state, handle, interval)
 

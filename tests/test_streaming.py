@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from quietmerge.sources.inbox import read_stream
 from quietmerge.sources.manifest import Versions
 from quietmerge.sources.outputs import OutputFolder
 from quietmerge.streaming import memory
+from quietmerge.streaming.batches import Batch
 from quietmerge.streaming.deliveries import publish_changes, sync_snapshots, watch_csv_folder
 from quietmerge.streaming.memory import KeyMemory
 from quietmerge.streaming.no_ops import drop_no_ops, monitor_no_ops
@@ -107,11 +109,39 @@ def test_dropping_no_ops(spark, folder, split_hot_keys, arrivals, idle_limit, mo
     verdicts = judge_by_hand(arrivals, idle_limit=idle_limit or timedelta.max)
     expected = [(*w, why) for w, why in zip(arrivals, verdicts) if why not in ("late", "no_op")]
     assert_rows(OutputFolder(spark, f"{folder}/out").read(), *expected)
-    active_from = arrivals[-1][0] - idle_limit if idle_limit else T0
+    active_from = (arrivals[-1][0] - idle_limit if idle_limit else T0).replace(hour=0)
     remembered = StoredTable.open(spark, f"{folder}/state/memory").rows().select("k").distinct()
     assert_rows(remembered, *{(write[4],) for write in arrivals if write[0] >= active_from})
 
 
+def test_over_many_batches_the_state_stays_small_and_each_reads_little(spark, folder, monkeypatch):
+    monkeypatch.setattr(memory, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(memory, "BUCKET_ROWS", 2_000)
+    everything = spark.range(20_000).selectExpr("int(id) AS k", "sha2(string(id), 256) AS v")
+    state, opened, read_rows = KeyMemory(folder, ["k"], frame(KV)), set(), StoredTable.rows
+
+    def watched_rows(table, partitions=None):
+        rows = read_rows(table, partitions)
+        opened.update((file, Path(urlparse(file).path).stat().st_size) for file in rows.inputFiles())
+        return rows
+
+    def bytes_on_disk() -> int:
+        return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+    state.remember(Batch(everything, "job", 0), everything)
+    state.remember(Batch(frame(KV), "job", 1), frame(KV, (7, "1")))
+    full_size = bytes_on_disk()
+    monkeypatch.setattr(StoredTable, "rows", watched_rows)
+
+    for number in range(2, 22):
+        opened.clear()
+        rows = frame(KV, (7, str(number)))
+        assert_rows(state.recall(rows), (7, str(number - 1)))
+        state.remember(Batch(rows, "job", number), rows)
+        assert sum(size for _, size in opened) < full_size / 10
+        assert bytes_on_disk() < 1.02 * full_size
+
+
 def test_the_monitor_counts_each_write_once(spark, folder, arrivals):
     initial = [(0, "a"), (1, None)]
 
@@ -163,6 +193,20 @@ def test_the_history_is_current_after_every_batch(spark, folder, arrivals):
         assert_rows(StoredTable.open(spark, path, version=version).rows(), *rebuilt.collect())
 
 
+def test_a_batch_opens_no_day_of_the_log_before_its_own(spark, folder):
+    path, next_day = f"{folder}/history", T0 + timedelta(days=1)
+    feeder = Feeder(folder, WRITE, lambda stream, state: maintain_history(stream, LOG, path, state))
+    feeder.send((T1, 1, T1, "insert", 1, "a"))
+    # Made-up damage, which any attempt to read the first day would run into.
+    (logged,) = Path(feeder.state, "log").rglob("*.parquet")
+    logged.write_bytes(b"not Parquet")
+
+    feeder.send((next_day, 2, next_day, "update", 1, "b"))
+
+    history = StoredTable.open(spark, path).rows()
+    assert_rows(history.select("v", "valid_to"), ("a", next_day), ("b", None))
+
+
 def test_totals_take_back_replaced_entries(spark, folder):
     totals, path = Totals(["product"], "orders", {"units": "qty"}), f"{folder}/totals"
 
@@ -196,6 +240,7 @@ def test_snapshots_become_a_feed_in_which_each_change_appears_once(spark, folder
 
     feed = OutputFolder(spark, f"{folder}/feed").read().select("delivered_at", "k", "op")
     assert_rows(feed, (T1, 2, "delete"), (T2, 1, "update"), (T2, 2, "insert"), (T4, 1, "delete"))
+    assert_rows(OutputFolder(spark, f"{feeder.state}/late").read().select("v"), ["outdated"])
 
 
 def test_a_stream_of_snapshots_keeps_a_mirror(spark, folder):
