@@ -1,4 +1,4 @@
-"""A stored join of facts to a dimension, refreshed from the dimension's change feed."""
+"""A stored join of facts to a dimension, refreshed from the change feeds of both."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import aliased, columns, expression
+from quietmerge.functions.names import aliased, columns, expression, unpacked
 from quietmerge.operators.keyed import DELETE, KeyedTable, Mutation, surviving_row
 from quietmerge.operators.merge import merge
 from quietmerge.operators.skew import lookup
+from quietmerge.sources.scratch import materialize
 from quietmerge.spec import TableSpec
 
 
@@ -47,6 +48,19 @@ class JoinView:
         row = surviving_row()
         return changes.select(*(row[key].alias(by) for by, key in self.foreign_key.items()))
 
+    def stale_keys(
+        self, facts: DataFrame, fact_changes: DataFrame, dimension_changes: DataFrame
+    ) -> DataFrame:
+        """The keys of the view rows that any number of changes to either side can reach.
+
+        ``facts`` are the current ones. A fact that has left a changed dimension row has itself
+        changed, so the earlier ones are not needed.
+        """
+        changed = materialize(self.affected(dimension_changes).distinct())
+        reached = lookup(facts, changed, list(self.foreign_key), "left_semi")
+        own = fact_changes.select(*unpacked(surviving_row(), self.keys))
+        return own.union(reached.select(*columns(self.keys))).distinct()
+
     def refresh(self, stored: KeyedTable, facts: DataFrame, changes: DataFrame) -> Mutation:
         """Join only the changed dimension rows again; a change that the view hides is skipped.
 

@@ -12,6 +12,8 @@ from quietmerge.functions.names import aliased, any_null, any_of, column, column
 from quietmerge.operators.conform import conform
 from quietmerge.operators.keyed import KeyedTable, Mutation
 from quietmerge.operators.merge import merge
+from quietmerge.operators.skew import join_on_keys
+from quietmerge.sources.scratch import materialize
 from quietmerge.spec import TableSpec
 
 
@@ -43,6 +45,26 @@ class Rollup:
         grouped = facts if self.null_groups else facts.where(~any_null(self.keys))
         return grouped.groupBy(*columns(self.keys)).agg(*aliased(figures))
 
+    def touched(
+        self, entries: DataFrame, new_entries: DataFrame, fact_keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The groups that ``new_entries`` can move, and all ``entries`` of the facts in those.
+
+        A later entry of a fact replaces the earlier ones, and so also touches their groups.
+        """
+        keys, fact = columns(self.keys), columns(fact_keys)
+
+        def entries_of(facts: DataFrame) -> DataFrame:
+            named = materialize(facts.select(*fact).distinct())
+            return entries.join(named, list(fact_keys), "left_semi")
+
+        groups = materialize(entries_of(new_entries).select(*keys).distinct())
+        return groups, entries_of(self.within(entries, groups))
+
+    def within(self, facts: DataFrame, groups: DataFrame) -> DataFrame:
+        """The ``facts`` that fall into any of these stored, distinct ``groups``."""
+        return join_on_keys(facts, groups, self.keys, "left_semi", self.null_groups)
+
     def refresh(self, stored: KeyedTable, facts: DataFrame) -> Mutation:
         """Insert the new groups, update those that moved and delete those that vanished."""
         return merge(stored, self.of(facts), delete_missing=True, validate=False)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quietmerge.errors import SpecError
 from quietmerge.functions.names import unpacked
 from quietmerge.operators.join_view import JoinView
+from quietmerge.operators.merge import merge
 from quietmerge.operators.rollup import Rollup
 from quietmerge.sources.layout import Layout
 from quietmerge.sources.manifest import Progress
@@ -31,6 +33,15 @@ def refresh_rollup(
     return stored.write(rollup.refresh(stored.keyed, facts), progress)
 
 
+def refresh_groups(path: str, rollup: Rollup, facts: DataFrame, groups: DataFrame) -> Receipt:
+    """Aggregate only some ``groups`` of a stored rollup again; see ``Rollup.touched``.
+
+    ``facts`` must hold every fact of those groups, and may hold others.
+    """
+    stored = StoredTable.open(facts.sparkSession, path)
+    return stored.write(rollup.refresh(stored.matching(groups), rollup.within(facts, groups)))
+
+
 def follow_table(
     path: str, rollup: Rollup, source: StoredTable, layout: Layout | None = None
 ) -> Receipt:
@@ -46,7 +57,7 @@ def follow_table(
     seen = stored.progress["source_version"]
     if seen >= source.version:
         return Receipt.of(stored, counts={})
-    if any(manifest.bulk_load for manifest in source.history(seen + 1)):
+    if _lacks_feed(source, seen):
         return refresh_rollup(path, rollup, source.rows(), layout, progress)
 
     images = source.changes(seen).select(F.explode(F.array("old", "new")).alias("row"))
@@ -59,3 +70,40 @@ def refresh_join_view(path: str, view: JoinView, facts: DataFrame, changes: Data
     """Carry the ``changes`` of a view's dimension into the stored view."""
     stored, changes = StoredTable.open(facts.sparkSession, path), materialize(changes)
     return stored.write(view.refresh(stored.matching(view.affected(changes)), facts, changes))
+
+
+def follow_join(
+    path: str,
+    view: JoinView,
+    facts: StoredTable,
+    dimension: StoredTable,
+    layout: Layout | None = None,
+) -> Receipt:
+    """Refresh the join of two stored tables, joining only the rows that their changes reach.
+
+    The view records the versions that it reflects, so it catches up on any number of writes to
+    either side or both. It is rebuilt whole on first use and after a bulk load.
+    """
+    progress = {"facts_version": facts.version, "dimension_version": dimension.version}
+    if not StoredTable.exists(facts.spark, path):
+        rows, options = view.of(facts.rows(), dimension.rows()), {"progress": progress}
+        created = StoredTable.create(path, rows, view.spec, layout, validate=False, **options)
+        return Receipt.of(created)
+    stored = StoredTable.open(facts.spark, path)
+    facts_seen, dimension_seen = (stored.progress[name] for name in progress)
+    if facts_seen >= facts.version and dimension_seen >= dimension.version:
+        return Receipt.of(stored, counts={})
+    if facts_seen > facts.version or dimension_seen > dimension.version:
+        raise SpecError(f"{path} already reflects a later version of one of its tables")
+
+    target, current = stored.keyed, facts.rows()
+    if not (_lacks_feed(facts, facts_seen) or _lacks_feed(dimension, dimension_seen)):
+        feeds = facts.changes(facts_seen), dimension.changes(dimension_seen)
+        stale = materialize(view.stale_keys(current, *feeds))
+        target, current = stored.matching(stale), materialize(facts.matching(stale).rows)
+    rebuilt = view.of(current, dimension.rows())
+    return stored.write(merge(target, rebuilt, delete_missing=True, validate=False), progress)
+
+
+def _lacks_feed(table: StoredTable, since: int) -> bool:
+    return any(manifest.bulk_load for manifest in table.history(since + 1))

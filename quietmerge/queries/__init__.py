@@ -11,7 +11,6 @@ tests hold the two against each other.
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
@@ -19,14 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+TOPICS = (
+    "catalog_csv",
+    "catalog_deliveries",
+    "catalog_merges",
+    "catalog_reports",
+    "customers",
+    "key_checks",
+    "notes",
+    "product_specs",
+    "rollups",
+    "source_feeds",
+    "stock_churn",
+    "stock_history",
+    "stock_statements",
+    "streams",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The queries of all topic modules, by name."""
-    modules = {module.name for module in pkgutil.iter_modules(__path__)}
-    topics = [f"{__name__}.{name}" for name in sorted(modules) if f"{name}_sql" in modules]
+    """The queries of all ``TOPICS``, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
     return {
         name: function
-        for topic in topics
-        for name, function in inspect.getmembers(import_module(topic), inspect.isfunction)
-        if function.__module__ == topic and not name.startswith("_")
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

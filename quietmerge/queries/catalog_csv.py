@@ -6,11 +6,18 @@ of files, so they first write that archive back into an inbox.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quietmerge.plans.csv_sync import load_records, publish_snapshot, sync_csv_folder
+from quietmerge.plans.csv_sync import (
+    load_records,
+    publish_snapshot,
+    split_csv_files,
+    sync_csv_folder,
+)
 from quietmerge.queries.tables import (
     CATALOG_TEXTS,
     SCHEMAS,
@@ -19,12 +26,14 @@ from quietmerge.queries.tables import (
     stored_copy,
     tracked_catalog,
 )
-from quietmerge.sources.inbox import deliver_csv
+from quietmerge.sources.inbox import deliver_csv, deliver_file
 from quietmerge.sources.scratch import scratch_folder
 from quietmerge.sources.table import StoredTable
 from quietmerge.streaming.backfill import arrival_slices
 from quietmerge.streaming.deliveries import watch_csv_folder
 
+FILE_TIME = datetime(2024, 3, 1, 4)
+
 
 def catalog_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the raw records into a typed staging table and a quarantine, with each ``problem``."""
@@ -34,6 +43,14 @@ def catalog_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded.select("line_no", "delivered_at", "problem", *schema.names)
 
 
+def catalog_csv_file_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut one large, careless file into records, quarantining the lines that form none."""
+    job, fields = scratch_folder(spark, "job"), T.StructType.fromDDL(SCHEMAS["catalog_stored"])
+    deliver_file(read(spark, sf_dir, "catalog_file_lines"), f"{job}/inbox", FILE_TIME)
+    records = split_csv_files(spark, f"{job}/inbox", len(fields), f"{job}/records")
+    return records.selectExpr("line_no AS first_line", "line_count", "well_formed", "csv_text")
+
+
 def catalog_csv_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sync the texts of matched products from each CSV delivery, and count each one's ``updates``.
 

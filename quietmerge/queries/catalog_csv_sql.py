@@ -81,3 +81,31 @@ FROM offers QUALIFY step = max(step) OVER (PARTITION BY id)
 """
 
 CATALOG_CSV_ROUND_TRIP = f"SELECT {', '.join(_NAMES)} FROM catalog_stored"
+
+_ANY_RECORD = ",".join([r'("(?:[^"]|"")*"|[^,"\n]*)'] * len(_NAMES)) + r"\r?"
+
+# A record of several lines runs from a line with an odd number of quotes to the next such line.
+# Where candidates follow each other and share those lines, every second one is read.
+CATALOG_CSV_FILE_SPLIT = f"""
+WITH lines AS (
+    SELECT row_number() OVER (ORDER BY line_no) AS n, line_text FROM catalog_file_lines
+),
+edges AS (
+    SELECT n AS first_line, lead(n) OVER (ORDER BY n) AS last_line,
+        row_number() OVER (ORDER BY n) AS edge
+    FROM lines WHERE (length(line_text) - length(replace(line_text, '"', ''))) % 2 = 1
+),
+candidates AS (
+    SELECT first_line, count(*) AS line_count, string_agg(line_text, chr(10) ORDER BY n) AS csv_text,
+        edge - row_number() OVER (ORDER BY edge) AS chain
+    FROM (SELECT *, unnest(range(first_line, last_line + 1)) AS n FROM edges) JOIN lines USING (n)
+    GROUP BY first_line, edge HAVING regexp_full_match(csv_text, '{_ANY_RECORD}')
+),
+records AS (
+    FROM candidates QUALIFY row_number() OVER (PARTITION BY chain ORDER BY first_line) % 2 = 1
+)
+SELECT first_line, line_count, true AS well_formed, csv_text FROM records
+UNION ALL
+SELECT n, 1, regexp_full_match(line_text, '{_ANY_RECORD}'), line_text FROM lines
+WHERE n NOT IN (SELECT unnest(range(first_line, first_line + line_count)) FROM records)
+"""

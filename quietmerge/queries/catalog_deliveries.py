@@ -17,7 +17,7 @@ from quietmerge.functions.names import unpacked
 from quietmerge.functions.times import moment
 from quietmerge.operators.change_feed import mirror, require_equal
 from quietmerge.operators.explain import column_churn
-from quietmerge.operators.keyed import EFFECTIVE, KeyedTable, written_values
+from quietmerge.operators.keyed import EFFECTIVE, SKIP, UNTOUCHED, KeyedTable, written_values
 from quietmerge.operators.snapshots import Deliveries
 from quietmerge.plans.backlog import (
     DeleteGuard,
@@ -27,7 +27,7 @@ from quietmerge.plans.backlog import (
     screen_deliveries,
     sync_backlog,
 )
-from quietmerge.plans.replica import catch_up, restore
+from quietmerge.plans.replica import catch_up, restore, roll_back
 from quietmerge.plans.write_log import HISTORY_LAYOUT
 from quietmerge.queries.tables import (
     CATALOG_COLUMNS,
@@ -44,6 +44,7 @@ from quietmerge.sources.table import StoredTable
 from quietmerge.spec import TableSpec
 
 RESTORE_POINT = datetime(2024, 3, 1, 13)
+UNDONE_MERGES = 3
 
 _OVERLAP_REPORT = (
     "delivered_at timestamp_ntz, status string, attempts int, version int, visible_rows long, "
@@ -65,22 +66,50 @@ def catalog_delivery_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screen_deliveries(catalog, catalog_deliveries(spark, sf_dir), guard)
 
 
+def catalog_guarded_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Work off all deliveries, refusing any that is empty or would delete over a fifth of the rows.
+
+    Returns the final catalog.
+    """
+    path = stored_copy(tracked_catalog(spark, sf_dir)).path
+    guard = DeleteGuard(set_aside=f"{path}_refused", max_percent=20)
+    sync_backlog(path, catalog_deliveries(spark, sf_dir), guard=guard, delete_missing=True)
+    return StoredTable.open(spark, path).rows()
+
+
 def catalog_overlapping_syncs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sync the deliveries two at a time, the second starting before the first has published.
 
-    One row per delivery, with the ``attempts`` that it took and the ``version`` that readers got.
-    That version is read back: ``torn_rows`` counts the rows in which it differs from the one
-    delivery that it claims to hold, and has to be 0.
+    In every other pair the newer sync overtakes the older, which is then ``superseded``. One row per
+    delivery, with the ``attempts`` that it took and the ``version`` that a reader gets who opens the
+    table just before the sync finishes, while its changes lie staged. ``torn_rows`` counts the rows
+    in which that view differs from the one delivery that it claims to hold, and has to be 0.
     """
-    path = stored_copy(tracked_catalog(spark, sf_dir)).path
-    deliveries, reports = catalog_deliveries(spark, sf_dir).separated(), []
-    for times in batched(deliveries.times, 2):
+    original = stored_copy(tracked_catalog(spark, sf_dir))
+    path, deliveries, views = original.path, catalog_deliveries(spark, sf_dir).separated(), []
+    for number, times in enumerate(batched(deliveries.times, 2)):
         running = [DeliverySync(path, deliveries, time, delete_missing=True) for time in times]
-        reports += [sync.finish() for sync in running]
-    views = (_readers_view(report, deliveries) for report in reports)
+        for sync in reversed(running) if number % 2 else running:
+            opened = StoredTable.open(spark, path)
+            claimed = deliveries.at(time) if (time := last_delivery(opened)) else original.rows()
+            views.append(_readers_view(sync.finish(), opened, claimed))
     return reduce(DataFrame.union, views, small_frame(spark, [], _OVERLAP_REPORT))
 
 
+def catalog_roll_back(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge all deliveries, then undo the last three from the table's change feed alone.
+
+    Returns every product with what the undo did to it, and its restored values.
+    """
+    path = stored_copy(keyed(spark, sf_dir, "catalog_stored", ignore=["modified"])).path
+    merges = sync_backlog(path, catalog_deliveries(spark, sf_dir), delete_missing=True)
+    last_kept = max((report.table.version for report in merges[:-UNDONE_MERGES]), default=0)
+    receipt = roll_back(spark, path, last_kept)
+    restored = receipt.outcomes().replace(SKIP, UNTOUCHED, "outcome")
+    deleted = receipt.deleted().select("id", "outcome")
+    return deleted.unionByName(restored, allowMissingColumns=True)
+
+
 def catalog_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the catalog's version history, in which absence from a delivery closes a version."""
     deliveries = catalog_deliveries(spark, sf_dir)
@@ -128,14 +157,13 @@ def catalog_replica_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _readers_view(report: SyncReport, deliveries: Deliveries) -> DataFrame:
-    claimed = deliveries.at(last_delivery(report.table))
-    compared = mirror(report.table.keyed, claimed, CATALOG_VALUES).classified
+def _readers_view(report: SyncReport, opened: StoredTable, claimed: DataFrame) -> DataFrame:
+    compared = mirror(opened.keyed, claimed, CATALOG_VALUES).classified
     return compared.agg(
         moment(report.time),
         F.lit(report.status),
         F.lit(report.attempts),
-        F.lit(report.table.version),
+        F.lit(opened.version),
         F.count("old"),
         F.count_if(F.col("op").isin(*EFFECTIVE)),
     )

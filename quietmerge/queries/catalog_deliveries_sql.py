@@ -67,11 +67,44 @@ SELECT delivered_at, accepted, baseline_rows, inserts, updates, deletes, skips
 FROM taken JOIN compared USING (baseline, turn)
 """
 
+# Removing the refused deliveries changes no row, so this is the plain backlog of the others.
+CATALOG_GUARDED_BACKLOG = f"""
+WITH accepted_rows AS (
+    FROM catalog_snapshots
+    WHERE delivered_at IN (SELECT delivered_at FROM ({CATALOG_DELIVERY_GUARD}) WHERE accepted)
+)
+FROM ({CATALOG_BACKLOG_RESUME.replace("catalog_snapshots", "accepted_rows")})
+"""
+
 CATALOG_OVERLAPPING_SYNCS = f"""
-WITH {DELIVERIES}
-SELECT delivered_at, 'applied' AS status, (2 - step % 2)::INT AS attempts, step::INT AS version,
-    count(*) AS visible_rows, 0::BIGINT AS torn_rows
-FROM delivered GROUP BY delivered_at, step
+WITH {DELIVERIES},
+turns AS (
+    SELECT delivered_at, step, count(*) AS size,
+        CASE WHEN step % 4 = 0 THEN step - 1
+            WHEN step % 4 = 3 AND step < max(step) OVER () THEN step + 1 ELSE step END AS turn
+    FROM delivered GROUP BY delivered_at, step
+)
+SELECT delivered_at, if(turn > step, 'superseded', 'applied') AS status,
+    if(step % 4 = 2, 2, 1) AS attempts, (turn - 1)::INT AS version,
+    coalesce((SELECT arg_max(size, step) FROM turns earlier WHERE earlier.turn < turns.turn),
+        (SELECT count(*) FROM catalog_stored)) AS visible_rows,
+    0::BIGINT AS torn_rows
+FROM turns
+"""
+
+CATALOG_ROLL_BACK = f"""
+WITH {DELIVERY_CHANGES},
+stored AS (
+    SELECT * REPLACE (first_value(modified) OVER (PARTITION BY id, life ORDER BY step) AS modified)
+    FROM (SELECT *, step - row_number() OVER (PARTITION BY id ORDER BY step) AS life FROM states)
+),
+merges AS (SELECT count(*) AS total FROM steps)
+SELECT coalesce(o.id, n.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete'
+        WHEN {differs("o", "n", CATALOG_COLUMNS)} THEN 'update' ELSE 'untouched' END AS outcome,
+    {prefixed("n", "", CATALOG_COLUMNS)}
+FROM (FROM stored WHERE step = (SELECT total FROM merges)) o
+FULL JOIN (FROM stored WHERE step = (SELECT greatest(total - 3, 0) FROM merges)) n ON n.id = o.id
 """
 
 CATALOG_HISTORY = f"""

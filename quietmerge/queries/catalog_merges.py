@@ -6,6 +6,7 @@ the last line counts. ``modified`` is an audit column, which an update compares
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from quietmerge.functions.times import moment
 from quietmerge.operators.explain import cosmetic_outcomes, group_impact
 from quietmerge.operators.keyed import EFFECTIVE, side_by_side
 from quietmerge.operators.merge import MergeRules, match_rows, merge, update_if_changed
+from quietmerge.operators.skew import lookup
 from quietmerge.plans.statements import insert_checked, run_after_changes
-from quietmerge.plans.sync import sync_delivery
+from quietmerge.plans.sync import sync_delivery, sync_named_table
 from quietmerge.queries.tables import (
     CATALOG_COLUMNS,
     CATALOG_TEXTS,
@@ -27,9 +29,14 @@ from quietmerge.queries.tables import (
     staged_catalog,
     stored_copy,
 )
+from quietmerge.sources.scratch import scratch_folder
+from quietmerge.spec import TableSpec
 
 DELIVERY_TIME = datetime(2024, 3, 1, 4)
 
+# A partition value for each exact category. Spark's catalog cannot tell empty text from null.
+CATEGORY_CODE = "coalesce(md5(category), 'none')"
+
 
 def catalog_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that the delivery really changes, with old and new values. Nothing is written."""
@@ -98,6 +105,22 @@ def catalog_partition_rewrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_impact(catalog.rows(), receipt.table.rows(), receipt.changes, "category")
 
 
+def catalog_table_write_back(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge in place into an ordinary table of Spark's catalog, and read it back by its name.
+
+    ``partition_written`` tells whether a product's category had to be written.
+    """
+    name, path = f"catalog_{uuid.uuid4().hex}", f"{scratch_folder(spark, 'job')}/catalog"
+    products = read(spark, sf_dir, "catalog_stored").withColumn("code", F.expr(CATEGORY_CODE))
+    products.hint("rebalance", "code").write.saveAsTable(name, partitionBy="code", path=path)
+
+    spec = TableSpec(keys=["id"], computed={"code": CATEGORY_CODE})
+    changes = sync_named_table(name, spec, read(spark, sf_dir, "catalog_staged"), delete_missing=True)
+    written = changes.selectExpr("explode(array(old.code, new.code)) AS code").distinct()
+    flagged = lookup(spark.table(name), written.withColumn("written", F.lit(True)), ["code"])
+    return flagged.select("id", *CATALOG_COLUMNS, F.isnotnull("written").alias("partition_written"))
+
+
 def catalog_update_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge, and append one row per effective update to an audit table; return that table."""
     catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))

@@ -113,3 +113,15 @@ SELECT line_no, id,
         ELSE 'accepted' END AS verdict
 FROM catalog_staged
 """
+
+CATALOG_TABLE_WRITE_BACK = f"""
+WITH changes AS ({CATALOG_CHANGE_FEED}),
+written AS (
+    SELECT old_category AS category FROM changes WHERE op <> 'insert'
+    UNION SELECT new_category FROM changes WHERE op <> 'delete'
+)
+SELECT * EXCLUDE (outcome),
+    EXISTS (FROM written WHERE written.category IS NOT DISTINCT FROM merged.category)
+        AS partition_written
+FROM ({CATALOG_MERGE_FULL}) merged WHERE outcome <> 'delete'
+"""

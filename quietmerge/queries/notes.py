@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from quietmerge.operators.explain import stale_images
 from quietmerge.operators.hierarchy import find_descendants, find_roots, renumber_threads
 from quietmerge.operators.inserts import assign_identity, insert_rows
 from quietmerge.operators.rollup import Rollup
+from quietmerge.operators.skew import lookup
 from quietmerge.operators.statements import delete_rows, delete_where, new_rows, removed_rows
-from quietmerge.plans.statements import apply_statement
+from quietmerge.plans.statements import apply_statement, run_statement
 from quietmerge.plans.sync import sync_delivery
 from quietmerge.plans.views import refresh_rollup
 from quietmerge.queries.tables import keyed, read, stored_copy
@@ -24,6 +26,7 @@ from quietmerge.sources.layout import Layout
 from quietmerge.sources.scratch import materialize, scratch_folder
 
 IMPORT_TIME = datetime(2024, 3, 2)
+RECENT_FROM = datetime(2024, 2, 1)
 PURGE_ALL_BEFORE = datetime(2022, 9, 1)
 PURGE_EMPTY_BEFORE = datetime(2023, 9, 1)
 
@@ -81,6 +84,27 @@ def note_insert_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return appended.join(numbered.select("note_id", "row_no"), "note_id")
 
 
+def note_identity_no_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delete the recent notes, import the new ones, withdraw that import and make it again.
+
+    No id is handed out twice, so a reply to a deleted note stays an ``orphan``.
+    """
+    stored = keyed(spark, sf_dir, "notes")
+    run = partial(run_statement, spark, stored_copy(stored).path)
+    inserted, deleted = _images(spark, sf_dir)
+    drafts = materialize(new_rows(stored, inserted.where(F.col("created").isNotNull()), deleted))
+    import_drafts = partial(insert_rows, rows=drafts, order_by=["image_no"], validate=False)
+
+    run(partial(delete_where, condition=F.col("created") >= moment(RECENT_FROM)))
+    imported = run(import_drafts).changes.select("new.note_id")
+    run(lambda notes: delete_rows(notes, imported))
+    notes = run(import_drafts).table.rows()
+
+    parents = notes.selectExpr("note_id AS parent_note_id", "true AS has_parent")
+    orphan = F.isnotnull("parent_note_id") & F.isnull("has_parent")
+    return lookup(notes, parents, ["parent_note_id"]).select(*notes.columns, orphan.alias("orphan"))
+
+
 def note_thread_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the statement's new notes, repointing replies from draft ids to the real ones."""
     notes = stored_copy(keyed(spark, sf_dir, "notes"))

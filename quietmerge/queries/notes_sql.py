@@ -113,3 +113,13 @@ SELECT root_id, kind, count(*) AS note_count, max(depth) AS max_depth, max(creat
 FROM members JOIN notes USING (note_id)
 GROUP BY root_id, kind
 """
+
+NOTE_IDENTITY_NO_REUSE = f"""
+WITH {_IMAGES},
+final AS (
+    SELECT note_id, {", ".join(_ASSIGNED)}, created FROM notes WHERE created < '2024-02-01'
+    UNION ALL
+    SELECT new_id + count(*) OVER (), {", ".join(_ASSIGNED)}, created FROM inserts
+)
+SELECT *, coalesce(parent_note_id NOT IN (SELECT note_id FROM final), false) AS orphan FROM final
+"""

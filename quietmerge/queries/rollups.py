@@ -1,37 +1,49 @@
 """Stored rollups and views, refreshed so that only the rows whose figures moved are written.
 
 A later entry of an order replaces the earlier ones, and may cancel it. The rollups of orders are
-first stored from the entries loaded before ``LAST_REFRESH`` and then refreshed from all of them.
+first stored from the entries loaded before ``LAST_REFRESH``. The refresh sees all entries, and
+aggregates only the groups that the newer ones touch.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietmerge.functions.compare import Gate
+from quietmerge.functions.text import upper_case
 from quietmerge.functions.times import moment, seconds_between
 from quietmerge.operators.feeds import latest_per_key
 from quietmerge.operators.join_view import JoinView
-from quietmerge.operators.keyed import UPDATE, written_values
+from quietmerge.operators.keyed import UPDATE, KeyedTable, written_values
 from quietmerge.operators.merge import merge
 from quietmerge.operators.rollup import Rollup, sums_by_slot
+from quietmerge.operators.skew import lookup
 from quietmerge.plans.sync import sync_delivery
-from quietmerge.plans.views import follow_table, refresh_join_view, refresh_rollup
+from quietmerge.plans.views import (
+    follow_join,
+    follow_table,
+    refresh_groups,
+    refresh_join_view,
+    refresh_rollup,
+)
+from quietmerge.plans.write_log import merge_writes
 from quietmerge.queries.tables import (
-    BY_PRODUCT,
     IS_LIVE_ORDER,
     STOCK_KEY,
+    STOCK_LOG,
     SYNC_HOURS,
+    by_product,
     keyed,
     read,
     staged_catalog,
     stored_copy,
 )
 from quietmerge.sources.layout import Layout
-from quietmerge.sources.scratch import scratch_folder
+from quietmerge.sources.scratch import materialize, scratch_folder
 from quietmerge.sources.table import Receipt, StoredTable
 from quietmerge.spec import TableSpec
 
@@ -67,6 +79,9 @@ CATEGORY_PRICES = Rollup(
     },
     null_groups=True,
 )
+SALES_MART = Rollup(
+    keys=["category", "state_abbrev"], figures=DAILY_SALES.figures, null_groups=True
+)
 STOCK_VALUE = JoinView(
     keys=STOCK_KEY,
     foreign_key={"product_id": "id"},
@@ -77,22 +92,18 @@ STOCK_VALUE = JoinView(
 def customer_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the per-customer rollup; return every customer with its outcome and new figures."""
     path = f"{scratch_folder(spark, 'job')}/customer_orders"
-    earlier, current = _orders(spark, sf_dir, "customer_id", "amount", "ordered_at")
+    entries = _entries(spark, sf_dir, "customer_id", "amount", "ordered_at")
     # Customers who have not ordered for a while end up in partitions that rarely change.
-    refresh_rollup(path, CUSTOMER_ORDERS, earlier, Layout.by_period("day", "last_ordered_at"))
-    groups = _all_groups(refresh_rollup(path, CUSTOMER_ORDERS, current))
+    layout = Layout.by_period("day", "last_ordered_at")
+    groups = _all_groups(_store_and_refresh(path, CUSTOMER_ORDERS, entries, layout))
     return groups.select("customer_id", "outcome", *CUSTOMER_ORDERS.figures)
 
 
 def daily_rollup_late_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh daily sales after late, corrected and cancelled orders; return the groups written."""
     path, layout = f"{scratch_folder(spark, 'job')}/daily_sales", Layout.by_value("day")
-    earlier, current = (
-        orders.withColumn("day", F.col("ordered_at").cast("date"))
-        for orders in _orders(spark, sf_dir, "ordered_at", "product_id", "customer_id", "amount")
-    )
-    refresh_rollup(path, DAILY_SALES, earlier, layout)
-    receipt = refresh_rollup(path, DAILY_SALES, current)
+    entries = _entries(spark, sf_dir, "date(ordered_at) day", "product_id", "customer_id", "amount")
+    receipt = _store_and_refresh(path, DAILY_SALES, entries, layout)
     return written_values(receipt.changes, DAILY_SALES.keys, list(DAILY_SALES.figures))
 
 
@@ -101,11 +112,16 @@ def wide_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One row per updated product, with the number of its changed slots and the first and last.
     """
-    orders = _orders(spark, sf_dir, "product_id", "ordered_at", "quantity")
-    earlier, current = map(_units_by_slot, orders)
+    entries = _entries(spark, sf_dir, "product_id", "ordered_at", "quantity")
+    earlier = _units_by_slot(_live_orders(entries.where(~_is_new("loaded_at"))))
     path, spec = f"{scratch_folder(spark, 'job')}/units_by_slot", TableSpec(["product_id"])
-    stored = StoredTable.create(path, earlier, spec, BY_PRODUCT, validate=False)
-    receipt = stored.write(merge(stored.keyed, current, delete_missing=True, validate=False))
+    stored = StoredTable.create(path, earlier, spec, by_product(spark), validate=False)
+
+    per_product, new_entries = Rollup(spec.keys, {}), entries.where(_is_new("loaded_at"))
+    products, relevant = per_product.touched(entries, new_entries, ["order_id"])
+    current = _units_by_slot(per_product.within(_live_orders(relevant), products))
+    refreshed = merge(stored.matching(products), current, delete_missing=True, validate=False)
+    receipt = stored.write(refreshed)
 
     slots = Gate.over(stored.schema, SLOT_NAMES).changed_columns()
     return (
@@ -144,15 +160,77 @@ def stock_view_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written_values(receipt.changes, STOCK_KEY, list(STOCK_VALUE.values))
 
 
-def _orders(spark: SparkSession, sf_dir: str, *needed: str) -> tuple[DataFrame, DataFrame]:
-    """The live orders as the last refresh saw them, and as they are now."""
+def stock_view_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh the stored join twice: after stock writes, and after more of them and a delivery.
+
+    Returns the view rows that each ``refresh`` wrote.
+    """
+    levels = read(spark, sf_dir, "stock_levels").select(*STOCK_KEY, "on_hand", "row_no")
+    levels = latest_per_key(levels, STOCK_KEY, ["row_no"]).drop("row_no")
+    stock = stored_copy(KeyedTable(levels, TableSpec(STOCK_KEY), "stock_levels"))
+    catalog = stored_copy(keyed(spark, sf_dir, "catalog_stored"))
+    path, log = f"{stock.path}_value", replace(STOCK_LOG, values=["on_hand"])
+    follow_join(path, STOCK_VALUE, stock, catalog, Layout.by_value("category"))
+
+    writes = read(spark, sf_dir, "stock_writes").drop("writer", "reserved", "shelf")
+    earlier = latest_per_key(writes.where(~_is_new("arrived_at")), STOCK_KEY, log.order)
+    stock = merge_writes(stock, materialize(earlier), log).table
+    first = follow_join(path, STOCK_VALUE, stock, catalog)
+
+    later = latest_per_key(writes, STOCK_KEY, log.order).where(_is_new("arrived_at"))
+    stock = merge_writes(stock, materialize(later), log).table
+    synced = sync_delivery(catalog.path, read(spark, sf_dir, "catalog_staged"), delete_missing=True)
+    second = follow_join(path, STOCK_VALUE, stock, synced.table)
+
+    def written(number: int, receipt: Receipt) -> DataFrame:
+        rows = written_values(receipt.changes, STOCK_KEY, list(STOCK_VALUE.values))
+        return rows.select(F.lit(number).alias("refresh"), "*")
+
+    return written(1, first).union(written(2, second))
+
 
-    def live(entries: DataFrame) -> DataFrame:
-        narrow = entries.select("order_id", "entry_id", "cancelled", *needed)
-        return latest_per_key(narrow, ["order_id"], ["entry_id"]).where(IS_LIVE_ORDER)
+def sales_mart_restate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh sales by category and state after new orders, a delivery and a fix of the states.
 
+    Old orders move with their product or customer. Returns every group with its outcome.
+    """
+    path = f"{scratch_folder(spark, 'job')}/sales_mart"
+    entries = _entries(spark, sf_dir, "product_id", "customer_id", "amount")
+    catalog, states = read(spark, sf_dir, "catalog_stored"), read(spark, sf_dir, "customer_addresses")
+    earlier = _sales(entries.where(~_is_new("loaded_at")), catalog, states)
+    refresh_rollup(path, SALES_MART, earlier, Layout.by_value("category"))
+
+    fixed = states.withColumn("state_abbrev", upper_case(F.col("state_abbrev")))
+    current = _sales(entries, staged_catalog(spark, sf_dir, ["category"]), fixed)
+    groups = _all_groups(refresh_rollup(path, SALES_MART, current))
+    return groups.select(*SALES_MART.keys, "outcome", *SALES_MART.figures)
+
+
+def _entries(spark: SparkSession, sf_dir: str, *needed: str) -> DataFrame:
     entries = read(spark, sf_dir, "order_entries")
-    return live(entries.where(F.col("loaded_at") < moment(LAST_REFRESH))), live(entries)
+    return entries.selectExpr("order_id", "entry_id", "cancelled", "loaded_at", *needed)
+
+
+def _is_new(time: str) -> Column:
+    return F.col(time) >= moment(LAST_REFRESH)
+
+
+def _live_orders(entries: DataFrame) -> DataFrame:
+    latest = latest_per_key(entries.drop("loaded_at"), ["order_id"], ["entry_id"])
+    return latest.where(IS_LIVE_ORDER)
+
+
+def _store_and_refresh(path: str, rollup: Rollup, entries: DataFrame, layout: Layout) -> Receipt:
+    refresh_rollup(path, rollup, _live_orders(entries.where(~_is_new("loaded_at"))), layout)
+    groups, relevant = rollup.touched(entries, entries.where(_is_new("loaded_at")), ["order_id"])
+    return refresh_groups(path, rollup, _live_orders(relevant), groups)
+
+
+def _sales(entries: DataFrame, catalog: DataFrame, customers: DataFrame) -> DataFrame:
+    """The live orders with their product's category and their customer's state."""
+    categories = catalog.selectExpr("id AS product_id", "category")
+    orders = materialize(lookup(materialize(_live_orders(entries)), categories, ["product_id"]))
+    return lookup(orders, customers.select("customer_id", "state_abbrev"), ["customer_id"])
 
 
 def _units_by_slot(orders: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of ``rollups`` in SQL. ``o`` is a stored row and ``n`` a rebuilt one."""
 
+from itertools import pairwise
+
 from quietmerge.queries.sql_fragments import STAGED, differs, live_orders, prefixed
 
 _EARLIER_ORDERS = live_orders("loaded_at < '2024-03-27'")
@@ -39,7 +41,7 @@ _PER_CATEGORY = """
 _STOCK_VALUE = """
     SELECT depot_id, product_id, field1, category,
         (on_hand * price::DECIMAL(23, 2))::DECIMAL(23, 2) AS stock_value
-    FROM stock_levels JOIN {input} ON id = product_id"""
+    FROM {input}"""
 
 _PER_SLOT = """
     SELECT product_id, strftime(time_bucket(INTERVAL 4 HOUR, ordered_at), '%Y.%m.%d %Hh') AS slot,
@@ -88,13 +90,54 @@ CATEGORY_ROLLUP_AFTER_SYNC = f"WITH {STAGED}" + _compared(
     label="outcome",
 )
 
-_VIEW_ROWS = _compared(
-    _STOCK_VALUE,
-    "catalog_stored",
-    "source",
-    keys=["depot_id", "product_id"],
-    figures=["field1", "category", "stock_value"],
-    label="op",
+
+def _view_rows(old: str, new: str) -> str:
+    keys, figures = ["depot_id", "product_id"], ["field1", "category", "stock_value"]
+    return _compared(_STOCK_VALUE, old, new, keys, figures, "op")
+
+
+_JOINS = (f"stock_levels JOIN {name} ON id = product_id" for name in ("catalog_stored", "source"))
+
+STOCK_VIEW_REFRESH = f"WITH {STAGED} {_view_rows(*_JOINS)} WHERE op <> 'skip'"
+
+
+def _stock_with_products(seen: str, catalog: str) -> str:
+    """The stock after the ``seen`` writes, joined to a catalog."""
+    return f"""(
+    FROM (
+        SELECT *, '-infinity'::TIMESTAMP AS written_at, row_no AS write_id FROM stock_levels
+        UNION ALL BY NAME FROM stock_writes WHERE {seen}
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY depot_id, product_id ORDER BY written_at DESC, write_id DESC) = 1
+        AND op IS DISTINCT FROM 'delete'
+) JOIN {catalog} ON id = product_id"""
+
+
+_VIEW_INPUTS = (
+    _stock_with_products("false", "catalog_stored"),
+    _stock_with_products("arrived_at < '2024-03-27'", "catalog_stored"),
+    _stock_with_products("true", "source"),
+)
+
+STOCK_VIEW_FACT_REFRESH = f"WITH {STAGED} " + " UNION ALL ".join(
+    f"SELECT {number} AS refresh, * FROM ({_view_rows(old, new)}) WHERE op <> 'skip'"
+    for number, (old, new) in enumerate(pairwise(_VIEW_INPUTS), 1)
 )
 
-STOCK_VIEW_REFRESH = f"WITH {STAGED} {_VIEW_ROWS} WHERE op <> 'skip'"
+
+def _sales(orders: str, catalog: str, state: str) -> str:
+    return f"""{orders} LEFT JOIN {catalog} ON id = product_id LEFT JOIN (
+        SELECT customer_id, {state} AS state_abbrev FROM customer_addresses) USING (customer_id)"""
+
+
+SALES_MART_RESTATE = f"WITH {STAGED}" + _compared(
+    """SELECT category, state_abbrev, count(*) AS order_count,
+        count(DISTINCT customer_id) AS customers, sum(amount)::DECIMAL(22, 2) AS total
+    FROM {input} GROUP BY ALL""",
+    _sales(_EARLIER_ORDERS, "catalog_stored", "state_abbrev"),
+    _sales(_ORDERS, "source", "upper(state_abbrev)"),
+    keys=["category", "state_abbrev"],
+    figures=["order_count", "customers", "total"],
+    label="outcome",
+)

@@ -17,13 +17,13 @@ from quietmerge.operators.keyed import surviving_row
 from quietmerge.operators.rollup import Totals
 from quietmerge.operators.snapshots import Deliveries
 from quietmerge.queries.tables import (
-    BY_PRODUCT,
     CATALOG_VALUES,
     IS_LIVE_ORDER,
     STOCK_KEY,
     STOCK_LOG,
     STOCK_VALUES,
     SYNC_HOURS,
+    by_product,
     keyed,
     read,
     stored_copy,
@@ -103,7 +103,7 @@ def stream_rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
             fact_keys=["order_id"],
             order_by=["entry_id"],
             counts_if=IS_LIVE_ORDER,
-            layout=BY_PRODUCT,
+            layout=by_product(spark),
         )
 
     backfill(read(spark, sf_dir, "order_entries"), "loaded_at", f"{job}/inbox", start)

@@ -31,6 +31,7 @@ SCHEMAS = {
     "catalog_staged": f"line_no bigint, {_PRODUCT}",
     "catalog_snapshots": f"line_no bigint, delivered_at timestamp_ntz, {_PRODUCT}",
     "catalog_csv": "line_no bigint, delivered_at timestamp_ntz, csv_text string",
+    "catalog_file_lines": "line_no bigint, line_text string",
     "source_feeds": (
         "row_no bigint, feed string, sent_at timestamp_ntz, sku bigint, price_text string, "
         "title string, details string, colour string"
@@ -86,9 +87,6 @@ LAYOUTS = {
     "stock_levels": Layout.by_value("depot_id"),
 }
 
-# Changes to the figures of products follow no pattern.
-BY_PRODUCT = Layout.by_hash("product_id", buckets=8)
-
 CATALOG_TEXTS = ("field1", "field2")
 CATALOG_VALUES = (*CATALOG_TEXTS, "category", "price")
 CATALOG_COLUMNS = (*CATALOG_VALUES, "modified")
@@ -119,6 +117,11 @@ def stored_copy(table: KeyedTable) -> StoredTable:
     return StoredTable.create(path, table.rows, table.spec, LAYOUTS[table.name], validate=False)
 
 
+def by_product(spark: SparkSession) -> Layout:
+    """For figures of products, whose changes follow no pattern: a bucket per shuffle partition."""
+    return Layout.by_hash("product_id", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def staged_catalog(
     spark: SparkSession, folder: str, columns: Sequence[str] = CATALOG_COLUMNS
 ) -> DataFrame:

@@ -58,6 +58,21 @@ BROKEN_RECORDS = [
     '11,a,b,c,"1\n",',
 ]
 
+# Made-up lines that begin, continue, end and break records in whatever order they come.
+FILE_LINES = [
+    "",
+    "1,a,b,c,1.00,",
+    '2,"a""",b\r,c,,"t"\r',
+    '3,a,"opens',
+    'closes",c,1.00,\r',
+    '",b,c,"',
+    '",b,',
+    ',,",,,',
+    'inner ""quotes"", only',
+    '4,5" pipe,b,c,1.00,',
+    '5,"',
+]
+
 
 def write_odd_tables(folder: Path, seed: int = 0, empty: bool = False) -> None:
     """Write all tables as Parquet files. A Spark session has to be running."""
@@ -88,6 +103,7 @@ class _Maker(random.Random):
                 {"l_orderkey": self.choice(IDS), "l_linenumber": self.choice([None, 1, 2, 3])}
                 for _ in range(60)
             ],
+            "catalog_file_lines": self.numbered("line_no", self.file_lines()),
         }
 
     def numbered(self, name: str, rows: list[dict]) -> list[dict]:
@@ -138,6 +154,9 @@ class _Maker(random.Random):
             + [",".join(map(self.csv_field, row.values())) for row in self.delivery(catalog)]
         ] + [{"delivered_at": DELIVERY_TIMES[0], "csv_text": BROKEN_RECORDS[1]}]
 
+    def file_lines(self) -> list[dict]:
+        return [self.row_from(line_text=FILE_LINES) for _ in range(600)]
+
     def feed_row(self) -> dict:
         readable = ["12.5", " 12.5000 ", "-0.005", "0.004999", "999999999.995"]
         return self.row_from(

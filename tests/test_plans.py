@@ -1,13 +1,24 @@
 """The side effects of whole jobs: quarantines, audits, dependent tables and replicas."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import types as T
 
-from quietmerge import Identity, Layout, StoredTable, TableSpec, merge, rekey, update_where
-from quietmerge.errors import KeyViolationError, NullViolationError
-from quietmerge.operators.feeds import Source
+from quietmerge import (
+    Identity,
+    Layout,
+    StoredTable,
+    TableSpec,
+    delete_where,
+    insert_rows,
+    merge,
+    rekey,
+    update_where,
+)
+from quietmerge.errors import KeyViolationError, LimitError, NullViolationError
+from quietmerge.operators.feeds import Source, latest_per_key
 from quietmerge.operators.join_view import JoinView
 from quietmerge.operators.rollup import Rollup
 from quietmerge.plans.preflight import Declaration, preflight
@@ -21,7 +32,13 @@ from quietmerge.plans.statements import (
     update_table,
 )
 from quietmerge.plans.sync import sync_delivery, sync_sources
-from quietmerge.plans.views import follow_table, refresh_join_view, refresh_rollup
+from quietmerge.plans.views import (
+    follow_join,
+    follow_table,
+    refresh_groups,
+    refresh_join_view,
+    refresh_rollup,
+)
 from quietmerge.sources.outputs import OutputFolder
 from tests.support import assert_rows, data_files, files_under, frame
 
@@ -180,6 +197,73 @@ def test_a_refreshed_view_equals_a_rebuilt_one(folder, stored):
     assert_rows(receipt.table.rows(), *view.of(facts, latest.rows()).collect())
 
 
+def test_a_view_follows_both_of_its_tables_at_once(folder, stored):
+    view, path = JoinView(["fact"], {"product": "k"}, {"worth": "qty * n"}), f"{folder}/view"
+    schema, quiet = "fact int, product int, qty int", (4, 4, 1)
+    before = frame(schema, (1, 1, 2), (2, 2, 1), (3, 3, 1), quiet, (6, 1, 1))
+    facts = StoredTable.create(f"{folder}/facts", before, TableSpec(["fact"]))
+    follow_join(path, view, facts, stored)
+    after = frame(schema, (1, 1, 1), (2, 9, 1), (3, 3, 1), quiet, (5, 2, 3), (6, 1, 1))
+    facts = facts.write(merge(facts.keyed, after)).table
+    products = mirror(stored, (1, "a", 2), ROWS[1], ROWS[3])
+
+    receipt = follow_join(path, view, facts, products)
+
+    assert receipt.counts == {"insert": 1, "update": 1, "delete": 2, "skip": 1}
+    assert_rows(receipt.table.rows(), (1, 1, 2), (4, 4, 4), (5, 2, 6), (6, 1, 2))
+    written = files_under(path)
+    follow_join(path, view, facts, products)
+    assert files_under(path) == written
+
+
+def test_new_entries_refresh_only_the_groups_that_they_leave_or_enter(folder):
+    old, new = frame(ROW, *ROWS), frame(ROW, (2, "c", 7))
+    refresh_rollup(f"{folder}/sums", SUMS, old)
+
+    groups, relevant = SUMS.touched(old.union(new), new, ["k"])
+    current = latest_per_key(relevant, ["k"], ["n"])
+    receipt = refresh_groups(f"{folder}/sums", SUMS, current, groups)
+
+    assert_rows(current, (1, "a", 1), (2, "c", 7))
+    assert receipt.counts == {"insert": 1, "update": 1, "delete": 0, "skip": 0}
+    assert_rows(receipt.table.rows(), ("a", 1), ("b", 3), ("c", 7), (None, 4))
+
+
+@pytest.mark.parametrize("step", [1, -2])
+def test_an_identity_is_never_handed_out_twice(spark, folder, step):
+    spec, path = TableSpec(["k"], identity=Identity("k", seed=step, step=step)), f"{folder}/notes"
+    StoredTable.create(path, frame("k int, v string"), spec)
+    insert = partial(insert_rows, rows=frame("v string", ["a"], ["b"]), order_by=["v"])
+
+    run_statement(spark, path, insert)
+    run_statement(spark, path, partial(delete_where, condition="true"))
+    run_statement(spark, path, insert)
+    roll_back(spark, path, version=1)
+    latest = run_statement(spark, path, insert).table
+
+    assert latest.manifest.last_identity == 6 * step
+    assert_rows(latest.rows().select("k"), *([number * step] for number in (1, 2, 5, 6)))
+
+
+def test_a_newly_declared_identity_goes_on_from_the_stored_values(spark, stored):
+    spec = TableSpec(["k"], identity=Identity("k"))
+    run_statement(spark, stored.path, partial(delete_where, condition="k = 4"), spec=spec)
+
+    added = run_statement(spark, stored.path, partial(insert_rows, rows=frame("n int", [9])))
+
+    assert_rows(added.changes.select("new.*"), (5, None, 9))
+
+
+def test_too_many_partitions_are_refused_before_rows_are_written(stored, folder, monkeypatch):
+    monkeypatch.setattr("quietmerge.sources.manifest.MAX_PARTITIONS", 3)
+    monkeypatch.setattr("quietmerge.sources.table.write_rows", pytest.fail)
+
+    with pytest.raises(LimitError):
+        mirror(stored, *ROWS, (5, "fourth", 5))
+    with pytest.raises(LimitError):
+        StoredTable.create(f"{folder}/fine", stored.rows(), stored.spec, Layout.by_value("k"))
+
+
 def test_a_replica_folds_what_it_missed_and_remembers_its_place(folder, stored):
     replica = StoredTable.create(f"{folder}/replica", stored.rows(), stored.spec)
     primary = mirror(mirror(stored, (1, "a", 8), (2, "a", 8), (7, "z", 7)), ROWS[0], (2, "a", 9))

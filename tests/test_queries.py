@@ -17,6 +17,19 @@ SQL = {
     for name, query in QUERIES.items()
 }
 
+# Spark's names for those of DuckDB's types that it calls differently. DuckDB widens every sum.
+TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
+
+def spark_type(duckdb_type: object) -> str:
+    name = str(duckdb_type).lower()
+    return TYPE_NAMES.get(name, name)
+
 
 @pytest.fixture(scope="module")
 def tables(request, data_dir, tmp_path_factory) -> Path:
@@ -43,6 +56,7 @@ def test_query(spark, split_hot_keys, tables, name):
         return
     expected = open_tables(tables).execute(SQL[name])
     assert result.columns == [column[0] for column in expected.description]
+    assert [kind for _, kind in result.dtypes] == [spark_type(c[1]) for c in expected.description]
     assert_rows(result, *expected.fetchall())
 
 
