@@ -1,9 +1,10 @@
 """Window functions over each key's rows that hold up when one key has a third of the table.
 
-The rows of hot keys are copied to scratch space once, cut into consecutive pieces at positions taken
-from a sample. Their window runs per key *and piece*, so the pieces go to different tasks. What a
-piece needs to know about its neighbours, such as the last value before it, is aggregated from that
-copy into one row per piece and broadcast back. All other rows take a plain window and are read once.
+The rows of hot keys are copied to scratch space once, cut into consecutive pieces at positions
+taken from a sample. Their window runs per key *and piece*, so the pieces go to different tasks.
+What a piece needs to know about its neighbours, such as the last value before it, is aggregated
+from that copy into one row per piece and broadcast back. All other rows take a plain window and are
+read once, however many looks follow.
 """
 
 from __future__ import annotations
@@ -142,8 +143,9 @@ class Timeline:
 
     def look(self, **looks: Look) -> Timeline:
         """Add one column per look."""
-        rows = self._scan(self._rows, looks)
-        pieces = None if self._pieces is None else self._scan(self._pieces, looks, self._carry(looks))
+        rows, pieces = self._scan(self._rows, looks), self._pieces
+        if pieces is not None:
+            pieces = self._scan(pieces, looks, self._carry(looks))
         return replace(self, _rows=rows, _pieces=pieces, _is_sorted=True)
 
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
@@ -167,8 +169,8 @@ class Timeline:
             carry = F.broadcast(carry.withColumnsRenamed(carried))
             rows = join_on_keys(rows, carry, parts, "left", null_safe=True)
         window = Window.partitionBy(*groups).orderBy(*order)
-        answers = {name: look.scan(look.value, window, outside[name]) for name, look in looks.items()}
-        return rows.withColumns(answers).drop(*carried.values())
+        found = {name: look.scan(look.value, window, outside[name]) for name, look in looks.items()}
+        return rows.withColumns(found).drop(*carried.values())
 
     def _carry(self, looks: Mapping[str, Look]) -> DataFrame:
         """Per piece of a hot key, each look's answer from the other pieces.

@@ -74,7 +74,7 @@ class SyncReport:
     Attributes:
         time: The delivery.
         status: ``applied``; ``superseded`` if the table already holds it or a newer one;
-            ``refused`` by the guard; or ``empty`` if it has no row with a key and there is no guard.
+            ``refused`` by the guard; or, without a guard, ``empty`` if no row has a key.
         attempts: How often its changes were worked out.
         counts: The rows per outcome in the last attempt.
         table: The table afterwards.
@@ -109,7 +109,7 @@ class DeliverySync:
         self._plan()
 
     def finish(self) -> SyncReport:
-        """Publish what became of the delivery, planning it again first if the table has moved on."""
+        """Publish what became of the delivery, planning it again if the table has moved on."""
         for _ in range(MAX_RETRIES):
             try:
                 return self._publish()

@@ -46,7 +46,7 @@ def sync_csv_lines(table: StoredTable, lines: DataFrame, **options) -> list[Sync
 
 
 def split_csv_files(spark: SparkSession, inbox: str, field_count: int, path: str) -> DataFrame:
-    """Cut the files in ``inbox`` into records and sort them into two new tables; see ``join_lines``.
+    """Cut the files in ``inbox`` into records, as ``join_lines`` does, and store them.
 
     ``<path>/status=staged`` gets the records, and ``<path>/status=quarantined`` the lines that form
     none. Returns the rows of both.

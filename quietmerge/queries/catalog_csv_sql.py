@@ -96,7 +96,8 @@ edges AS (
     FROM lines WHERE (length(line_text) - length(replace(line_text, '"', ''))) % 2 = 1
 ),
 candidates AS (
-    SELECT first_line, count(*) AS line_count, string_agg(line_text, chr(10) ORDER BY n) AS csv_text,
+    SELECT first_line, count(*) AS line_count,
+        string_agg(line_text, chr(10) ORDER BY n) AS csv_text,
         edge - row_number() OVER (ORDER BY edge) AS chain
     FROM (SELECT *, unnest(range(first_line, last_line + 1)) AS n FROM edges) JOIN lines USING (n)
     GROUP BY first_line, edge HAVING regexp_full_match(csv_text, '{_ANY_RECORD}')

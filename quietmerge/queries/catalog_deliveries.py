@@ -80,10 +80,10 @@ def catalog_guarded_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
 def catalog_overlapping_syncs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sync the deliveries two at a time, the second starting before the first has published.
 
-    In every other pair the newer sync overtakes the older, which is then ``superseded``. One row per
-    delivery, with the ``attempts`` that it took and the ``version`` that a reader gets who opens the
-    table just before the sync finishes, while its changes lie staged. ``torn_rows`` counts the rows
-    in which that view differs from the one delivery that it claims to hold, and has to be 0.
+    In every other pair the newer sync overtakes the older, which is then ``superseded``. One row
+    per delivery, with the ``attempts`` that it took and the ``version`` that a reader gets who
+    opens the table while the sync's changes lie staged. ``torn_rows`` counts the rows in which that
+    view differs from the one delivery that it claims to hold, and has to be 0.
     """
     original = stored_copy(tracked_catalog(spark, sf_dir))
     path, deliveries, views = original.path, catalog_deliveries(spark, sf_dir).separated(), []

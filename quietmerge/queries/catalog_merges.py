@@ -115,7 +115,8 @@ def catalog_table_write_back(spark: SparkSession, sf_dir: str) -> DataFrame:
     products.hint("rebalance", "code").write.saveAsTable(name, partitionBy="code", path=path)
 
     spec = TableSpec(keys=["id"], computed={"code": CATEGORY_CODE})
-    changes = sync_named_table(name, spec, read(spark, sf_dir, "catalog_staged"), delete_missing=True)
+    delivery = read(spark, sf_dir, "catalog_staged")
+    changes = sync_named_table(name, spec, delivery, delete_missing=True)
     written = changes.selectExpr("explode(array(old.code, new.code)) AS code").distinct()
     flagged = lookup(spark.table(name), written.withColumn("written", F.lit(True)), ["code"])
     return flagged.select("id", *CATALOG_COLUMNS, F.isnotnull("written").alias("partition_written"))

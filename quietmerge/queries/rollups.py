@@ -196,7 +196,8 @@ def sales_mart_restate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     path = f"{scratch_folder(spark, 'job')}/sales_mart"
     entries = _entries(spark, sf_dir, "product_id", "customer_id", "amount")
-    catalog, states = read(spark, sf_dir, "catalog_stored"), read(spark, sf_dir, "customer_addresses")
+    catalog = read(spark, sf_dir, "catalog_stored")
+    states = read(spark, sf_dir, "customer_addresses")
     earlier = _sales(entries.where(~_is_new("loaded_at")), catalog, states)
     refresh_rollup(path, SALES_MART, earlier, Layout.by_value("category"))
 

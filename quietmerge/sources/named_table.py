@@ -59,10 +59,11 @@ class NamedTable:
         """
         keyed = load_keyed(spark, name, spec)
         found = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        if "partition_columns" not in found or "num_buckets" in found or found["provider"] == "hive":
+        partition_by, file_format = found.get("partition_columns"), found.get("provider")
+        if not partition_by or "num_buckets" in found or file_format == "hive":
             raise SpecError(f"{name} is not a partitioned, unbucketed table of a Spark data source")
         options = found.get("storage_properties", {})
-        table = cls(keyed, found["partition_columns"], found["location"], found["provider"], options)
+        table = cls(keyed, partition_by, found["location"], file_format, options)
         for write in table._writes.names():
             table._switch_to(Folder(spark, f"{table._writes.path}/{write}"))
         return table
@@ -103,7 +104,7 @@ class NamedTable:
         return F.array(*(column(name).cast("string") for name in self.partition_by))
 
     def _part(self) -> Column:
-        """A name for a row's partition. Spark prunes by it, as it rests on partition values alone."""
+        """A name for a row's partition. It rests on partition values, so Spark prunes by it."""
         return F.md5(F.to_json(self._values()))
 
     def _clause(self, values: Sequence[str | None]) -> str:
@@ -114,7 +115,7 @@ class NamedTable:
         return f"PARTITION ({', '.join(pairs)})"
 
     def _switch_to(self, write: Folder) -> None:
-        """Carry out the plan of a write, if it has one that is not done. Repeating it is harmless."""
+        """Carry out a write's plan, if it has one that is not done. Repeating it is harmless."""
         if write.exists(_DONE) or not write.exists(_PLAN):
             return
         for part, clause in json.loads(write.read_text(f"{_PLAN}/partitions.json")).items():
@@ -128,5 +129,5 @@ class NamedTable:
         folder.spark.sql(f"{alter} ADD IF NOT EXISTS {clause} {location}")
         folder.spark.sql(f"{alter} {clause} SET {location}")
         if not folder.names():
-            # Dropping a partition may take its folder along, which by now is this write's empty one.
+            # A drop may take the partition's folder along, which by now is this write's empty one.
             folder.spark.sql(f"{alter} DROP {clause}")

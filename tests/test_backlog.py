@@ -86,7 +86,7 @@ def test_reading_one_delivery_scans_no_other_and_aggregates_nothing(deliveries):
 
 @pytest.mark.parametrize("as_backlog", [False, True])
 def test_keys_that_are_equal_in_the_tables_type_store_one_row(spark, folder, path, as_backlog):
-    lines = [(1, T1, "1", "first"), (2, T1, "01", "last"), (3, T1, "7", "first"), (4, T1, "007", "last")]
+    lines = [(1, T1, "1", "a"), (2, T1, "01", "last"), (3, T1, "7", "b"), (4, T1, "007", "last")]
     sent = frame("line_no int, delivered_at timestamp_ntz, k string, v string", *lines)
     options = {"quarantine": f"{folder}/quarantine", "delete_missing": True}
 

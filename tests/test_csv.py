@@ -120,7 +120,8 @@ def test_careless_lines_are_read_as_from_the_top(spark, folder, split_hot_keys):
 
 
 def test_no_record_has_too_many_lines(spark, folder):
-    deliver(folder, "20240301T040000.csv", '1,"' + "\n" * 1_000_005 + '2,inside,x\n",x\n3,after,x\n')
+    breaks = "\n" * 1_000_005
+    deliver(folder, "20240301T040000.csv", f'1,"{breaks}2,inside,x\n",x\n3,after,x\n')
 
     records = split_records(spark, folder, 150_000).drop("csv_text")
 

@@ -155,7 +155,8 @@ def test_source_conflicts():
 
 
 def test_sums_by_slot():
-    facts = frame("k int, slot int, n int", (1, 0, 2), (1, 0, 3), (1, 1, None), (2, 5, 7), (None, 0, 1))
+    rows = (1, 0, 2), (1, 0, 3), (1, 1, None), (2, 5, 7), (None, 0, 1)
+    facts = frame("k int, slot int, n int", *rows)
 
     wide = sums_by_slot(facts, ["k"], F.col("slot"), "n", ["a.m.", "p m"])
 

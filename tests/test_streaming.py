@@ -122,7 +122,7 @@ def test_over_many_batches_the_state_stays_small_and_each_reads_little(spark, fo
 
     def watched_rows(table, partitions=None):
         rows = read_rows(table, partitions)
-        opened.update((file, Path(urlparse(file).path).stat().st_size) for file in rows.inputFiles())
+        opened.update((uri, Path(urlparse(uri).path).stat().st_size) for uri in rows.inputFiles())
         return rows
 
     def bytes_on_disk() -> int:
