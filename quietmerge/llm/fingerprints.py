@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quietmerge.llm.corpus import restore_row, text_of, with_row
 from quietmerge.llm.hashing import mixed, sliding_minimum
-from quietmerge.llm.workers import ship_library
+from quietmerge.llm.workers import prepare_workers
 
 # Half the window that is usual for files, since many documents are only a few hundred bytes long.
 WINDOW = 32
@@ -67,7 +67,7 @@ class Rarity:
         Equal texts have equal digests. That of a null or empty text is empty, and a text shorter
         than a window is its own single feature.
         """
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
         ranks = np.array(self.ranks, np.int32)
 
         @F.arrow_udf("string")
@@ -82,7 +82,7 @@ def learn_rarity(docs: DataFrame) -> Rarity:
 
     Of equally frequent levels the higher comes first, which also ranks them for an empty table.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(text_of()).mapInArrow(_count_levels, "level long, windows long")
     counts = dict(partial.groupBy("level").sum("windows").collect())
     order = sorted(range(LEVELS), key=lambda x: (x < MIN_LEVEL, counts.get(x, 0), -x))
@@ -104,7 +104,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     Equal ones give 1, even if they are empty. Null counts as empty, which is like nothing else.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -163,7 +163,7 @@ def _count_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _feature_positions(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Where the features begin. Each run of ``WINDOW`` windows votes for the first of its rarest."""
+    """Where features begin. Each run of ``WINDOW`` windows votes for the first of its rarest."""
     ranks = np.append(ranks, np.int32(LEVELS)) << _POSITION_BITS
     found = [np.empty(0, np.int64)]
     for start, stop in _segments(offsets):

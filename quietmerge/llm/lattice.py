@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = max(map(len, model.pieces))
     start, stop, length = F.col("start"), F.col("stop"), F.length("word")
     label = F.coalesce("id", F.ascii("piece") + len(model.costs))
-    edge = F.shiftleft(stop.cast("long"), _STOP_SHIFT) + F.shiftleft(start.cast("long"), _START_SHIFT)
+    ids = _ids(_best_path(F.col("edges"), length, model), model)
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("stop", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
@@ -45,45 +46,72 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.isnotnull("id") | (stop == start + 1))
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge + label)).alias("edges"))
-        .select(*words.columns, _ids(_best_path(F.col("edges"), model), model).alias("ids"))
+        .agg(F.sort_array(F.collect_list(_edge(start, stop, label))).alias("edges"))
+        .select(*words.columns, ids.alias("ids"))
     )
 
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """The labels along the cheapest path. The state holds the best path to each position so far."""
+def _best_path(edges: Column, length: Column, model: PieceModel) -> Column:
+    """The edges along the cheapest path.
+
+    The first fold finds, position by position, the ``cost`` of the best path up to there and its
+    last ``edge``. The second follows those edges back from the end.
+    """
     costs = F.from_json(F.lit(json.dumps(model.costs)), "array<array<double>>")
 
-    def relax(best: Column, edge: Column) -> Column:
-        stop = F.shiftright(edge, _STOP_SHIFT).cast("int")
-        start = F.shiftright(edge, _START_SHIFT).bitwiseAND(0xFFFF).cast("int")
-        label = edge.bitwiseAND(0x7FFFFFFF).cast("int")
-        before, added = best[start], F.get(costs, label)
+    def extended(best: Column, edge: Column) -> Column:
+        before, added = best[_start(edge)]["cost"], F.get(costs, _label(edge))
         if model.is_bpe:
-            cost = F.sort_array(F.concat(before["cost"], F.transform(added, lambda x: x + start)))
+            placed = F.transform(added, lambda merge: merge + _start(edge))
+            cost = F.sort_array(F.flatten(F.array(before, placed)))
         else:
-            cost = F.array(before["cost"][0] + added[0])
-        cost = F.when(F.size(added) > 0, cost).otherwise(before["cost"])
-        longer = _path(cost, F.concat(before["labels"], F.array(label)))
-        return F.concat(F.slice(best, 1, stop), F.array(F.least(F.get(best, stop), longer)))
+            cost = F.array(before[0] + added[0])
+        return _step(F.when(F.size(added) > 0, cost).otherwise(before), edge)
+
+    def advance(best: Column, position: Column) -> Column:
+        arriving = F.filter(edges, lambda edge: _stop(edge) == position)
+        return F.array_append(best, F.array_min(F.transform(arriving, partial(extended, best))))
+
+    def retrace(path: Column, edge: Column) -> Column:
+        leads_on = _stop(edge) == F.coalesce(_start(F.get(path, 0)), length)
+        return F.when(leads_on, F.array_prepend(path, edge)).otherwise(path)
 
     # Infinity ends every list of merges, so that a list beats its own prefix.
-    nothing = _path(F.array(F.lit(math.inf if model.is_bpe else 0.0)), F.array().cast("array<int>"))
-    return F.element_at(F.aggregate(edges, F.array(nothing), relax), -1)["labels"]
+    origin = _step(F.array(F.lit(math.inf if model.is_bpe else 0.0)), F.lit(None).cast("long"))
+    best = F.aggregate(F.sequence(F.lit(1), length.cast("long")), F.array(origin), advance)
+    return F.aggregate(F.reverse(best["edge"]), F.array().cast("array<long>"), retrace)
+
+
+def _step(cost: Column, edge: Column) -> Column:
+    return F.struct(cost.alias("cost"), edge.alias("edge"))
+
+
+def _edge(start: Column, stop: Column, label: Column) -> Column:
+    stops = F.shiftleft(stop.cast("long"), _STOP_SHIFT)
+    return stops + F.shiftleft(start.cast("long"), _START_SHIFT) + label
+
+
+def _stop(edge: Column) -> Column:
+    return F.shiftright(edge, _STOP_SHIFT)
+
+
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, _START_SHIFT).bitwiseAND(0xFFFF)
 
 
-def _path(cost: Column, labels: Column) -> Column:
-    return F.struct(cost.alias("cost"), labels.alias("labels"))
+def _label(edge: Column) -> Column:
+    return edge.bitwiseAND(0x7FFFFFFF).cast("int")
 
 
-def _ids(labels: Column, model: PieceModel) -> Column:
-    """The labels as ids. A character without a piece becomes the ids of its UTF-8 bytes."""
+def _ids(path: Column, model: PieceModel) -> Column:
+    """The ids along a path. A character without a piece becomes the ids of its UTF-8 bytes."""
     known = len(model.costs)
 
-    def ids(label: Column) -> Column:
+    def ids(edge: Column) -> Column:
+        label = _label(edge)
         character = F.decode(F.unhex(F.lpad(F.hex(label - known), 8, "0")), "UTF-32")
-        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        as_bytes = F.transform(digits, lambda x: F.conv(x, 16, 10).cast("int") + model.first_byte_id)
+        pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        as_bytes = F.transform(pairs, lambda x: F.conv(x, 16, 10).cast("int") + model.first_byte_id)
         return F.when(label < known, F.array(label)).otherwise(as_bytes)
 
-    return F.flatten(F.transform(labels, ids))
+    return F.flatten(F.transform(path, ids))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quietmerge.llm.corpus import restore_row, text_of, with_row
 from quietmerge.llm.html_tree import BLOCKS, Element, parse_body
-from quietmerge.llm.workers import ship_library
+from quietmerge.llm.workers import prepare_workers
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty text. Repeated rows get equal results, and of equally dense elements the outermost and
     first wins. The two columns replace input columns of their names; an empty table gives no rows.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array) -> pa.Array:

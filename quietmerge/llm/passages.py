@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from quietmerge.llm.corpus import DOCUMENT, document_key, named_documents, restore_row, with_row
 from quietmerge.llm.hashing import mixed, sliding_minimum
-from quietmerge.llm.workers import ship_library
+from quietmerge.llm.workers import prepare_workers
 from quietmerge.sources.scratch import materialize, materialize_steps
 
 SEPARATORS = {
@@ -70,7 +70,7 @@ def drop_repeated_passages(
         min_words: Shorter spans stay, since short phrases recur by chance.
         rank: Orders the documents, lowest and null first. Ties go to the lower ``doc_id``.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ranked = named_documents(docs) if rank is None else named_documents(docs, rank=rank)
     hash_units = partial(_hash_units, SEPARATORS[unit], wrap_words)
     repeats = materialize_steps(docs.sparkSession, lambda: _later_occurrences(ranked, hash_units))

@@ -7,11 +7,8 @@ documents through a join, which has no hot keys, because the frequent words are
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import cached_property, partial
-from itertools import filterfalse, pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +20,10 @@ from sentencepiece import SentencePieceProcessor
 
 from quietmerge.llm.corpus import ROW, restore_row, text_of, with_row
 from quietmerge.llm.lattice import segment_words
-from quietmerge.llm.piece_model import POSITIONS, PieceModel, split_words
-from quietmerge.llm.workers import ship_library
-from quietmerge.sources.scratch import materialize
+from quietmerge.llm.piece_model import POSITIONS, PieceModel
+from quietmerge.llm.piece_words import WordCutter, Words
+from quietmerge.llm.workers import prepare_workers
+from quietmerge.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
 # These two bound the broadcast, at about 20 MB.
 MAX_FREQUENT_WORDS = 500_000
@@ -33,12 +31,15 @@ MAX_FREQUENT_BYTES = 32
 
 WORDS_PER_TASK = 50_000
 
-# A task hands on its word counts whenever it holds this many.
-MAX_COUNTED_WORDS = 500_000
+_IDS = pa.list_(pa.int32())
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, *, max_frequent: int = MAX_FREQUENT_WORDS
+    docs: DataFrame,
+    model: PieceModel,
+    *,
+    verify: bool = False,
+    max_frequent: int = MAX_FREQUENT_WORDS,
 ) -> DataFrame:
     """Add the ``ids`` of each row's whole ``text`` and their number, ``n_tokens``.
 
@@ -48,30 +49,37 @@ def encode_pieces(
 
     A null or empty text has no ids. Every row gets its own result, whatever its ``doc_id`` and
     however often it is repeated, and of equally good merges the leftmost wins. The two columns
-    replace input columns of their names, and an empty table gives no rows. ``max_frequent`` changes
-    only how words reach their documents, never the result.
+    replace input columns of their names, and an empty table gives no rows.
+
+    Args:
+        docs: The corpus.
+        model: The vocabulary.
+        verify: Decode the ids at once, and tell in ``round_trip`` whether that gives the text.
+        max_frequent: The most words to broadcast. It has no effect on the result.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
+    spark, cutter = docs.sparkSession, WordCutter(model.pieces)
+    prepare_workers(spark)
     rows = with_row(docs, key=F.unhex(F.md5(text_of())))
-    text = F.coalesce(F.col(ROW)["text"].cast("string"), F.lit(""))
+    text = F.coalesce(F.col(ROW)["text"].cast("string"), F.lit("")).alias("text")
 
-    counts = docs.select(text_of()).mapInArrow(
-        partial(_count_words, model.word_pattern), "word string, count long"
-    )
-    words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    tasks = max(words.count() // WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
-    lexicon = materialize(segment_words(words.repartition(tasks, "word"), model))
-    frequent = _most_frequent(lexicon, max_frequent)
-    speller = spark.sparkContext.broadcast(_Speller(frequent, model))
-    rare = materialize(_rare_ids(rows.select("key", text.alias("text")), lexicon, speller))
-
-    @F.arrow_udf("array<int>")
+    rare_folder = scratch_folder(spark, "step")
+    with scratch_scope():
+        lexicon = _lexicon(docs, cutter, model)
+        frequent = _most_frequent(lexicon, max_frequent)
+        speller = spark.sparkContext.broadcast(_Speller(cutter, frequent, model.serialized))
+        rare = materialize_in(rare_folder, _rare_ids(rows.select("key", text), lexicon, speller))
+    spellings = _spellings(model) if verify else None
+
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def assemble(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return speller.value.encode(texts, rare_ids)
+        ids = speller.value.encode(texts, rare_ids)
+        exact = pc.equal(_decode(spellings, ids), texts) if verify else pa.nulls(len(ids), "bool")
+        return pa.StructArray.from_arrays([ids, exact], ["ids", "round_trip"])
 
-    encoded = rows.join(rare, "key", "left").withColumn("ids", assemble(text, "rare_ids"))
-    return restore_row(encoded, ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
+    encoded = rows.join(rare, "key", "left").withColumn("encoding", assemble(text, "rare_ids"))
+    ids, checks = F.col("encoding.ids"), {"round_trip": F.col("encoding.round_trip")}
+    n_tokens = F.size(ids).cast("long")
+    return restore_row(encoded, ids=ids, n_tokens=n_tokens, **(checks if verify else {}))
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -80,37 +88,42 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     Null and empty arrays give an empty text. Null elements and control ids give nothing, and bytes
     that are not UTF-8 give replacement characters, as does an id that the model lacks.
     """
-    ship_library(SparkSession.active())
-    spellings = pa.array([*model.spellings, "�".encode()], pa.binary())
-    unknown = len(model.spellings)
+    prepare_workers(SparkSession.active())
+    spellings = _spellings(model)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        values = pc.min_element_wise(lists.flatten().view(pa.uint32()), unknown, skip_nulls=False)
-        parts = pa.ListArray.from_arrays(_offsets(lists), spellings.take(values).fill_null(b""))
-        joined = pc.binary_join(parts, b"").to_pylist()
-        return pa.array([x.removeprefix(b" ").decode(errors="replace") for x in joined], pa.string())
+        return _decode(spellings, lists)
 
     return decode(ids.cast("array<int>"))
 
 
-def _count_words(
-    pattern: re.Pattern, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
+def _spellings(model: PieceModel) -> pa.Array:
+    """The bytes of each id, and last those for any id that the model lacks."""
+    return pa.array([*model.spellings, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
+
+
+def _decode(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = pc.min_element_wise(lists.flatten().view("uint32"), len(spellings) - 1, skip_nulls=False)
+    offsets = np.concatenate([[0], lists.value_lengths().fill_null(0).to_numpy().cumsum()])
+    parts = pa.ListArray.from_arrays(offsets, spellings.take(ids).fill_null(b""))
+    texts = (raw.removeprefix(b" ") for raw in pc.binary_join(parts, b"").to_pylist())
+    return pa.array([raw.decode(errors="replace") for raw in texts], pa.string())
+
+
+def _lexicon(docs: DataFrame, cutter: WordCutter, model: PieceModel) -> DataFrame:
+    """Every distinct ``word`` that fits the lattice, with its ``count`` and its ``ids``."""
 
-    def handed_on() -> pa.RecordBatch:
-        words, numbers = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
-        counts.clear()
-        batch = pa.record_batch({"word": words, "count": numbers})
-        return batch.filter(pc.less(pc.utf8_length(words), POSITIONS))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (cutter.cut(batch[0]) for batch in batches):
+            counts = pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+            yield counts.filter(_fits_lattice(words))
 
-    for batch in batches:
-        for text in batch[0]:
-            counts.update(split_words(pattern, text.as_py()))
-            if len(counts) >= MAX_COUNTED_WORDS:
-                yield handed_on()
-    yield handed_on()
+    counted = docs.select(text_of()).mapInArrow(count, "word string, count long")
+    distinct = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(distinct.count() // WORDS_PER_TASK, cores)
+    return materialize(segment_words(distinct.repartition(tasks, "word"), model))
 
 
 def _most_frequent(lexicon: DataFrame, bound: int) -> pa.Table:
@@ -122,16 +135,15 @@ def _most_frequent(lexicon: DataFrame, bound: int) -> pa.Table:
         if (taken := taken + size) > bound:
             first_left_out = number
             break
-    return eligible.where(band > first_left_out).select("word", "ids").toArrow()
+    return eligible.where(band > first_left_out).select("word", "ids").toArrow().combine_chunks()
 
 
 def _rare_ids(texts: DataFrame, lexicon: DataFrame, speller: Broadcast[_Speller]) -> DataFrame:
-    """Per distinct text, the ids of each of its rare words, in the order of their first use."""
+    """Per distinct text, the ids of each of its rare words, in order."""
 
     @F.arrow_udf("array<string>")
     def rare_words(batch: pa.Array) -> pa.Array:
-        lists = [speller.value.rare_words(text.as_py()) for text in batch]
-        return pa.array(lists, pa.list_(pa.string()))
+        return speller.value.rare_words(batch)
 
     return (
         texts.select("key", F.posexplode(rare_words("text")).alias("index", "word"))
@@ -141,68 +153,51 @@ def _rare_ids(texts: DataFrame, lexicon: DataFrame, speller: Broadcast[_Speller]
     )
 
 
+@dataclass(frozen=True)
 class _Speller:
-    """Puts texts together from the ids of their words. Each worker keeps one across its tasks."""
+    """Puts texts together from the ids of their words."""
 
-    def __init__(self, frequent: pa.Table, model: PieceModel):
-        self._frequent = frequent.combine_chunks()
-        self._pattern, self._serialized = model.word_pattern, model.serialized
+    cutter: WordCutter
+    frequent: pa.Table
+    serialized_model: bytes
 
-    def rare_words(self, text: str) -> list[str]:
-        """The distinct words whose ids ``encode`` has to be given, in the order of first use."""
-        unknown = filterfalse(self._known.__contains__, split_words(self._pattern, text))
-        return [word for word in dict.fromkeys(unknown) if len(word) < POSITIONS]
+    def rare_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, the words whose ids ``encode`` has to be given, in order."""
+        words = self.cutter.cut(texts)
+        places = self._rare_places(words, self._frequent_rows(words))
+        offsets = np.searchsorted(places, words.offsets)
+        return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[places]))
 
     def encode(self, texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
         """The ids of each text, given the ids of its ``rare_words``."""
-        supplied = iter(_packed(rare_ids.flatten()))
-        own: dict[str, bytes] = {}
-
-        def other_word(word: str) -> bytes:
-            if word not in own:
-                own[word] = next(supplied) if len(word) < POSITIONS else self._encode_long(word)
-            return own[word]
-
-        self._known.otherwise = other_word
-        encoded = []
-        for text in texts:
-            words = split_words(self._pattern, text.as_py())
-            encoded.append(np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32))
-            own.clear()
-        return pa.array(encoded, pa.list_(pa.int32()))
-
-    @cached_property
-    def _known(self) -> _Words:
-        ids = _packed(self._frequent["ids"].combine_chunks())
-        return _Words(zip(self._frequent["word"].to_pylist(), ids, strict=True))
-
-    @cached_property
-    def _library(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._serialized)
-
-    def _encode_long(self, word: str) -> bytes:
+        words = self.cutter.cut(texts)
+        rows = self._frequent_rows(words)
+        rare, overlong = self._rare_places(words, rows), np.flatnonzero(~_fits_lattice(words))
+        # The ids of frequent, overlong and rare words become the rows of one table, in that order.
+        overlong_ids = self._library_ids(words.distinct.take(overlong))
+        parts = self.frequent["ids"].combine_chunks(), overlong_ids, rare_ids.flatten()
+        table = pa.concat_arrays([part.cast(_IDS) for part in parts])
+        rows[overlong] = len(self.frequent) + np.arange(len(overlong))
+        rows = rows[words.codes]
+        rows[rare] = np.arange(len(self.frequent) + len(overlong), len(table))
+        ids = table.take(rows)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _frequent_rows(self, words: Words) -> np.ndarray:
+        """Each distinct word's row among the frequent ones, or -1."""
+        return np.array(pc.index_in(words.distinct, self.frequent["word"]).fill_null(-1))
+
+    def _rare_places(self, words: Words, frequent_rows: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(((frequent_rows < 0) & _fits_lattice(words))[words.codes])
+
+    def _library_ids(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return pa.array([], _IDS)
         # A character that no piece holds keeps the model's leading space away from the word.
-        spacer = "\U0010ffff"
-        ids = self._library.encode(spacer + word)[len(self._library.encode(spacer)) :]
-        return np.array(ids, np.int32).tobytes()
-
-
-class _Words(dict[str, bytes]):
-    """Packed ids by word. Words that it lacks are passed to ``otherwise``."""
-
-    otherwise: Callable[[str], bytes]
-
-    def __missing__(self, word: str) -> bytes:
-        return self.otherwise(word)
-
-
-def _offsets(lists: pa.Array) -> np.ndarray:
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return np.concatenate([[0], lengths.cumsum()]).astype(np.int32)
+        library, spacer = SentencePieceProcessor(model_proto=self.serialized_model), "\U0010ffff"
+        skipped = len(library.encode(spacer))
+        return pa.array([library.encode(spacer + word.as_py())[skipped:] for word in words], _IDS)
 
 
-def _packed(lists: pa.Array) -> list[bytes]:
-    """Each list of ids as the bytes of its 32-bit integers."""
-    values = lists.flatten().to_numpy()
-    data, bounds = values.tobytes(), (_offsets(lists) * values.itemsize).tolist()
-    return [data[start:stop] for start, stop in pairwise(bounds)]
+def _fits_lattice(words: Words) -> np.ndarray:
+    return pc.utf8_length(words.distinct).to_numpy() < POSITIONS

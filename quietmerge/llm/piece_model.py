@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 
-# How a model writes a space. The tables here use real spaces.
-SPACE_MARK = "▁"
+from quietmerge.llm.piece_words import SPACE_MARK
 
 # Words must be shorter than this for the lattice, whose merge costs hold a position below it.
 POSITIONS = 256
@@ -28,7 +24,6 @@ class PieceModel:
         costs: By id, what using the piece adds to a path; see ``lattice``.
         spellings: By id, the bytes that it decodes to.
         first_byte_id: The id of the byte 0, which the other bytes follow.
-        word_pattern: Cuts a text only where no piece could reach across.
     """
 
     serialized: bytes
@@ -37,7 +32,6 @@ class PieceModel:
     costs: list[list[float]]
     spellings: list[bytes]
     first_byte_id: int
-    word_pattern: re.Pattern
 
     @staticmethod
     def load(path: str | Path) -> PieceModel:
@@ -51,7 +45,7 @@ class PieceModel:
             if not (model.is_byte(index) or model.is_control(index) or model.is_unknown(index))
         }
         first_byte_id = model.piece_to_id("<0x00>")
-        probe = "  Ａ é\t\x01ﬁ "
+        probe = "  \N{FULLWIDTH LATIN CAPITAL LETTER A} e\N{COMBINING ACUTE ACCENT}\t\x01 "
         if (
             not model.is_byte(first_byte_id)
             or model.normalize(probe).replace(SPACE_MARK, " ") != f" {probe}"
@@ -70,13 +64,7 @@ class PieceModel:
             costs[index] = _merges(piece, ranks) if is_bpe else [-scores[piece]]
             spellings[index] = piece.encode()
         usable = {piece: index for piece, index in pieces.items() if len(piece) < 2 or costs[index]}
-        pattern = _word_pattern(usable)
-        return PieceModel(serialized, is_bpe, usable, costs, spellings, first_byte_id, pattern)
-
-
-def split_words(pattern: re.Pattern, text: str) -> list[str]:
-    """The words of a text under a model's ``word_pattern``, with the spaces before them."""
-    return pattern.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
+        return PieceModel(serialized, is_bpe, usable, costs, spellings, first_byte_id)
 
 
 def _offers_alternatives(model: SentencePieceProcessor) -> bool:
@@ -102,16 +90,3 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[float]:
         merges.append(merge)
         del cuts[index]
     return merges
-
-
-def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Spaces, and then a run of characters of one family: those that pieces put side by side."""
-    families: dict[str, set[str]] = {}
-    for left, right in {pair for piece in pieces for pair in pairwise(piece.lstrip(" "))}:
-        one, other = families.setdefault(left, {left}), families.setdefault(right, {right})
-        if one is not other:
-            one |= other
-            families.update(dict.fromkeys(other, one))
-    spelled = {"".join(sorted(family)) for family in families.values()}
-    runs = [f"[{re.escape(family)}]+" for family in sorted(spelled, key=lambda x: (-len(x), x))]
-    return re.compile(f" *+(?:{'|'.join([*runs, '[^ ]'])})| +")

@@ -12,14 +12,13 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietmerge.llm.corpus import text_of
 from quietmerge.llm.fuzzy_lines import drop_fuzzy_lines
 from quietmerge.llm.licenses import scan_licenses
 from quietmerge.llm.main_text import extract_main_text
 from quietmerge.llm.mixing import Weights, mix_sources
 from quietmerge.llm.near_duplicates import group_near_duplicates
 from quietmerge.llm.passages import drop_repeated_passages
-from quietmerge.llm.piece_encoding import decode_pieces, encode_pieces
+from quietmerge.llm.piece_encoding import encode_pieces
 from quietmerge.llm.piece_model import PieceModel
 from quietmerge.llm.quality import QualityModel, fit_quality_model, judge_quality, trusted_sample
 from quietmerge.llm.quotas import Source
@@ -105,6 +104,4 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = encode_pieces(read_texts(spark, folder), model)
-    round_trip = decode_pieces(F.col("ids"), model) == text_of()
-    return encoded.withColumn("round_trip", round_trip).drop("text")
+    return encode_pieces(read_texts(spark, folder), model, verify=True).drop("text")

@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from quietmerge.llm.corpus import DOCUMENT, document_key, named_documents, text_of, with_row
 from quietmerge.llm.hashing import mixed
-from quietmerge.llm.workers import ship_library
+from quietmerge.llm.workers import prepare_workers
 from quietmerge.sources.scratch import materialize
 
 # How much more of the hash space is searched for private shingles than a proof needs at least.
@@ -51,7 +51,7 @@ class ShingleSets:
 
         The witnesses are all its shingles in a fixed part of the hash space.
         """
-        ship_library(self.docs.sparkSession)
+        prepare_workers(self.docs.sparkSession)
         width = self.width
         limit = np.uint64(WITNESS_MARGIN * (100 - self.percent) / 100 * 2**64)
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quietmerge.llm.corpus import text_of
 from quietmerge.llm.text_encoder import text_encoder
-from quietmerge.llm.workers import ship_library
+from quietmerge.llm.workers import prepare_workers
 
 SHARD_LIST = "shards"
 
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | Path, end_i
         tokenizer: A file of the ``tokenizers`` library. No special tokens are added.
         end_id: The id that ends each document.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
@@ -100,7 +100,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` is binary and holds little-endian
     unsigned integers of 32 bits, whatever their width in the files.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = list_shards(spark, folder).repartition(tasks)
     return shards.mapInArrow(

@@ -18,14 +18,23 @@ from quietmerge.sources.scratch import scratch_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A worker holds several arrays for each byte of text in a batch, outside of Spark's memory control.
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _LIBRARY = __name__.partition(".")[0]
 _ARCHIVE = f"{_LIBRARY}-workers.zip"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, even where only the application has it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and keep the batches that they get small.
+
+    The operators are lazy, so the size of a batch is set for the session, unless it has its own.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
