@@ -15,6 +15,7 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
@@ -45,6 +46,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that make a class name describe its element instead of naming it, as in "has-sidebar".
 QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that make a header that of the article, as in "entry-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,6 +60,7 @@ class Element:
     tag: str
     parent: Element | None = None
     content: list[Element | str] = field(default_factory=list)
+    classes: str = ""
     is_link: bool = False
     is_article: bool = False
     is_furniture: bool = False
@@ -65,6 +69,10 @@ class Element:
         """The elements directly inside this one."""
         return [item for item in self.content if isinstance(item, Element)]
 
+    def has_headline(self) -> bool:
+        """Whether a top-level heading stands directly inside this element."""
+        return any(child.tag == "h1" for child in self.children())
+
     def subtree(self) -> list[Element]:
         """This element and all inside it, each before its children."""
         elements = [self]
@@ -107,6 +115,7 @@ class _TreeBuilder(HTMLParser):
         element = Element(
             tag,
             self._open[-1],
+            classes=attributes.get("class", ""),
             is_link=tag == "a" and "href" in attributes,
             is_article=tag in ARTICLES or attributes.get("role") in ARTICLES,
             is_furniture=self._is_furniture(tag, attributes),
@@ -138,12 +147,14 @@ class _TreeBuilder(HTMLParser):
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         labels = {tag} & FURNITURE | {attributes.get("role")} & FURNITURE_ROLES
+        is_in_article = self._depth(ARTICLES) > 0
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
+            is_in_article = is_in_article or bool(words & ARTICLE_WORDS)
             if tag not in HEADINGS and not words & QUALIFIERS:
                 labels |= words & FURNITURE_WORDS
         # The header of an article holds its headline.
-        return bool(labels) and not (labels == {"header"} and self._depth(ARTICLES))
+        return bool(labels) and not (labels == {"header"} and is_in_article)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -3,7 +3,7 @@
 The measure is the composite text density of Sun, Song and Liao, "DOM Based Content Extraction via
 Text Density" (2011): characters per tag, discounted for links. The element whose children's
 densities have the largest sum is the heart of the article. The lowest density on the path from the
-body to it is the threshold that further parts of the article have to reach.
+body to it sets the threshold that further parts, built like that one, have to reach.
 
 Density cannot tell a reader's comment or a cookie notice from prose, so whatever the page itself
 labels as such is removed first. Pages are independent of each other, and nothing is shuffled.
@@ -20,14 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.llm.corpus import restore_row, text_of, with_row
-from quietmerge.llm.html_tree import BLOCKS, Element, parse_body
+from quietmerge.llm.html_tree import BLOCKS, PROSE, Element, parse_body
 from quietmerge.llm.workers import prepare_workers
 
 BLOCK_SEPARATOR = "\n\n"
 
-# A group of blocks with more than this share of its text in links is a menu.
+# A list of links is a menu if more than this share of its text is in them.
 MAX_LINK_SHARE = 0.7
 
+MIN_LOG_BASE = 2
+
+# The density sum of an element with a headline counts so many times, lest comments outweigh it.
+HEADLINE_WEIGHT = 4
+
+# Without its furniture a body is about as dense as its article, so only this share of the lowest
+# density on the path is asked of further parts.
+THRESHOLD_SHARE = 0.5
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in each row's whole ``html``, and ``n_chars``, its code points.
@@ -49,7 +58,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    body = parse_body(html.removeprefix("﻿"))
+    body = parse_body(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     _remove_furniture(body)
     measures = measure(body)
     parts = _article_parts(body, measures)
@@ -75,13 +84,16 @@ class Measure:
             return 0.0
         tags = max(self.tags, 1)
         linked = self.chars / max(self.chars - self.link_chars, 1) * self.link_chars
-        expected = max(page.link_chars, 1) / page.chars * self.chars
+        expected = page.link_chars / page.chars * self.chars
         plainness = self.chars / max(self.link_chars, 1) * tags / max(self.link_tags, 1)
-        return self.chars / tags * math.log(plainness, math.log(linked + expected + math.e))
+        # Without the floor, a page with few links would give any scrap of text a huge density.
+        base = max(math.log(linked + expected + math.e), MIN_LOG_BASE)
+        return self.chars / tags * math.log(plainness, base)
 
     def is_menu(self) -> bool:
-        """Whether this is a group of blocks that holds little but links."""
-        return self.has_blocks and self.link_chars > MAX_LINK_SHARE * self.chars
+        """Whether this is a group of blocks or of links that holds little but links."""
+        is_list = self.has_blocks or self.link_tags > 2
+        return is_list and self.link_chars > MAX_LINK_SHARE * self.chars
 
 
 def measure(body: Element) -> dict[Element, Measure]:
@@ -107,6 +119,7 @@ def measure(body: Element) -> dict[Element, Measure]:
         # Text that stands directly in the element counts as one more child.
         loose = Measure(chars=_loose_chars(element)).composite_density(page)
         own.density_sum = loose + sum(measures[child].density for child in children)
+        own.density_sum *= HEADLINE_WEIGHT if element.has_headline() else 1
         rivals = [element] if own.has_blocks or element.is_article or element is body else []
         rivals += filter(None, (measures[child].best for child in children))
         own.best = max(rivals, key=lambda rival: measures[rival].density_sum, default=None)
@@ -118,7 +131,7 @@ def _loose_chars(element: Element) -> int:
 
 
 def _remove_furniture(body: Element) -> None:
-    """Cut out what is labelled as furniture, except for wrappers around the whole page's content."""
+    """Cut out what is labelled as furniture, except for wrappers around the main content."""
     elements = body.subtree()
     wrappers: set[Element] = set()
     for element in elements:
@@ -145,27 +158,35 @@ def _emptied(element: Element) -> bool:
 
 
 def _article_parts(body: Element, measures: dict[Element, Measure]) -> Iterator[Element]:
-    """The densest subtree and all others that reach its threshold, in page order."""
+    """The densest subtree, those that continue it, and the prose between them, in page order."""
     path = measures[body].best.path()
-    if marked := next((element for element in path if element.is_article), None):
+    if marked := next((element for element in path if element.tag == "article"), None):
         yield marked
         return
-    threshold = min(measures[element].density for element in path)
-    on_path, waiting = set(path), [body]
+    threshold = THRESHOLD_SHARE * min(measures[element].density for element in path)
+    waiting = [(body, len(path) - 1)]
     while waiting:
-        element = waiting.pop()
-        own = measures[element]
-        if element in on_path or own.density >= threshold:
-            if own.best is element or own.best is None:
-                yield element
+        element, height = waiting.pop()
+        model = path[height]
+        if _is_built_like(element, model) and measures[element].density >= threshold:
+            if height and measures[element].has_blocks:
+                waiting += [(child, height - 1) for child in reversed(element.children())]
             else:
-                waiting += reversed(element.children())
-        elif element.tag in BLOCKS - {"div"} and not own.has_blocks and element.parent is not body:
-            yield element
+                yield element
+        elif element.tag in PROSE or element.has_headline():
+            if element.parent is not body or model.tag in PROSE or element.tag == "h1":
+                yield element
+
+
+def _is_built_like(element: Element, model: Element) -> bool:
+    """Whether two elements agree in tag and class. Bare divisions of the body mean nothing."""
+    is_telling = model.classes or model.tag != "div" or model.parent.parent is not None
+    is_alike = (element.tag, element.classes) == (model.tag, model.classes)
+    return element is model or bool(is_telling) and is_alike
 
 
 def _blocks(part: Element, measures: dict[Element, Measure]) -> Iterator[str]:
-    """The non-empty blocks of text in an element. ``None`` on the stack stands for a block's edge."""
+    """The non-empty blocks of text in an element. On the stack, ``None`` is a block's edge."""
     texts: list[str] = []
     waiting: list[Element | str | None] = [None, part]
     while waiting:

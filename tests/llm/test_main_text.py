@@ -18,8 +18,9 @@ from tests.llm.corpora import prose, words
 ONE, TWO, THREE, NOISE = (prose(60, index) for index in range(4))
 STORY = f"<h1>Title</h1><p>{ONE}</p><h2>Part</h2><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
 STORY_TEXT = "\n\n".join(["Title", ONE, "Part", TWO, "Yes.", THREE])
-LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in words(8, "links")) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in words(8, 9)) + "</ul>"
 COMMENTS = f"<div><b>Someone</b><p>{NOISE} {NOISE}</p></div>" * 9
+SOUP = "< > </ <! <![ ]]> -- & &# ; x p a href= ' / <td> <li> <h1> <main> <div> <nav> <ul>".split()
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>"
@@ -28,6 +29,11 @@ PAGES = {
     '<div>Owned by <a href="/">us</a> <a href="/terms">Terms</a></div>',
     "table layout": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>2001</table>",
     "bare": STORY,
+    "many scraps": f"<div>{'<div>Mon 7</div>' * 40}</div><div>{STORY}</div>",
+    "meaningless classes": f'<div><p>{NOISE}</p></div><div class="a"><div class="b">{STORY}</div>'
+    f'<div class="c">{COMMENTS}</div><div class="d"><p>{NOISE}</p></div></div><p>{NOISE}</p>',
+    "headline apart": '<div><div class="entry-header"><h1>Title</h1></div>'
+    f"<div>{STORY.removeprefix('<h1>Title</h1>')}</div></div>",
     "long comments": f'<div class="post">{STORY}</div><div id="userComments">{COMMENTS}</div>',
     "notices": f'<div class="cookie-bar"><p>{NOISE}</p></div><div>{STORY}</div>'
     f'<div role="dialog">{NOISE}</div><p style="display: none">{NOISE}</p>',
@@ -35,7 +41,7 @@ PAGES = {
     f"<form><label>{NOISE}</label></form><script>let a = '<p>x</p>'</script></article>",
     "headline in a header": "<main><article><header><h1>Title</h1></header>"
     f"<div>{STORY.removeprefix('<h1>Title</h1>')}</div></article></main>",
-    "wrapped in a form": f'<form><div class="sidebar-layout"><div>{STORY}</div></div>{LINKS}</form>',
+    "in a form": f'<form><div class="sidebar-layout"><div>{STORY}</div></div>{LINKS}</form>',
     "split in sections": f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</p></div>"
     f"<div><h2>Part</h2><p>{TWO}</p><p>Yes.</p></div><div><p>{THREE}</p></div></div>",
 }
@@ -43,7 +49,7 @@ PAGES = {
 
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_and_nothing_else(layout):
-    page = f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{PAGES[layout]}</body></html>"
+    page = f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{PAGES[layout]}</body>"
 
     assert main_text(page) == STORY_TEXT
 
@@ -78,7 +84,7 @@ def test_densities_follow_the_formula():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ ]]> -- & &# ; x p a href= td li h1 main ' /".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_is_an_error(parts):
     assert (text := main_text("".join(parts))) == text.strip()
 
