@@ -35,8 +35,9 @@ WITH RECURSIVE worded AS (
     FROM (SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                                          'abcdefghijklmnopqrstuvwxyz') AS text FROM documents)
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
-                                                  lambda i: array_to_string(words[i:i + 4], ' '))) AS run
+    SELECT DISTINCT doc_id,
+           unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
+                                 lambda i: array_to_string(words[i:i + 4], ' '))) AS run
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(run) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL

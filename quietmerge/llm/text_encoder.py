@@ -15,7 +15,7 @@ MAX_REMEMBERED = 600_000
 MAX_REMEMBERED_CHARS = 40
 
 # Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Byte-level BPE never merges across the start of white space, nor from a letter into punctuation.
 # A text that is cut only there gives the same ids piece by piece as it does whole.

@@ -39,7 +39,8 @@ def likenesses(rarity, *pairs) -> list[float]:
 def test_rolling_entropy_equals_that_of_each_window_alone():
     data = bytes(Random(5).choices(range(20), k=300)) + bytes(50) + bytes(range(100))
     windows = [Counter(data[start : start + WINDOW]) for start in range(len(data) - WINDOW + 1)]
-    entropies = [-sum(n / WINDOW * math.log(n / WINDOW, WINDOW) for n in w.values()) for w in windows]
+    shares = [[count / WINDOW for count in window.values()] for window in windows]
+    entropies = [-sum(share * math.log(share, WINDOW) for share in own) for own in shares]
 
     levels = entropy_levels(np.frombuffer(data, np.uint8))
 
@@ -82,7 +83,8 @@ def test_likeness_falls_with_the_shared_part(rarity, length):
 def test_likeness_is_symmetric_survives_a_shift_and_is_defined_for_empty_texts(rarity):
     text = prose(3000, "text")
     shifted = f"{prose(11, 'new')} {text}"
+    pairs = (text, shifted), (shifted, text), (None, ""), ("", text)
 
-    forth, back, *rest = likenesses(rarity, (text, shifted), (shifted, text), (None, ""), ("", text))
+    forth, back, *rest = likenesses(rarity, *pairs)
 
     assert forth == pytest.approx(back) and forth > 0.9 and rest == [1, 0]

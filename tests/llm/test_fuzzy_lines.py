@@ -64,7 +64,7 @@ def test_components_of_chains_hubs_and_random_links():
 
 
 def test_variants_go_but_reordered_words_and_wordless_lines_stay():
-    texts = ["Sign up, today!\n}\n\nred green blue", "}\nSIGN  UP today\n\nblue green red\nend\nEnd."]
+    texts = ["Sign up, now!\n}\n\nred green blue", "}\nSIGN  UP now\n\nblue green red\nend\nEnd."]
 
     assert_rows(
         drop_fuzzy_lines(corpus(texts)), (0, texts[0], 4, 0), (1, "}\n\nblue green red\nend", 6, 2)

@@ -81,6 +81,7 @@ def test_the_query_finds_what_a_search_finds_without_python_or_a_shuffle(spark,
 
     result = queries.document_licenses(spark, tables)
 
-    stated = [bool(re.search(r"(?i)(licensed|released)\W+under|rights\W+reserved", x)) for x in texts]
+    statement = re.compile(r"(?i)(licensed|released)\W+under|rights\W+reserved")
+    stated = [bool(statement.search(text)) for text in texts]
     assert any(stated) and list(map(bool, by_id(result, "licenses"))) == stated
     assert not re.search("Python|Arrow|Exchange", plan_of(result))

@@ -1,4 +1,4 @@
-"""What every operator and pipeline stage does with nulls, repeats, long texts and clashing names."""
+"""What every operator and stage does with nulls, repeats, long texts and clashing names."""
 
 from __future__ import annotations
 

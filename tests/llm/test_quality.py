@@ -45,7 +45,8 @@ def test_the_base_rules_at_their_limits():
 def test_counts_equal_sql_on_texts_full_of_repeats(folder):
     random = Random(1)
     parts = ["a ", "b ", "a\n", "é*\t", "\r\n"]
-    docs = corpus([None, *("".join(random.choices(parts, [9, 4, 2, 1, 1], k=n)) for n in range(150))])
+    texts = ["".join(random.choices(parts, [9, 4, 2, 1, 1], k=count)) for count in range(150)]
+    docs = corpus([None, *texts])
     docs.toPandas().to_parquet(f"{folder}/documents.parquet")
 
     expected = open_tables(Path(folder)).execute(queries_sql.QUALITY_COUNTS).fetchall()

@@ -23,7 +23,7 @@ from tests.support import assert_rows, frame
 TOKENIZER = tokenizer_file(queries.BYTE_TOKENIZER)
 LIBRARY = Tokenizer.from_file(str(TOKENIZER))
 ENCODER = TextEncoder(TOKENIZER.read_text(encoding="utf-8"), 0)
-PARTS = [*"ab Z9.,'\n\t\r\x1c\x85\xa0 　é😀", "'s", "  ", "the", "...", "<|endoftext|>"]
+PARTS = [*"ab Z9.,'\n\t\r\x1c\x85\xa0\u2028\u3000é😀", "'s", "  ", "the", "...", "<|endoftext|>"]
 
 
 def library_ids(text: str | None, tokenizer: Tokenizer = LIBRARY) -> list[int]:
@@ -68,7 +68,7 @@ def test_the_files_are_flat_arrays_in_the_order_of_the_ids(spark, folder):
     shards = list_shards(spark, folder).orderBy("shard").collect()
 
     flat = [np.memmap(f"{folder}/{shard.name}.bin", "<u2", "r") for shard in shards]
-    offsets = [shard.base + np.fromfile(f"{folder}/{shard.name}.idx", "<u8")[:-1] for shard in shards]
+    offsets = [one.base + np.fromfile(f"{folder}/{one.name}.idx", "<u8")[:-1] for one in shards]
     assert len(shards) > 1
     assert np.concatenate(flat).tolist() == sum(expected, [])
     assert np.concatenate(offsets).tolist() == starts[:-1]
