@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
 # Bounds all that is collected and broadcast. A corpus with more patterns raises ``LimitError``.
 MAX_PATTERNS = 50_000
 
-# Running sums go over a pattern's 16,384 slices of draws, and then over the rows of single slices.
 DRAW_BITS = 62
-SLICE_SHIFT = DRAW_BITS - 14
+
+# The draw at which a stretch ends is found by its first 8 bits, then 16, and then all of them.
+PREFIX_BITS = (0, 8, 16, DRAW_BITS)
 
 Weights = Mapping[Source, float]
 
@@ -134,33 +136,25 @@ def _pattern(sources: Column) -> Column:
 
 def _locate_ends(ends: DataFrame, draws: DataFrame) -> DataFrame:
     """Per pattern, the ``ends`` of its stretches in order, as a lap and the first draw beyond."""
-    size, rest = F.col("size"), F.col("rest")
-    draws = draws.withColumn("slice", F.shiftright("draw", SLICE_SHIFT))
-
-    def sum_before(order: str, *group: str) -> Column:
-        return F.sum(size).over(Window.partitionBy(*group).orderBy(order)) - size
-
-    last_slices = (
-        draws.groupBy("pattern", "slice")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("before", sum_before("slice", "pattern"))
-        .join(F.broadcast(ends), "pattern")
-        .where((F.col("before") <= rest) & (rest < F.col("before") + size))
-        .drop("size")
-    )
-    stretch = last_slices.columns
-    is_inside = 2 * (F.col("before") + sum_before("draw", *stretch)) + size < 2 * rest
-    cut = F.when(is_inside, F.col("draw") + 1).otherwise(F.shiftleft("slice", SLICE_SHIFT))
-    return (
-        draws.join(F.broadcast(last_slices), ["pattern", "slice"])
-        .groupBy(*stretch, "draw")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("cut", cut)
-        .groupBy(*stretch)
-        .agg(F.max("cut").alias("cut"))
-        .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(F.struct("lap", "rest", "cut", "source"))).alias("ends"))
-    )
+    size, before, rest = F.col("size"), F.col("before"), F.col("rest")
+    in_order = Window.partitionBy(*ends.columns).orderBy("prefix")
+
+    def prefix(bits: int) -> Column:
+        return F.shiftright("draw", DRAW_BITS - bits).alias("prefix")
+
+    located = ends.withColumns(dict.fromkeys(["prefix", "before"], F.lit(0).cast("long")))
+    for known, wanted in pairwise(PREFIX_BITS):
+        located = (
+            draws.select("*", prefix(known))
+            .join(F.broadcast(located.drop("size")), ["pattern", "prefix"])
+            .groupBy(*ends.columns, before, prefix(wanted))
+            .agg(F.sum(size).alias("size"))
+            .withColumn("before", before + F.sum(size).over(in_order) - size)
+            .where((before <= rest) & (rest < before + size))
+        )
+    cut = (F.col("prefix") + (2 * before + size < 2 * rest).cast("long")).alias("cut")
+    listed = F.sort_array(F.collect_list(F.struct("lap", rest, cut, "source")))
+    return located.groupBy("pattern").agg(listed.alias("ends"))
 
 
 def _decide(placed: DataFrame, ends: DataFrame) -> DataFrame:

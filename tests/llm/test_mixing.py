@@ -88,7 +88,7 @@ def test_the_choice_depends_on_the_seed_and_not_on_the_partitioning(monkeypatch)
         return by_id(mix_by_tags(rows, {"a": 1}, budget=500, seed=seed).rows, "copies")
 
     first = copies(docs, seed=1)
-    monkeypatch.setattr(mixing, "SLICE_SHIFT", mixing.DRAW_BITS - 2)
+    monkeypatch.setattr(mixing, "PREFIX_BITS", (0, 2, mixing.DRAW_BITS))
     assert first == copies(docs.repartition(5), seed=1) != copies(docs, seed=2)
 
 
