@@ -52,12 +52,15 @@ def restore_row(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*aliased(originals | results))
 
 
-def computed_once(**values: Column) -> Column:
-    """A generator of these columns, for values that are too costly to compute twice.
+def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add or replace columns whose ``values`` are too costly to compute twice.
 
-    Catalyst copies an ordinary projection into every filter that it pushes through it.
+    Catalyst copies a projection into every filter that it pushes through it, but not a generator.
     """
-    return F.inline(F.array(struct_of(values)))
+    # A generator drops unused inputs by position, and pruning ``ROW`` would shift those after it.
+    ordered = rows.select(*sorted(rows.columns, key=lambda name: name == ROW))
+    kept = [name for name in rows.columns if name not in values]
+    return ordered.select(*kept, F.inline(F.array(struct_of(values))))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

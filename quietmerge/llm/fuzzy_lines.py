@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from quietmerge.llm.components import connected_components, with_component
 from quietmerge.llm.corpus import (
     DOCUMENT,
-    ROW,
     computed_once,
     document_key,
     named_documents,
@@ -64,12 +63,9 @@ def drop_fuzzy_lines(
     )
     kept = F.array_union(F.array_compact(exempt), F.coalesce("survivors", F.array()))
     kept_lines = F.transform(F.sort_array(kept), lambda number: lines[number])
-    rows = (
-        with_row(docs, **document_key())
-        .join(survivors, DOCUMENT, "left")
-        .select("*", computed_once(lines=F.split(F.col(ROW)["text"], "\n")))
-        .select(ROW, computed_once(kept=kept_lines, n_lines=F.array_size(lines)))
-    )
+    rows = with_row(docs, **document_key(), text=F.col("text")).join(survivors, DOCUMENT, "left")
+    rows = computed_once(rows, lines=F.split("text", "\n"))
+    rows = computed_once(rows, kept=kept_lines, n_lines=F.array_size(lines))
     return restore_row(
         rows,
         text=F.array_join("kept", "\n"),

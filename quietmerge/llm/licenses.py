@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.llm.corpus import ROW, computed_once, let, restore_row, text_of, with_row
+from quietmerge.llm.corpus import computed_once, let, restore_row, text_of, with_row
 from quietmerge.llm.license_rules import COMMON_LICENSES, Rule, RuleBook
 
 UNKNOWN = "unknown"
@@ -44,9 +44,8 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
     A null or empty text has empty lists. Repeated rows get equal results, of two rules that fit the
     earlier wins, and an empty table gives no rows. Merely naming a licence does not state it.
     """
-    scanned = with_row(docs, text=text_of()).select(
-        ROW, computed_once(sentence_ids=_sentence_ids(F.col("text"), book))
-    )
+    rows = with_row(docs, text=text_of())
+    scanned = computed_once(rows, sentence_ids=_sentence_ids(F.col("text"), book))
     ids = F.col("sentence_ids")
     return restore_row(
         scanned,

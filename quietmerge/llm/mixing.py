@@ -54,7 +54,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: each input row, unchanged, as often as it is taken."""
         copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return restore_row(self._decided.select(ROW, copies))
+        return restore_row(self._decided.select("copies", ROW).select(ROW, copies))
 
 
 def mix_sources(
@@ -169,7 +169,7 @@ def _decide(placed: DataFrame, ends: DataFrame) -> DataFrame:
     credits = F.filter(F.transform("ends", credit), lambda entry: entry["copies"] > 0)
     copies = F.aggregate("credits", F.lit(0).cast("long"), lambda n, entry: n + entry["copies"])
     return (
-        placed.select(ROW, "pattern", computed_once(size=F.col("size"), draw=F.col("draw")))
+        computed_once(placed, size=F.col("size"), draw=F.col("draw"))
         .join(F.broadcast(materialize(ends)), "pattern", "left")
         .withColumn("credits", F.coalesce(F.when(F.col("size") > 0, credits), F.array()))
         .withColumn("copies", copies)

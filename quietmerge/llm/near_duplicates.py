@@ -203,10 +203,9 @@ def _measure(points: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("shared", "pivot_shared"))
     overlap = F.when(F.col("point") == F.col("pivot"), F.col("size")).otherwise(shared)
     common, union = F.col("common"), F.col("sizes") - F.col("common")
+    pairs = candidates.join(points, "point").join(pivots.withColumnsRenamed(renamed), "pivot")
     return (
-        candidates.join(points, "point")
-        .join(pivots.withColumnsRenamed(renamed), "pivot")
-        .select("point", "pivot", computed_once(common=overlap, sizes=sizes))
+        computed_once(pairs, common=overlap, sizes=sizes)
         .where(100 * common >= window * union)
         .select(
             "point",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.llm.corpus import ROW, WORD, computed_once, let, restore_row, text_of, with_row
+from quietmerge.llm.corpus import WORD, computed_once, let, restore_row, text_of, with_row
 
 # Runs of punctuation are tokens of their own, since they are what gives much junk away.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
@@ -101,31 +101,26 @@ def judge_quality(
     clearly less like trusted text than that.
     """
     text, words = F.col("text"), F.col("words")
-    measured = (
-        with_row(docs, text=text_of())
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
-        .select(
-            ROW,
-            computed_once(
-                n_words=F.size(words).cast("long"),
-                word_chars=F.length(F.array_join(words, "")).cast("long"),
-                n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-                n_dup_lines=_duplicate_lines(text).cast("long"),
-                n_repeat_words=_repeated_words(words).cast("long"),
-                score=model.score(text),
-            ),
-        )
-    )
-    n_words, score = F.col("n_words"), F.col("score")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    counts = {name: F.col(name) for name in measured.columns if name not in (ROW, "score")}
+    rows = with_row(docs, text=text_of(), words=F.regexp_extract_all(text_of(), F.lit(WORD), 0))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": _duplicate_lines(text),
+        "n_repeat_words": _repeated_words(words),
+    }
+    measured = computed_once(rows, **counts, score=model.score(text))
+
+    counts, score = {name: F.col(name).cast("long") for name in counts}, F.col("score")
+    n_words, repeats = counts["n_words"], counts["n_repeat_words"]
+    failed = (n_words < min_words) | (100 * repeats > max_repeat_percent * n_words)
     return restore_row(
         measured, **counts, base_failed=failed, kept=~failed & (score >= min_score), score=score
     )
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = docs.select(computed_once(ngrams=_ngram_hashes(text_of())))
+    ngrams = computed_once(docs.select("text"), ngrams=_ngram_hashes(text_of()))
     ngrams = ngrams.select(F.explode("ngrams").alias("ngram"))
     counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]

@@ -19,7 +19,7 @@ from quietmerge.llm.piece_encoding import encode_pieces
 from quietmerge.llm.quality import fit_quality_model, judge_quality
 from quietmerge.llm.queries import rotating_weights
 from tests.llm.corpora import prose
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 TEXT, OTHER = prose(40, "text"), prose(30, "other")
 LONG = f"{prose(30_000, 'long')} {'x' * 100_000}"
@@ -123,3 +123,12 @@ def test_a_stage_keeps_the_stated_odd_rows_with_all_their_columns(spark, tables,
     assert Counter(row.label for row in rows) == SURVIVORS[name]
     assert {row[extra] for row in rows for extra in extras} == {"mine"}
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
+
+
+def test_operators_can_be_chained_filtered_and_narrowed():
+    docs = odd_documents("extra").where("label != 'long'")
+
+    good = judge_quality(scan_licenses(docs), fit_quality_model(docs, docs)).where("kept")
+    mixed = mix_sources(good, {"a": 1}, budget=160).documents().where("size(licenses) = 0")
+
+    assert_rows(mixed.select("lang", "source", "n_words"), *[("en", "a", 40)] * 4)
