@@ -40,10 +40,14 @@ class Folder:
         return sum(summary.getLength() for summary in summaries) / max(files, 1)
 
     def read_text(self, name: str) -> str:
+        """``read_bytes`` for a text."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file in the folder."""
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -100,6 +100,8 @@ class KeyMemory:
         """Note the folders of the ``newest`` write as this run's, and remove its outdated ones."""
         folders = self._table.manifest.row_folders()
         self._own_folders |= {folder: newest for folder in folders if newest.name in folder}
+        if newest not in self._own_folders.values():
+            newest.discard()
         for folder in superseded:
             if draft := self._own_folders.pop(folder, None):
                 is_in_use = draft in self._own_folders.values()
