@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.functions.names import columns
+from quietmerge.functions.names import column, columns
 from quietmerge.operators.feeds import latest_per_key
 from quietmerge.sources.files import Draft
 from quietmerge.sources.layout import Layout
@@ -80,6 +80,8 @@ class KeyMemory:
             if len(stored[name]) >= COMPACT_EVERY or layout != manifest.layout
         }
         rows = rows.withColumn(_AGE, F.lit(table.version + 1).cast("long"))
+        if forget_before > date.min:
+            rows = rows.where(column(*layout.columns) >= forget_before.isoformat())
         if rewritten:
             rows = self._latest(table.rows(rewritten).unionByName(rows))
         replaced = forgotten | rewritten
