@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from quietmerge.llm.corpus import DOCUMENT, document_key, named_documents, text_of, with_row
 from quietmerge.llm.hashing import mixed
+from quietmerge.llm.sieve import sieved
 from quietmerge.llm.workers import prepare_workers
 from quietmerge.sources.scratch import materialize
 
@@ -110,7 +111,8 @@ class ShingleSets:
         def shingles(texts: pa.Array) -> pa.Array:
             return _lists(shingle_hashes(text.as_py(), width) for text in texts)
 
-        texts = named_documents(self.docs).join(chosen, DOCUMENT).dropDuplicates(["point"])
+        texts = sieved(named_documents(self.docs), chosen, *DOCUMENT).join(chosen, DOCUMENT)
+        texts = texts.dropDuplicates(["point"])
         return materialize(texts.select("point", "size", shingles("text").alias("shingles")))
 
 
