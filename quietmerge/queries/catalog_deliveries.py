@@ -18,7 +18,6 @@ from quietmerge.functions.times import moment
 from quietmerge.operators.change_feed import mirror, require_equal
 from quietmerge.operators.explain import column_churn
 from quietmerge.operators.keyed import EFFECTIVE, SKIP, UNTOUCHED, KeyedTable, written_values
-from quietmerge.operators.snapshots import Deliveries
 from quietmerge.plans.backlog import (
     DeleteGuard,
     DeliverySync,
