@@ -11,15 +11,17 @@ result is the path whose list is lexicographically least, and the same recurrenc
 
 from __future__ import annotations
 
-import json
-import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quietmerge.llm.piece_model import PieceModel
-from quietmerge.sources.scratch import small_frame
+from quietmerge.sources.files import Folder
+from quietmerge.sources.scratch import scratch_folder
 
 # An edge is one number, so that edges are cheap to gather and sort by their ends: the position
 # where it stops, that where it starts, and its label. A label is an id, or for a character that no
@@ -34,11 +36,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     The words must be distinct, not empty and shorter than ``piece_model.POSITIONS``. Only the
     model's pieces are broadcast, and rows that are partitioned by word are not shuffled.
     """
-    pieces = small_frame(words.sparkSession, model.pieces.items(), "piece string, id long")
+    spark, number = words.sparkSession, pa.int32() if model.is_bpe else pa.float64()
+    pieces = _stored(spark, piece=pa.array([*model.pieces]), id=pa.array([*model.pieces.values()]))
+    costs = _stored(spark, costs=pa.array([model.costs], pa.list_(pa.list_(number))))
     longest = max(map(len, model.pieces))
     start, stop, length = F.col("start"), F.col("stop"), F.length("word")
     label = F.coalesce("id", F.ascii("piece") + len(model.costs))
-    ids = _ids(_best_path(F.col("edges"), length, model), model)
+    ids = _ids(_best_path(F.col("edges"), length, F.col("costs"), model), model)
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("stop", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
@@ -47,26 +51,37 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .where(F.isnotnull("id") | (stop == start + 1))
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(_edge(start, stop, label))).alias("edges"))
+        .withColumn("costs", costs.scalar())
         .select(*words.columns, ids.alias("ids"))
     )
 
 
-def _best_path(edges: Column, length: Column, model: PieceModel) -> Column:
+def _stored(spark: SparkSession, **columns: pa.Array) -> DataFrame:
+    """A part of the model as a table. As a literal it would add megabytes to every plan."""
+    content, folder = pa.BufferOutputStream(), Folder(spark, scratch_folder(spark, "model"))
+    table = pa.table(columns)
+    pq.write_table(table, content)
+    folder.write_bytes("rows.parquet", content.getvalue().to_pybytes())
+    return spark.read.schema(from_arrow_schema(table.schema)).parquet(folder.path)
+
+
+def _best_path(edges: Column, length: Column, costs: Column, model: PieceModel) -> Column:
     """The edges along the cheapest path.
 
     The first fold finds, position by position, the ``cost`` of the best path up to there and its
     last ``edge``. The second follows those edges back from the end.
+
+    ``costs`` must be mentioned only once. Catalyst then moves it into the fold, and otherwise it
+    copies the whole table into every row.
     """
-    costs = F.from_json(F.lit(json.dumps(model.costs)), "array<array<double>>")
 
     def extended(best: Column, edge: Column) -> Column:
         before, added = best[_start(edge)]["cost"], F.get(costs, _label(edge))
-        if model.is_bpe:
-            placed = F.transform(added, lambda merge: merge + _start(edge))
-            cost = F.sort_array(F.flatten(F.array(before, placed)))
-        else:
-            cost = F.array(before[0] + added[0])
-        return _step(F.when(F.size(added) > 0, cost).otherwise(before), edge)
+        if not model.is_bpe:
+            return _step(F.array(before[0] + F.coalesce(added[0], F.lit(0.0))), edge)
+        placed = F.transform(added, lambda merge: merge + _start(edge))
+        merges = F.sort_array(F.flatten(F.array(before, placed)))
+        return _step(F.when(_start(edge) + 1 < F.size(best), merges).otherwise(before), edge)
 
     def advance(best: Column, position: Column) -> Column:
         arriving = F.filter(edges, lambda edge: _stop(edge) == position)
@@ -76,8 +91,9 @@ def _best_path(edges: Column, length: Column, model: PieceModel) -> Column:
         leads_on = _stop(edge) == F.coalesce(_start(F.get(path, 0)), length)
         return F.when(leads_on, F.array_prepend(path, edge)).otherwise(path)
 
-    # Infinity ends every list of merges, so that a list beats its own prefix.
-    origin = _step(F.array(F.lit(math.inf if model.is_bpe else 0.0)), F.lit(None).cast("long"))
+    # The greatest number ends every list of merges, so that a list beats its own prefix.
+    no_cost = 2**31 - 1 if model.is_bpe else 0.0
+    origin = _step(F.array(F.lit(no_cost)), F.lit(None).cast("long"))
     best = F.aggregate(F.sequence(F.lit(1), length.cast("long")), F.array(origin), advance)
     return F.aggregate(F.reverse(best["edge"]), F.array().cast("array<long>"), retrace)
 
@@ -96,7 +112,7 @@ def _stop(edge: Column) -> Column:
 
 
 def _start(edge: Column) -> Column:
-    return F.shiftright(edge, _START_SHIFT).bitwiseAND(0xFFFF)
+    return F.shiftright(edge, _START_SHIFT).bitwiseAND(0xFFFF).cast("int")
 
 
 def _label(edge: Column) -> Column:

@@ -59,6 +59,12 @@ def test_a_unigram_model_gets_paths_as_likely_as_the_library_s(piece_model, fold
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, best))
 
 
+def test_the_model_is_neither_part_of_the_plan_nor_of_any_row(piece_model):
+    plan = plan_of(segment_words(frame("word string", ["word"]), piece_model))
+
+    assert len(plan) < 10_000 and "Project" not in plan.partition("ObjectHashAggregate")[0]
+
+
 def test_a_model_that_rewrites_text_is_refused(piece_model, folder):
     path = Path(folder, "squeezing.model")
     path.write_bytes(piece_model.serialized + SQUEEZING_SPACES)
