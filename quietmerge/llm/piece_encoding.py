@@ -8,11 +8,12 @@ documents through a join, which has no hot keys, because the frequent words are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,19 @@ from quietmerge.llm.lattice import segment_words
 from quietmerge.llm.piece_model import POSITIONS, PieceModel
 from quietmerge.llm.piece_words import WordCutter, Words
 from quietmerge.llm.workers import prepare_workers
+from quietmerge.session import default_setting
+from quietmerge.sources.files import Folder
 from quietmerge.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
-# These two bound the broadcast, at about 20 MB.
+# These two bound the broadcast. Unpacked, it typically takes 20 MB.
 MAX_FREQUENT_WORDS = 500_000
 MAX_FREQUENT_BYTES = 32
 
+# So few words that a task can gather their edges in a hash table, which saves sorting them.
 WORDS_PER_TASK = 50_000
+HASHED_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
+_END_OF_WORD = -1
 _IDS = pa.list_(pa.int32())
 
 
@@ -66,7 +72,7 @@ def encode_pieces(
     with scratch_scope():
         lexicon = _lexicon(docs, cutter, model)
         frequent = _most_frequent(lexicon, max_frequent)
-        speller = spark.sparkContext.broadcast(_Speller(cutter, frequent, model.serialized))
+        speller = spark.sparkContext.broadcast(_Speller(cutter, frequent, model))
         rare = materialize_in(rare_folder, _rare_ids(rows.select("key", text), lexicon, speller))
     spellings = _spellings(model) if verify else None
 
@@ -76,6 +82,7 @@ def encode_pieces(
         exact = pc.equal(_decode(spellings, ids), texts) if verify else pa.nulls(len(ids), "bool")
         return pa.StructArray.from_arrays([ids, exact], ["ids", "round_trip"])
 
+    # Both sides are stored tables, so Spark can split the partition of a much copied text.
     encoded = rows.join(rare, "key", "left").withColumn("encoding", assemble(text, "rare_ids"))
     ids, checks = F.col("encoding.ids"), {"round_trip": F.col("encoding.round_trip")}
     n_tokens = F.size(ids).cast("long")
@@ -123,11 +130,12 @@ def _lexicon(docs: DataFrame, cutter: WordCutter, model: PieceModel) -> DataFram
     distinct = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(distinct.count() // WORDS_PER_TASK, cores)
-    return materialize(segment_words(distinct.repartition(tasks, "word"), model))
+    with default_setting(docs.sparkSession, HASHED_GROUPS_SETTING, str(2 * WORDS_PER_TASK)):
+        return materialize(segment_words(distinct.repartition(tasks, "word"), model))
 
 
-def _most_frequent(lexicon: DataFrame, bound: int) -> pa.Table:
-    """At most ``bound`` of the repeated words, taken in whole bands of frequency from the top."""
+def _most_frequent(lexicon: DataFrame, bound: int) -> bytes:
+    """A Parquet file of at most ``bound`` repeated words: whole bands of frequency, top first."""
     band = F.floor(8 * F.log2("count"))
     eligible = lexicon.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_FREQUENT_BYTES))
     taken, first_left_out = 0, 0
@@ -135,57 +143,67 @@ def _most_frequent(lexicon: DataFrame, bound: int) -> pa.Table:
         if (taken := taken + size) > bound:
             first_left_out = number
             break
-    return eligible.where(band > first_left_out).select("word", "ids").toArrow().combine_chunks()
+    chosen = eligible.where(band > first_left_out).select("word", "ids").repartition(1)
+    folder = Folder(lexicon.sparkSession, f"{scratch_folder(lexicon.sparkSession, 'model')}/words")
+    chosen.sortWithinPartitions("word").write.parquet(folder.path, compression="zstd")
+    return folder.read_bytes(*folder.names())
 
 
 def _rare_ids(texts: DataFrame, lexicon: DataFrame, speller: Broadcast[_Speller]) -> DataFrame:
-    """Per distinct text, the ids of each of its rare words, in order."""
+    """Per distinct text, the ids of its rare words in order, each word ended by a mark."""
 
     @F.arrow_udf("array<string>")
     def rare_words(batch: pa.Array) -> pa.Array:
         return speller.value.rare_words(batch)
 
+    in_order = F.sort_array(F.collect_set(F.struct("index", "ids")))["ids"]
+    flat = F.flatten(F.transform(in_order, lambda ids: F.array_append(ids, _END_OF_WORD)))
     return (
         texts.select("key", F.posexplode(rare_words("text")).alias("index", "word"))
         .join(lexicon, "word")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("index", "ids")))["ids"].alias("rare_ids"))
+        .agg(flat.cast(f"array<{speller.value.id_type}>").alias("rare_ids"))
     )
 
 
-@dataclass(frozen=True)
 class _Speller:
     """Puts texts together from the ids of their words."""
 
-    cutter: WordCutter
-    frequent: pa.Table
-    serialized_model: bytes
+    def __init__(self, cutter: WordCutter, frequent: bytes, model: PieceModel):
+        self.id_type = "smallint" if len(model.spellings) <= 1 << 15 else "int"
+        self._cutter, self._serialized_model = cutter, model.serialized
+        self._frequent_file = frequent
 
     def rare_words(self, texts: pa.Array) -> pa.Array:
         """For each text, the words whose ids ``encode`` has to be given, in order."""
-        words = self.cutter.cut(texts)
+        words = self._cutter.cut(texts)
         places = self._rare_places(words, self._frequent_rows(words))
         offsets = np.searchsorted(places, words.offsets)
         return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[places]))
 
     def encode(self, texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
         """The ids of each text, given the ids of its ``rare_words``."""
-        words = self.cutter.cut(texts)
+        words = self._cutter.cut(texts)
         rows = self._frequent_rows(words)
         rare, overlong = self._rare_places(words, rows), np.flatnonzero(~_fits_lattice(words))
         # The ids of frequent, overlong and rare words become the rows of one table, in that order.
         overlong_ids = self._library_ids(words.distinct.take(overlong))
-        parts = self.frequent["ids"].combine_chunks(), overlong_ids, rare_ids.flatten()
+        parts = self._frequent["ids"].combine_chunks(), overlong_ids, _split_at_marks(rare_ids)
         table = pa.concat_arrays([part.cast(_IDS) for part in parts])
-        rows[overlong] = len(self.frequent) + np.arange(len(overlong))
+        rows[overlong] = len(self._frequent) + np.arange(len(overlong))
         rows = rows[words.codes]
-        rows[rare] = np.arange(len(self.frequent) + len(overlong), len(table))
+        rows[rare] = np.arange(len(self._frequent) + len(overlong), len(table))
         ids = table.take(rows)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    @cached_property
+    def _frequent(self) -> pa.Table:
+        file = pq.ParquetFile(pa.py_buffer(self._frequent_file))
+        return file.read(use_threads=False).combine_chunks()
+
     def _frequent_rows(self, words: Words) -> np.ndarray:
         """Each distinct word's row among the frequent ones, or -1."""
-        return np.array(pc.index_in(words.distinct, self.frequent["word"]).fill_null(-1))
+        return np.array(pc.index_in(words.distinct, self._frequent["word"]).fill_null(-1))
 
     def _rare_places(self, words: Words, frequent_rows: np.ndarray) -> np.ndarray:
         return np.flatnonzero(((frequent_rows < 0) & _fits_lattice(words))[words.codes])
@@ -194,10 +212,18 @@ class _Speller:
         if not len(words):
             return pa.array([], _IDS)
         # A character that no piece holds keeps the model's leading space away from the word.
-        library, spacer = SentencePieceProcessor(model_proto=self.serialized_model), "\U0010ffff"
+        library, spacer = SentencePieceProcessor(model_proto=self._serialized_model), "\U0010ffff"
         skipped = len(library.encode(spacer))
         return pa.array([library.encode(spacer + word.as_py())[skipped:] for word in words], _IDS)
 
 
+def _split_at_marks(marked: pa.Array) -> pa.Array:
+    """One list of ids for each word of all these texts."""
+    ids = marked.flatten().to_numpy()
+    marks = np.flatnonzero(ids == _END_OF_WORD)
+    ends = marks - np.arange(len(marks))
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]), np.delete(ids, marks))
+
+
 def _fits_lattice(words: Words) -> np.ndarray:
     return pc.utf8_length(words.distinct).to_numpy() < POSITIONS
