@@ -25,6 +25,7 @@ from quietmerge.llm.corpus import (
     restore_row,
     with_row,
 )
+from quietmerge.llm.sieve import sieved
 from quietmerge.llm.simhash import bucket_masks, buckets, with_simhash
 from quietmerge.sources.scratch import materialize, materialize_steps
 
@@ -93,8 +94,9 @@ def _surviving_lines(lines: DataFrame, max_distance: int, min_similarity: float)
 
     members = _bucket_members(signed, max_distance)
     wanted = signed.join(members, "line_id", "left_semi")
-    spellings = lines.join(wanted, _PLACE, "left_semi").select("line_id", _spelling()).distinct()
-    groups = _Buckets(members, materialize(spellings), max_distance, min_similarity).groups()
+    compared = sieved(lines, members, "line_id").join(wanted, _PLACE, "left_semi")
+    spellings = materialize(compared.select("line_id", _spelling()).distinct())
+    groups = _Buckets(members, spellings, max_distance, min_similarity).groups()
 
     return (
         with_component(signed, groups, "line_id", "group")
@@ -112,13 +114,13 @@ def _bucket_members(signed: DataFrame, max_distance: int) -> DataFrame:
     bucket = F.explode(buckets(F.col("simhash"), masks)).alias("bucket")
     placed = signed.select("line_id", "simhash", bucket)
     size = F.col("size")
-    promising = (
+    promising = materialize(
         placed.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("simhash")).alias("distance"))
         .where((size > 2) | (size == 2) & (F.col("distance") <= max_distance))
         .select("bucket", F.ceil(size / SLICE_LINES).alias("slices"))
     )
-    return materialize(placed.join(materialize(promising), "bucket"))
+    return materialize(sieved(placed, promising, "bucket").join(promising, "bucket"))
 
 
 def _spelling() -> Column:
