@@ -19,7 +19,10 @@ MAX_MATCHING_BLOCKS = 6
 # Keys are made wide enough to leave at most one in so many signatures a bucket mate by chance.
 SPARSENESS = 8
 
+# A sum holds two counts, one in each half. Half the bytes of any string stay below the flag bit.
 _HALF = BITS // 2
+_LANES = 1 | 1 << _HALF
+_FLAG = _HALF - 2
 
 
 def with_simhash(rows: DataFrame, words: Column, keys: list[str]) -> DataFrame:
@@ -32,20 +35,20 @@ def with_simhash(rows: DataFrame, words: Column, keys: list[str]) -> DataFrame:
     votes = rows.select(*keys, F.explode(F.array_distinct(words)).alias("word")).select(
         *keys, F.xxhash64("word").alias("hash"), F.octet_length("word").cast("long").alias("weight")
     )
-    lanes = 1 | 1 << _HALF
     sums = [
-        F.expr(f"sum((shiftright(hash, {bit}) & {lanes}L) * weight) AS votes{bit}")
+        F.expr(f"sum((shiftright(hash, {bit}) & {_LANES}L) * weight) AS votes{bit}")
         for bit in range(_HALF)
     ]
-    ones = [f"(votes{bit} & {(1 << _HALF) - 1}L)" for bit in range(_HALF)]
-    ones += [f"shiftright(votes{bit}, {_HALF})" for bit in range(_HALF)]
+    # With this head start a count reaches the flag exactly if it is a majority. Deciding both lanes
+    # at once keeps the generated method small enough for the JVM to compile it.
+    head_start = ((1 << _FLAG) - 1 - F.shiftright(F.sum("weight"), 1)) * _LANES
     majorities = [
-        f"shiftleft(shiftrightunsigned(half - {count}, {BITS - 1}), {bit})"
-        for bit, count in enumerate(ones)
+        f"shiftleft(shiftright(votes{bit} + head_start, {_FLAG}) & {_LANES}L, {bit})"
+        for bit in range(_HALF)
     ]
     return (
         votes.groupBy(*keys)
-        .agg(F.shiftright(F.sum("weight"), 1).alias("half"), *sums)
+        .agg(head_start.alias("head_start"), *sums)
         .select(*keys, F.expr(" | ".join(majorities)).alias("simhash"))
     )
 

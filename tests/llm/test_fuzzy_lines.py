@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations, pairwise
 from random import Random
 
@@ -18,6 +19,9 @@ from tests.support import assert_rows, frame
 
 SPARK_SEED = 42
 
+# The JVM only interprets methods with more bytecode than this.
+HUGE_METHOD_BYTES = 8000
+
 
 def simhash(line: str) -> int:
     votes = [(xxh64_intdigest(word.encode(), SPARK_SEED), len(word)) for word in set(line.split())]
@@ -36,12 +40,24 @@ def are_alike(one: list[str], other: list[str]) -> bool:
 
 def test_signatures_equal_a_plain_vote():
     lines = [prose(count, count) for count in (1, 2, 7, 100, 30_000)]
+    lines += ["tied vote", "x" * 70_000]
 
     signed = with_simhash(corpus(lines), F.split("text", " "), ["doc_id"])
 
     assert [value % 2**64 for value in by_id(signed, "simhash")] == list(map(simhash, lines))
 
 
+def test_the_code_that_signs_lines_is_small_enough_to_be_compiled(capsys):
+    lines = corpus(["some words"]).repartition("doc_id")
+    signed = with_simhash(lines, fuzzy_lines.line_words(F.col("text")), ["doc_id"])
+    signed.collect()
+
+    signed.explain("codegen")
+
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 1000 < max(map(int, sizes)) < HUGE_METHOD_BYTES
+
+
 @pytest.mark.parametrize(("signatures", "tables"), [(0, 4), (10**6, 10), (10**9, 35), (10**12, 84)])
 def test_close_signatures_share_a_bucket_at_every_size(signatures, tables):
     masks = bucket_masks(3, signatures)
