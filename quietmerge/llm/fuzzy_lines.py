@@ -1,7 +1,8 @@
 """Keep one occurrence of each group of nearly equal lines, in built-in functions only.
 
-Two lines link if the SimHashes of their normalised words differ in few bits and few word edits turn
-one into the other. A group is all that links connect.
+Two lines link if few edits turn the normalised words of one into those of the other. A group is all
+that links connect. Lines are put into buckets by runs of their words, in such a way that any two
+that link share a bucket.
 
 Exact repeats are folded before anything else, so a line on every page costs one row. The lines in a
 bucket are not all paired either. Each is first compared with one leader, which joins up most of a
@@ -12,6 +13,7 @@ Pairs that are skipped are connected already, so the groups are exact.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from quietmerge.llm.corpus import (
 )
 from quietmerge.llm.sieve import sieved
 from quietmerge.llm.simhash import bucket_masks, buckets, with_simhash
+from quietmerge.llm.word_edits import allowed_edits, leading_runs, may_be_similar, sketch
 from quietmerge.sources.scratch import materialize, materialize_steps
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -34,11 +37,14 @@ LETTER = r"[\p{L}\p{M}\p{N}]"
 # A bucket is dealt to tasks in slices of about this many lines.
 SLICE_LINES = 1024
 
+# Runs are counted in this many passes, so that only a share of them is being shuffled at a time.
+COUNTING_PASSES = 4
+
 _PLACE = [*DOCUMENT, "line_no"]
 
 
 def drop_fuzzy_lines(
-    docs: DataFrame, *, max_distance: int = 3, min_similarity: float = 0.8
+    docs: DataFrame, *, max_distance: int | None = None, min_similarity: float = 0.8
 ) -> DataFrame:
     """Remove every line but the first of its group: the earliest in the lowest ``doc_id``.
 
@@ -52,7 +58,8 @@ def drop_fuzzy_lines(
 
     Args:
         docs: The corpus.
-        max_distance: In how many of their 64 bits the signatures of linked lines may differ.
+        max_distance: If given, lines link only if their SimHashes also differ in at most so many of
+            their 64 bits. A small distance is cheaper to search, but misses most similar lines.
         min_similarity: The least value of 1 - word edits / words of the longer line.
     """
     survivors = materialize_steps(
@@ -86,17 +93,26 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.xxhash64("line"))
 
 
-def _surviving_lines(lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _surviving_lines(
+    lines: DataFrame, max_distance: int | None, min_similarity: float
+) -> DataFrame:
     """Per document, as ``survivors``, the numbers of the lines that come first in their groups."""
     firsts = lines.groupBy("line_id").agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
     firsts = firsts.select("line_id", "first.*")
-    signed = materialize(with_simhash(firsts, line_words(F.col("line")), ["line_id", *_PLACE]))
+    words = line_words(F.col("line"))
+    if max_distance is None:
+        signed = materialize_steps(lines.sparkSession, lambda: _with_runs(firsts, min_similarity))
+        members = materialize_steps(lines.sparkSession, lambda: _run_members(signed))
+    else:
+        signed = materialize(with_simhash(firsts, words, ["line_id", *_PLACE]))
+        members = _bucket_members(signed, max_distance)
 
-    members = _bucket_members(signed, max_distance)
     wanted = signed.join(members, "line_id", "left_semi")
     compared = sieved(lines, members, "line_id").join(wanted, _PLACE, "left_semi")
-    spellings = materialize(compared.select("line_id", _spelling()).distinct())
-    groups = _Buckets(members, spellings, max_distance, min_similarity).groups()
+    spelt = compared.select("line_id", _spelling(), sketch(words).alias("sketch"))
+    spelt = materialize(spelt.distinct())
+    members = materialize(members.join(spelt.drop("spelling"), "line_id"))
+    groups = _Buckets(members, spelt.drop("sketch"), max_distance, min_similarity).groups()
 
     return (
         with_component(signed, groups, "line_id", "group")
@@ -108,6 +124,35 @@ def _surviving_lines(lines: DataFrame, max_distance: int, min_similarity: float)
     )
 
 
+def _with_runs(firsts: DataFrame, min_similarity: float) -> DataFrame:
+    """The place and the leading ``runs`` of each line that has a word."""
+    worded = materialize(firsts.where(F.col("line").rlike(LETTER)))
+    runs = leading_runs(line_words(F.col("line")), min_similarity)
+    return worded.select("line_id", *_PLACE, runs.alias("runs"))
+
+
+def _run_members(signed: DataFrame) -> DataFrame:
+    """The lines of every run that several share, as a ``bucket`` with its number of ``slices``."""
+    placed = signed.select("line_id", F.explode("runs").alias("bucket"))
+
+    def repeated_in(turn: int) -> DataFrame:
+        counted = placed.where(F.pmod(F.xxhash64("bucket"), F.lit(COUNTING_PASSES)) == turn)
+        return materialize(counted.groupBy("bucket").count().where("count > 1").select("bucket"))
+
+    repeated = reduce(DataFrame.union, map(repeated_in, range(COUNTING_PASSES)))
+    placed = materialize(sieved(placed, repeated, "bucket"))
+    # Similar lines share many runs, and of the buckets with the very same lines one is enough.
+    promising = materialize(
+        placed.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor("line_id").alias("lines"))
+        .where("size > 1")
+        .groupBy("lines", "size")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.col("size") / SLICE_LINES).alias("slices"))
+    )
+    return sieved(placed, promising, "bucket").join(promising, "bucket")
+
+
 def _bucket_members(signed: DataFrame, max_distance: int) -> DataFrame:
     """The lines of every bucket that may hold a close pair, with its number of ``slices``."""
     masks = bucket_masks(max_distance, signed.count())
@@ -140,7 +185,7 @@ class _Buckets:
 
     members: DataFrame
     spellings: DataFrame
-    max_distance: int
+    max_distance: int | None
     min_similarity: float
 
     def groups(self) -> DataFrame:
@@ -162,20 +207,23 @@ class _Buckets:
         probes = probes.select(
             "bucket",
             F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-            F.struct("line_id", "simhash", "group").alias("probe"),
+            F.struct(*probes.drop("bucket", "slices").columns).alias("probe"),
         )
-        distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("probe.simhash")))
+        is_close = may_be_similar(F.col("sketch"), F.col("probe.sketch"), self.min_similarity)
+        if self.max_distance is not None:
+            distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("probe.simhash")))
+            is_close &= distance <= self.max_distance
         ends = "line_id", "probe.line_id"
         close = (
             members.withColumn("slice", F.pmod("line_id", "slices"))
             .join(probes, ["bucket", "slice"])
-            .where((F.col("group") != F.col("probe.group")) & (distance <= self.max_distance))
+            .where((F.col("group") != F.col("probe.group")) & is_close)
             .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
             .distinct()
         )
         for end in close.columns:
             close = close.join(self.spellings.toDF(end, f"{end}_words"), end)
-        longer = "greatest(length(one_words), length(other_words))"
-        allowed = f"CAST({longer} * (1 - {self.min_similarity:.6f}) AS INT)"
-        verified = close.where(f"levenshtein(one_words, other_words, {allowed}) >= 0")
+        spellings = F.col("one_words"), F.col("other_words")
+        allowed = allowed_edits(F.greatest(*map(F.length, spellings)), self.min_similarity)
+        verified = close.where(F.call_function("levenshtein", *spellings, allowed) >= 0)
         return materialize(verified.select("one", "other"))

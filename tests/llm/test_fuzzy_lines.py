@@ -29,13 +29,13 @@ def simhash(line: str) -> int:
     return sum(1 << bit for bit, total in enumerate(sums) if total > 0)
 
 
-def are_alike(one: list[str], other: list[str]) -> bool:
+def are_alike(one: list[str], other: list[str], words_per_edit: int = 5) -> bool:
     costs = list(range(len(other) + 1))
     for row, word in enumerate(one, 1):
         above, costs = costs, [row]
         for (diagonal, up), other_word in zip(pairwise(above), other, strict=True):
             costs.append(min(diagonal + (word != other_word), up + 1, costs[-1] + 1))
-    return 5 * costs[-1] <= max(len(one), len(other))
+    return words_per_edit * costs[-1] <= max(len(one), len(other))
 
 
 def test_signatures_equal_a_plain_vote():
@@ -113,3 +113,28 @@ def test_groups_equal_those_of_all_pairs(monkeypatch, max_distance):
     assert by_id(drop_fuzzy_lines(docs, max_distance=max_distance), "text") == [
         "\n".join(lines[index] for index in document if index in firsts) for document in documents
     ]
+
+
+@pytest.mark.parametrize("words_per_edit", [5, 2])
+def test_groups_follow_edit_similarity_alone(monkeypatch, words_per_edit):
+    monkeypatch.setattr(fuzzy_lines, "SLICE_LINES", 16)
+    random = Random(5)
+    lines = []
+    for index, length in enumerate([*range(1, 31), *range(1, 31), 57]):
+        vocabulary = prose(random.choice([3, 200]), index % 4).split()
+        lines.append(original := random.choices(vocabulary, k=length))
+        # Evenly spread replacements, insertions and deletions leave the fewest runs whole.
+        for taken, given in [(1, 1), (0, 1), (1, 0)]:
+            variant, step = list(original), words_per_edit - 1 + taken
+            for place in reversed(range(random.randrange(step), length, step)):
+                variant[place : place + taken] = prose(given, random.random()).split()
+            lines.append(variant or original)
+    random.shuffle(lines)
+    pairs = combinations(range(len(lines)), 2)
+    links = [pair for pair in pairs if are_alike(lines[pair[0]], lines[pair[1]], words_per_edit)]
+    firsts = set(smallest_reachable(range(len(lines)), links).values())
+
+    result = drop_fuzzy_lines(corpus(map(" ".join, lines)), min_similarity=1 - 1 / words_per_edit)
+
+    assert 10 < len(firsts) < len(set(map(tuple, lines)))
+    assert by_id(result, "n_removed_lines") == [index not in firsts for index in range(len(lines))]
