@@ -39,6 +39,7 @@ _DIGEST = ["digest_high", "digest_low"]
 _UNIT = T.StructType(
     [T.StructField(name, T.IntegerType()) for name in ("start", "stop")]
     + [T.StructField(name, T.LongType()) for name in _DIGEST]
+    + [T.StructField("is_whole", T.BooleanType())]
 )
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _SPACE = ord(" ")
@@ -50,6 +51,7 @@ def drop_repeated_passages(
     unit: Literal["line", "paragraph"] = "line",
     wrap_words: int | None = 15,
     min_words: int = 20,
+    common_count: int = 4,
     rank: Column | None = None,
 ) -> DataFrame:
     """Cut from each ``text`` what an earlier document, or the text itself, has already said.
@@ -68,12 +70,16 @@ def drop_repeated_passages(
         unit: What ends a unit: a line break, or an empty line.
         wrap_words: The longest line of the new wrapping; ``None`` hashes whole units only.
         min_words: Shorter spans stay, since short phrases recur by chance.
+        common_count: A whole unit that occurs this often is cut however short it is. With 2, every
+            later occurrence of a unit goes.
         rank: Orders the documents, lowest and null first. Ties go to the lower ``doc_id``.
     """
     prepare_workers(docs.sparkSession)
     ranked = named_documents(docs) if rank is None else named_documents(docs, rank=rank)
     hash_units = partial(_hash_units, SEPARATORS[unit], wrap_words)
-    repeats = materialize_steps(docs.sparkSession, lambda: _later_occurrences(ranked, hash_units))
+    repeats = materialize_steps(
+        docs.sparkSession, lambda: _later_occurrences(ranked, hash_units, common_count)
+    )
 
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, stop: int>>>")
     def cut(texts: pa.Array, marked: pa.Array) -> pa.Array:
@@ -90,18 +96,28 @@ def drop_repeated_passages(
     )
 
 
-def _later_occurrences(ranked: DataFrame, hash_units: Callable) -> DataFrame:
-    """Per document, the ``units`` that are not the first of their digest, ordered by offset."""
+def _later_occurrences(ranked: DataFrame, hash_units: Callable, common_count: int) -> DataFrame:
+    """Per document, the ``units`` that are not the first of their digest, ordered by offset.
+
+    Each is its start, its stop, and 1 if it is a whole unit that is common, or else 0.
+    """
     schema = T.StructType([*ranked.drop("text").schema, *_UNIT])
     units = materialize(ranked.mapInArrow(hash_units, schema))
     place = F.struct(*({"rank"} & set(ranked.columns)), *DOCUMENT, "start")
     firsts = units.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     # Joining two stored tables lets Spark split the partition of a very common unit.
-    return (
+    later = materialize(
         units.join(materialize(firsts.where("count > 1")), _DIGEST)
         .where(place > F.col("first"))
+        .select(*DOCUMENT, *_UNIT.names)
+    )
+    counts = later.where("is_whole").distinct().groupBy(*_DIGEST).count()
+    common = materialize(counts.where(F.col("count") + 1 >= common_count))
+    marked = F.array("start", "stop", F.col("count").isNotNull().cast("int"))
+    return (
+        later.join(common, _DIGEST, "left")
         .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("units"))
+        .agg(F.sort_array(F.collect_set(marked)).alias("units"))
     )
 
 
@@ -109,18 +125,20 @@ def _hash_units(
     separator: re.Pattern, wrap_words: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans, digests, counts = [], [], []
+        spans, digests, is_whole, counts = [], [], [], []
         for text in map(_NormalText, batch["text"].to_pylist()):
             cuttings = [text.units(separator), *([text.wrapped(wrap_words)] if wrap_words else [])]
             # The seed keeps a line from being taken for a repeat of its own wrapping.
             for seed, units in enumerate(cuttings):
                 spans.append(units)
                 digests.append(text.digests(units, seed))
+                is_whole.append(np.full(len(units), seed == 0))
             counts.append(sum(map(len, cuttings)))
         owners = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), counts))
         values = [
             *np.concatenate(spans).astype(np.int32).T,
             *np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T,
+            np.concatenate(is_whole),
         ]
         yield pa.record_batch([*owners.columns, *values], [*owners.column_names, *_UNIT.names])
 
@@ -174,18 +192,26 @@ def _folding() -> np.ndarray:
     return np.array([fold(chr(point)) for point in range(sys.maxunicode + 1)], "<u4")
 
 
-def _cut(text: str | None, units: list[list[int]], min_words: int) -> dict:
+def _merged(units: Iterable[list[int]]) -> list[list[int]]:
     spans: list[list[int]] = []
     for start, stop in units:
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
         else:
             spans.append([start, stop])
+    return spans
+
+
+def _cut(text: str | None, units: list[list[int]], min_words: int) -> dict:
+    spans = [
+        [start, stop]
+        for start, stop in _merged(unit[:2] for unit in units)
+        if len(text[start:stop].split(maxsplit=min_words)) >= min_words
+    ]
+    spans += [[start, stop] for start, stop, is_common in units if is_common]
 
     kept, removed, position = [], [], 0
-    for start, stop in spans:
-        if len(text[start:stop].split(maxsplit=min_words)) < min_words:
-            continue
+    for start, stop in _merged(sorted(spans)):
         # The end of a line stays if its beginning does.
         last_word_end = start + len(text[start:stop].rstrip())
         if start and text[start - 1] != "\n" and "\n" in text[last_word_end:stop]:

@@ -69,7 +69,7 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier, and where those stood in it."""
-    return drop_repeated_passages(read_texts(spark, folder))
+    return drop_repeated_passages(read_texts(spark, folder), common_count=2)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

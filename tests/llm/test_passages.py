@@ -73,6 +73,23 @@ def test_short_repeats_stay_unless_they_add_up():
     assert by_id(drop_repeated_passages(corpus(texts)), "text") == [*texts[:2], ""]
 
 
+def test_a_common_line_goes_however_short_and_equal_rows_count_once():
+    bodies = [prose(30, index) + "\n" for index in range(6)]
+    texts = [body + "Follow us" for body in bodies[:4]] + [body + "Yes" for body in bodies[4:]]
+    docs = frame("doc_id long, text string", *enumerate(texts), *[(5, texts[5])] * 3)
+
+    result = drop_repeated_passages(docs)
+
+    assert by_id(result, "text") == [texts[0], *bodies[1:4], texts[4], *[texts[5]] * 4]
+
+
+def test_the_query_cuts_every_later_occurrence_of_a_line(spark, folder):
+    texts = ["one\nsaid twice", "two\nSaid twice!\nthree"]
+    corpus(texts).write.parquet(f"{folder}/documents.parquet")
+
+    assert by_id(queries.repeated_passages(spark, folder), "text") == [texts[0], "two\nthree"]
+
+
 def test_the_spans_of_the_query_account_for_all_that_is_missing(spark, tables):
     originals = by_id(queries.read_texts(spark, tables), "text")
 
