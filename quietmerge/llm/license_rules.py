@@ -37,10 +37,12 @@ class RuleBook:
     rules: Sequence[Rule]
 
 
+# Keywords are sought before normalisation, so a space stands for anything between two words.
 _KEYWORDS = (
     r"licen[cs]|copyright|reserved|permission|distribut|warrant|liable|advertising"
-    r"|released|(published|available|provided)\W+under"
-)
+    r"|released|(published|available|provided|modify it) under|subject to the terms of"
+    r"|endorse or promote|provided(?=[\W_])[\s\S]*?[\W_]as is(?![a-z])"
+).replace(" ", r"[\W_]+")
 
 # The telling words of each sentence of the common licence texts and file headers.
 _TEXT_SENTENCES = {

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, digits
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quietmerge.llm import queries
-from quietmerge.llm.license_rules import Rule, RuleBook
+from quietmerge.llm.license_rules import COMMON_LICENSES, Rule, RuleBook
 from quietmerge.llm.licenses import scan_licenses
 from tests.llm.corpora import by_id, corpus, prose
 from tests.support import assert_rows, plan_of
@@ -44,6 +49,12 @@ CASES = {
     "// SPDX-License-Identifier: GPL-3.0-or-later\nint x;": ["GPL-3.0-or-later"],
     "LICENCED UNDER THE APACHE LICENCE,\nVERSION 2.0": ["Apache-2.0"],
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "You may modify it under the GPL v3.": ["GPL-3.0-only"],
+    "This file is subject to the\n * terms of the MPL 2.0.": ["MPL-2.0"],
+    MIT_GRANT + 'It is provided by its authors "as is".': ["MIT-0"],
+    BSD + "3. No name may be used to endorse or promote products derived from this software.": [
+        "BSD-3-Clause"
+    ],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Available under a Creative Commons Attribution-ShareAlike 3.0 licence.": ["CC-BY-SA-3.0"],
     "Licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
@@ -60,6 +71,19 @@ def test_statements_of_common_licences():
     assert by_id(scan_licenses(corpus(CASES)), "licenses") == list(CASES.values())
 
 
+@pytest.mark.parametrize("name", COMMON_LICENSES.sentences)
+@settings(max_examples=15, deadline=None, derandomize=True)
+@given(data=st.data())
+def test_every_known_sentence_has_a_keyword(name, data):
+    pattern, alphabet = COMMON_LICENSES.sentences[name], f"{ascii_lowercase}{digits}. "
+    # Without its exclusions a pattern only fits more sentences, and examples are quick to find.
+    pattern = re.sub(r"\(\?<![^)]*\)|\(\?!.*", "", pattern)
+
+    sentence = data.draw(st.from_regex(pattern, fullmatch=True, alphabet=alphabet))
+
+    assert re.search(COMMON_LICENSES.keywords, sentence)
+
+
 def test_an_earlier_rule_uses_up_its_sentences_and_an_unknown_one_breaks_a_sequence():
     book = RuleBook(
         "term",
