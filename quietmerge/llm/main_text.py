@@ -3,7 +3,8 @@
 The measure is the composite text density of Sun, Song and Liao, "DOM Based Content Extraction via
 Text Density" (2011): characters per tag, discounted for links. The element whose children's
 densities have the largest sum is the heart of the article. The lowest density on the path from the
-body to it sets the threshold that further parts, built like that one, have to reach.
+body to it sets the threshold that further parts have to reach. Those are built like that one, or
+adjoin it and hold nothing but prose.
 
 Density cannot tell a reader's comment or a cookie notice from prose, so whatever the page itself
 labels as such is removed first. Pages are independent of each other, and nothing is shuffled.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -165,24 +167,58 @@ def _article_parts(body: Element, measures: dict[Element, Measure]) -> Iterator[
         return
     threshold = THRESHOLD_SHARE * min(measures[element].density for element in path)
     waiting = [(body, len(path) - 1)]
+    adjoining: set[Element] = set()
     while waiting:
         element, height = waiting.pop()
         model = path[height]
         if _is_built_like(element, model) and measures[element].density >= threshold:
             if height and measures[element].has_blocks:
+                adjoining.update(_adjoining_prose(element, path[height - 1], measures, threshold))
                 waiting += [(child, height - 1) for child in reversed(element.children())]
             else:
                 yield element
+        elif element in adjoining:
+            yield element
         elif element.tag in PROSE or element.has_headline():
             if element.parent is not body or model.tag in PROSE or element.tag == "h1":
                 yield element
 
 
+def _adjoining_prose(
+    parent: Element, model: Element, measures: dict[Element, Measure], threshold: float
+) -> Iterator[Element]:
+    """The dense containers of paragraphs that only prose parts from a child like ``model``."""
+    children = [child for child in parent.children() if measures[child].chars]
+    dense = [child for child in children if measures[child].density >= threshold]
+    alike = {child for child in dense if _is_built_like(child, model)}
+    others = [child for child in dense if child not in alike and _is_telling(child)]
+    plain = {child for child in others if _holds_paragraphs(child, measures)}
+    parts = alike | plain
+    for _, neighbours in groupby(children, lambda child: child in parts or child.tag in PROSE):
+        if (run := set(neighbours)) & alike:
+            yield from run & plain
+
+
+def _holds_paragraphs(element: Element, measures: dict[Element, Measure]) -> bool:
+    """Whether a container, below any wrappers, has paragraphs and no child that is not prose."""
+    while element.tag not in PROSE and not element.is_furniture:
+        children = [child for child in element.children() if measures[child].chars]
+        tags = {child.tag for child in children}
+        if len(children) != 1 or tags <= PROSE:
+            return "p" in tags and tags <= PROSE
+        (element,) = children
+    return False
+
+
+def _is_telling(element: Element) -> bool:
+    """Whether tag and class say anything. Those of a bare division of the body do not."""
+    return bool(element.classes) or element.tag != "div" or element.parent.parent is not None
+
+
 def _is_built_like(element: Element, model: Element) -> bool:
-    """Whether two elements agree in tag and class. Bare divisions of the body mean nothing."""
-    is_telling = model.classes or model.tag != "div" or model.parent.parent is not None
+    """Whether two elements agree in a telling tag and class."""
     is_alike = (element.tag, element.classes) == (model.tag, model.classes)
-    return element is model or bool(is_telling) and is_alike
+    return element is model or _is_telling(model) and is_alike
 
 
 def _blocks(part: Element, measures: dict[Element, Measure]) -> Iterator[str]:

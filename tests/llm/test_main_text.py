@@ -44,6 +44,10 @@ PAGES = {
     "in a form": f'<form><div class="sidebar-layout"><div>{STORY}</div></div>{LINKS}</form>',
     "split in sections": f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</p></div>"
     f"<div><h2>Part</h2><p>{TWO}</p><p>Yes.</p></div><div><p>{THREE}</p></div></div>",
+    "numbered parts": f'<div><section class="part-1"><h1>Title</h1><p>{ONE}</p></section>'
+    f'<section class="part-2"><h2>Part</h2><p>{TWO}</p><p>Yes.</p></section>'
+    f'<section class="part-3"><div><p>{THREE}</p></div></section>'
+    '<section class="date"><p>Mon 7</p></section></div>',
 }
 
 
@@ -70,6 +74,16 @@ def test_blocks_and_white_space(page, text):
     assert main_text(page) == text
 
 
+def test_a_lead_beside_the_body_is_kept_but_not_prose_beyond_a_menu():
+    page = (
+        f'<div class="lead"><p>{ONE}</p></div><div class="ad">{NOISE}</div>'
+        f'<div class="body">{f"<p>{TWO}</p>" * 5}</div>'
+        f'<div class="x">{LINKS}</div><div class="y"><p>{NOISE}</p></div>'
+    )
+
+    assert main_text(page) == "\n\n".join([ONE, *[TWO] * 5])
+
+
 def test_densities_follow_the_formula():
     body = parse_body(f'<div><p>{"x" * 90}<a href="/">{"y" * 10}</a></p><p>{"z" * 100}</p></div>')
     (division,) = body.children()
