@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 class Folder:
     """A location on shared storage. It need not exist yet."""
@@ -63,6 +65,14 @@ class Folder:
         finally:
             stream.close()
 
+    def concatenate(self, name: str, source: Folder, parts: Iterable[str]) -> None:
+        """Create a file of any size from the bytes of the files ``parts`` in ``source``."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._files.create(self._entry(name), False)) as whole:
+            for part in parts:
+                with closing(source._files.open(source._entry(part))) as stream:
+                    copy(stream, whole, _COPY_BUFFER_BYTES, False)
+
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quietmerge.sources.csv_records import as_one_record
+from quietmerge.sources.files import Draft, Folder
 
 _TIME_IN_PATH = r"([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)[^/]*(?:/[^/]*)?\z"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
@@ -64,10 +65,19 @@ def deliver_csv(records: DataFrame, inbox: str) -> None:
 def deliver_file(lines: DataFrame, inbox: str, time: datetime) -> None:
     """Write archived lines, ``line_no`` and ``line_text``, back as the one file that they were.
 
-    Nothing is repaired. A single file has a single writer, so this is one task, which spills.
+    Nothing is repaired. Ranges of lines are sorted and written in parallel, and only the joining of
+    their bytes is serial. The delivery appears all at once, and never replaces an earlier one.
     """
-    in_order = lines.repartition(1).sortWithinPartitions("line_no").select("line_text")
-    in_order.write.text(f"{inbox}/{delivery_label(time)}", lineSep="\n")
+    spark, label = lines.sparkSession, delivery_label(time)
+    in_order = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    with Draft(spark, inbox).discarded_on_error() as draft:
+        parts = Folder(spark, f"{draft.path}/parts")
+        in_order.select("line_text").write.text(parts.path, compression="none", lineSep="\n")
+        names = sorted(parts.names(), key=lambda name: int(name.split("-")[1]))
+        draft.concatenate("lines.csv", parts, names)
+        draft.discard("parts")
+    if not draft.publish_as(label):
+        raise FileExistsError(f"{inbox}/{label} has been delivered already")
 
 
 def delivery_label(time: datetime) -> str:

@@ -23,7 +23,8 @@ from quietmerge.plans.csv_sync import (
 )
 from quietmerge.session import default_setting
 from quietmerge.sources.csv_records import join_lines, parse_records
-from quietmerge.sources.inbox import read_csv_lines
+from quietmerge.sources.files import Folder
+from quietmerge.sources.inbox import deliver_file, read_csv_lines
 from quietmerge.sources.outputs import OutputFolder
 from quietmerge.streaming.deliveries import watch_csv_folder
 from tests.support import T1, T2, assert_rows, data_files, files_under, frame, table
@@ -229,3 +230,23 @@ def test_a_published_snapshot_loads_back_exactly(folder):
 def test_a_differing_copy_is_found_out():
     with pytest.raises(MismatchError):
         require_equal(table(KV, (1, "")), frame(KV, (1, None)), "the copy")
+
+
+def test_one_file_is_put_together_from_parts_sorted_in_parallel(spark, folder, monkeypatch):
+    texts = [["", f'{number},"é\r', f"{number},x"][number % 3] for number in range(300)]
+    lines = frame("line_no long, line_text string", *Random(1).sample([*enumerate(texts)], 300))
+    concatenate, joined = Folder.concatenate, []
+
+    def watched(self, name, source, parts):
+        joined.extend(parts)
+        concatenate(self, name, source, parts)
+
+    monkeypatch.setattr(Folder, "concatenate", watched)
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        deliver_file(lines, folder, T1)
+
+    assert len(joined) > 1
+    with pytest.raises(FileExistsError):
+        deliver_file(lines.limit(0), folder, T1)
+    (file,) = (path for path in Path(folder).rglob("*") if path.is_file())
+    assert file.read_bytes() == "".join(f"{text}\n" for text in texts).encode()
