@@ -1,19 +1,20 @@
 """Keep one occurrence of each group of nearly equal lines, in built-in functions only.
 
 Two lines link if few edits turn the normalised words of one into those of the other. A group is all
-that links connect. Lines are put into buckets by runs of their words, in such a way that any two
-that link share a bucket.
+that links connect. Lines are put into buckets by the rarest runs of their words, in such a way that
+any two that link share a bucket.
 
 Exact repeats are folded before anything else, so a line on every page costs one row. The lines in a
 bucket are not all paired either. Each is first compared with one leader, which joins up most of a
-crowd. Only lines that are then still outside their bucket's largest group meet the rest of it.
-Pairs that are skipped are connected already, so the groups are exact.
+crowd, and then with further leaders while that pays. Only lines that are still outside their
+bucket's largest group meet the rest of it. Pairs that are skipped are connected already or meet in
+another bucket, so the groups are exact.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from quietmerge.llm.corpus import (
 )
 from quietmerge.llm.sieve import sieved
 from quietmerge.llm.simhash import bucket_masks, buckets, with_simhash
-from quietmerge.llm.word_edits import allowed_edits, leading_runs, may_be_similar, sketch
+from quietmerge.llm.word_edits import allowed_edits, leading_runs, may_be_similar, sketches
 from quietmerge.sources.scratch import materialize, materialize_steps
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -37,8 +38,8 @@ LETTER = r"[\p{L}\p{M}\p{N}]"
 # A bucket is dealt to tasks in slices of about this many lines.
 SLICE_LINES = 1024
 
-# Runs are counted in this many passes, so that only a share of them is being shuffled at a time.
-COUNTING_PASSES = 4
+# A bucket with more lines than this outside its largest group is given further leaders.
+FEW_STRAYS = 16
 
 _PLACE = [*DOCUMENT, "line_no"]
 
@@ -98,24 +99,25 @@ def _surviving_lines(
 ) -> DataFrame:
     """Per document, as ``survivors``, the numbers of the lines that come first in their groups."""
     firsts = lines.groupBy("line_id").agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
-    firsts = firsts.select("line_id", "first.*")
-    words = line_words(F.col("line"))
-    if max_distance is None:
-        signed = materialize_steps(lines.sparkSession, lambda: _with_runs(firsts, min_similarity))
-        members = materialize_steps(lines.sparkSession, lambda: _run_members(signed))
-    else:
-        signed = materialize(with_simhash(firsts, words, ["line_id", *_PLACE]))
-        members = _bucket_members(signed, max_distance)
-
-    wanted = signed.join(members, "line_id", "left_semi")
-    compared = sieved(lines, members, "line_id").join(wanted, _PLACE, "left_semi")
-    spelt = compared.select("line_id", _spelling(), sketch(words).alias("sketch"))
-    spelt = materialize(spelt.distinct())
-    members = materialize(members.join(spelt.drop("spelling"), "line_id"))
-    groups = _Buckets(members, spelt.drop("sketch"), max_distance, min_similarity).groups()
+    firsts = firsts.select("line_id", "first.*").where(F.col("line").rlike(LETTER))
+    spark, words = lines.sparkSession, line_words(F.col("line"))
+    coded = firsts.select("line_id", *_PLACE, F.transform(words, _word_number).alias("words"))
+    coded = materialize(coded.withColumn("n_words", F.size("words")))
+
+    def members() -> DataFrame:
+        if max_distance is None:
+            return _run_members(coded, min_similarity)
+        return _bucket_members(materialize(with_simhash(firsts, words, ["line_id"])), max_distance)
+
+    def groups() -> DataFrame:
+        placed = materialize_steps(spark, members)
+        compared = materialize(sieved(coded, placed, "line_id").join(placed, "line_id", "semi"))
+        sketched = materialize(placed.join(sketches(compared), "line_id"))
+        spellings = materialize(compared.select("line_id", _spelling()))
+        return _Buckets(sketched, spellings, max_distance, min_similarity).groups()
 
     return (
-        with_component(signed, groups, "line_id", "group")
+        with_component(coded, materialize_steps(spark, groups), "line_id", "group")
         .groupBy("group")
         .agg(F.min(F.struct(*_PLACE)).alias("first"))
         .select("first.*")
@@ -124,48 +126,39 @@ def _surviving_lines(
     )
 
 
-def _with_runs(firsts: DataFrame, min_similarity: float) -> DataFrame:
-    """The place and the leading ``runs`` of each line that has a word."""
-    worded = materialize(firsts.where(F.col("line").rlike(LETTER)))
-    runs = leading_runs(line_words(F.col("line")), min_similarity)
-    return worded.select("line_id", *_PLACE, runs.alias("runs"))
-
-
-def _run_members(signed: DataFrame) -> DataFrame:
-    """The lines of every run that several share, as a ``bucket`` with its number of ``slices``."""
-    placed = signed.select("line_id", F.explode("runs").alias("bucket"))
-
-    def repeated_in(turn: int) -> DataFrame:
-        counted = placed.where(F.pmod(F.xxhash64("bucket"), F.lit(COUNTING_PASSES)) == turn)
-        return materialize(counted.groupBy("bucket").count().where("count > 1").select("bucket"))
-
-    repeated = reduce(DataFrame.union, map(repeated_in, range(COUNTING_PASSES)))
-    placed = materialize(sieved(placed, repeated, "bucket"))
-    # Similar lines share many runs, and of the buckets with the very same lines one is enough.
+def _run_members(coded: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines of every leading run that several share, as a ``bucket`` of some ``size``."""
+    placed = leading_runs(coded, min_similarity).withColumnRenamed("run", "bucket")
+    # Similar lines share many runs, and of the buckets with the same lines the rarest is enough.
     promising = materialize(
-        placed.groupBy("bucket")
+        placed.groupBy("bucket", "count")
         .agg(F.count("*").alias("size"), F.bit_xor("line_id").alias("lines"))
         .where("size > 1")
         .groupBy("lines", "size")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("size") / SLICE_LINES).alias("slices"))
+        .agg(F.min(F.struct("count", "bucket")).alias("rarest"))
+        .select("rarest.bucket", "size")
     )
-    return sieved(placed, promising, "bucket").join(promising, "bucket")
+    return sieved(placed.drop("count"), promising, "bucket").join(promising, "bucket")
 
 
 def _bucket_members(signed: DataFrame, max_distance: int) -> DataFrame:
-    """The lines of every bucket that may hold a close pair, with its number of ``slices``."""
+    """The lines of every bucket that may hold a close pair, with its ``size``."""
     masks = bucket_masks(max_distance, signed.count())
     bucket = F.explode(buckets(F.col("simhash"), masks)).alias("bucket")
-    placed = signed.select("line_id", "simhash", bucket)
+    unranked = F.col("line_id").alias("rarer"), F.lit(0.0).alias("commonness")
+    placed = signed.select("line_id", "simhash", bucket, *unranked)
     size = F.col("size")
     promising = materialize(
         placed.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("simhash")).alias("distance"))
         .where((size > 2) | (size == 2) & (F.col("distance") <= max_distance))
-        .select("bucket", F.ceil(size / SLICE_LINES).alias("slices"))
+        .select("bucket", "size")
     )
-    return materialize(sieved(placed, promising, "bucket").join(promising, "bucket"))
+    return sieved(placed, promising, "bucket").join(promising, "bucket")
+
+
+def _word_number(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(F.lit(2**31 - 1)).cast("int")
 
 
 def _spelling() -> Column:
@@ -173,9 +166,9 @@ def _spelling() -> Column:
     planes = 1 << 20
 
     def character(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(planes)) + 0x10000), 8, "0")
+        return F.lpad(F.hex(word % planes + 0x10000), 8, "0")
 
-    code_points = F.array_join(F.transform(line_words(F.col("line")), character), "")
+    code_points = F.array_join(F.transform("words", character), "")
     return F.decode(F.unhex(code_points), "UTF-32").alias("spelling")
 
 
@@ -191,31 +184,46 @@ class _Buckets:
     def groups(self) -> DataFrame:
         """The connected components of all links."""
         alone = self.members.withColumn("group", F.col("line_id"))
-        leader = F.min_by(F.struct("*"), F.xxhash64("line_id", "bucket")).alias("leader")
-        to_leaders = self._links(alone.groupBy("bucket").agg(leader).select("leader.*"), alone)
-        groups = connected_components(to_leaders)
-
-        grouped = materialize(with_component(self.members, groups, "line_id", "group"))
-        sizes = grouped.groupBy("bucket", "group").count()
-        largest = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("group"))
-        strays = grouped.join(materialize(largest), ["bucket", "group"], "left_anti")
-        further = self._links(strays, grouped)
+        commonest = F.struct("commonness", "line_id")
+        homes = _best(alone, F.struct("size", "bucket"), "line_id")
+        groups = connected_components(self._links(_best(alone, commonest, "bucket"), homes))
+
+        unsettled, before = _unsettled(self.members, groups), math.inf
+        is_crowded = F.col("n_strays") > FEW_STRAYS
+        while 0 < (left := unsettled.where(is_crowded & F.col("stray")).count()) <= before / 2:
+            crowded, before = unsettled.where(is_crowded), left
+            strays = crowded.where("stray")
+            drawn = _best(strays, F.xxhash64("line_id", F.lit(left)), "bucket")
+            leaders = _best(crowded, commonest, "bucket", "stray").unionByName(drawn)
+            links = self._links(leaders, strays)
+            if links.isEmpty():
+                break
+            groups = connected_components(groups.union(links))
+            unsettled = _unsettled(unsettled.select(*self.members.columns), groups)
+
+        if unsettled.isEmpty():
+            return groups
+        further = self._links(unsettled.where("stray"), unsettled)
         return groups if further.isEmpty() else connected_components(groups.union(further))
 
     def _links(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """The links from ``probes`` to those ``members`` of their buckets in other groups."""
+        slices = F.ceil(F.col("size") / SLICE_LINES)
         probes = probes.select(
             "bucket",
-            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-            F.struct(*probes.drop("bucket", "slices").columns).alias("probe"),
+            F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+            F.struct(*probes.drop("bucket", "size").columns).alias("probe"),
         )
         is_close = may_be_similar(F.col("sketch"), F.col("probe.sketch"), self.min_similarity)
         if self.max_distance is not None:
             distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("probe.simhash")))
             is_close &= distance <= self.max_distance
         ends = "line_id", "probe.line_id"
+        # Few bytes can make many pairs, so their size must not decide the number of tasks.
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         close = (
-            members.withColumn("slice", F.pmod("line_id", "slices"))
+            members.withColumn("slice", F.pmod("line_id", slices))
+            .repartition(tasks, "bucket", "slice")
             .join(probes, ["bucket", "slice"])
             .where((F.col("group") != F.col("probe.group")) & is_close)
             .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
@@ -227,3 +235,32 @@ class _Buckets:
         allowed = allowed_edits(F.greatest(*map(F.length, spellings)), self.min_similarity)
         verified = close.where(F.call_function("levenshtein", *spellings, allowed) >= 0)
         return materialize(verified.select("one", "other"))
+
+
+def _best(members: DataFrame, order: Column, *keys: str) -> DataFrame:
+    """Of the ``members`` that are equal in ``keys``, the one that is last in ``order``."""
+    return members.groupBy(*keys).agg(F.max_by(F.struct("*"), order).alias("best")).select("best.*")
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets in which pairs are left to compare, each with its ``group``.
+
+    Two lines need not meet if they are in one group, or if both are in the same ``rarer`` bucket.
+    So each pair that is left has a ``stray``: a line outside the bucket's largest class of the kind
+    that leaves fewer of them. The bucket has ``n_strays``.
+    """
+
+    def largest(grouped: DataFrame, kind: str) -> DataFrame:
+        classes = grouped.groupBy("bucket", kind).count()
+        outside = (F.sum("count") - F.max("count")).alias(f"outside_{kind}")
+        return classes.groupBy("bucket").agg(F.max_by(kind, "count").alias(f"main_{kind}"), outside)
+
+    def steps() -> DataFrame:
+        grouped = materialize(with_component(members, groups, "line_id", "group"))
+        mixed = largest(grouped, "group").join(largest(grouped, "rarer"), "bucket")
+        mixed = mixed.withColumn("n_strays", F.least("outside_group", "outside_rarer"))
+        stray = F.expr("IF(n_strays = outside_group, `group` != main_group, rarer != main_rarer)")
+        joined = grouped.join(materialize(mixed.where("n_strays > 0")), "bucket")
+        return joined.select(*grouped.columns, "n_strays", stray.alias("stray"))
+
+    return materialize_steps(members.sparkSession, steps)

@@ -3,26 +3,37 @@
 An edit spoils only the few runs of adjacent words that cover it. So if all lines order their runs
 the same way, two similar lines have one in common among the first of each. See Chaudhuri, Ganti and
 Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+
+Lines come as a stored table of ``line_id``, ``words`` and ``n_words``, with a number for each word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quietmerge.llm.corpus import let
+from quietmerge.operators.skew import hot_key_filter
+from quietmerge.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
 
 # Runs have this many words, or fewer if the allowed edits could spoil all such runs of a line.
 RUN_WORDS = 4
 
-# Words up to this length are taken to be the rarer the longer they are.
-_RARE_BYTES = 8
-_HASH_BITS = 52
+# Runs take more room than their text. They are counted, and the shared ones ranked, in so many
+# passes, each of which frees its shuffle files before the next begins.
+COUNTING_PASSES = 4
+RANKING_PASSES = 2
 
 # Shares are counted in millionths, so that no rounding moves a bound.
 _WHOLE = 10**6
 
+# Stands for the count of a run that is too common to be counted by one task.
+_COUNTLESS = 1 << 40
+
 _PARITIES = [f"parity{index}" for index in range(4)]
+_TALLIES = [f"tally{index}" for index in range(16)]
 
 
 def allowed_edits(n_words: Column, min_similarity: float) -> Column:
@@ -31,66 +42,104 @@ def allowed_edits(n_words: Column, min_similarity: float) -> Column:
     return F.call_function("div", share, F.lit(_WHOLE)).cast("int")
 
 
-def leading_runs(words: Column, min_similarity: float) -> Column:
-    """Distinct hashes of runs of ``words``, of which similar lines share at least one.
+def leading_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line_id`` with every ``run`` among its rarest, of which similar lines share one.
 
-    Runs of short words come last in the order, so they are the ones left out. Both ends of the line
-    are padded, which lets a line of any length keep a run through its edits.
+    Runs that no other line has come first in the order and get no row. So a line that shares only
+    a few stock phrases gets none at all, however large the corpus.
+
+    Runs are ordered by ``count``, then by ``run``. ``rarer`` is the line's shared run before this
+    one, or its own id if there is none. A line's ``commonness`` grows with the counts of its runs,
+    and tends to be highest for the original of a crowd of variants.
     """
     share = _edit_share(min_similarity)
     if not 0 <= share < _WHOLE:
         raise ValueError("min_similarity must be above 0 and at most 1")
     width = max(width for width in range(1, RUN_WORDS + 1) if width * share < _WHOLE)
 
-    def ranked(word: Column) -> Column:
-        shortness = F.greatest(_RARE_BYTES - F.octet_length(word), F.lit(0)).cast("long")
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.shiftleft(shortness, _HASH_BITS).bitwiseOR(hashed)
-
-    def leading(padded: Column) -> Column:
-        n_words = F.size(padded) - 2 * (width - 1)
-        # The factors differ enough to tell word orders apart, and too little to upset the ranks.
-        runs = F.transform(
-            F.sequence(F.lit(0), F.size(padded) - width),
-            lambda start: sum(padded[start + step] * (15 + 2 * step) for step in range(width)),
+    n_runs = F.col("n_words") + width - 1
+    # A longer partner may spoil more runs, but brings at least as many more of its own.
+    unspoilt = n_runs - allowed_edits(F.col("n_words") * width, min_similarity)
+    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("count"), F.desc("run"))
+    whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def leading(shared: DataFrame) -> DataFrame:
+        ranked = shared.join(lines.select("line_id", "n_words").hint("shuffle_hash"), "line_id")
+        ranked = ranked.select(
+            "line_id",
+            "run",
+            "count",
+            F.coalesce(F.lead("run").over(commonest_first), "line_id").alias("rarer"),
+            (F.sum(F.log("count")).over(whole_line) / n_runs).cast("float").alias("commonness"),
+            (F.row_number().over(commonest_first) >= unspoilt).alias("leads"),
         )
-        # A longer partner may spoil more runs, but brings at least as many more of its own.
-        spoilable = allowed_edits(n_words * width, min_similarity)
-        return F.array_distinct(F.slice(F.sort_array(runs), 1, spoilable + 1))
-
-    padding = F.array_repeat(ranked(F.lit("")), width - 1)
-    return let(F.concat(padding, F.transform(words, ranked), padding), leading)
+        return ranked.where("leads AND rarer != run").drop("leads")
 
+    folders = [scratch_folder(lines.sparkSession, "step") for _ in range(RANKING_PASSES)]
+    with scratch_scope():
+        parts = _split(_shared_runs(lines, width), "line_id", RANKING_PASSES)
+        return reduce(DataFrame.union, map(materialize_in, folders, map(leading, parts)))
 
-def sketch(words: Column) -> Column:
-    """The number of ``words``, and whether each of 256 classes of words occurs an odd time."""
 
-    def parity(classes: Column, index: int) -> Column:
-        one = F.lit(1).cast("long")
-        return F.aggregate(
-            F.filter(classes, lambda number: F.shiftright(number, 6) == index),
-            F.lit(0).cast("long"),
-            lambda bits, number: bits.bitwiseXOR(F.call_function("shiftleft", one, number % 64)),
-        )
+def sketches(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` with a ``sketch`` of its words.
 
-    return let(
-        F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * len(_PARITIES)))),
-        lambda classes: F.struct(
-            F.size(classes).alias("n_words"),
-            *(parity(classes, index).alias(name) for index, name in enumerate(_PARITIES)),
-        ),
+    It holds their number, whether each of 256 classes of words occurs an odd time, and how often
+    each of 16 wider classes occurs. The last tells apart lines that repeat a few words many times.
+    """
+    parities = [
+        F.expr(f"bit_xor(IF(shiftright(word, 6) & 3 = {index}, shiftleft(1L, word & 63), 0L))")
+        for index in range(len(_PARITIES))
+    ]
+    tallies = [
+        F.expr(f"sum(IF(shiftright(word, 8) & 15 = {index}, 1, 0))")
+        for index in range(len(_TALLIES))
+    ]
+    fields = zip([F.count("*"), *parities, *tallies], ["n_words", *_PARITIES, *_TALLIES])
+    return (
+        lines.select("line_id", F.explode("words").alias("word"))
+        .groupBy("line_id")
+        .agg(F.struct(*(value.alias(name) for value, name in fields)).alias("sketch"))
     )
 
 
 def may_be_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two sketches can be those of similar lines.
 
-    Replacing a word flips at most two parities. Adding one flips one, and changes the length.
+    Replacing a word changes at most two classes by one each. Adding one changes one class, and the
+    length.
     """
     allowed = allowed_edits(F.greatest(one["n_words"], other["n_words"]), min_similarity)
     added = F.abs(one["n_words"] - other["n_words"])
     flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
-    return (added <= allowed) & (flipped + added <= 2 * allowed)
+    moved = sum(F.abs(one[name] - other[name]) for name in _TALLIES)
+    return (added <= allowed) & (flipped + added <= 2 * allowed) & (moved + added <= 2 * allowed)
+
+
+def _shared_runs(lines: DataFrame, width: int) -> DataFrame:
+    """Every occurrence of a ``run`` that several lines have, with its ``count`` in all of them.
+
+    Both ends of a line are padded, which lets a line of any length keep a run through its edits.
+    """
+    starts = F.explode(F.sequence(F.lit(1 - width), F.col("n_words") - 1))
+    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(width))
+    runs = lines.withColumn("start", starts).select("line_id", F.xxhash64(*words).alias("run"))
+
+    found = []
+    n_runs = lines.agg(F.zeroifnull(F.sum(F.col("n_words") + width - 1))).first()[0]
+    if (hot := hot_key_filter(runs, ["run"], n_runs // COUNTING_PASSES)) is not None:
+        found.append(materialize(runs.where(hot).withColumn("count", F.lit(_COUNTLESS))))
+        runs = runs.where(~hot)
+    same_run = Window.partitionBy("run")
+    is_shared = F.min("line_id").over(same_run) < F.max("line_id").over(same_run)
+    for part in _split(runs, "run", COUNTING_PASSES):
+        counted = part.withColumns({"count": F.count("*").over(same_run), "shared": is_shared})
+        found.append(materialize(counted.where("shared").drop("shared")))
+    return reduce(DataFrame.union, found)
+
+
+def _split(rows: DataFrame, hashed: str, parts: int) -> Iterator[DataFrame]:
+    return (rows.where(F.pmod(hashed, F.lit(parts)) == part) for part in range(parts))
 
 
 def _edit_share(min_similarity: float) -> int:

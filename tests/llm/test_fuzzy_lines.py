@@ -138,3 +138,58 @@ def test_groups_follow_edit_similarity_alone(monkeypatch, words_per_edit):
 
     assert 10 < len(firsts) < len(set(map(tuple, lines)))
     assert by_id(result, "n_removed_lines") == [index not in firsts for index in range(len(lines))]
+
+
+@pytest.fixture
+def edit_checks(monkeypatch) -> list[int]:
+    """How many pairs of lines each search hands to the edit distance."""
+    counts, links = [], fuzzy_lines._Buckets._links
+
+    def counting(buckets, probes, members):
+        with monkeypatch.context() as patch:
+            patch.setattr(fuzzy_lines, "allowed_edits", lambda n_words, _: n_words)
+            counts.append(links(buckets, probes, members).count())
+        return links(buckets, probes, members)
+
+    monkeypatch.setattr(fuzzy_lines._Buckets, "_links", counting)
+    return counts
+
+
+def test_lines_that_share_only_a_phrase_or_a_stutter_are_not_paired(edit_checks):
+    phrase = "extraordinarily longwinded customary salutation"
+    lines = [f"{prose(200, index)} {phrase} {prose(200, -index)}" for index in range(1, 41)]
+    # Made-up junk, in which every word is repeated twenty times.
+    stutters = [f"extraordinarily salutation {prose(4, ('stutter', index))}" for index in range(40)]
+    lines += [" ".join(word for word in line.split() for _ in range(20)) for line in stutters]
+
+    result = drop_fuzzy_lines(corpus([*lines, edited(lines[0], 80, "copy")]))
+
+    assert by_id(result, "n_removed_lines") == [0] * len(lines) + [1]
+    assert sum(edit_checks) < len(lines)
+
+
+def test_a_crowd_of_variants_is_joined_through_its_original(edit_checks, split_hot_keys):
+    original = prose(9, "crowd")
+    lines = [*(edited(original, 1, index) for index in range(400)), original, prose(9, "other")]
+
+    result = drop_fuzzy_lines(corpus(lines))
+
+    assert by_id(result, "n_removed_lines") == [0] + [1] * 400 + [0]
+    assert sum(edit_checks) < 2 * len(lines)
+
+
+def test_lines_around_one_passage_get_the_groups_of_all_pairs():
+    passage = prose(30, "passage")
+    lines = [
+        [*prose(index % 7, index).split(), *edited(passage, index % 3, index).split()]
+        + prose(index % 11, ("after", index % 22)).split()
+        for index in range(70)
+    ]
+    pairs = combinations(range(len(lines)), 2)
+    links = [(one, other) for one, other in pairs if are_alike(lines[one], lines[other])]
+    firsts = set(smallest_reachable(range(len(lines)), links).values())
+
+    result = drop_fuzzy_lines(corpus(map(" ".join, lines)))
+
+    assert 1 < len(firsts) < len(lines)
+    assert by_id(result, "n_removed_lines") == [index not in firsts for index in range(len(lines))]
