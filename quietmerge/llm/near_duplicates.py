@@ -20,15 +20,15 @@ through their pivot without ever being compared with each other.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.llm.components import connected_components, with_component
 from quietmerge.llm.corpus import DOCUMENT, computed_once, document_key, restore_row, with_row
-from quietmerge.llm.region_join import join_regions
-from quietmerge.llm.shingles import ShingleSets
+from quietmerge.llm.region_join import join_regions, linked_visitors
+from quietmerge.llm.shingles import BuiltInShingleSets, ShingleSets
 from quietmerge.operators.skew import join_on_keys
 from quietmerge.sources.scratch import materialize, materialize_steps
 
@@ -36,7 +36,9 @@ from quietmerge.sources.scratch import materialize, materialize_steps
 PIVOT_GROWTH = 32
 
 
-def group_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, *, width: int = 5, percent: int = 80, built_in: bool = False
+) -> DataFrame:
     """Put documents whose similarity is at least ``percent`` in one component, transitively.
 
     A document's set holds its distinct runs of ``width`` words, with A to Z in lower case; a
@@ -47,10 +49,12 @@ def group_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     A text that is null or has no words links with nothing, and neither does a row without
     ``doc_id``, whose component is null. Rows equal in id and text are one document. A similarity
     that ties with ``percent`` links, and no text is too long. An empty table gives no rows.
+
+    With ``built_in``, no Python runs on the executors. That is slower and gives the same result.
     """
 
     def label() -> DataFrame:
-        space = _Space.of(docs, width, percent)
+        space = _Space.of(docs, width, percent, built_in)
         is_comparable = F.isnotnull("doc_id") & (F.col("size") > 0)
         grouped = materialize(with_component(space.documents, space.components(), "set_id", "root"))
         labels = grouped.where(is_comparable).groupBy("root")
@@ -101,19 +105,21 @@ class _Space:
         points: The sets that may have a partner.
         placements: Each ``point`` with every ``pivot`` within ``2e`` of it, their ``similarity``,
             and whether they are ``linked``.
+        built_in: Whether components are found by built-in functions only.
     """
 
     documents: DataFrame
     points: DataFrame
     placements: DataFrame
     percent: int
+    built_in: bool
 
     @staticmethod
-    def of(docs: DataFrame, width: int, percent: int) -> _Space:
+    def of(docs: DataFrame, width: int, percent: int, built_in: bool = False) -> _Space:
         """Shingle ``docs`` and place their sets."""
         if not 50 < percent <= 100:
             raise ValueError("the similarity must be above 50 percent and at most 100")
-        sets = ShingleSets(docs, width, percent)
+        sets = (BuiltInShingleSets if built_in else ShingleSets)(docs, width, percent)
         census = sets.census()
         points = materialize_steps(docs.sparkSession, lambda: sets.points(census))
 
@@ -123,7 +129,7 @@ class _Space:
             levels.append(materialize(_measure(unplaced, pivots, percent)))
             unplaced = materialize(unplaced.join(levels[-1].where("linked"), "point", "left_anti"))
         documents = census.drop("witnesses").distinct()
-        return _Space(documents, points, reduce(DataFrame.union, levels), percent)
+        return _Space(documents, points, reduce(DataFrame.union, levels), percent, built_in)
 
     def links(self) -> DataFrame:
         """All links between different sets, some of them twice."""
@@ -138,9 +144,8 @@ class _Space:
         for end in ("point", "pivot"):
             visitors = with_component(visitors, known, end, f"{end}_root")
         visitors = visitors.where("point_root != pivot_root")
-        further = materialize(
-            join_regions(self._members(), visitors, self.points, self.percent, every_link=False)
-        )
+        join = linked_visitors if self.built_in else partial(join_regions, every_link=False)
+        further = materialize(join(self._members(), visitors, self.points, self.percent))
         if further.isEmpty():
             return known
         return connected_components(known.union(further.select("point", "partner")))

@@ -27,6 +27,8 @@ PIVOTS_PER_SPLIT = 8
 # Windows are widened by this much, so that rounding can never lose a pair.
 ROUNDING = 1e-9
 
+_TILE = ["pivot", "row", "column"]
+
 
 class Point(NamedTuple):
     """A set inside a tile. ``bits`` stands for the shingles that it shares with others there."""
@@ -58,11 +60,45 @@ def join_regions(
         percent: The similarity from which two points link.
         every_link: If false, a visitor's search in a tile ends with its first link.
     """
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        links = list(_join(*_read_tile(tile), percent, every_link))
+        schema = [("point", pa.int64()), ("partner", pa.int64()), ("similarity", pa.float64())]
+        return pa.Table.from_struct_array(pa.array(links, pa.struct(schema)))
+
+    tiles = _tiles(members, visitors, points, percent).groupBy(*_TILE)
+    return tiles.applyInArrow(join_tile, "point long, partner long, similarity double")
+
+
+def linked_visitors(
+    members: DataFrame, visitors: DataFrame, points: DataFrame, percent: int
+) -> DataFrame:
+    """Each visiting ``point`` that links to a member, with that region's pivot as its ``partner``.
+
+    The arguments are those of ``join_regions``. Only built-in functions are used, so a tile is not
+    split further: a visitor tries the members that the region's pivot cannot rule out, until one
+    links.
+    """
+    tiles = materialize(_tiles(members, visitors, points, percent))
+    visitor, member = tiles.where("visits").alias("one"), tiles.where("NOT visits").alias("other")
+    needed = percent * (F.col("one.size") + F.col("other.size"))
+    sets = "one.shared", "other.shared"
+    conditions = [
+        *(F.col(f"one.{name}") == F.col(f"other.{name}") for name in _TILE),
+        F.col("other.similarity") - F.col("one.similarity") <= (100 - percent) / 100 + ROUNDING,
+        (100 + percent) * F.least(*map(F.size, sets)).cast("long") >= needed,
+        (100 + percent) * F.size(F.array_intersect(*sets)).cast("long") >= needed,
+    ]
+    return visitor.join(member, conditions, "semi").select("point", F.col("pivot").alias("partner"))
+
+
+def _tiles(members: DataFrame, visitors: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The sets of each tile, with their ``similarity`` to its pivot and whether each ``visits``."""
     reach = (100 - percent) / 100 + ROUNDING
     rims = materialize(members.groupBy("pivot").agg(F.min("similarity").alias("rim")))
     window = visitors.join(rims, "pivot").where(F.col("similarity") >= F.col("rim") - reach)
-    roles = members.select("pivot", "point", F.lit(False).alias("visits")).union(
-        window.select("pivot", "point", F.lit(True))
+    roles = members.select("pivot", "point", "similarity", F.lit(False).alias("visits")).union(
+        window.select("pivot", "point", "similarity", F.lit(True))
     )
     roles = materialize(roles.join(points.select("point", "size"), "point"))
 
@@ -77,18 +113,11 @@ def join_regions(
         own, every = F.array(F.pmod("point", count)), F.sequence(F.lit(0), F.col(count) - 1)
         return F.explode(F.when(is_own_side, own).otherwise(every))
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        links = list(_join(*_read_tile(tile), percent, every_link))
-        schema = [("point", pa.int64()), ("partner", pa.int64()), ("similarity", pa.float64())]
-        return pa.Table.from_struct_array(pa.array(links, pa.struct(schema)))
-
     return (
         roles.join(materialize(grids.where("columns > 0")), "pivot")
         .join(points.select("point", "shared"), "point")
         .withColumn("row", strips("rows", ~visits))
         .withColumn("column", strips("columns", visits))
-        .groupBy("pivot", "row", "column")
-        .applyInArrow(join_tile, "point long, partner long, similarity double")
     )
 
 

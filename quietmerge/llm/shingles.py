@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quietmerge.llm.corpus import DOCUMENT, document_key, named_documents, text_of, with_row
+from quietmerge.llm.corpus import (
+    DOCUMENT,
+    WORD,
+    document_key,
+    let,
+    named_documents,
+    text_of,
+    with_row,
+)
 from quietmerge.llm.hashing import mixed
 from quietmerge.llm.sieve import sieved
 from quietmerge.llm.workers import prepare_workers
@@ -52,18 +61,7 @@ class ShingleSets:
 
         The witnesses are all its shingles in a fixed part of the hash space.
         """
-        prepare_workers(self.docs.sparkSession)
-        width = self.width
-        limit = np.uint64(WITNESS_MARGIN * (100 - self.percent) / 100 * 2**64)
-
-        @F.arrow_udf("struct<set_id: long, size: long, witnesses: array<long>>")
-        def describe(texts: pa.Array) -> pa.Array:
-            sets = [shingle_hashes(text.as_py(), width) for text in texts]
-            names = np.array([xxh3_64_intdigest(one.tobytes()) for one in sets], np.uint64)
-            columns = names.view(np.int64), list(map(len, sets)), _lists(x[x < limit] for x in sets)
-            return pa.StructArray.from_arrays(columns, ["set_id", "size", "witnesses"])
-
-        described = with_row(self.docs, **document_key(), set=describe(text_of()))
+        described = with_row(self.docs, **document_key(), set=self._described(text_of()))
         return materialize(described.select(*DOCUMENT, "set.*"))
 
     def points(self, census: DataFrame) -> DataFrame:
@@ -105,15 +103,65 @@ class ShingleSets:
         return 100 * shared.cast("long") >= self.percent * F.col("size")
 
     def _with_shingles(self, chosen: DataFrame) -> DataFrame:
+        texts = sieved(named_documents(self.docs), chosen, *DOCUMENT).join(chosen, DOCUMENT)
+        shingles = self._shingles(F.col("text")).alias("shingles")
+        return materialize(texts.dropDuplicates(["point"]).select("point", "size", shingles))
+
+    def _witnessed_hashes(self) -> int:
+        return int(WITNESS_MARGIN * (100 - self.percent) / 100 * 2**64)
+
+    def _described(self, text: Column) -> Column:
+        prepare_workers(self.docs.sparkSession)
+        width, limit = self.width, np.uint64(self._witnessed_hashes())
+
+        @F.arrow_udf("struct<set_id: long, size: long, witnesses: array<long>>")
+        def describe(texts: pa.Array) -> pa.Array:
+            sets = [shingle_hashes(text.as_py(), width) for text in texts]
+            names = np.array([xxh3_64_intdigest(one.tobytes()) for one in sets], np.uint64)
+            columns = names.view(np.int64), list(map(len, sets)), _lists(x[x < limit] for x in sets)
+            return pa.StructArray.from_arrays(columns, ["set_id", "size", "witnesses"])
+
+        return describe(text)
+
+    def _shingles(self, text: Column) -> Column:
         width = self.width
 
         @F.arrow_udf("array<long>")
         def shingles(texts: pa.Array) -> pa.Array:
             return _lists(shingle_hashes(text.as_py(), width) for text in texts)
 
-        texts = sieved(named_documents(self.docs), chosen, *DOCUMENT).join(chosen, DOCUMENT)
-        texts = texts.dropDuplicates(["point"])
-        return materialize(texts.select("point", "size", shingles("text").alias("shingles")))
+        return shingles(text)
+
+
+class BuiltInShingleSets(ShingleSets):
+    """The same sets under other hashes, computed by built-in functions only."""
+
+    def _described(self, text: Column) -> Column:
+        limit = self._witnessed_hashes() - 2**63
+        return let(
+            self._shingles(text),
+            lambda shingles: F.struct(
+                F.aggregate(shingles, F.lit(0).cast("long"), _xor).alias("set_id"),
+                F.size(shingles).cast("long").alias("size"),
+                F.filter(shingles, lambda shingle: shingle < limit).alias("witnesses"),
+            ),
+        )
+
+    def _shingles(self, text: Column) -> Column:
+        def distinct_runs(words: Column) -> Column:
+            # The hash skips the nulls beyond the end of a short text.
+            runs = F.transform(
+                F.sequence(F.lit(0), F.greatest(F.size(words) - self.width, F.lit(0))),
+                lambda start: F.xxhash64(*(F.get(words, start + at) for at in range(self.width))),
+            )
+            return F.when(F.size(words) > 0, F.array_distinct(runs)).otherwise(F.array())
+
+        lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+        return let(F.regexp_extract_all(lowered, F.lit(WORD), 0), distinct_runs)
+
+
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
 
 
 def _lists(sets: Iterable[np.ndarray]) -> pa.Array:

@@ -71,6 +71,19 @@ def test_components_equal_those_of_all_pairs(width, percent):
     assert by_id(result, "component_id") == list(expected.values())
 
 
+def test_built_in_functions_give_the_components_of_all_pairs(monkeypatch):
+    monkeypatch.setattr(region_join, "TILE_SETS", 30)
+    texts = [*awkward_texts(), "Ä x", "ä x", "ä\tX ", "x ä", "y " * 7, "y " * 5, "y " * 4]
+    lowered = [text.encode().lower().decode() for text in texts]
+    links = [link[:2] for link in all_links(lowered, 5, 80)]
+
+    result = group_near_duplicates(corpus([*texts, "", " ", None]), built_in=True)
+
+    expected = smallest_reachable(range(len(texts) + 3), links)
+    assert by_id(result, "component_id") == list(expected.values())
+    assert by_id(result, "n_shingles")[-10:] == [1] * 7 + [0] * 3
+
+
 def test_no_pair_is_lost_when_regions_are_cut_into_tiles(monkeypatch):
     monkeypatch.setattr(region_join, "TILE_SETS", 30)
     texts = awkward_texts()
