@@ -6,11 +6,14 @@ are the edges of the word's lattice, and ``aggregate`` folds Viterbi's recurrenc
 For a unigram model a path costs the sum of its negated scores. A BPE model's scores are ranks of
 merges, and summing them would not give its encoding. There a path costs the sorted list of all the
 merges that build its pieces. BPE always makes the best merge left, the leftmost on a tie, so its
-result is the path whose list is lexicographically least, and the same recurrence finds that.
+result is the path whose list is lexicographically least, and the same recurrence finds that. Two
+letters whose merge beats every other that could take either of them are never parted, so the edges
+that stop or start between them are left out.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 import pyarrow as pa
@@ -29,6 +32,8 @@ from quietmerge.sources.scratch import scratch_folder
 _START_SHIFT = 32
 _STOP_SHIFT = 48
 
+_NO_MERGE = 2**31 - 1
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each ``word``.
@@ -43,9 +48,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     start, stop, length = F.col("start"), F.col("stop"), F.length("word")
     label = F.coalesce("id", F.ascii("piece") + len(model.costs))
     ids = _ids(_best_path(F.col("edges"), length, F.col("costs"), model), model)
+    stops = words.withColumn("stop", F.explode(F.sequence(F.lit(1), length)))
     return (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("stop", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
+        (_possible_stops(stops, model) if model.is_bpe else stops)
+        .withColumn("start", F.explode(F.sequence(F.greatest(stop - longest, F.lit(0)), stop - 1)))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.isnotnull("id") | (stop == start + 1))
@@ -56,6 +62,30 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def _possible_stops(stops: DataFrame, model: PieceModel) -> DataFrame:
+    """Drop each ``stop`` that lies between two letters which BPE is sure to merge.
+
+    A rival merge builds a piece that ends with the two letters before the stop, or one that begins
+    with the two after it.
+    """
+    own, ending, beginning = {}, defaultdict(lambda: _NO_MERGE), defaultdict(lambda: _NO_MERGE)
+    for piece, index in model.pieces.items():
+        if len(piece) > 1:
+            merge = model.costs[index][-1]
+            ending[piece[-2:]] = min(ending[piece[-2:]], merge)
+            beginning[piece[:2]] = min(beginning[piece[:2]], merge)
+            if len(piece) == 2:
+                own[piece] = merge
+    named = {"left": ending, "own": own, "right": beginning}
+    for offset, (name, merges) in enumerate(named.items(), -1):
+        pairs, best = pa.array([*merges], pa.string()), pa.array([*merges.values()], pa.int32())
+        table = F.broadcast(_stored(stops.sparkSession, pair=pairs, **{name: best}))
+        pair = F.substring("word", F.col("stop") + offset, 2)
+        stops = stops.join(table, pair == F.col("pair"), "left").drop("pair")
+    left = F.when(F.col("stop") > 1, F.col("left"))
+    return stops.where(F.isnull("own") | (F.col("own") >= F.least(left, "right", F.lit(_NO_MERGE))))
+
+
 def _stored(spark: SparkSession, **columns: pa.Array) -> DataFrame:
     """A part of the model as a table. As a literal it would add megabytes to every plan."""
     content, folder = pa.BufferOutputStream(), Folder(spark, scratch_folder(spark, "model"))
@@ -69,7 +99,7 @@ def _best_path(edges: Column, length: Column, costs: Column, model: PieceModel)
     """The edges along the cheapest path.
 
     The first fold finds, position by position, the ``cost`` of the best path up to there and its
-    last ``edge``. The second follows those edges back from the end.
+    last ``edge``, or null if no path stops there. The second follows those edges back from the end.
 
     ``costs`` must be mentioned only once. Catalyst then moves it into the fold, and otherwise it
     copies the whole table into every row.
@@ -84,7 +114,9 @@ def _best_path(edges: Column, length: Column, costs: Column, model: PieceModel)
         return _step(F.when(_start(edge) + 1 < F.size(best), merges).otherwise(before), edge)
 
     def advance(best: Column, position: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: _stop(edge) == position)
+        arriving = F.filter(
+            edges, lambda edge: (_stop(edge) == position) & F.isnotnull(best[_start(edge)])
+        )
         return F.array_append(best, F.array_min(F.transform(arriving, partial(extended, best))))
 
     def retrace(path: Column, edge: Column) -> Column:
@@ -92,7 +124,7 @@ def _best_path(edges: Column, length: Column, costs: Column, model: PieceModel)
         return F.when(leads_on, F.array_prepend(path, edge)).otherwise(path)
 
     # The greatest number ends every list of merges, so that a list beats its own prefix.
-    no_cost = 2**31 - 1 if model.is_bpe else 0.0
+    no_cost = _NO_MERGE if model.is_bpe else 0.0
     origin = _step(F.array(F.lit(no_cost)), F.lit(None).cast("long"))
     best = F.aggregate(F.sequence(F.lit(1), length.cast("long")), F.array(origin), advance)
     return F.aggregate(F.reverse(best["edge"]), F.array().cast("array<long>"), retrace)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quietmerge.llm import queries
+from quietmerge.llm import lattice, queries
 from quietmerge.llm.lattice import segment_words
 from quietmerge.llm.piece_encoding import decode_pieces, encode_pieces
 from quietmerge.llm.piece_model import PieceModel
@@ -65,6 +65,17 @@ def test_the_model_is_neither_part_of_the_plan_nor_of_any_row(piece_model):
     assert len(plan) < 10_000 and "Project" not in plan.partition("ObjectHashAggregate")[0]
 
 
+def test_no_edge_stops_between_letters_that_are_sure_to_merge(piece_model, monkeypatch):
+    pairs = {piece: index for piece, index in piece_model.pieces.items() if len(piece) == 2}
+    first_merged = min(pairs, key=lambda pair: piece_model.costs[pairs[pair]])
+    monkeypatch.setattr(lattice, "_best_path", lambda edges, *_: edges)
+    monkeypatch.setattr(lattice, "_ids", lambda path, _: F.transform(path, lattice._stop))
+
+    stops = segment_words(frame("word string", [f"7{first_merged}7"]), piece_model).first().ids
+
+    assert set(stops) == {1, 3, 4}
+
+
 def test_a_model_that_rewrites_text_is_refused(piece_model, folder):
     path = Path(folder, "squeezing.model")
     path.write_bytes(piece_model.serialized + SQUEEZING_SPACES)
