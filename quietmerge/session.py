@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -53,3 +54,21 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         yield
     finally:
         spark.conf.unset(name)
+
+
+def release_freed_memory(spark: SparkSession) -> None:
+    """Hand the memory that the session's JVM has already freed back to the operating system.
+
+    Every query is planned and compiled there, and the C allocator holds on to what that took,
+    outside the heap and its limit. A hundred queries can leave over a hundred megabytes.
+    A JVM that lacks the command is left as it is.
+    """
+    jvm = spark._jvm
+    request = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    request[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    request[1] = "systemTrimNativeHeap"
+    # The class behind this interface is closed to Py4J.
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    call = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        call.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), request)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quietmerge.errors import LimitError, QuietMergeError
-from quietmerge.session import default_setting
+from quietmerge.session import default_setting, release_freed_memory
 from quietmerge.sources.files import Draft
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -75,10 +75,12 @@ def materialize_in(
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``steps`` returns, and release the scratch tables made on the way."""
+    """Materialize what ``steps`` returns, and release the scratch tables and memory it took."""
     folder = scratch_folder(spark, "step")
     with scratch_scope():
-        return materialize_in(folder, steps())
+        rows = materialize_in(folder, steps())
+    release_freed_memory(spark)
+    return rows
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
