@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietmerge.llm.components import connected_components, with_component
@@ -28,9 +28,11 @@ from quietmerge.llm.corpus import (
     restore_row,
     with_row,
 )
+from quietmerge.llm.shared_runs import ARRAY_TABLE_SETTINGS
 from quietmerge.llm.sieve import sieved
 from quietmerge.llm.simhash import bucket_masks, buckets, with_simhash
 from quietmerge.llm.word_edits import allowed_edits, leading_runs, may_be_similar, sketches
+from quietmerge.session import fixed_settings
 from quietmerge.sources.scratch import materialize, materialize_steps
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -63,9 +65,10 @@ def drop_fuzzy_lines(
             their 64 bits. A small distance is cheaper to search, but misses most similar lines.
         min_similarity: The least value of 1 - word edits / words of the longer line.
     """
-    survivors = materialize_steps(
-        docs.sparkSession, lambda: _surviving_lines(_lines(docs), max_distance, min_similarity)
-    )
+    with fixed_settings(docs.sparkSession, ARRAY_TABLE_SETTINGS):
+        survivors = materialize_steps(
+            docs.sparkSession, lambda: _surviving_lines(_lines(docs), max_distance, min_similarity)
+        ).hint("shuffle_hash")
     lines = F.col("lines")
     exempt = F.transform(
         lines, lambda line, number: F.when(F.isnull("doc_id") | ~line.rlike(LETTER), number)
@@ -90,16 +93,24 @@ def line_words(line: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = named_documents(docs).select(*DOCUMENT, numbered)
-    return lines.withColumn("line_id", F.xxhash64("line"))
+    # Generated code would otherwise hash the whole text anew for each of its lines.
+    named = computed_once(named_documents(docs), edition=F.col("edition"))
+    lines = named.select(*DOCUMENT, numbered)
+    return lines.withColumn("digest", F.xxhash64("line"))
 
 
 def _surviving_lines(
     lines: DataFrame, max_distance: int | None, min_similarity: float
 ) -> DataFrame:
     """Per document, as ``survivors``, the numbers of the lines that come first in their groups."""
-    firsts = lines.groupBy("line_id").agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
-    firsts = firsts.select("line_id", "first.*").where(F.col("line").rlike(LETTER))
+    # Spark drops the later repeats within each task before it shuffles for this window.
+    occurrence = F.row_number().over(Window.partitionBy("digest").orderBy(*_PLACE))
+    firsts = lines.withColumn("occurrence", occurrence).where("occurrence = 1")
+    firsts = firsts.where(F.col("line").rlike(LETTER))
+    firsts = firsts.withColumn("line_id", F.monotonically_increasing_id())
+    if max_distance is not None:
+        # The signatures read the lines once more, and must find the same ids.
+        firsts = materialize(firsts)
     spark, words = lines.sparkSession, line_words(F.col("line"))
     coded = firsts.select("line_id", *_PLACE, F.transform(words, _word_number).alias("words"))
     coded = materialize(coded.withColumn("n_words", F.size("words")))
@@ -109,20 +120,22 @@ def _surviving_lines(
             return _run_members(coded, min_similarity)
         return _bucket_members(materialize(with_simhash(firsts, words, ["line_id"])), max_distance)
 
-    def groups() -> DataFrame:
+    def variants() -> DataFrame:
         placed = materialize_steps(spark, members)
         compared = materialize(sieved(coded, placed, "line_id").join(placed, "line_id", "semi"))
-        sketched = materialize(placed.join(sketches(compared), "line_id"))
+        sketched = materialize(sketches(compared))
         spellings = materialize(compared.select("line_id", _spelling()))
-        return _Buckets(sketched, spellings, max_distance, min_similarity).groups()
+        groups = _Buckets(placed, sketched, spellings, max_distance, min_similarity).groups()
+        grouped = with_component(compared, groups, "line_id", "group")
+        earliest = grouped.groupBy("group").agg(F.min(F.struct(*_PLACE, "line_id")).alias("first"))
+        return compared.join(earliest.select("first.line_id"), "line_id", "anti").select(*_PLACE)
 
+    later = materialize_steps(spark, variants).withColumnRenamed("line_no", "later")
     return (
-        with_component(coded, materialize_steps(spark, groups), "line_id", "group")
-        .groupBy("group")
-        .agg(F.min(F.struct(*_PLACE)).alias("first"))
-        .select("first.*")
+        coded.select(*_PLACE)
+        .unionByName(later, allowMissingColumns=True)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_list("line_no").alias("survivors"))
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("later")).alias("survivors"))
     )
 
 
@@ -131,14 +144,14 @@ def _run_members(coded: DataFrame, min_similarity: float) -> DataFrame:
     placed = leading_runs(coded, min_similarity).withColumnRenamed("run", "bucket")
     # Similar lines share many runs, and of the buckets with the same lines the rarest is enough.
     promising = materialize(
-        placed.groupBy("bucket", "count")
-        .agg(F.count("*").alias("size"), F.bit_xor("line_id").alias("lines"))
+        placed.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("line_id")).alias("lines"))
         .where("size > 1")
         .groupBy("lines", "size")
-        .agg(F.min(F.struct("count", "bucket")).alias("rarest"))
-        .select("rarest.bucket", "size")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "size")
     )
-    return sieved(placed.drop("count"), promising, "bucket").join(promising, "bucket")
+    return sieved(placed, promising, "bucket").join(promising, "bucket")
 
 
 def _bucket_members(signed: DataFrame, max_distance: int) -> DataFrame:
@@ -177,6 +190,7 @@ class _Buckets:
     """The search for links among the ``members`` of buckets."""
 
     members: DataFrame
+    sketches: DataFrame
     spellings: DataFrame
     max_distance: int | None
     min_similarity: float
@@ -209,6 +223,7 @@ class _Buckets:
     def _links(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """The links from ``probes`` to those ``members`` of their buckets in other groups."""
         slices = F.ceil(F.col("size") / SLICE_LINES)
+        probes, members = (rows.join(self.sketches, "line_id") for rows in (probes, members))
         probes = probes.select(
             "bucket",
             F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),

@@ -4,36 +4,24 @@ An edit spoils only the few runs of adjacent words that cover it. So if all line
 the same way, two similar lines have one in common among the first of each. See Chaudhuri, Ganti and
 Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 
-Lines come as a stored table of ``line_id``, ``words`` and ``n_words``, with a number for each word.
+Lines come as ``shared_runs`` takes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietmerge.operators.skew import hot_key_filter
-from quietmerge.sources.scratch import materialize, materialize_in, scratch_folder, scratch_scope
+from quietmerge.llm.shared_runs import shared_runs
 
 # Runs have this many words, or fewer if the allowed edits could spoil all such runs of a line.
 RUN_WORDS = 4
 
-# Runs take more room than their text. They are counted, and the shared ones ranked, in so many
-# passes, each of which frees its shuffle files before the next begins.
-COUNTING_PASSES = 4
-RANKING_PASSES = 2
-
 # Shares are counted in millionths, so that no rounding moves a bound.
 _WHOLE = 10**6
 
-# Stands for the count of a run that is too common to be counted by one task.
-_COUNTLESS = 1 << 40
-
 _PARITIES = [f"parity{index}" for index in range(4)]
-_TALLIES = [f"tally{index}" for index in range(16)]
+_TALLIES = 16
 
 
 def allowed_edits(n_words: Column, min_similarity: float) -> Column:
@@ -48,9 +36,9 @@ def leading_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
     Runs that no other line has come first in the order and get no row. So a line that shares only
     a few stock phrases gets none at all, however large the corpus.
 
-    Runs are ordered by ``count``, then by ``run``. ``rarer`` is the line's shared run before this
-    one, or its own id if there is none. A line's ``commonness`` grows with the counts of its runs,
-    and tends to be highest for the original of a crowd of variants.
+    Runs are ordered by ``run``, which grows with their counts. ``rarer`` is the line's shared run
+    before this one, or its own id if there is none. A line's ``commonness`` grows with the counts
+    of its runs, and tends to be highest for the original of a crowd of variants.
     """
     share = _edit_share(min_similarity)
     if not 0 <= share < _WHOLE:
@@ -60,25 +48,15 @@ def leading_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
     n_runs = F.col("n_words") + width - 1
     # A longer partner may spoil more runs, but brings at least as many more of its own.
     unspoilt = n_runs - allowed_edits(F.col("n_words") * width, min_similarity)
-    commonest_first = Window.partitionBy("line_id").orderBy(F.desc("count"), F.desc("run"))
-    whole_line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def leading(shared: DataFrame) -> DataFrame:
-        ranked = shared.join(lines.select("line_id", "n_words").hint("shuffle_hash"), "line_id")
-        ranked = ranked.select(
-            "line_id",
-            "run",
-            "count",
-            F.coalesce(F.lead("run").over(commonest_first), "line_id").alias("rarer"),
-            (F.sum(F.log("count")).over(whole_line) / n_runs).cast("float").alias("commonness"),
-            (F.row_number().over(commonest_first) >= unspoilt).alias("leads"),
-        )
-        return ranked.where("leads AND rarer != run").drop("leads")
-
-    folders = [scratch_folder(lines.sparkSession, "step") for _ in range(RANKING_PASSES)]
-    with scratch_scope():
-        parts = _split(_shared_runs(lines, width), "line_id", RANKING_PASSES)
-        return reduce(DataFrame.union, map(materialize_in, folders, map(leading, parts)))
+    commonness = (F.col("magnitudes") / n_runs).cast("float")
+    rarer = F.coalesce(F.get("runs", F.col("rank") - 1), "line_id")
+    return (
+        shared_runs(lines, width, at_least=unspoilt)
+        .select("*", F.posexplode("runs").alias("rank", "run"))
+        .where(F.col("rank") + unspoilt <= F.size("runs"))
+        .select("line_id", "run", rarer.alias("rarer"), commonness.alias("commonness"))
+        .where("rarer != run")
+    )
 
 
 def sketches(lines: DataFrame) -> DataFrame:
@@ -93,9 +71,10 @@ def sketches(lines: DataFrame) -> DataFrame:
     ]
     tallies = [
         F.expr(f"sum(IF(shiftright(word, 8) & 15 = {index}, 1, 0))")
-        for index in range(len(_TALLIES))
+        for index in range(_TALLIES)
     ]
-    fields = zip([F.count("*"), *parities, *tallies], ["n_words", *_PARITIES, *_TALLIES])
+    values = F.count("*"), *parities, F.array(*(tally.cast("int") for tally in tallies))
+    fields = zip(values, ["n_words", *_PARITIES, "tallies"])
     return (
         lines.select("line_id", F.explode("words").alias("word"))
         .groupBy("line_id")
@@ -112,35 +91,10 @@ def may_be_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = allowed_edits(F.greatest(one["n_words"], other["n_words"]), min_similarity)
     added = F.abs(one["n_words"] - other["n_words"])
     flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
-    moved = sum(F.abs(one[name] - other[name]) for name in _TALLIES)
+    gaps = F.zip_with(one["tallies"], other["tallies"], lambda left, right: F.abs(left - right))
+    moved = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
     return (added <= allowed) & (flipped + added <= 2 * allowed) & (moved + added <= 2 * allowed)
 
 
-def _shared_runs(lines: DataFrame, width: int) -> DataFrame:
-    """Every occurrence of a ``run`` that several lines have, with its ``count`` in all of them.
-
-    Both ends of a line are padded, which lets a line of any length keep a run through its edits.
-    """
-    starts = F.explode(F.sequence(F.lit(1 - width), F.col("n_words") - 1))
-    words = (F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(width))
-    runs = lines.withColumn("start", starts).select("line_id", F.xxhash64(*words).alias("run"))
-
-    found = []
-    n_runs = lines.agg(F.zeroifnull(F.sum(F.col("n_words") + width - 1))).first()[0]
-    if (hot := hot_key_filter(runs, ["run"], n_runs // COUNTING_PASSES)) is not None:
-        found.append(materialize(runs.where(hot).withColumn("count", F.lit(_COUNTLESS))))
-        runs = runs.where(~hot)
-    same_run = Window.partitionBy("run")
-    is_shared = F.min("line_id").over(same_run) < F.max("line_id").over(same_run)
-    for part in _split(runs, "run", COUNTING_PASSES):
-        counted = part.withColumns({"count": F.count("*").over(same_run), "shared": is_shared})
-        found.append(materialize(counted.where("shared").drop("shared")))
-    return reduce(DataFrame.union, found)
-
-
-def _split(rows: DataFrame, hashed: str, parts: int) -> Iterator[DataFrame]:
-    return (rows.where(F.pmod(hashed, F.lit(parts)) == part) for part in range(parts))
-
-
 def _edit_share(min_similarity: float) -> int:
     return _WHOLE - round(min_similarity * _WHOLE)

@@ -56,6 +56,22 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+@contextmanager
+def fixed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block, and give the session its own back afterwards."""
+    own = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def release_freed_memory(spark: SparkSession) -> None:
     """Hand the memory that the session's JVM has already freed back to the operating system.
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from quietmerge.llm import fuzzy_lines
 from quietmerge.llm.components import connected_components
 from quietmerge.llm.fuzzy_lines import drop_fuzzy_lines
+from quietmerge.llm.shared_runs import shared_runs
 from quietmerge.llm.simhash import bucket_masks, with_simhash
 from tests.llm.corpora import by_id, corpus, edited, prose, smallest_reachable
 from tests.support import assert_rows, frame
@@ -193,3 +196,47 @@ def test_lines_around_one_passage_get_the_groups_of_all_pairs():
 
     assert 1 < len(firsts) < len(lines)
     assert by_id(result, "n_removed_lines") == [index not in firsts for index in range(len(lines))]
+
+
+def test_runs_of_words_are_not_shuffled_one_by_one(spark, monkeypatch, capsys):
+    write, settings = DataFrameWriter.parquet, spark.conf.getAll
+
+    def explaining(writer, *args, **options):
+        writer._df.collect()
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    n_lines, n_words = 40, 300
+    lines = [prose(n_words, index) for index in range(n_lines)]
+
+    result = drop_fuzzy_lines(corpus([*lines, edited(lines[0], 5, "copy")]))
+
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert by_id(result, "n_removed_lines") == [0] * n_lines + [1]
+    assert n_lines < max(map(float, shuffled)) < n_lines * n_words / 10
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_shared_runs_equal_a_plain_count(split_hot_keys, width):
+    random, padding = Random(6), [0] * (width - 1)
+    texts = [random.choices(range(1, size), k=size % 23 + 1) for size in range(3, 900, 3)]
+    texts += [[7] * 2000, texts[-1], [10**6]]
+    lines = {(index % 5 << 33) + index // 5: words for index, words in enumerate(texts)}
+    runs = {
+        line: list(zip(*((padding + words + padding)[step:] for step in range(width))))
+        for line, words in lines.items()
+    }
+    counts = Counter(run for own in runs.values() for run in own)
+    shared = {line: sorted(counts[run] for run in runs[line] if counts[run] > 1) for line in runs}
+    rows = ((line, words, len(words)) for line, words in lines.items())
+    table = frame("line_id long, words array<int>, n_words int", *rows)
+
+    found = {row.line_id: row.runs for row in shared_runs(table, width, F.lit(1)).collect()}
+    sharing_much = shared_runs(table, width, F.lit(3)).select("line_id")
+
+    named = Counter(run for own in found.values() for run in own)
+    assert all(own == sorted(own) for own in found.values())
+    assert {line: sorted(map(named.get, found.get(line, []))) for line in lines} == shared
+    assert_rows(sharing_much, *((line,) for line in lines if len(shared[line]) >= 3))
