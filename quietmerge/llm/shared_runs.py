@@ -6,12 +6,12 @@ count them, and by line to list those that are shared. Runs whose hashes collide
 can only add repeats and never hide one.
 
 Lines come as a stored table of ``line_id``, ``words`` and ``n_words``, with a number for each word.
-The ids are those of ``monotonically_increasing_id``.
+The words may be packed by ``pack_words``. The ids are those of ``monotonically_increasing_id``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietmerge.llm.corpus import computed_once
+from quietmerge.llm.packed_words import with_runs
 from quietmerge.operators.skew import hot_key_filter
 from quietmerge.session import fixed_settings
 from quietmerge.sources.scratch import materialize, materialize_steps
@@ -52,7 +53,14 @@ _MAX_POWER = 16
 _MANY, _COUNTLESS = 30, 31
 
 
-def shared_runs(lines: DataFrame, width: int, at_least: Column) -> DataFrame:
+def shared_runs(
+    lines: DataFrame,
+    width: int,
+    at_least: Column,
+    *,
+    pooled: bool = False,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each ``line_id`` with its ``n_words`` and those of its ``runs`` that occur more than once.
 
     The runs are ascending numbers, one for each occurrence. They are in the order of their
@@ -63,10 +71,13 @@ def shared_runs(lines: DataFrame, width: int, at_least: Column) -> DataFrame:
         lines: All distinct lines.
         width: The number of words in a run.
         at_least: From ``n_words``, how many such runs a line needs to get a row; 1 or more.
+        pooled: Give one number to all runs of a magnitude that occur first in the same two lines,
+            as those of a copied passage do. Equal runs still have equal numbers.
+        then: What to make of the rows before they are stored.
     """
     spark, cells = lines.sparkSession, _Cells.of(lines, width)
     with fixed_settings(spark, cells.settings()):
-        return materialize_steps(spark, lambda: cells.by_line(at_least))
+        return materialize_steps(spark, lambda: then(cells.by_line(at_least, pooled)))
 
 
 @dataclass(frozen=True)
@@ -107,7 +118,7 @@ class _Cells:
             "spark.sql.codegen.hugeMethodLimit": "65535",
         }
 
-    def by_line(self, at_least: Column) -> DataFrame:
+    def by_line(self, at_least: Column, pooled: bool) -> DataFrame:
         """The result of ``shared_runs``.
 
         The last bits of a line choose its cell, and an entry holds the others above a run. One more
@@ -116,7 +127,7 @@ class _Cells:
         cell_bits = (self.tasks * TASK_CELLS).bit_length()
         spare = max(self.line_bits - cell_bits, 0)
         run_bits = 63 - spare
-        shared = reduce(DataFrame.union, self._occurrences())
+        shared = reduce(DataFrame.union, self._occurrences(pooled))
         rows = shared.select("line", F.shiftright("run", spare).alias("run")).union(
             self.lines.select(self._line(), F.col("n_words").cast("long"))
         )
@@ -137,23 +148,22 @@ class _Cells:
         total = F.aggregate("runs", none, lambda n, run: n + F.shiftright(run, _NAME_BITS))
         return listed.withColumn("magnitudes", total)
 
-    def _occurrences(self) -> Iterator[DataFrame]:
-        """Stored tables that together hold every occurrence of a shared ``run`` in a ``line``."""
-        starts = F.explode(F.sequence(F.lit(1 - self.width), F.col("n_words") - 1))
-        words = [F.zeroifnull(F.get("words", F.col("start") + step)) for step in range(self.width)]
-        runs = self.lines.withColumn("start", starts).select(
-            self._line(), F.xxhash64(*words).alias("run"), words[0].alias("word")
-        )
+    def _occurrences(self, pooled: bool) -> Iterator[DataFrame]:
+        """Tables that together hold every occurrence of a shared ``run`` in a ``line``."""
+        runs = with_runs(self.lines, self.width).select(self._line(), "run")
         hot = hot_key_filter(runs, ["run"], self.n_runs // COUNTING_PASSES)
         if hot is not None:
             countless = _named(F.lit(_COUNTLESS), F.col("run"))
             yield materialize(runs.where(hot).select("line", countless))
-        cell = F.pmod("run", F.lit(self.tasks * TASK_CELLS))
+        cell = F.pmod(F.shiftright("run", 32).cast("int"), F.lit(self.tasks * TASK_CELLS))
         entry = F.shiftleft(F.xxhash64("run"), self.line_bits) + F.col("line")
+        # Catalyst would copy the hash into the filter below, unless it seems to depend on the task.
+        runs = runs.withColumn("run", F.when(F.spark_partition_id() >= 0, F.col("run")))
         for turn in range(COUNTING_PASSES):
-            due = runs.where(F.pmod("word", F.lit(COUNTING_PASSES)) == turn)
+            due = runs.where(F.pmod("run", F.lit(COUNTING_PASSES)) == turn)
             entries = _gathered(due if hot is None else due.where(~hot), cell, entry)
-            yield materialize(_repeats(entries, self.line_bits))
+            repeats = _repeats(entries, self.line_bits, pooled)
+            yield repeats if turn == COUNTING_PASSES - 1 else materialize(repeats)
 
     def _line(self) -> Column:
         return _respaced(F.col("line_id"), _ROW_BITS, self.row_bits).alias("line")
@@ -175,22 +185,30 @@ def _same_above(bits: int, offset: Column | int) -> Column:
     return F.shiftright(other, bits).eqNullSafe(F.shiftright("first", bits))
 
 
-def _repeats(entries: DataFrame, line_bits: int) -> DataFrame:
+def _repeats(entries: DataFrame, line_bits: int, pooled: bool) -> DataFrame:
     """Of entries that hold a ``run`` above a ``line``, those with a neighbour of the same run.
 
     From the first entry of such a run, steps that double find how far it can reach.
     """
+
+    def line_at(offset: Column | int) -> Column:
+        return _low_bits(F.get("entries", F.col("start") + offset), line_bits)
+
     powers = range(1, _MAX_POWER + 1)
     reaches = (F.when(~_same_above(line_bits, 1 << power), power) for power in powers)
     reach = F.least(F.expr("shiftleft(1, magnitude)"), F.size("entries") - F.col("start"))
-    line = _low_bits(F.get("entries", F.col("start") + F.col("step")), line_bits)
-    hashed = F.xxhash64("cell", F.shiftright("first", line_bits))
+    if pooled:
+        # A line that repeats a run is its first two entries, and says nothing of who else has it.
+        later = line_at(F.expr(f"shiftleft(1, least(magnitude - 1, {_MAX_POWER}))"))
+        hashed = F.xxhash64(line_at(0), F.coalesce(F.nullif(line_at(1), line_at(0)), later))
+    else:
+        hashed = F.xxhash64("cell", F.shiftright("first", line_bits))
     return (
         entries.where(_same_above(line_bits, 1) & ~_same_above(line_bits, -1))
         .withColumn("magnitude", F.coalesce(*reaches, F.lit(_MANY)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), reach - 1)))
         .where(_same_above(line_bits, F.col("step")))
-        .select(line.alias("line"), _named(F.col("magnitude"), hashed))
+        .select(line_at(F.col("step")).alias("line"), _named(F.col("magnitude"), hashed))
     )
 
 

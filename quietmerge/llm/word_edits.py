@@ -9,9 +9,12 @@ Lines come as ``shared_runs`` takes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quietmerge.llm.packed_words import with_runs
 from quietmerge.llm.shared_runs import shared_runs
 
 # Runs have this many words, or fewer if the allowed edits could spoil all such runs of a line.
@@ -21,7 +24,10 @@ RUN_WORDS = 4
 _WHOLE = 10**6
 
 _PARITIES = [f"parity{index}" for index in range(4)]
-_TALLIES = 16
+
+# Each of these holds two counts, one in each half.
+_TALLIES = [f"tallies{index}" for index in range(8)]
+_HALF = 32
 
 
 def allowed_edits(n_words: Column, min_similarity: float) -> Column:
@@ -34,7 +40,8 @@ def leading_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``line_id`` with every ``run`` among its rarest, of which similar lines share one.
 
     Runs that no other line has come first in the order and get no row. So a line that shares only
-    a few stock phrases gets none at all, however large the corpus.
+    a few stock phrases gets none at all, however large the corpus. Runs that were copied together
+    count as one, which loses no pair and gives a passage a few rows instead of one for each word.
 
     Runs are ordered by ``run``, which grows with their counts. ``rarer`` is the line's shared run
     before this one, or its own id if there is none. A line's ``commonness`` grows with the counts
@@ -50,13 +57,17 @@ def leading_runs(lines: DataFrame, min_similarity: float) -> DataFrame:
     unspoilt = n_runs - allowed_edits(F.col("n_words") * width, min_similarity)
     commonness = (F.col("magnitudes") / n_runs).cast("float")
     rarer = F.coalesce(F.get("runs", F.col("rank") - 1), "line_id")
-    return (
-        shared_runs(lines, width, at_least=unspoilt)
-        .select("*", F.posexplode("runs").alias("rank", "run"))
-        .where(F.col("rank") + unspoilt <= F.size("runs"))
-        .select("line_id", "run", rarer.alias("rarer"), commonness.alias("commonness"))
-        .where("rarer != run")
-    )
+
+    def leading(shared: DataFrame) -> DataFrame:
+        # An inner explode would list the runs once more, to see that there are any.
+        return (
+            shared.select("*", F.posexplode_outer("runs").alias("rank", "run"))
+            .where(F.col("rank") + unspoilt <= F.size("runs"))
+            .select("line_id", "run", rarer.alias("rarer"), commonness.alias("commonness"))
+            .where("rarer != run")
+        )
+
+    return shared_runs(lines, width, at_least=unspoilt, pooled=True, then=leading)
 
 
 def sketches(lines: DataFrame) -> DataFrame:
@@ -70,13 +81,14 @@ def sketches(lines: DataFrame) -> DataFrame:
         for index in range(len(_PARITIES))
     ]
     tallies = [
-        F.expr(f"sum(IF(shiftright(word, 8) & 15 = {index}, 1, 0))")
-        for index in range(_TALLIES)
+        F.expr(f"sum(IF(shiftright(word, 9) & 7 = {index}, unit, 0L))")
+        for index in range(len(_TALLIES))
     ]
-    values = F.count("*"), *parities, F.array(*(tally.cast("int") for tally in tallies))
-    fields = zip(values, ["n_words", *_PARITIES, "tallies"])
+    fields = zip([F.count("*"), *parities, *tallies], ["n_words", *_PARITIES, *_TALLIES])
     return (
-        lines.select("line_id", F.explode("words").alias("word"))
+        with_runs(lines, 1)
+        .select("line_id", F.shiftright("run", 32).cast("int").alias("word"))
+        .withColumn("unit", F.expr(f"shiftleft(1L, (shiftright(word, 8) & 1) * {_HALF})"))
         .groupBy("line_id")
         .agg(F.struct(*(value.alias(name) for value, name in fields)).alias("sketch"))
     )
@@ -91,10 +103,16 @@ def may_be_similar(one: Column, other: Column, min_similarity: float) -> Column:
     allowed = allowed_edits(F.greatest(one["n_words"], other["n_words"]), min_similarity)
     added = F.abs(one["n_words"] - other["n_words"])
     flipped = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITIES)
-    gaps = F.zip_with(one["tallies"], other["tallies"], lambda left, right: F.abs(left - right))
-    moved = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+    # A function over arrays would keep the whole join out of generated code.
+    moved = sum(F.abs(left - right) for left, right in zip(_counts(one), _counts(other)))
     return (added <= allowed) & (flipped + added <= 2 * allowed) & (moved + added <= 2 * allowed)
 
 
+def _counts(sketch: Column) -> Iterator[Column]:
+    for name in _TALLIES:
+        yield F.shiftright(sketch[name], _HALF)
+        yield sketch[name].bitwiseAND((1 << _HALF) - 1)
+
+
 def _edit_share(min_similarity: float) -> int:
     return _WHOLE - round(min_similarity * _WHOLE)

@@ -240,3 +240,41 @@ def test_shared_runs_equal_a_plain_count(split_hot_keys, width):
     assert all(own == sorted(own) for own in found.values())
     assert {line: sorted(map(named.get, found.get(line, []))) for line in lines} == shared
     assert_rows(sharing_much, *((line,) for line in lines if len(shared[line]) >= 3))
+
+
+def test_a_shared_passage_puts_a_line_into_few_buckets(monkeypatch):
+    counts, groups = [], fuzzy_lines._Buckets.groups
+
+    def counting(buckets):
+        counts.append(buckets.members.count())
+        return groups(buckets)
+
+    monkeypatch.setattr(fuzzy_lines._Buckets, "groups", counting)
+    lines = [f"{prose(60, 'passage')} {prose(40 + 5 * index, index)}" for index in range(20)]
+
+    result = drop_fuzzy_lines(corpus([*lines, edited(lines[0], 3, "copy")]))
+
+    assert by_id(result, "n_removed_lines") == [0] * len(lines) + [1]
+    assert len(lines) <= sum(counts) < 3 * len(lines)
+
+
+def test_edits_are_counted_exactly_in_shifted_and_in_aligned_lines():
+    lines = []
+    for edits in (16, 17):
+        shifted, aligned = ([f"{kind}{edits}x{index}" for index in range(80)] for kind in "sa")
+        lines += [shifted, shifted[8:] + ["new"] * (edits - 8)]
+        lines += [aligned, aligned[:-edits] + ["new"] * edits]
+
+    result = drop_fuzzy_lines(corpus(map(" ".join, lines)))
+
+    assert by_id(result, "n_removed_lines") == [0, 1, 0, 1, 0, 0, 0, 0]
+
+
+def test_words_are_the_runs_of_letters_marks_and_digits():
+    # Made-up lines with odd spacing and mixed scripts.
+    texts = ["", "  ", " A  b ,c.\td\r", "İß é\u0301\xa0x²_3 😀𐐀你好、Σ", "é1 a" * 30_000]
+    plain = F.regexp_extract_all(F.lower("text"), F.lit(f"{fuzzy_lines.LETTER}+"), 0)
+
+    rows = corpus(texts).withColumn("words", fuzzy_lines.line_words(F.col("text")))
+
+    assert by_id(rows, "words") == by_id(rows.withColumn("words", plain), "words")
