@@ -8,11 +8,13 @@ The sample only steers how work is spread: results are the same whatever it find
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quietmerge.functions.names import all_of, column, columns, quoted
+from quietmerge.sources.scratch import materialize
 
 # A key with fewer rows than this is no burden to a task, however small the table is.
 MIN_PIECE_ROWS_SETTING = "spark.quietmerge.minPieceRows"
@@ -25,6 +27,21 @@ SAMPLES_PER_PIECE = 32
 SAMPLE_SEED = 1
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """What ``count_keys`` has found out about some rows.
+
+    Attributes:
+        keys: Their distinct keys, stored.
+        total: The number of rows.
+        hot: A condition for the rows of keys that fill a piece or more; ``None`` if there are none.
+    """
+
+    keys: DataFrame
+    total: int
+    hot: Column | None
+
+
 def piece_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_PIECE`` rows stand for a piece: a fair load for one task.
 
@@ -62,6 +79,27 @@ def hot_key_filter(
     return has_key_hash(keys, (row["hash"] for row in hot)) if hot else None
 
 
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Count the rows of each key, in a single pass.
+
+    For a job that needs the distinct keys anyway, this saves counting and sampling the rows.
+    """
+    size, observation = F.col("_qm_rows"), Observation()
+    sizes = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_qm_rows"))
+    metrics = F.sum(size).alias("total"), F.max(size).alias("largest")
+    sizes = materialize(sizes.observe(observation, *metrics))
+    total, largest = (observation.get[name] or 0 for name in ("total", "largest"))
+
+    conf, hot = rows.sparkSession.conf, None
+    pieces = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+    smallest = int(conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    piece_rows = max(total / pieces, smallest, 1)
+    if largest >= piece_rows:
+        hashes = sizes.where(size >= piece_rows).select(key_hash(keys)).collect()
+        hot = has_key_hash(keys, (row[0] for row in hashes))
+    return KeyCounts(sizes.drop("_qm_rows"), total, hot)
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from quietmerge.functions.names import aliased, column, columns, finest_first, packed
 from quietmerge.operators.skew import (
     SAMPLES_PER_PIECE,
+    KeyCounts,
     has_key_hash,
     join_on_keys,
     key_hash,
@@ -108,18 +109,25 @@ class Timeline:
         order_by: Sequence[str],
         *,
         has_copies: bool = False,
+        counts: KeyCounts | None = None,
     ) -> Timeline:
         """Order ``rows``. They are counted and sampled, so they should be cheap to read.
 
+        Given the ``counts`` of their keys, only a copy of the hot keys' rows is sampled instead.
+
         ``order_by`` has to be unique within a key, unless ``has_copies`` says that rows which agree
         in it are copies. Those end up next to each other, and a huge group is first reduced to one.
         """
-        timeline = cls(rows, keys, order_by)
-        cuts = timeline._sample_cuts()
+        timeline, sampled, total = cls(rows, keys, order_by), rows, None
+        if counts is not None:
+            if counts.hot is None:
+                return timeline
+            sampled, total = materialize(rows.where(counts.hot)), counts.total
+        cuts = timeline._sample_cuts(sampled, total)
         if not cuts:
             return timeline
         hot = has_key_hash(keys, {cut["hash"] for cut in cuts})
-        hot_rows = rows.where(hot)
+        hot_rows = sampled.where(hot)
         if has_copies and any(cut["among_copies"] for cut in cuts):
             # Copies share a position, so no cut can part them. Aggregating them away can.
             hot_rows = hot_rows.dropDuplicates([*keys, *order_by])
@@ -188,9 +196,9 @@ class Timeline:
         """Orders all rows: by the hash of their key, then by their position within it."""
         return packed([key_hash(self.keys).alias("_qm_hash"), *self.order_by])
 
-    def _sample_cuts(self) -> list[Row]:
+    def _sample_cuts(self, rows: DataFrame, total: int | None) -> list[Row]:
         """Every ``SAMPLES_PER_PIECE``-th sampled place of a key, as JSON. Cold keys have none."""
-        sample = piece_sample(self._rows.select(*columns([*self.keys, *self.order_by])))
+        sample = piece_sample(rows.select(*columns([*self.keys, *self.order_by])), total)
         if sample is None:
             return []
         place = F.col("place")

@@ -57,15 +57,16 @@ class KeyMemory:
         """Whether the batch has been remembered, which a job does last."""
         return batch.is_in(self._table)
 
-    def recall(self, rows: DataFrame) -> DataFrame:
+    def recall(self, rows: DataFrame, *, stored_keys: bool = False) -> DataFrame:
         """The remembered rows for the keys that occur in ``rows``.
 
         Spark is told the true size of those keys, so unless they are many, no state is shuffled.
+        ``stored_keys`` says that ``rows`` are already just the distinct keys, in a stored table.
         """
         table = self._table
         if not table.manifest.row_count:
             return table.rows().drop(_AGE)
-        wanted = materialize(rows.select(*columns(self._keys)).distinct())
+        wanted = rows if stored_keys else materialize(rows.select(*columns(self._keys)).distinct())
         known = table.rows(table.partitions_for(wanted)).join(wanted, self._keys, "left_semi")
         return materialize(self._latest(known).drop(_AGE))
 

@@ -24,7 +24,7 @@ from quietmerge.streaming.memory import KeyMemory
 from quietmerge.streaming.no_ops import drop_no_ops, monitor_no_ops
 from quietmerge.streaming.totals import maintain_totals
 from quietmerge.streaming.writes import apply_writes, maintain_history
-from tests.support import T0, T1, T2, T3, T4, assert_rows, crashing, data_files, frame
+from tests.support import T0, T1, T2, T3, T4, assert_rows, crashing, data_files, frame, plan_of
 
 KV = "k int, v string"
 LOG = LogSpec(keys=["k"], values=["v"])
@@ -114,6 +114,48 @@ def test_dropping_no_ops(spark, folder, split_hot_keys, arrivals, idle_limit, mo
     assert_rows(remembered, *{(write[4],) for write in arrivals if write[0] >= active_from})
 
 
+@pytest.mark.parametrize(("key_count", "passes"), [(600, 2), (2, 3)], ids=["even", "hot"])
+def test_a_batch_is_not_read_again_for_what_is_known(
+    folder, split_hot_keys, monkeypatch, key_count, passes
+):
+    jobs, plans, remember = [], [], KeyMemory.remember
+
+    def watched_remember(state, batch, rows, *rest):
+        plans.append(plan_of(rows))
+        remember(state, batch, rows, *rest)
+
+    def start(stream, state):
+        jobs.append(drop_no_ops(stream, LOG, f"{folder}/out", state, idle_limit=timedelta(days=1)))
+        return jobs[-1]
+
+    monkeypatch.setattr(KeyMemory, "remember", watched_remember)
+    feeder = Feeder(folder, WRITE, start)
+    feeder.send((T0, -1, T0, "insert", 0, "a"))
+    feeder.send(*((T1, n, T1, "update", n % key_count, "b") for n in range(600)))
+
+    # Spark counts a batch's rows anew for every pass over them.
+    assert sum(progress.numInputRows for progress in jobs[-1].recentProgress) == passes * 600
+    assert plans and all("PartitionFilters: [isnotnull(_qm_is_" in plan for plan in plans)
+
+
+def test_expiry_with_copies_nulls_and_an_empty_batch(spark, folder, split_hot_keys):
+    def start(stream, state):
+        return drop_no_ops(stream, LOG, f"{folder}/out", state, idle_limit=timedelta(hours=6))
+
+    feeder, later = Feeder(folder, WRITE, start), T0 + timedelta(days=3)
+    feeder.send(*[(T0, 1, T0, "update", 1, None)] * 100, (T1, 2, T1, "update", 1, None))
+    feeder.send()
+    feeder.send((later, 3, later, "delete", 2, None), (None, 4, T0, "update", 3, "a"))
+    feeder.send((later, 5, T0, "update", 1, None), (later, 6, T0, "update", 3, "a"))
+
+    emitted = OutputFolder(spark, f"{folder}/out").read()
+    assert emitted.columns == [*frame(WRITE).columns, "reason"]
+    reasons = [(1, "first"), (3, "first"), (5, "expired"), (6, "first")]
+    assert_rows(emitted.select("write_id", "reason"), *reasons)
+    with pytest.raises(StreamingQueryException, match="NullViolationError"):
+        feeder.send((later, 7, later, "update", None, "a"))
+
+
 def test_over_many_batches_the_state_stays_small_and_each_reads_little(spark, folder, monkeypatch):
     monkeypatch.setattr(memory, "COMPACT_EVERY", 3)
     monkeypatch.setattr(memory, "BUCKET_ROWS", 2_000)
