stock_latest_per_key: gather each key's writes in one shuffle

Symptom: The query shuffled 107 MB for 30 MB of input.
Evidence: The distinct count grouped by key and write first, so all 1.6 million writes moved with their aggregation buffers (73 MB), and 707,521 partial results moved again (34 MB).
Fix: Deal the plain writes out by range of key and write id, which brings a key together and still cuts a hot one between tasks. A flood of copies of one write, which no range can cut, is found by a sample and reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 266 s, shuffle 1.12 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.48 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 955 -> 680 s, shuffle 8.16 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.87 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 283 -> 264 s, shuffle 1.06 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.47 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -7,7 +7,7 @@ The sample only steers how work is spread: results are the same whatever it find
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -100,6 +100,27 @@ def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
     return KeyCounts(sizes.drop("_qm_rows"), total, hot)
 
 
+def reduce_crowded_keys(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce`` to the rows of keys that fill the smallest piece, and leave the others.
+
+    Unlike a ``groupBy``, a repartition shrinks nothing before its shuffle, so a key that is
+    repeated without end has to be aggregated first. ``reduce`` must not alter the job's result, as
+    the keys are only the ``MAX_PIECES`` largest of a sample, which reads no other column.
+    """
+    smallest = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    fraction = SAMPLES_PER_PIECE / max(smallest, SAMPLES_PER_PIECE)
+    sample = rows.select(*columns(keys)).sample(fraction=fraction, seed=SAMPLE_SEED)
+    sizes = sample.groupBy(key_hash(keys).alias("hash")).count()
+    large = sizes.where(F.col("count") >= SAMPLES_PER_PIECE).orderBy(F.desc("count"))
+    hashes = [row["hash"] for row in large.take(MAX_PIECES)]
+    if not hashes:
+        return rows
+    crowded = has_key_hash(keys, hashes)
+    return rows.where(~crowded).unionByName(reduce(rows.where(crowded)))
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

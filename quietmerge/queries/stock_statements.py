@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietmerge.functions.compare import Gate
+from quietmerge.functions.names import finest_first
 from quietmerge.operators.feeds import latest_per_key
 from quietmerge.operators.keyed import DELETE, side_by_side
+from quietmerge.operators.skew import reduce_crowded_keys
 from quietmerge.operators.statements import (
     delete_rows,
     refresh_computed,
@@ -79,6 +81,11 @@ def stock_rekey_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stock_latest_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each key's last write, whenever it arrived, and the number of its distinct ``writes``."""
     writes = _writes(spark, sf_dir)
+    # The distinct count has to shuffle every write. Ranges bring a key's writes together in that
+    # shuffle, so that only one row per key moves again, and they still cut a hot key between tasks.
+    # They cannot part the copies of one write, so a flood of those is reduced first.
+    writes = reduce_crowded_keys(writes, ["write_id"], lambda copies: copies.distinct())
+    writes = writes.repartitionByRange(*finest_first(STOCK_KEY), "write_id")
     return latest_per_key(writes, STOCK_KEY, STOCK_LOG.order, writes=F.count_distinct("write_id"))
 
 

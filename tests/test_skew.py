@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, and results do not depend on that."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -15,8 +16,10 @@ from quietmerge.operators.timeline import (
     preceding,
     sum_before,
 )
+from quietmerge.queries.stock_statements import stock_latest_per_key
+from quietmerge.queries.tables import SCHEMAS
 from quietmerge.session import default_setting
-from tests.support import assert_rows, frame, plan_of
+from tests.support import T0, T1, assert_rows, frame, plan_of
 
 
 def all_looks(timeline: Timeline) -> Timeline:
@@ -137,3 +140,36 @@ def test_lookup_can_match_a_hot_null(split_hot_keys):
 
 def test_even_keys_are_not_hot(spark):
     assert hot_key_filter(spark.range(200_000), ["id"]) is None
+
+
+def latest_stock_writes(spark, folder: str, *writes: tuple):
+    """The query over a log of ``write_id``, ``written_at``, ``product_id`` and ``on_hand``."""
+    rows = ((n, time, T1, None, "update", 1, key, v, None, None) for n, time, key, v in writes)
+    frame(SCHEMAS["stock_writes"], *rows).write.parquet(f"{folder}/stock_writes.parquet")
+    return stock_latest_per_key(spark, folder)
+
+
+def test_writes_are_counted_where_their_key_is_gathered(spark, folder):
+    latest = latest_stock_writes(spark, folder)
+
+    exchanges = re.findall(r"Exchange (\w+)\((.*)\)", plan_of(latest))
+    assert [kind for kind, by in exchanges if "write_id" in by] == ["rangepartitioning"]
+    assert_rows(latest)
+
+
+def test_latest_writes_of_a_hot_key_and_of_odd_rows(spark, folder):
+    hot = [(n, T1 if n == 5 else T0, 1, n) for n in range(1_000)]
+    tied = [(2_000, T0, 2, 7), (2_001, T0, 2, None)]
+    keyless = [(3_000, None, None, 1), (3_001, T0, None, 2), (None, T0, None, 3)]
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        latest = latest_stock_writes(spark, folder, *hot, *tied, *keyless, *hot, *tied)
+
+        shown = latest.select("product_id", "write_id", "on_hand", "writes")
+        assert_rows(shown, (1, 5, 5, 1_000), (2, 2_001, None, 2), (None, 3_001, 2, 2))
+
+
+def test_a_flood_of_copies_is_reduced_before_the_ranges(spark, folder, split_hot_keys):
+    latest = latest_stock_writes(spark, folder, *[(1, T1, 1, None)] * 500, (2, T0, 1, 5))
+
+    assert "HashAggregate" in plan_of(latest).partition("rangepartitioning")[2]
+    assert_rows(latest.select("write_id", "on_hand", "writes"), (1, None, 2))
