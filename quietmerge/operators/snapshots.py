catalog_history: shuffle the deliveries once instead of twice

Symptom: The query shuffled 90 MB for 22 MB of input.
Evidence: All delivered rows moved by id and delivery to drop repeated lines (43 MB), and then again by id to be compared with the delivery before (36 MB).
Fix: Partition by id once, so that the aggregation and the window share that shuffle and its sort. The calendar is joined beforehand, and an id with very many lines, found by a sample, first shrinks to one row per delivery.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 229 -> 238 s, shuffle 0.93 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 518 -> 494 s, shuffle 5.81 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 226 MB; with hot keys, at 1 GB of input CPU 227 -> 249 s, shuffle 0.82 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.49 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -20,11 +20,12 @@ from quietmerge.operators.feeds import (
     LAST_POSITION,
     accepted_rows,
     is_losing,
+    latest_per_key,
     losing_rows,
     repeated_keys,
 )
 from quietmerge.operators.keyed import DELETE, op_between
-from quietmerge.operators.skew import join_on_keys
+from quietmerge.operators.skew import join_on_keys, reduce_crowded_keys
 from quietmerge.sources.scratch import collect_bounded, materialize, small_frame
 
 # Over forty years of four-hourly deliveries. It bounds the calendar and each key's window.
@@ -163,12 +164,20 @@ class Deliveries:
         schema = "_qm_at timestamp_ntz, _qm_next_at timestamp_ntz"
         calendar = small_frame(self.rows.sparkSession, steps, schema)
         row = packed([*self.keys, *values]).alias("_qm_row")
-        seen = (
-            self.rows.where(~any_null(self.keys))
-            .groupBy(*columns(self.keys), column(self.time).alias("_qm_at"))
-            .agg(F.max_by(row, column(self.position)).alias("_qm_row"))
-        )
+        keys, last_row = columns(self.keys), F.max_by(row, column(self.position)).alias("_qm_row")
+        rows = self.rows.where(~any_null(self.keys)).withColumn("_qm_at", column(self.time))
+
+        def with_next_time(seen: DataFrame) -> DataFrame:
+            return join_on_keys(seen, F.broadcast(calendar), ["_qm_at"], "inner", null_safe=True)
+
+        def one_per_delivery(crowded: DataFrame) -> DataFrame:
+            return latest_per_key(crowded, ["_qm_at", *self.keys], [self.position])
+
         if baseline is not None:
-            start = baseline.select(*columns(self.keys), row)
-            seen = seen.unionByName(start, allowMissingColumns=True)
-        return join_on_keys(seen, F.broadcast(calendar), ["_qm_at"], "inner", null_safe=True)
+            seen = rows.groupBy(*keys, "_qm_at").agg(last_row)
+            start = baseline.select(*keys, row)
+            return with_next_time(seen.unionByName(start, allowMissingColumns=True))
+        # With no union in between, the aggregation and the window share one shuffle and one sort.
+        # The join comes first, so that the tasks which sort need no memory for it.
+        rows = with_next_time(reduce_crowded_keys(rows, self.keys, one_per_delivery))
+        return rows.repartition(*keys).groupBy(*keys, "_qm_at", "_qm_next_at").agg(last_row)

@@ -7,7 +7,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from quietmerge.functions.compare import Gate
 from quietmerge.operators.skew import MIN_PIECE_ROWS_SETTING, hot_key_filter, lookup
+from quietmerge.operators.snapshots import Deliveries
 from quietmerge.operators.timeline import (
     Timeline,
     following,
@@ -19,7 +21,7 @@ from quietmerge.operators.timeline import (
 from quietmerge.queries.stock_statements import stock_latest_per_key
 from quietmerge.queries.tables import SCHEMAS
 from quietmerge.session import default_setting
-from tests.support import T0, T1, assert_rows, frame, plan_of
+from tests.support import T0, T1, T2, T3, assert_rows, frame, plan_of
 
 
 def all_looks(timeline: Timeline) -> Timeline:
@@ -173,3 +175,36 @@ def test_a_flood_of_copies_is_reduced_before_the_ranges(spark, folder, split_hot
 
     assert "HashAggregate" in plan_of(latest).partition("rangepartitioning")[2]
     assert_rows(latest.select("write_id", "on_hand", "writes"), (1, None, 2))
+
+
+def history_of(*lines: tuple):
+    """The history of deliveries whose numbered ``lines`` hold a time, a key and a value."""
+    schema = "line_no int, delivered_at timestamp_ntz, k int, v string"
+    rows = frame(schema, *((n, *line) for n, line in enumerate(lines)))
+    history = Deliveries(rows, ["k"]).history(Gate.over(rows.schema, ["v"]))
+    return history.select("k", "v", "valid_from", "valid_to")
+
+
+def test_a_history_shuffles_its_deliveries_once():
+    plan = plan_of(history_of((T0, 1, "a"), (T1, 1, "b")))
+
+    after_the_shuffle, _ = plan.split("Exchange hashpartitioning")
+    assert after_the_shuffle.count("Sort [") == 2 and "Join" not in after_the_shuffle
+
+
+def test_a_crowded_key_shrinks_before_the_shuffle_of_a_history(split_hot_keys):
+    history = history_of(*((time, 1, str(n)) for time in (T0, T1) for n in range(200)))
+
+    assert "partial_max_by" in plan_of(history).rpartition("Exchange hashpartitioning")[2]
+    assert_rows(history, (1, "199", T0, None))
+
+
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_a_history_of_odd_rows(split_hot_keys, repeats):
+    first = [*[(T0, 1, "replaced")] * repeats, (T0, 1, None), (T0, 2, "a"), (T0, None, "keyless")]
+    last = [(T3, 1, ""), *[(T3, 2, "a")] * repeats]
+
+    history = history_of(*first, (T1, None, "keyless"), (T2, 1, None), *last)
+
+    assert_rows(history, (1, None, T0, T3), (1, "", T3, None), (2, "a", T0, T2), (2, "a", T3, None))
+    assert_rows(history_of())
